@@ -53,7 +53,7 @@ def read_time(text: str) -> Column:
 
 def read_as(text: str, kind: str) -> Column:
     """Read a field as one of the trip record's types."""
-    return {"int": read_int, "double": read_double, "timestamp_ntz": read_time, "string": F.expr}[kind](text)
+    return {"int": read_int, "double": read_double, "timestamp_ntz": read_time, "string": blank_missing}[kind](text)
 
 
 def reorder_month_first(text: str) -> Column:

@@ -132,7 +132,8 @@ def _scan_in_slices(
     # There are at most as many pieces as hot keys plus slices, whatever the size of the data.
     resumed = join_null_safe(sliced, F.broadcast(carried), piece, "inner")
     one_piece = Window.partitionBy(*piece).orderBy(*order)
-    return resumed.withColumns({name: scan.resume(F.col(name), one_piece) for name, scan in scans.items()})
+    scanned = {name: scan.resume(F.col(name), one_piece) for name, scan in scans.items()}
+    return resumed.withColumns(scanned).drop("_slice")
 
 
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:

@@ -7,7 +7,7 @@ from farehouse.operators import reconcile
 from farehouse.plans.audit import run_history
 from farehouse.plans.bronze import ingest_folder
 from farehouse.quality import deliveries
-from farehouse.runtime import literal_table, materialize
+from farehouse.runtime import materialize
 from farehouse.sources.landing import is_trip_file, open_delivery, read_text
 from farehouse.sources.tables import read_archive, read_table, trial_warehouse
 from farehouse.sources.warehouse import Warehouse
@@ -38,9 +38,8 @@ def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check every delivered file before a load: whether it is read, how its header drifts, and its damaged lines."""
     folder = read_archive(spark, data_dir).restore()
-    on_disk = deliveries.file_report(spark, folder.deliver()).withColumnRenamed("file_path", "piece")
-    pieces = literal_table(spark, {"file_path": "string", "piece": "string"}, folder.names())
-    return pieces.join(on_disk, "piece", "left").groupBy("file_path").agg(
+    on_disk = deliveries.file_report(spark, folder.deliver()).withColumnRenamed("file_path", "file_name")
+    return folder.names().join(on_disk, "file_name", "left").groupBy("file_path").agg(
         is_trip_file("file_path").alias("is_trip_file"),
         *(F.first(name).alias(name) for name in ("absent_columns", "extra_columns")),
         *(F.sum(name).alias(name) for name in deliveries.LINE_COUNTS),
@@ -103,4 +102,7 @@ def bronze_dual_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, and return the damaged lines that were set aside, so that their senders can be asked for them again."""
-    return _after_ingest(spark, data_dir).read("malformed_lines")
+    warehouse, folder = trial_warehouse(spark), read_archive(spark, data_dir).restore()
+    ingest_folder(warehouse, folder.deliver())
+    malformed = warehouse.read("malformed_lines").join(folder.names(), "file_name")
+    return malformed.groupBy("file_path", "line_text").agg(F.sum("copies").alias("copies"))

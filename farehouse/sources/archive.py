@@ -7,7 +7,7 @@ import math
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.operators.skew import lookup
@@ -39,9 +39,10 @@ class _Piece:
 class RestoredFolder:
     """A landing folder in scratch storage. It starts empty, and ``deliver`` moves restored files into it."""
 
-    def __init__(self, holding: Files, landing: Files, pieces: list[_Piece]):
-        self._holding, self._landing, self._pieces = holding, landing, pieces
-        self.path = landing.folder
+    def __init__(self, spark: SparkSession, holding: Files, pieces: list[_Piece]):
+        self._spark, self._holding, self._pieces = spark, holding, pieces
+        self._landing = Files(spark, scratch_folder(spark, "landing"))
+        self.path = self._landing.folder
         self.deliveries = sorted({piece.delivery for piece in pieces})
 
     def deliver(self, delivery: int | None = None) -> str:
@@ -54,9 +55,10 @@ class RestoredFolder:
                     self._landing.write_text(piece.name, "")
         return self.path
 
-    def names(self) -> list[tuple[str, str]]:
-        """Each archived path, with the name of each file that holds a piece of it."""
-        return [(piece.file_path, piece.name) for piece in self._pieces]
+    def names(self) -> DataFrame:
+        """Each archived ``file_path``, with the ``file_name`` of each restored file that holds a piece of it."""
+        pairs = [(piece.file_path, piece.name) for piece in self._pieces]
+        return literal_table(self._spark, {"file_path": "string", "file_name": "string"}, pairs)
 
 
 @dataclass(frozen=True)
@@ -117,4 +119,4 @@ class Archive:
             for file_id, path, delivery, _ in listing
             for piece in range(pieces[file_id])
         ]
-        return RestoredFolder(holding, Files(spark, scratch_folder(spark, "landing")), restored)
+        return RestoredFolder(spark, holding, restored)

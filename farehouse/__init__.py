@@ -1,3 +1,8 @@
 """A taxi-trip warehouse on Apache Spark: CSV deliveries to bronze, silver, a star schema and reports."""
 
-__version__ = "0.1.0"
+from farehouse.plans.load import run_load
+from farehouse.session import create_session
+from farehouse.sources.warehouse import Warehouse
+from farehouse.star import Star
+
+__all__ = ["Star", "Warehouse", "create_session", "run_load"]

@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 EARTH_RADIUS_MILES = 3958.8
+CELL_ROW = 2**32
 
 ROUTE = ("from_lat_cell", "from_lon_cell", "to_lat_cell", "to_lon_cell")
 
@@ -22,6 +23,17 @@ def map_cell(side: str, cells_per_degree: int, prefix: str = "") -> list[Column]
     ]
 
 
+def cell_number(lat_cell: str, lon_cell: str) -> Column:
+    """One number per cell that sorts like the pair does. The cell to the north is ``CELL_ROW`` higher."""
+    return F.expr(f"({lat_cell}) * {CELL_ROW}L + ({lon_cell})")
+
+
+def cells_around(number: str) -> Column:
+    """The numbers of a cell and of the eight that touch it."""
+    steps = (north * CELL_ROW + east for north in (-1, 0, 1) for east in (-1, 0, 1))
+    return F.expr(f"array({', '.join(f'{number} + {step}L' for step in steps)})")
+
+
 def route_cells(cells_per_degree: int = 100) -> list[Column]:
     """The pickup and dropoff cells of a trip, named as in ``ROUTE``."""
     return map_cell("pickup", cells_per_degree, "from_") + map_cell("dropoff", cells_per_degree, "to_")

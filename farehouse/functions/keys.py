@@ -1,8 +1,8 @@
 """Keys computed from content, and comparisons of whole records.
 
 A key that is a function of the natural value needs no lookup, no sequence and no coordination: a retried task, another
-run and a stream all arrive at the same key. Keys have 128 bits, so a trillion different values collide with a chance
-of about one in 10^15. The hash is fast rather than cryptographic.
+run and a stream all arrive at the same key. Keys have 126 bits, so a trillion different values collide with a chance
+of about one in 10^14. The hash is fast rather than cryptographic.
 """
 
 from collections.abc import Sequence
@@ -15,13 +15,15 @@ def surrogate_key(*values: str) -> Column:
     """32 hex digits that identify the values, null being a value. Doubles must be clean (see ``clean_double``)."""
     # xxhash64 skips nulls, so without the flags (null, x) and (x, null) would share a key.
     flagged = ", ".join(f"{value} IS NULL, {value}" for value in values)
-    halves = (f"lpad(hex(xxhash64({seed}, {flagged})), 16, '0')" for seed in (1, 2))
+    # A set top bit gives each half all 16 digits, at a third of the cost of padding.
+    halves = (f"hex(xxhash64({seed}, {flagged}) | shiftleft(1L, 63))" for seed in (1, 2))
     return F.expr(f"concat({', '.join(halves)})")
 
 
 def digest(*values: str) -> Column:
     """The same key in 16 bytes: what a shuffle carries in place of a wide record."""
-    return F.unhex(surrogate_key(*values))
+    # Were it nullable, a join would add a null check that computes the digest and all of its inputs a second time.
+    return F.coalesce(F.unhex(surrogate_key(*values)), F.expr("X''"))
 
 
 def changed_fields(old: str, new: str, fields: Sequence[str]) -> Column:

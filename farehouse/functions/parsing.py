@@ -4,6 +4,8 @@ Spark's casts alone are too forgiving for raw meter data: they take ``1d``, ``In
 zone offset. So a pattern admits the text first and the cast only computes its value.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,12 @@ from farehouse.schema import MISSING_TOKENS
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]" + _CLOCK + r"(?:\.[0-9]{1,6})?"
+_EVERY_YEARS_DATE = r"(?!0000)[0-9]{4}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_PLAIN = {
+    "int": r"[0-9]{1,9}+(?:\.0++)?+",
+    "double": r"(?:-(?=[0.]*+[1-9]))?+(?:[0-9]{1,30}+(?:\.[0-9]++)?+|\.[0-9]++)",
+    "timestamp_ntz": _EVERY_YEARS_DATE + "[ T]" + _CLOCK + r"(?:\.[0-9]{1,6})?",
+}
 _TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 
@@ -20,9 +28,18 @@ def _whole(pattern: str) -> str:
     return rf"r'\A *+{pattern} *+\z'"
 
 
+def _present(text: str) -> str:
+    return f"if({text} IN ({_TOKENS}), NULL, {text})"
+
+
 def blank_missing(text: str) -> Column:
     """The text as it is, or null if it is one of the spellings of "no value"."""
-    return F.expr(f"if({text} IN ({_TOKENS}), NULL, {text})")
+    return F.expr(_present(text))
+
+
+def pick_fields(fields: str, positions: str) -> Column:
+    """The elements of ``fields`` at the zero-based ``positions``, null where there is none or it is missing."""
+    return F.expr(f"transform({positions}, position -> {_present(f'get({fields}, position)')})")
 
 
 def is_unreadable(text: str, value: str) -> Column:
@@ -34,10 +51,14 @@ def _number(text: str) -> str:
     return f"if({text} RLIKE {_whole(_NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
 
 
+def _double(text: str) -> str:
+    # The remainder by infinity keeps a finite value and turns an overflow into NaN, without parsing the text twice.
+    return f"(nanvl({_number(text)} % double('inf'), NULL) + 0D)"
+
+
 def read_double(text: str) -> Column:
     """A finite decimal number, with negative zero as zero."""
-    # The remainder by infinity keeps a finite value and turns an overflow into NaN, without parsing the text twice.
-    return F.expr(f"nanvl({_number(text)} % double('inf'), NULL) + 0D")
+    return F.expr(_double(text))
 
 
 def read_int(text: str) -> Column:
@@ -56,6 +77,29 @@ def read_as(text: str, kind: str) -> Column:
     return {"int": read_int, "double": read_double, "timestamp_ntz": read_time, "string": blank_missing}[kind](text)
 
 
+def are_plain(kinds: Mapping[str, str]) -> Column:
+    """Whether each field, given with its type, is so ordinary that a bare cast gives what ``read_as`` would.
+
+    Only an int may not be null. Nearly all rows are plain, and one pattern over the row costs a fraction of one pattern
+    per field.
+    """
+    row = ", ".join(f"nvl({text}, '')" for text in kinds)
+    pattern = ";".join(_PLAIN[kind] if kind == "int" else f"(?:{_PLAIN[kind]})?+" for kind in kinds.values())
+    return F.expr(rf"concat_ws(';', {row}) RLIKE r'\A{pattern}\z'")
+
+
+def comparable_numbers(texts: Sequence[str]) -> Column:
+    """A value without nulls, equal for two rows exactly if each field is the same number, the same text, or missing."""
+    fields = "array(" + ", ".join(f"nvl({text}, 'NaN')" for text in texts) + ")"
+    quick = f"named_struct('numbers', try_cast({fields} AS ARRAY<DOUBLE>), 'others', array_repeat('', {len(texts)}))"
+    careful = f"""
+        named_struct(
+          'numbers', transform({fields}, field -> nvl({_double("field")}, double('NaN'))),
+          'others', transform({fields}, field -> nvl2({_double("field")}, '', nvl({_present("field")}, ''))))"""
+    plain = are_plain(dict.fromkeys(texts, "double")) & F.expr(f"NOT array_contains({fields}, '')")
+    return F.when(plain, F.expr(quick)).otherwise(F.expr(careful))
+
+
 def reorder_month_first(text: str) -> Column:
     """Respell ``MM/DD/YYYY HH:MM:SS`` in ISO order, and leave any other text alone."""
     month_first = _whole("([0-9]{2})/([0-9]{2})/([0-9]{4}) " + f"({_CLOCK})")

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.geo import is_usable, map_cell, straight_miles
+from farehouse.functions.geo import cell_number, is_usable, map_cell, straight_miles
 from farehouse.schema import RATE_CODE_LABELS
 
+# The place of all trips without a usable pickup position. No cell has or touches this number.
+NOWHERE = 2**60
+
 WEEKEND = "int(nvl(weekday(pickup_datetime), 0) >= 5)"
 TIME_OF_DAY = [f"nvl({wave}({cycles} * day_angle), 0D)" for cycles in (1, 2, 3) for wave in ("sin", "cos")]
 SPECIAL_RATES = [f"int(rate_code_id = {code})" for code in RATE_CODE_LABELS if code != 1]
@@ -21,13 +24,12 @@ def with_features(trips: DataFrame) -> DataFrame:
 
     ``likely_miles`` is the meter's distance, unless the two positions show that it cannot be right.
     """
-    cell = F.concat_ws(",", *map_cell("pickup", 100))
-    known = trips.withColumns(
+    known = trips.select("*", *map_cell("pickup", 100)).withColumns(
         {
             "miles": F.expr(bounded("trip_distance", 0, 100)),
             "straight_miles": straight_miles(),
             "day_angle": F.expr("(hour(pickup_datetime) + minute(pickup_datetime) / 60) * pi() / 12"),
-            "place": F.when(is_usable("pickup"), cell).otherwise("unknown"),
+            "place": F.when(is_usable("pickup"), cell_number("lat_cell", "lon_cell")).otherwise(NOWHERE),
         }
     )
     doubtful = "straight_miles > 0.1D AND miles > 3 * straight_miles + 2"

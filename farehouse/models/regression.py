@@ -8,6 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.geo import cells_around
 from farehouse.operators.skew import lookup
 from farehouse.runtime import Stored, materialize
 
@@ -55,9 +56,14 @@ class PlaceEffects:
 
     @classmethod
     def fit(cls, rows: DataFrame, residual: str, weight: str = "1D", doubt: int = 20) -> "PlaceEffects":
-        """Each place's mean residual, drawn towards zero as if it had ``doubt`` more trips without any."""
-        effect = F.expr(f"sum(({weight}) * ({residual})) / (sum({weight}) + {doubt}) AS place_effect")
-        return cls(materialize(rows.groupBy("place").agg(effect)))
+        """Each place's mean residual, drawn towards that of the cells around it as if it had ``doubt`` of their trips."""
+        totals = rows.groupBy("place").agg(
+            F.expr(f"sum(({weight}) * ({residual})) AS missed"), F.expr(f"sum({weight}) AS trips")
+        )
+        nearby = totals.withColumnRenamed("place", "source").withColumn("place", F.explode(cells_around("source")))
+        around = f"sum(if(source = place, 0, missed)) / (sum(if(source = place, 0, trips)) + {doubt})"
+        own = f"(sum(if(source = place, missed, 0)) + {doubt} * {around}) / (sum(if(source = place, trips, 0)) + {doubt})"
+        return cls(materialize(nearby.groupBy("place").agg(F.expr(f"{own} AS place_effect"))))
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add ``place_effect``, which is 0 for a place that training did not see."""

@@ -6,20 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.records import clean, distinct_trips, with_text_digest, with_value_digest
-from farehouse.operators.skew import hot_keys, lookup
+from farehouse.operators.skew import lookup
 
 
-def missing_records(records: DataFrame, bronze: DataFrame) -> DataFrame:
+def missing_records(records: DataFrame, bronze: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """The text rows that bronze lacks. Every copy of a new record stays, and every copy of a known one goes."""
     known = with_text_digest(bronze).select("digest").distinct()
-    hot = hot_keys(records, ["digest"], with_text_digest)
     return lookup(with_text_digest(records), known, ["digest"], "anti", hot=hot).drop("digest")
 
 
-def tag_records(records: DataFrame, bronze: DataFrame, ids: Sequence[str]) -> DataFrame:
+def tag_records(records: DataFrame, bronze: DataFrame, ids: Sequence[str], hot: Sequence[int] | None = None) -> DataFrame:
     """Each record's ``ids``, its ``stored_copies`` in bronze, and a ``status`` of ``both`` or ``left_only``."""
     known = with_text_digest(bronze).groupBy("digest").count()
-    hot = hot_keys(records, ["digest"], with_text_digest)
     tagged = lookup(with_text_digest(records).select(*ids, "digest"), known, ["digest"], hot=hot)
     return tagged.select(
         *ids, F.expr("if(count > 0, 'both', 'left_only') AS status"), F.expr("coalesce(count, 0) AS stored_copies")

@@ -6,17 +6,20 @@ from pyspark.sql import functions as F
 from farehouse.functions.keys import digest
 from farehouse.functions.numbers import clean_double
 from farehouse.functions.parsing import (
+    are_plain,
     blank_missing,
+    comparable_numbers,
     is_unreadable,
     read_as,
-    read_double,
     reorder_month_first,
     strip_unit,
 )
 from farehouse.functions.times import time_text
 from farehouse.operators.upsert import first_per_key
 from farehouse.runtime import computed_once
-from farehouse.schema import DOUBLE_COLUMNS, INT_COLUMNS, NUMBER_COLUMNS, SOURCE_NAMES, TIMES, TRIP_COLUMNS, TRIP_TYPES
+from farehouse.schema import DOUBLE_COLUMNS, NUMBER_COLUMNS, SOURCE_NAMES, TIMES, TRIP_COLUMNS, TRIP_TYPES
+
+_PARSED_TYPES = {name: kind for name, kind in TRIP_TYPES.items() if kind != "string"}
 
 
 def clean(trips: DataFrame) -> DataFrame:
@@ -25,9 +28,39 @@ def clean(trips: DataFrame) -> DataFrame:
     return trips.withColumns({name: clean_double(name) for name in DOUBLE_COLUMNS if name in present})
 
 
-def _is_at_fault(name: str) -> Column:
+def _quick_reading() -> Column:
+    def cast(name: str, kind: str) -> Column:
+        number = f"try_cast({name} AS DOUBLE)" if kind == "int" else name
+        return blank_missing(name) if kind == "string" else F.expr(f"try_cast({number} AS {kind})")
+
+    return F.struct(*(cast(name, kind).alias(name) for name, kind in TRIP_TYPES.items()))
+
+
+def _careful_reading() -> Column:
+    values = F.struct(*(read_as(name, kind).alias(name) for name, kind in TRIP_TYPES.items()))
+    # Spark interprets the argument of a higher-order function. That keeps this rare path out of the generated code,
+    # which would otherwise grow too long for the JVM to compile.
+    return F.array_compact(F.array(values))[0]
+
+
+def _faults() -> Column:
     """An int is required. Any other field may be missing, but must be readable if it is there."""
-    return F.expr(f"typed.{name} IS NULL") if name in INT_COLUMNS else is_unreadable(name, f"typed.{name}")
+    tests = {
+        name: F.expr(f"typed.{name} IS NULL") if kind == "int" else is_unreadable(name, f"typed.{name}")
+        for name, kind in _PARSED_TYPES.items()
+    }
+    return F.array_compact(F.array(*(F.when(at_fault, name) for name, at_fault in tests.items())))
+
+
+def _marked(raw: DataFrame) -> DataFrame:
+    return computed_once(raw, "_plain", are_plain(_PARSED_TYPES))
+
+
+def _validate_marked(marked: DataFrame) -> DataFrame:
+    plain = F.col("_plain")
+    typed = computed_once(marked, "typed", F.when(plain, _quick_reading()).otherwise(_careful_reading()))
+    checked = computed_once(typed, "errors", F.when(plain, F.array()).otherwise(_faults()))
+    return checked.withColumn("valid", F.expr("size(errors) = 0")).drop("_plain")
 
 
 def validate(raw: DataFrame) -> DataFrame:
@@ -35,20 +68,17 @@ def validate(raw: DataFrame) -> DataFrame:
 
     A field that is missing or unreadable is null in ``typed``. Implausible values are no fault.
     """
-    values = F.struct(*(read_as(name, kind).alias(name) for name, kind in TRIP_TYPES.items()))
-    faults = [F.when(_is_at_fault(name), name) for name, kind in TRIP_TYPES.items() if kind != "string"]
-    checked = computed_once(computed_once(raw, "typed", values), "errors", F.array_compact(F.array(*faults)))
-    return checked.withColumn("valid", F.expr("size(errors) = 0"))
+    return _validate_marked(_marked(raw))
 
 
-def valid_rows(checked: DataFrame, *keep: str) -> DataFrame:
-    """The typed values of the valid rows of ``validate``'s result, after the columns named in ``keep``."""
-    return checked.where("valid").select(*keep, "typed.*")
+def valid_rows(raw: DataFrame, *keep: str) -> DataFrame:
+    """The typed values of the valid text rows, after the columns named in ``keep``."""
+    return validate(raw).where("valid").select(*keep, "typed.*")
 
 
-def invalid_rows(checked: DataFrame) -> DataFrame:
-    """The invalid rows of ``validate``'s result, as they were written, with their ``errors``."""
-    return checked.where("NOT valid").drop("typed", "valid")
+def invalid_rows(raw: DataFrame) -> DataFrame:
+    """The invalid text rows, as they were written, with their ``errors``. Plain rows are passed over unparsed."""
+    return _validate_marked(_marked(raw).where("NOT _plain")).where("NOT valid").drop("typed", "valid")
 
 
 def repair(raw: DataFrame) -> DataFrame:
@@ -68,12 +98,9 @@ def with_value_digest(trips: DataFrame) -> DataFrame:
 
 def with_text_digest(raw: DataFrame) -> DataFrame:
     """Add a ``digest`` shared by text rows that differ at most in how numbers and missing fields are spelled."""
-    numbers = {f"_number_{name}": read_double(name) for name in NUMBER_COLUMNS}
-    texts = {f"_text_{name}": blank_missing(name) for name in TRIP_COLUMNS}
-    for name in NUMBER_COLUMNS:
-        texts[f"_text_{name}"] = F.when(F.expr(f"_number_{name} IS NULL"), texts[f"_text_{name}"])
-    compared = [*numbers, *texts]
-    return raw.withColumns(numbers).withColumns(texts).withColumn("digest", digest(*compared)).drop(*compared)
+    others = [name for name in TRIP_COLUMNS if name not in NUMBER_COLUMNS]
+    compared = {"_numbers": comparable_numbers(NUMBER_COLUMNS)} | {f"_{name}": blank_missing(name) for name in others}
+    return raw.withColumns(compared).withColumn("digest", digest(*compared)).drop(*compared)
 
 
 def distinct_trips(trips: DataFrame) -> DataFrame:

@@ -51,7 +51,7 @@ def ingest_text(warehouse: Warehouse, text: DataFrame) -> int:
 def _stage(warehouse: Warehouse, delivery: Delivery, batch_id: int) -> Part:
     records = delivery.records("line_id")
     if warehouse.rows("bronze"):
-        records = missing_records(records, warehouse.read("bronze"))
+        records = missing_records(records, warehouse.read("bronze"), delivery.hot_records())
     # Identical records differ by their line, so copies get their own ids without being brought together.
     batch = records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     return warehouse.write("staging", batch.withColumn("trip_id", surrogate_key("batch_id", "line_id")))
@@ -61,7 +61,7 @@ def _set_aside(warehouse: Warehouse, delivery: Delivery, batch_id: int) -> tuple
     """Quarantine the malformed lines that no earlier run has seen. The same pass counts the records."""
     damaged = [F.expr(f"if(kind = 'malformed', {name}, NULL) AS {name}") for name in ("file_name", "line_text")]
     tally = materialize(
-        delivery.lines.groupBy("kind", *damaged).agg(F.expr("count(*) AS copies")),
+        delivery.lines().groupBy("kind", *damaged).agg(F.expr("count(*) AS copies")),
         records=F.expr("coalesce(sum(if(kind = 'record', copies, 0)), 0)"),
     )
     malformed = tally.frame.where("kind = 'malformed'").withColumn("batch_id", F.lit(batch_id).cast("bigint"))

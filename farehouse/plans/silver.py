@@ -44,8 +44,8 @@ def pending_batches(warehouse: Warehouse) -> dict[int, int]:
 
 def check_batches(raw: DataFrame) -> DataFrame:
     """Per batch: its ``row_count`` and ``invalid_count``."""
-    counts = F.expr("count(*) AS row_count"), F.expr("count_if(NOT valid) AS invalid_count")
-    return validate(raw).groupBy("batch_id").agg(*counts)
+    invalid = invalid_rows(raw).groupBy("batch_id").agg(F.expr("count(*) AS invalid_count"))
+    return batch_sizes(raw).join(invalid, "batch_id", "left").fillna(0)
 
 
 def promote_pending(warehouse: Warehouse, on_error: OnError = "quarantine", run_id: int | None = None) -> Promotion:
@@ -91,17 +91,16 @@ def promote(
 ) -> Promotion:
     """Promote any ``rows_read`` bronze rows, and log the batches in ``finishes`` as done. Repeating it adds nothing."""
     if rows_read:
-        checked = validate(raw)
-        unseen_trips = _appendable(warehouse, valid_rows(checked, "batch_id"))
-        rejects, added = warehouse.write_all({"rejects": _unseen_rejects(warehouse, checked), "silver": unseen_trips})
+        unseen_trips = _appendable(warehouse, valid_rows(raw, "batch_id"))
+        rejects, added = warehouse.write_all({"rejects": _unseen_rejects(warehouse, raw), "silver": unseen_trips})
     else:
         rejects, added = Part.empty("rejects"), Part.empty("silver")
     finish_stage(warehouse, "silver", run_id, rows_read, finished_batches=finishes or [], append=[rejects, added])
     return Promotion(rows_read, rejects.rows, added.rows)
 
 
-def _unseen_rejects(warehouse: Warehouse, checked: DataFrame) -> DataFrame:
-    return invalid_rows(checked).join(warehouse.read("rejects"), "trip_id", "anti")
+def _unseen_rejects(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+    return invalid_rows(raw).join(warehouse.read("rejects"), "trip_id", "anti")
 
 
 def _appendable(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
@@ -114,14 +113,13 @@ def _appendable(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
 
 def quarantine(warehouse: Warehouse, raw: DataFrame) -> None:
     """Add the invalid ones among some bronze rows to ``rejects``, once each."""
-    warehouse.publish(append=[warehouse.write("rejects", _unseen_rejects(warehouse, validate(raw)))])
+    warehouse.publish(append=[warehouse.write("rejects", _unseen_rejects(warehouse, raw))])
 
 
 def split_by_validity(warehouse: Warehouse, raw: DataFrame) -> None:
     """Validate without de-duplicating: add invalid rows to ``rejects``, and store all others as ``typed_rows``."""
-    checked = validate(raw)
     rejects, typed = warehouse.write_all(
-        {"rejects": _unseen_rejects(warehouse, checked), "typed_rows": valid_rows(checked, "trip_id", "batch_id")}
+        {"rejects": _unseen_rejects(warehouse, raw), "typed_rows": valid_rows(raw, "trip_id", "batch_id")}
     )
     warehouse.publish(append=[rejects], replace=[typed])
 

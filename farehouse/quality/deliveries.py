@@ -1,12 +1,14 @@
 """Checks of a delivery before it is loaded."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import changed_fields, digest
 from farehouse.operators.bloom import build_filter, probe_filter
 from farehouse.operators.nearest import nearest_match
-from farehouse.operators.records import valid_rows, validate, with_text_digest
+from farehouse.operators.records import valid_rows, with_text_digest
 from farehouse.runtime import concurrently, materialize
 from farehouse.schema import DROPOFF, PICKUP, SOURCE_NAMES, TIMES, TRIP_COLUMNS
 from farehouse.sources.landing import is_trip_file, list_files, open_delivery, read_text
@@ -27,7 +29,7 @@ def file_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per file in a folder: whether the load reads it, how its header drifts, and how many lines are of each kind."""
     with open_delivery(read_text(spark, folder)) as delivery:
         tallies = (F.expr(f"count_if({condition}) AS {name}") for name, condition in LINE_COUNTS.items())
-        counts = delivery.lines.groupBy("file_name").agg(*tallies)
+        counts = delivery.lines().groupBy("file_name").agg(*tallies)
         contents = materialize(delivery.headers.join(counts, "file_name", "left")).frame
     files = list_files(spark, folder).withColumn("is_trip_file", is_trip_file("file_path"))
     if_empty = {
@@ -42,15 +44,15 @@ def file_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def edited_records(records: DataFrame, bronze: DataFrame, ids: list[str]) -> DataFrame:
+def edited_records(records: DataFrame, bronze: DataFrame, ids: Sequence[str]) -> DataFrame:
     """Delivered records, named by their ``ids``, that the load would take for new although they edit a stored trip.
 
     Such a record has the vendor, times and positions of a valid bronze row but the values of none. It is reported with
     the closest such row, the columns that differ from it, and both totals.
     """
 
-    def comparable(raw: DataFrame, keep: list[str], struct: str) -> DataFrame:
-        trips = valid_rows(validate(raw), *keep).dropna(subset=TIMES)
+    def comparable(raw: DataFrame, keep: Sequence[str], struct: str) -> DataFrame:
+        trips = valid_rows(raw, *keep).dropna(subset=TIMES)
         return trips.select(*keep, digest(*RIDE_IDENTITY).alias("group"), F.struct(*EDITABLE).alias(struct))
 
     delivered = comparable(records, ids, "value").select(F.struct(*ids).alias("probe"), "group", "value")
@@ -70,7 +72,7 @@ def summarize_bronze(bronze: DataFrame, bronze_rows: int) -> DataFrame:
     return build_filter(with_text_digest(bronze).select("digest"), "digest", bronze_rows)
 
 
-def screen_records(records: DataFrame, summary: DataFrame, summary_rows: int, ids: list[str]) -> DataFrame:
+def screen_records(records: DataFrame, summary: DataFrame, summary_rows: int, ids: Sequence[str]) -> DataFrame:
     """Each record's ``ids`` and ``maybe_known``. Where that is false, the record is certainly not in bronze."""
     digests = with_text_digest(records).select(*ids, "digest")
     return probe_filter(digests, "digest", summary, summary_rows).drop("digest")

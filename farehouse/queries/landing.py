@@ -8,6 +8,7 @@ from farehouse.plans.audit import run_history
 from farehouse.plans.bronze import ingest_folder
 from farehouse.quality import deliveries
 from farehouse.runtime import materialize
+from farehouse.sources.archive import LINE_IDS
 from farehouse.sources.landing import is_trip_file, open_delivery, read_text
 from farehouse.sources.tables import read_archive, read_table, trial_warehouse
 from farehouse.sources.warehouse import Warehouse
@@ -32,7 +33,7 @@ def csv_directory_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def archived_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all archived files as one table, lined up by column name, each with its file and line."""
-    return read_archive(spark, data_dir).records()
+    return read_archive(spark, data_dir).read().records(*LINE_IDS)
 
 
 def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,19 +49,20 @@ def landing_file_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered records that bronze lacks, every copy included."""
-    return reconcile.missing_records(archived_records(spark, data_dir), read_table(spark, data_dir, "bronze_trips"))
+    delivery, bronze = read_archive(spark, data_dir).read(), read_table(spark, data_dir, "bronze_trips")
+    return reconcile.missing_records(delivery.records(*LINE_IDS), bronze, delivery.hot_records())
 
 
 def reconciliation_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tag each delivered record as stored in bronze or still missing, without changing anything."""
-    bronze = read_table(spark, data_dir, "bronze_trips")
-    return reconcile.tag_records(archived_records(spark, data_dir), bronze, ["file_id", "line_no"])
+    delivery, bronze = read_archive(spark, data_dir).read(), read_table(spark, data_dir, "bronze_trips")
+    return reconcile.tag_records(delivery.records(*LINE_IDS), bronze, LINE_IDS, delivery.hot_records())
 
 
 def edited_record_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered records that look new but edit a stored trip, and would be counted twice."""
     bronze = read_table(spark, data_dir, "bronze_trips")
-    return deliveries.edited_records(archived_records(spark, data_dir), bronze, ["file_id", "line_no"])
+    return deliveries.edited_records(archived_records(spark, data_dir), bronze, LINE_IDS)
 
 
 def approx_known_record_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +70,7 @@ def approx_known_record_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = trial_warehouse(spark, data_dir, bronze="bronze_trips")
     summary = warehouse.replace("bronze_summary", deliveries.summarize_bronze(warehouse.read("bronze"), warehouse.rows("bronze")))
     records = archived_records(spark, data_dir)
-    return deliveries.screen_records(records, summary, warehouse.rows("bronze_summary"), ["file_id", "line_no"])
+    return deliveries.screen_records(records, summary, warehouse.rows("bronze_summary"), LINE_IDS)
 
 
 def ingest_bronze_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

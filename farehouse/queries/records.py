@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farehouse.functions import times
 from farehouse.functions.keys import surrogate_key
 from farehouse.functions.labels import band_label, band_order, decode
-from farehouse.operators.records import as_text, valid_rows, validate, with_source_names
+from farehouse.operators.records import as_text, valid_rows, with_source_names
 from farehouse.quality.raw import normalized_times
 from farehouse.runtime import scratch_folder
 from farehouse.schema import PAYMENT_LABELS, RATE_CODE_LABELS, TIMES, TRIP_COLUMNS
@@ -40,7 +40,7 @@ def trips_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid bronze rows in silver's types, repeats included."""
-    return valid_rows(validate(read_table(spark, data_dir, "bronze_trips")), "trip_id", "batch_id")
+    return valid_rows(read_table(spark, data_dir, "bronze_trips"), "trip_id", "batch_id")
 
 
 def distinct_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -89,7 +89,7 @@ def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_star_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star and replace its eight tables in the serving database. Returns the counts per table."""
-    return publish_star(with_star(spark, data_dir), Database.from_session(spark))
+    return publish_star(with_star(spark, data_dir), Database.from_session(spark, or_embedded=True))
 
 
 def star_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Where people ride: busy positions, areas and flows between map cells. Only usable positions count."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.functions.geo import ROUTE, is_usable, map_cell, route_cells
+from farehouse.functions.geo import ROUTE, cell_number, cells_around, is_usable, map_cell, route_cells
 from farehouse.functions.numbers import money_sum
 from farehouse.operators.components import connected_components
 from farehouse.operators.pagerank import pagerank
@@ -12,10 +12,6 @@ from farehouse.runtime import materialize
 from farehouse.schema import PICKUP
 
 
-def _cell_number(lat_cell: str, lon_cell: str) -> Column:
-    return F.expr(f"shiftleft(bigint({lat_cell}), 32) + ({lon_cell})")
-
-
 def top_pickups(trips: DataFrame, per_hour: int = 10) -> DataFrame:
     """The busiest exact pickup positions for each hour of the day."""
     positions = (
@@ -38,7 +34,7 @@ def _routes(trips: DataFrame) -> DataFrame:
 
 def flows(trips: DataFrame) -> DataFrame:
     """Trips and mean distance from each map cell to each other one, with the traffic in the opposite direction."""
-    start, end = _cell_number(*ROUTE[:2]), _cell_number(*ROUTE[2:])
+    start, end = cell_number(*ROUTE[:2]), cell_number(*ROUTE[2:])
     both_ways = F.sum("trip_count").over(Window.partitionBy(F.least(start, end), F.greatest(start, end)))
     returning = F.when(start == end, F.col("trip_count")).otherwise(both_ways - F.col("trip_count"))
     return _routes(trips).withColumn("return_count", returning)
@@ -46,7 +42,7 @@ def flows(trips: DataFrame) -> DataFrame:
 
 def flow_rank(trips: DataFrame) -> DataFrame:
     """Rank map cells by the share of time that a cab spends in them if it keeps following the observed trips."""
-    ends = _cell_number(*ROUTE[:2]).alias("source"), _cell_number(*ROUTE[2:]).alias("target")
+    ends = cell_number(*ROUTE[:2]).alias("source"), cell_number(*ROUTE[2:]).alias("target")
     edges = materialize(_routes(trips).select(*ROUTE, *ends, F.expr("trip_count AS weight")))
     cells = (
         edges.frame.selectExpr(
@@ -68,10 +64,9 @@ def busy_areas(trips: DataFrame, cells_per_degree: int = 500, one_in: int = 5000
     pickups = trips.where(is_usable("pickup")).groupBy(*map_cell("pickup", cells_per_degree))
     counts = materialize(pickups.agg(F.expr("count(*) AS trip_count")), total=F.expr("coalesce(sum(trip_count), 0)"))
     busy = counts.frame.where(f"trip_count >= 2 AND trip_count * {one_in} >= {counts.metrics['total']}")
-    cells = busy.withColumn("node", _cell_number("lat_cell", "lon_cell"))
+    cells = busy.withColumn("node", cell_number("lat_cell", "lon_cell"))
 
-    ahead = [_cell_number(f"lat_cell + {north}", f"lon_cell + {east}") for north, east in ((0, 1), (1, -1), (1, 0), (1, 1))]
-    neighbours = cells.select(F.expr("node AS a"), F.explode(F.array(*ahead)).alias("b"))
+    neighbours = cells.select(F.expr("node AS a"), F.explode(cells_around("node")).alias("b"))
     labels = connected_components(neighbours.join(cells.selectExpr("node AS b"), "b", "semi"))
 
     area = Window.partitionBy(F.coalesce("component", "node"))

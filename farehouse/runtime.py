@@ -56,7 +56,11 @@ def materialize(frame: DataFrame, **metrics: Column) -> Stored:
 
 
 def computed_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column. Catalyst copies a projected expression into every filter on it, but not a generated one."""
+    """Add a costly column as the output of a generator, which the optimizer does not look through.
+
+    Catalyst copies a projected expression into every filter on it. If that expression reads many columns, the
+    constraints that it then infers also double with each of them that is renamed later.
+    """
     return frame.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
 
 

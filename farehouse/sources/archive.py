@@ -14,7 +14,9 @@ from farehouse.operators.skew import lookup
 from farehouse.runtime import literal_table, scratch_folder
 from farehouse.session import limit, parallelism
 from farehouse.sources.files import Files
-from farehouse.sources.landing import Delivery, align_lines, describe_headers, is_trip_file
+from farehouse.sources.landing import Delivery, describe_headers, is_trip_file
+
+LINE_IDS = ("file_id", "line_no")
 
 # What Hadoop paths cannot hold, and the first characters that would hide a file or lead out of the folder.
 _UNSAFE = re.compile(r"[%:\x00-\x1f]|^[._]")
@@ -72,11 +74,7 @@ class Archive:
         headers = describe_headers(trip_files)
         layouts = headers.select("file_id", "file_name", "width", "positions")
         lines = lookup(self.lines, layouts, ["file_id"], "inner", table_rows=self.files.count())
-        return Delivery(headers, align_lines(lines))
-
-    def records(self) -> DataFrame:
-        """The archived records as text rows, identified by ``file_id`` and ``line_no``."""
-        return self.read().records("file_id", "line_no")
+        return Delivery(headers, lines)
 
     def restore(self) -> RestoredFolder:
         """Write the archive out as files.

@@ -10,7 +10,7 @@ underscore are not seen, so an upload can use such a name until it is complete.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlsplit
 
 from pyspark import StorageLevel
@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farehouse.functions.csv import split_fields
-from farehouse.functions.parsing import blank_missing
-from farehouse.operators.skew import lookup
+from farehouse.functions.parsing import pick_fields
+from farehouse.operators.records import with_text_digest
+from farehouse.operators.skew import hot_keys, lookup
 from farehouse.runtime import computed_once, literal_table, materialize
 from farehouse.schema import SOURCE_NAMES, TRIP_COLUMNS
 from farehouse.sources.files import Files
@@ -29,17 +30,24 @@ from farehouse.sources.files import Files
 class Delivery:
     """The content of a set of trip files.
 
-    ``headers`` has a row per file, with ``absent_columns`` and ``extra_columns``. ``lines`` has a row per line after
-    the header, with its ``line_text``, its ``kind`` (record, malformed or blank), ``is_short`` and the 19 trip columns.
-    Both have the ``file_name``.
+    ``headers`` has a row per file, with ``absent_columns`` and ``extra_columns``. ``body`` has the ``line_text`` of each
+    line after the header, with the header's layout. Both have the ``file_name``.
     """
 
     headers: DataFrame
-    lines: DataFrame
+    body: DataFrame
+
+    def lines(self) -> DataFrame:
+        """Each line with its ``kind`` (record, malformed or blank), ``is_short`` and the 19 trip columns."""
+        return align_lines(self.body)
 
     def records(self, *keep: str) -> DataFrame:
         """The well-formed lines as text rows, with missing fields null, after the columns named in ``keep``."""
-        return self.lines.where("kind = 'record'").selectExpr(*keep, *TRIP_COLUMNS)
+        return self.lines().where("kind = 'record'").selectExpr(*keep, *TRIP_COLUMNS)
+
+    def hot_records(self) -> list[int]:
+        """The ``hot_keys`` among the records' text digests, found without parsing more than a sample of the lines."""
+        return hot_keys(self.body, ["digest"], lambda sample: with_text_digest(replace(self, body=sample).records()))
 
 
 def is_trip_file(relative_path: str) -> Column:
@@ -69,10 +77,11 @@ def align_lines(lines: DataFrame) -> DataFrame:
           WHEN fields IS NOT NULL AND size(fields) <= width THEN 'record'
           ELSE 'malformed'
         END"""
-    values = {name: blank_missing(f"get(fields, positions[{index}])") for index, name in enumerate(TRIP_COLUMNS)}
+    values = {name: F.expr(f"picked[{index}]") for index, name in enumerate(TRIP_COLUMNS)}
     split = computed_once(lines, "fields", split_fields("line_text"))
-    aligned = split.withColumns({"kind": F.expr(kind), "is_short": F.expr("size(fields) < width"), **values})
-    return aligned.drop("fields", "positions", "width")
+    picked = split.withColumn("picked", pick_fields("fields", "positions"))
+    aligned = picked.withColumns({"kind": F.expr(kind), "is_short": F.expr("size(fields) < width"), **values})
+    return aligned.drop("fields", "picked", "positions", "width")
 
 
 def read_text(spark: SparkSession, folder: str, *, streaming: bool = False, **options) -> DataFrame:
@@ -104,7 +113,7 @@ def open_delivery(text: DataFrame) -> Iterator[Delivery]:
         headers = materialize(describe_headers(first_lines))
         layouts = headers.frame.select("encoded_name", "file_name", "header_id", "width", "positions")
         body = lookup(numbered, layouts, ["encoded_name"], "inner", table_rows=headers.rows).where("line_id != header_id")
-        yield Delivery(headers.frame, align_lines(body.drop("encoded_name", "in_first_block", "header_id")))
+        yield Delivery(headers.frame, body.drop("encoded_name", "in_first_block", "header_id"))
     finally:
         numbered.unpersist()
 

@@ -9,6 +9,7 @@ being read, and no data file is ever removed. One job writes at a time; any numb
 """
 
 import json
+import threading
 import uuid
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass
@@ -56,6 +57,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.files = Files(spark, root)
+        self._publishing = threading.Lock()
         manifests = self.files.names("_manifests")
         self.version = int(manifests[-1].removesuffix(".json")) if manifests else 0
         self._tables = json.loads(self.files.read_text(f"_manifests/{manifests[-1]}")) if manifests else {}
@@ -118,16 +120,17 @@ class Warehouse:
     def publish(self, *, replace: Iterable[Part] = (), append: Iterable[Part] = ()) -> None:
         """Make parts visible in one step. Tables named in ``replace`` lose their earlier parts."""
         replace = list(replace)
-        tables = self._tables | {part.table: {"parts": {}} for part in replace}
-        for part in [*replace, *append]:
-            earlier = tables.get(part.table, {"parts": {}})["parts"]
-            added = {part.path: part.rows} if part.rows else {}
-            tables[part.table] = {"columns": part.columns, "parts": earlier | added}
-        try:
-            self.files.write_text(f"_manifests/{self.version + 1:010d}.json", json.dumps(tables, indent=1))
-        except FileExistsError as error:
-            raise ConcurrentWriteError(f"{self.files.folder} has moved past version {self.version}") from error
-        self.version, self._tables = self.version + 1, tables
+        with self._publishing:
+            tables = self._tables | {part.table: {"parts": {}} for part in replace}
+            for part in [*replace, *append]:
+                earlier = tables.get(part.table, {"parts": {}})["parts"]
+                added = {part.path: part.rows} if part.rows else {}
+                tables[part.table] = {"columns": part.columns, "parts": earlier | added}
+            try:
+                self.files.write_text(f"_manifests/{self.version + 1:010d}.json", json.dumps(tables, indent=1))
+            except FileExistsError as error:
+                raise ConcurrentWriteError(f"{self.files.folder} has moved past version {self.version}") from error
+            self.version, self._tables = self.version + 1, tables
 
     def replace(self, table: str, frame: DataFrame) -> DataFrame:
         """Write and publish a whole table, and return it as stored. ``frame`` may read the table it replaces."""

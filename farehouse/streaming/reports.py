@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.functions.numbers import money_sum
-from farehouse.operators.records import clean, valid_rows, validate, value_digest
+from farehouse.operators.records import clean, valid_rows, value_digest
 from farehouse.operators.upsert import upsert
 from farehouse.reports.dashboard import headline_from_distances, totals_per
 from farehouse.runtime import materialize
@@ -19,7 +19,7 @@ DEMAND_WINDOWS = "live_demand_windows"
 
 def follow_hourly_report(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the hourly demand and tip report current from bronze rows, counting each valid trip once."""
-    trips = valid_rows(validate(raw)).where("pickup_datetime IS NOT NULL")
+    trips = valid_rows(raw).where("pickup_datetime IS NOT NULL")
     narrow = trips.select(value_digest().alias("digest"), F.hour("pickup_datetime").alias("pick_hour"), "trip_distance", "tip_amount")
     report = narrow.dropDuplicates(["digest"]).groupBy("pick_hour").agg(
         F.expr("count(*) AS trip_count"),

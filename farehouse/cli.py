@@ -35,18 +35,19 @@ ARGUMENTS = {
     "name": {"help": "a function in farehouse.queries, such as quality.refund_matching"},
     "data_dir": {"help": "the folder of input tables"},
     "--on-error": {"choices": ["quarantine", "refuse", "fail"], "default": "quarantine", "help": "what an invalid row does"},
+    "--incremental": {"action": "store_true", "help": "extend the star instead of rebuilding it"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 
 
-def load(spark: SparkSession, source: str, warehouse: str, on_error: str) -> DataFrame:
+def load(spark: SparkSession, source: str, warehouse: str, on_error: str, incremental: bool) -> DataFrame:
     """Load what is new in a folder of CSV files, finish stopped batches and rebuild the star."""
-    return run_load(spark, source, warehouse, on_error).count_rows(DATA_TABLES)
+    return run_load(spark, source, warehouse, on_error, incremental).count_rows(DATA_TABLES)
 
 
 def follow(spark: SparkSession, source: str, warehouse: str, every: str | None) -> None:
-    """Stream newly arrived CSV files into bronze and silver."""
-    follow_folder(Warehouse(spark, warehouse), source, every).awaitTermination()
+    """Stream newly arrived CSV files into bronze, silver and the star."""
+    follow_folder(Warehouse(spark, warehouse), source, every, to_star=True).awaitTermination()
 
 
 def check(spark: SparkSession, source: str) -> DataFrame:
@@ -125,7 +126,7 @@ def job(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 COMMANDS = {
-    load: ["source", "warehouse", "--on-error"],
+    load: ["source", "warehouse", "--on-error", "--incremental"],
     follow: ["source", "warehouse", "--every"],
     check: ["source"],
     rebuild: ["warehouse"],

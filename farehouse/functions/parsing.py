@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 
 from farehouse.schema import MISSING_TOKENS
 
+_TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
+
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
-_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T]" + _CLOCK + r"(?:\.[0-9]{1,6})?"
-_EVERY_YEARS_DATE = r"(?!0000)[0-9]{4}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
+_TIME_OF_DAY = rf"[ T]{_CLOCK}(?:\.[0-9]{{1,6}})?"
+_YEAR = r"(?!0000)[0-9]{4}"
+
+# The ordinary spellings: no padding, exponent, overflow, negative zero or leap day.
 _PLAIN = {
     "int": r"[0-9]{1,9}+(?:\.0++)?+",
     "double": r"(?:-(?=[0.]*+[1-9]))?+(?:[0-9]{1,30}+(?:\.[0-9]++)?+|\.[0-9]++)",
-    "timestamp_ntz": _EVERY_YEARS_DATE + "[ T]" + _CLOCK + r"(?:\.[0-9]{1,6})?",
+    "timestamp_ntz": f"{_YEAR}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01]){_TIME_OF_DAY}",
 }
-_TOKENS = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
 
 
 def _whole(pattern: str) -> str:
@@ -32,28 +35,27 @@ def _present(text: str) -> str:
     return f"if({text} IN ({_TOKENS}), NULL, {text})"
 
 
-def blank_missing(text: str) -> Column:
-    """The text as it is, or null if it is one of the spellings of "no value"."""
-    return F.expr(_present(text))
+def _double(text: str) -> str:
+    number = f"if({text} RLIKE {_whole(_NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+    # The remainder by infinity keeps a finite value and turns an overflow into NaN, without parsing the text twice.
+    return f"(nanvl({number} % double('inf'), NULL) + 0D)"
 
 
-def pick_fields(fields: str, positions: str) -> Column:
-    """The elements of ``fields`` at the zero-based ``positions``, null where there is none or it is missing."""
-    return F.expr(f"transform({positions}, position -> {_present(f'get({fields}, position)')})")
+def _int(text: str) -> str:
+    return f"if({_double(text)} % 1 = 0, try_cast(try_cast({text} AS DOUBLE) AS INT), NULL)"
 
 
-def is_unreadable(text: str, value: str) -> Column:
-    """Whether a field is there, but reading it gave the null ``value``."""
-    return F.expr(f"{value} IS NULL AND ({text} NOT IN ({_TOKENS})) IS TRUE")
+def _time(text: str) -> str:
+    pattern = _whole(f"{_YEAR}-[0-9][0-9]-[0-9][0-9]{_TIME_OF_DAY}")
+    return f"if({text} RLIKE {pattern}, try_cast(trim({text}) AS TIMESTAMP_NTZ), NULL)"
 
 
-def _number(text: str) -> str:
-    return f"if({text} RLIKE {_whole(_NUMBER)}, try_cast({text} AS DOUBLE), NULL)"
+_READERS = {"int": _int, "double": _double, "timestamp_ntz": _time, "string": _present}
 
 
-def _double(text: str) -> str:
-    # The remainder by infinity keeps a finite value and turns an overflow into NaN, without parsing the text twice.
-    return f"(nanvl({_number(text)} % double('inf'), NULL) + 0D)"
+def blank_missing(text: str) -> Column:
+    """The text as it is, or null if it is one of the spellings of "no value"."""
+    return F.expr(_present(text))
 
 
 def read_double(text: str) -> Column:
@@ -63,35 +65,65 @@ def read_double(text: str) -> Column:
 
 def read_int(text: str) -> Column:
     """A whole number within 32 bits, however it is spelled: ``1``, ``1.0`` or ``1e0``."""
-    value = f"try_cast({text} AS DOUBLE)"
-    return F.expr(f"if({_number(text)} % 1 = 0, try_cast({value} AS INT), NULL)")
+    return F.expr(_int(text))
 
 
 def read_time(text: str) -> Column:
     """A real ISO date and time as a wall-clock value, with a space or ``T`` between the two."""
-    return F.expr(f"if({text} RLIKE {_whole(_TIME)}, try_cast(trim({text}) AS TIMESTAMP_NTZ), NULL)")
+    return F.expr(_time(text))
 
 
 def read_as(text: str, kind: str) -> Column:
     """Read a field as one of the trip record's types."""
-    return {"int": read_int, "double": read_double, "timestamp_ntz": read_time, "string": blank_missing}[kind](text)
+    return F.expr(_READERS[kind](text))
+
+
+def pick_fields(fields: str, positions: str) -> Column:
+    """The elements of ``fields`` at the zero-based ``positions``, null where there is none or it is missing."""
+    return F.expr(f"transform({positions}, position -> {_present(f'get({fields}, position)')})")
+
+
+def read_fields(kinds: Mapping[str, str]) -> Column:
+    """A struct of the text columns named in ``kinds``, each read as its type."""
+    values = ", ".join(f"{_READERS[kind](name)} AS {name}" for name, kind in kinds.items())
+    # Spark interprets the argument of a higher-order function. That keeps these many patterns out of the generated
+    # code, which would otherwise grow too long for the JVM to compile.
+    return F.expr(f"transform(array(struct({values})), row -> row)[0]")
 
 
 def are_plain(kinds: Mapping[str, str]) -> Column:
-    """Whether each field, given with its type, is so ordinary that a bare cast gives what ``read_as`` would.
+    """Whether a row is so ordinary that no field is at fault, and ``cast_fields`` gives what ``read_fields`` would.
 
-    Only an int may not be null. Nearly all rows are plain, and one pattern over the row costs a fraction of one pattern
-    per field.
+    Nearly all rows are, and one pattern over the row costs a fraction of one pattern per field.
     """
-    row = ", ".join(f"nvl({text}, '')" for text in kinds)
-    pattern = ";".join(_PLAIN[kind] if kind == "int" else f"(?:{_PLAIN[kind]})?+" for kind in kinds.values())
+    parsed = {name: kind for name, kind in kinds.items() if kind != "string"}
+    row = ", ".join(f"nvl({name}, '')" for name in parsed)
+    pattern = ";".join(_PLAIN[kind] if kind == "int" else f"(?:{_PLAIN[kind]})?+" for kind in parsed.values())
     return F.expr(rf"concat_ws(';', {row}) RLIKE r'\A{pattern}\z'")
 
 
+def cast_fields(kinds: Mapping[str, str]) -> Column:
+    """The quick form of ``read_fields``, for rows whose fields ``are_plain``."""
+
+    def cast(name: str, kind: str) -> str:
+        operand = f"try_cast({name} AS DOUBLE)" if kind == "int" else name
+        return _present(name) if kind == "string" else f"try_cast({operand} AS {kind})"
+
+    return F.expr(f"struct({', '.join(f'{cast(name, kind)} AS {name}' for name, kind in kinds.items())})")
+
+
+def fields_at_fault(kinds: Mapping[str, str], typed: str) -> Column:
+    """The text columns that gave null in the struct ``typed``. Any field but an int may be missing without fault."""
+    excused = {name: "false" if kind == "int" else f"{_present(name)} IS NULL" for name, kind in kinds.items()}
+    names = (f"if({typed}.{name} IS NOT NULL OR {excused[name]}, NULL, '{name}')" for name in kinds)
+    return F.expr(f"array_compact(array({', '.join(names)}))")
+
+
 def comparable_numbers(texts: Sequence[str]) -> Column:
-    """A value without nulls, equal for two rows exactly if each field is the same number, the same text, or missing."""
+    """A value that two rows share exactly if each field is the same number, the same text, or missing in both."""
     fields = "array(" + ", ".join(f"nvl({text}, 'NaN')" for text in texts) + ")"
     quick = f"named_struct('numbers', try_cast({fields} AS ARRAY<DOUBLE>), 'others', array_repeat('', {len(texts)}))"
+    # NaN and the empty text stand in for null, which a hash would skip.
     careful = f"""
         named_struct(
           'numbers', transform({fields}, field -> nvl({_double("field")}, double('NaN'))),

@@ -4,13 +4,14 @@ A trip is described by a few ratios that are steady for honest rides with a work
 are learned per rate code from percentiles, which the faulty trips themselves hardly move.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.labels import decode
 from farehouse.functions.times import seconds_between
 from farehouse.models.features import SPECIAL_RATES, bounded, with_features
 from farehouse.models.regression import fit_robustly
+from farehouse.runtime import materialize
 from farehouse.schema import CHARGES, RATE_CODE_LABELS
 
 # Each measure with the least spread it is given, so that one that hardly varies does not flag every small difference.
@@ -30,8 +31,14 @@ def _expected_fare(trips: DataFrame) -> str:
         return "double(NULL)"
     meter = ["likely_miles", bounded("if(minutes BETWEEN 0 AND 180, minutes, 4 * likely_miles)", 0, 180)]
     features = [*meter, *(f"{rate} * {reading}" for rate in SPECIAL_RATES for reading in ("1", *meter))]
-    fit = fit_robustly(metered, "fare_amount", features, usual_error=0.5, refits=2)
-    return f"if(trip_distance IS NULL, NULL, greatest({fit.formula}, 1D))"
+    formula = fit_robustly(metered, "fare_amount", features, usual_error=0.5)
+    return f"if(trip_distance IS NULL, NULL, greatest({formula}, 1D))"
+
+
+def _deviation(name: str) -> Column:
+    """How many usual spreads a measure is from its usual value. An infinite reading counts as very many."""
+    spread = f"greatest((usual_{name}[2] - usual_{name}[0]) / 2, {MEASURES[name][1]}D)"
+    return F.expr(bounded(f"abs({name} - usual_{name}[1]) / {spread}", 0, 1000)).alias(name)
 
 
 def anomaly_scores(trips: DataFrame, review_above: float = 6.0) -> DataFrame:
@@ -40,24 +47,23 @@ def anomaly_scores(trips: DataFrame, review_above: float = 6.0) -> DataFrame:
     A measure that a trip lacks the values for counts as normal; missing values are ``failed_checks``' concern.
     """
     timed = with_features(trips).withColumn("minutes", seconds_between("pickup_datetime", "dropoff_datetime") / 60)
-    measured = timed.withColumn("expected_fare", F.expr(_expected_fare(timed))).select(
-        "trip_id",
-        F.coalesce(decode("rate_code_id", RATE_CODE_LABELS), F.lit("unlisted")).alias("peers"),
-        *(F.expr(f"nvl2({value}, {bounded(value, -50, 50)}, NULL) AS {name}") for name, (value, _) in MEASURES.items()),
-    )
+    priced = timed.withColumn("expected_fare", F.expr(_expected_fare(timed)))
+    measured = materialize(
+        priced.select(
+            "trip_id",
+            F.coalesce(decode("rate_code_id", RATE_CODE_LABELS), F.lit("unlisted")).alias("peers"),
+            *(F.expr(f"float({value}) AS {name}") for name, (value, _) in MEASURES.items()),
+        )
+    ).frame
     usual = measured.groupBy("peers").agg(
-        *(F.percentile_approx(name, [0.16, 0.5, 0.84], 1000).alias(f"usual_{name}") for name in MEASURES)
+        *(F.percentile_approx(name, [0.16, 0.5, 0.84], 200).alias(f"usual_{name}") for name in MEASURES)
     )
-    deviations = [
-        f"nvl(abs({name} - usual_{name}[1]) / greatest((usual_{name}[2] - usual_{name}[0]) / 2, {least}D), 0D) AS {name}"
-        for name, (_, least) in MEASURES.items()
-    ]
-    score = f"sqrt({' + '.join(f'{name} * {name}' for name in MEASURES)})"
-    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in MEASURES)
     # There is one row of percentiles for each listed rate code and one for all others.
-    return measured.join(F.broadcast(usual), "peers").selectExpr("trip_id", *deviations).selectExpr(
+    compared = measured.join(F.broadcast(usual), "peers", "left").select("trip_id", *map(_deviation, MEASURES))
+    reasons = " ".join(f"WHEN {name} THEN '{name}'" for name in MEASURES)
+    return compared.selectExpr(
         "trip_id",
-        f"{score} AS anomaly_score",
-        f"{score} > {review_above} AS needs_review",
-        f"if({score} > {review_above}, CASE greatest({', '.join(MEASURES)}) {reasons} END, NULL) AS main_reason",
+        f"sqrt({' + '.join(f'{name} * {name}' for name in MEASURES)}) AS anomaly_score",
+        f"anomaly_score > {review_above} AS needs_review",
+        f"if(needs_review, CASE greatest({', '.join(MEASURES)}) {reasons} END, NULL) AS main_reason",
     )

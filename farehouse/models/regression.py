@@ -1,7 +1,6 @@
 """The two parts that the trip models are made of: a linear fit, and an effect for each pickup cell."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GeneralizedLinearRegression
@@ -13,58 +12,42 @@ from farehouse.operators.skew import lookup
 from farehouse.runtime import Stored, materialize
 
 
-@dataclass(frozen=True)
-class LinearFit:
-    """An intercept and a coefficient for each feature, which is a SQL expression."""
-
-    intercept: float
-    coefficients: dict[str, float]
-
-    @property
-    def formula(self) -> str:
-        """The prediction as a SQL expression."""
-        terms = (f"{coefficient!r}D * ({feature})" for feature, coefficient in self.coefficients.items())
-        return f"({' + '.join([f'{self.intercept!r}D', *terms])})"
-
-
 def outlier_weight(residual: str, usual_error: float) -> str:
     """Full weight up to the usual error, and beyond it just enough for the error to count linearly."""
     return f"{usual_error}D / greatest(abs({residual}), {usual_error}D)"
 
 
-def fit_least_squares(rows: DataFrame, target: str, features: Sequence[str], weight: str = "1D") -> LinearFit:
-    """Fit in one pass over at least one row. Features must be finite, but may be constant or repeat each other."""
+def fit_least_squares(rows: DataFrame, target: str, features: Sequence[str], weight: str = "1D") -> str:
+    """Fit in one pass over at least one row, and return the prediction as a SQL expression.
+
+    Features are SQL expressions too. They must be finite, but may be constant or repeat each other.
+    """
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
     examples = rows.select(vector.alias("features"), F.expr(f"double({target}) AS label"), F.expr(f"{weight} AS weight"))
     model = GeneralizedLinearRegression(weightCol="weight", regParam=1e-5).fit(examples)
-    return LinearFit(model.intercept, dict(zip(features, model.coefficients.toArray().tolist(), strict=True)))
+    terms = (f"{factor!r}D * ({feature})" for factor, feature in zip(model.coefficients.tolist(), features, strict=True))
+    return f"({model.intercept!r}D + {' + '.join(terms)})"
 
 
-def fit_robustly(rows: DataFrame, target: str, features: Sequence[str], usual_error: float, refits: int = 3) -> LinearFit:
+def fit_robustly(rows: DataFrame, target: str, features: Sequence[str], usual_error: float, refits: int = 2) -> str:
     """Fit for a small absolute error, by fitting again with less weight on the rows that the last fit missed widely."""
-    fit = fit_least_squares(rows, target, features)
+    formula = fit_least_squares(rows, target, features)
     for _ in range(refits):
-        fit = fit_least_squares(rows, target, features, outlier_weight(f"{target} - {fit.formula}", usual_error))
-    return fit
-
+        formula = fit_least_squares(rows, target, features, outlier_weight(f"{target} - {formula}", usual_error))
+    return formula
 
-@dataclass(frozen=True)
-class PlaceEffects:
-    """What each ``place`` adds to a prediction."""
 
-    effects: Stored
+def fit_place_effects(rows: DataFrame, residual: str, weight: str = "1D", doubt: int = 20) -> Stored:
+    """Each ``place``'s mean residual, drawn towards that of the cells around it as if it had ``doubt`` of their trips."""
+    totals = rows.groupBy("place").agg(
+        F.expr(f"sum(({weight}) * ({residual})) AS missed"), F.expr(f"sum({weight}) AS trips")
+    )
+    nearby = totals.withColumnRenamed("place", "source").withColumn("place", F.explode(cells_around("source")))
+    around = f"sum(if(source = place, 0, missed)) / (sum(if(source = place, 0, trips)) + {doubt})"
+    own = f"(sum(if(source = place, missed, 0)) + {doubt} * {around}) / (sum(if(source = place, trips, 0)) + {doubt})"
+    return materialize(nearby.groupBy("place").agg(F.expr(f"{own} AS place_effect")))
 
-    @classmethod
-    def fit(cls, rows: DataFrame, residual: str, weight: str = "1D", doubt: int = 20) -> "PlaceEffects":
-        """Each place's mean residual, drawn towards that of the cells around it as if it had ``doubt`` of their trips."""
-        totals = rows.groupBy("place").agg(
-            F.expr(f"sum(({weight}) * ({residual})) AS missed"), F.expr(f"sum({weight}) AS trips")
-        )
-        nearby = totals.withColumnRenamed("place", "source").withColumn("place", F.explode(cells_around("source")))
-        around = f"sum(if(source = place, 0, missed)) / (sum(if(source = place, 0, trips)) + {doubt})"
-        own = f"(sum(if(source = place, missed, 0)) + {doubt} * {around}) / (sum(if(source = place, trips, 0)) + {doubt})"
-        return cls(materialize(nearby.groupBy("place").agg(F.expr(f"{own} AS place_effect"))))
 
-    def attach(self, rows: DataFrame) -> DataFrame:
-        """Add ``place_effect``, which is 0 for a place that training did not see."""
-        return lookup(rows, self.effects.frame, ["place"], table_rows=self.effects.rows).fillna({"place_effect": 0.0})
+def with_place_effect(rows: DataFrame, effects: Stored) -> DataFrame:
+    """Add ``place_effect``, which is 0 far from any place that training saw."""
+    return lookup(rows, effects.frame, ["place"], table_rows=effects.rows).fillna({"place_effect": 0.0})

@@ -1,28 +1,123 @@
 """Predicting a trip's fare, duration, tip and way of paying.
 
-Each model learns from the older batches and scores the newest ones, as it would in production.
+Each ``fit_`` function learns a ``TripModel`` that can be stored and applied to any trips. Each ``predict_`` function is
+its backtest: it learns from the older batches and scores the newest ones, as the model would in production.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.times import seconds_between
 from farehouse.models.features import SPECIAL_RATES, TIME_OF_DAY, WEEKEND, bounded, with_features
-from farehouse.models.regression import PlaceEffects, fit_least_squares, fit_robustly, outlier_weight
+from farehouse.models.regression import (
+    fit_least_squares,
+    fit_place_effects,
+    fit_robustly,
+    outlier_weight,
+    with_place_effect,
+)
+from farehouse.runtime import Stored, literal_table
 from farehouse.schema import CARD, CASH
+from farehouse.sources.warehouse import Warehouse
 
+# The trips that each model is meant for. Beyond these ranges a reading is more likely a fault than a ride.
 PLAUSIBLE_DISTANCE = "trip_distance > 0 AND trip_distance <= 100"
+PLAUSIBLE_FARE = f"{PLAUSIBLE_DISTANCE} AND fare_amount > 0 AND fare_amount <= 500"
+PLAUSIBLE_DURATION = f"{PLAUSIBLE_DISTANCE} AND duration_seconds BETWEEN 60 AND 10800"
+TIPPABLE = "fare_amount > 0 AND fare_amount <= 200"
+TIP_RECORDED = f"payment_type = {CARD} AND tip_amount BETWEEN 0 AND 100"
+CARD_OR_CASH = f"payment_type IN ({CARD}, {CASH})"
 
 # Long trips leave the slow streets, so traffic weighs on the square root of the distance.
-JOURNEY = [
+JOURNEY_FEATURES = [
     "miles",
     "likely_miles",
     "sqrt(likely_miles)",
     *(f"sqrt(likely_miles) * {time}" for time in (WEEKEND, *TIME_OF_DAY)),
     *(f"{rate} * {scale}" for rate in SPECIAL_RATES for scale in ("1", "likely_miles", "sqrt(likely_miles)")),
 ]
+TIP_FEATURES = [
+    "fare_amount",
+    "sqrt(fare_amount)",
+    bounded("tolls_amount", 0, 30),
+    *(f"fare_amount * {time}" for time in TIME_OF_DAY[:4]),
+]
+PAYMENT_FEATURES = ["int(passenger_count > 1)", "ln(1 + likely_miles)", WEEKEND, *TIME_OF_DAY[:4]]
+
+
+@dataclass(frozen=True)
+class TripModel:
+    """A SQL ``formula`` over a trip's features and the ``place_effect`` of its pickup. It is null if nothing was learned."""
+
+    formula: str = "double(NULL)"
+    places: Stored | None = None
+
+    def predict(self, trips: DataFrame, name: str) -> DataFrame:
+        """Clean trips with the prediction as one more column."""
+        known = with_features(trips)
+        placed = with_place_effect(known, self.places) if self.places else known
+        return placed.selectExpr(*trips.columns, f"{self.formula} AS {name}")
+
+    def save(self, warehouse: Warehouse, name: str) -> None:
+        """Publish the model as the tables ``name`` and ``<name>_places``."""
+        no_places = literal_table(warehouse.spark, {"place": "bigint", "place_effect": "double"})
+        tables = {
+            name: literal_table(warehouse.spark, {"formula": "string"}, [(self.formula,)]),
+            f"{name}_places": self.places.frame if self.places else no_places,
+        }
+        warehouse.publish(replace=warehouse.write_all(tables))
+
+    @classmethod
+    def load(cls, warehouse: Warehouse, name: str) -> "TripModel":
+        places = f"{name}_places"
+        return cls(warehouse.read(name).first().formula, Stored(warehouse.read(places), warehouse.rows(places)))
+
+
+def _fit_journey(trips: DataFrame, target: str, usual_error: float) -> TripModel:
+    if trips.isEmpty():
+        return TripModel()
+    training = with_features(trips)
+    formula = fit_robustly(training, target, JOURNEY_FEATURES, usual_error)
+    missed = training.withColumn("residual", F.expr(f"{target} - {formula}"))
+    places = fit_place_effects(missed, "residual", outlier_weight("residual", usual_error))
+    return TripModel(f"greatest({formula} + place_effect, 1D)", places)
+
+
+def _with_plausible_duration(trips: DataFrame) -> DataFrame:
+    timed = trips.withColumn("duration_seconds", seconds_between("pickup_datetime", "dropoff_datetime"))
+    return timed.where(PLAUSIBLE_DURATION)
+
+
+def fit_fares(trips: DataFrame) -> TripModel:
+    """Learn to quote a fare from the distance, rate code, time and places, with a small absolute error."""
+    return _fit_journey(trips.where(PLAUSIBLE_FARE), "fare_amount", usual_error=0.5)
+
+
+def fit_durations(trips: DataFrame) -> TripModel:
+    """Learn how many seconds a trip takes from the same inputs."""
+    return _fit_journey(_with_plausible_duration(trips), "duration_seconds", usual_error=60)
+
+
+def fit_tips(trips: DataFrame) -> TripModel:
+    """Learn the tip from the fare, tolls and time of day. Only card trips teach it, since no meter records cash tips."""
+    training = with_features(trips.where(f"{TIPPABLE} AND {TIP_RECORDED}"))
+    if training.isEmpty():
+        return TripModel()
+    return TripModel(bounded(fit_least_squares(training, "tip_amount", TIP_FEATURES), 0, 100))
+
+
+def fit_card_payments(trips: DataFrame) -> TripModel:
+    """Learn the chance of a card payment. The neighbourhood says most, so a linear fit explains only what it leaves."""
+    training = with_features(trips.where(CARD_OR_CASH)).withColumn("by_card", F.expr(f"int(payment_type = {CARD})"))
+    cards, total = training.selectExpr("count_if(by_card = 1)", "count(*)").first()
+    overall = f"{(cards + 1) / (total + 2)!r}D"
+    if not total:
+        return TripModel(overall)
+    places = fit_place_effects(training, f"by_card - {overall}", doubt=8)
+    ride = fit_least_squares(with_place_effect(training, places), "by_card - place_effect", PAYMENT_FEATURES)
+    return TripModel(bounded(f"{ride} + place_effect", 0, 1), places)
 
 
 def is_held_out(trips: DataFrame, batches: int = 3) -> Column:
@@ -31,65 +126,33 @@ def is_held_out(trips: DataFrame, batches: int = 3) -> Column:
     return F.col("batch_id") >= min((row.batch_id for row in newest), default=0)
 
 
-def _predict_journey(
-    training: DataFrame, scored: DataFrame, target: str, features: Sequence[str], usual_error: float
-) -> DataFrame:
-    """Add ``prediction``, which aims at a small absolute error, is at least 1, and is null without training rows."""
-    if training.isEmpty():
-        return scored.withColumn("prediction", F.expr("double(NULL)"))
-    fit = fit_robustly(training, target, features, usual_error)
-    missed = training.withColumn("residual", F.expr(f"{target} - {fit.formula}"))
-    places = PlaceEffects.fit(missed, "residual", outlier_weight("residual", usual_error))
-    return places.attach(scored).withColumn("prediction", F.expr(f"greatest({fit.formula} + place_effect, 1D)"))
-
-
 def predict_fares(trips: DataFrame) -> DataFrame:
-    """Quote the fare of each plausible held-out trip from its distance, rate code, time and places."""
-    eligible = with_features(trips.where(f"{PLAUSIBLE_DISTANCE} AND fare_amount > 0 AND fare_amount <= 500"))
+    """The real and the quoted fare of each plausible held-out trip."""
     held_out = is_held_out(trips)
-    scored = _predict_journey(eligible.where(~held_out), eligible.where(held_out), "fare_amount", JOURNEY, 0.5)
-    return scored.selectExpr("trip_id", "fare_amount", "prediction AS predicted_fare")
+    scored = fit_fares(trips.where(~held_out)).predict(trips.where(held_out).where(PLAUSIBLE_FARE), "predicted_fare")
+    return scored.select("trip_id", "fare_amount", "predicted_fare")
 
 
 def predict_durations(trips: DataFrame) -> DataFrame:
-    """Predict how long each plausible held-out trip takes from its distance, time of the week and places."""
-    timed = trips.withColumn("duration_seconds", seconds_between("pickup_datetime", "dropoff_datetime"))
-    eligible = with_features(timed.where(f"{PLAUSIBLE_DISTANCE} AND duration_seconds BETWEEN 60 AND 10800"))
+    """The real and the predicted duration of each plausible held-out trip."""
     held_out = is_held_out(trips)
-    scored = _predict_journey(eligible.where(~held_out), eligible.where(held_out), "duration_seconds", JOURNEY, 60)
-    return scored.selectExpr("trip_id", "duration_seconds", "prediction AS predicted_seconds")
+    model = fit_durations(trips.where(~held_out))
+    scored = model.predict(_with_plausible_duration(trips.where(held_out)), "predicted_seconds")
+    return scored.select("trip_id", "duration_seconds", "predicted_seconds")
 
 
 def predict_tips(trips: DataFrame) -> DataFrame:
-    """Learn tips from card trips. Score the held-out card trips, and all cash trips, whose tips no meter records."""
-    priced = with_features(trips.where("fare_amount > 0 AND fare_amount <= 200"))
-    by_card, held_out = F.expr(f"payment_type = {CARD} AND tip_amount BETWEEN 0 AND 100"), is_held_out(trips)
-    training = priced.where(by_card & ~held_out)
-    features = [
-        "fare_amount",
-        "sqrt(fare_amount)",
-        bounded("tolls_amount", 0, 30),
-        *(f"fare_amount * {time}" for time in TIME_OF_DAY[:4]),
-    ]
-    tip = "double(NULL)" if training.isEmpty() else bounded(fit_least_squares(training, "tip_amount", features).formula, 0, 100)
-    return priced.where((by_card & held_out) | (F.col("payment_type") == CASH)).selectExpr(
-        "trip_id", "payment_type", f"if(payment_type = {CARD}, tip_amount, NULL) AS recorded_tip", f"{tip} AS predicted_tip"
-    )
+    """The recorded and the predicted tip of each held-out card trip, and an estimate for every cash trip."""
+    held_out = is_held_out(trips)
+    wanted = trips.where(TIPPABLE).where((F.expr(TIP_RECORDED) & held_out) | (F.col("payment_type") == CASH))
+    scored = fit_tips(trips.where(~held_out)).predict(wanted, "predicted_tip")
+    recorded = f"if(payment_type = {CARD}, tip_amount, NULL) AS recorded_tip"
+    return scored.selectExpr("trip_id", "payment_type", recorded, "predicted_tip")
 
 
 def predict_card_payments(trips: DataFrame) -> DataFrame:
-    """The chance that each held-out card or cash trip is paid by card.
-
-    The neighbourhood says most, so its rate is learned first. A linear fit on the ride explains what is left.
-    """
-    paid = trips.where(f"payment_type IN ({CARD}, {CASH})").withColumn("paid_by_card", F.col("payment_type") == CARD)
-    eligible, held_out = with_features(paid), is_held_out(trips)
-    training, scored = eligible.where(~held_out), eligible.where(held_out)
-    cards, total = training.selectExpr("count_if(paid_by_card)", "count(*)").first()
-    chance = f"{(cards + 1) / (total + 2)!r}D"
-    if total:
-        places = PlaceEffects.fit(training, f"int(paid_by_card) - {chance}", doubt=8)
-        features = ["int(passenger_count > 1)", "ln(1 + likely_miles)", WEEKEND, *TIME_OF_DAY[:4]]
-        ride = fit_least_squares(places.attach(training), "int(paid_by_card) - place_effect", features)
-        scored, chance = places.attach(scored), bounded(f"{ride.formula} + place_effect", 0, 1)
-    return scored.selectExpr("trip_id", "paid_by_card", f"{chance} AS card_probability")
+    """Whether each held-out card or cash trip was paid by card, and the predicted chance of that."""
+    held_out = is_held_out(trips)
+    model = fit_card_payments(trips.where(~held_out))
+    scored = model.predict(trips.where(held_out).where(CARD_OR_CASH), "card_probability")
+    return scored.selectExpr("trip_id", f"payment_type = {CARD} AS paid_by_card", "card_probability")

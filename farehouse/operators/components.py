@@ -44,4 +44,4 @@ def _label_small_graph(links: DataFrame) -> Stored:
         low, high = sorted((root(a), root(b)))
         parent[high] = low
     layout = dict.fromkeys(("node", "component"), links.dtypes[0][1])
-    return Stored(literal_table(links.sparkSession, layout, [(node, root(node)) for node in parent]), len(parent), {})
+    return Stored(literal_table(links.sparkSession, layout, [(node, root(node)) for node in parent]), len(parent))

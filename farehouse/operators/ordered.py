@@ -120,7 +120,8 @@ def _scan_in_slices(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], scans: Mapping[str, Scan]
 ) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored before two branches rely on them.
-    ranges = rows.repartitionByRange(2 * parallelism(rows.sparkSession), *group, *order)
+    tasks = parallelism(rows.sparkSession)
+    ranges = rows.repartitionByRange(tasks, *group, *order)
     sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id())).frame
     piece = [*group, "_slice"]
 
@@ -130,7 +131,7 @@ def _scan_in_slices(
     carried = summaries.select(*piece, *(scan.carry(name, slices).alias(name) for name, scan in scans.items()))
 
     # There are at most as many pieces as hot keys plus slices, whatever the size of the data.
-    resumed = join_null_safe(sliced, F.broadcast(carried), piece, "inner")
+    resumed = join_null_safe(sliced, F.broadcast(carried), piece, "inner").repartitionById(tasks, "_slice")
     one_piece = Window.partitionBy(*piece).orderBy(*order)
     scanned = {name: scan.resume(F.col(name), one_piece) for name, scan in scans.items()}
     return resumed.withColumns(scanned).drop("_slice")

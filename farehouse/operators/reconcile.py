@@ -1,12 +1,32 @@
-"""Comparing delivered or staged records with stored ones. Only 16-byte digests of the stored side are shuffled."""
+"""Comparing delivered or staged records with stored ones.
+
+Only 16-byte digests of the stored side are shuffled, and of a long history only those of the days that matter.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.functions.parsing import read_time
 from farehouse.operators.records import clean, distinct_trips, with_text_digest, with_value_digest
 from farehouse.operators.skew import lookup
+from farehouse.runtime import materialize
+
+# Picking out the relevant days costs a pass over the incoming rows, which pays once history is this much larger.
+LONG_HISTORY = 10
+
+
+def _pickup_day(rows: DataFrame) -> Column:
+    is_text = dict(rows.dtypes)["pickup_datetime"] == "string"
+    return F.to_date(read_time("pickup_datetime") if is_text else "pickup_datetime").alias("_day")
+
+
+def on_pickup_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The stored rows that can equal an incoming one, because they share its pickup day. Either side may be text."""
+    days = materialize(incoming.select(_pickup_day(incoming)).distinct())
+    dated = stored.select("*", _pickup_day(stored))
+    return lookup(dated, days.frame, ["_day"], "semi", table_rows=days.rows, match_nulls=True).drop("_day")
 
 
 def missing_records(records: DataFrame, bronze: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:

@@ -8,9 +8,10 @@ from farehouse.functions.numbers import clean_double
 from farehouse.functions.parsing import (
     are_plain,
     blank_missing,
+    cast_fields,
     comparable_numbers,
-    is_unreadable,
-    read_as,
+    fields_at_fault,
+    read_fields,
     reorder_month_first,
     strip_unit,
 )
@@ -19,8 +20,6 @@ from farehouse.operators.upsert import first_per_key
 from farehouse.runtime import computed_once
 from farehouse.schema import DOUBLE_COLUMNS, NUMBER_COLUMNS, SOURCE_NAMES, TIMES, TRIP_COLUMNS, TRIP_TYPES
 
-_PARSED_TYPES = {name: kind for name, kind in TRIP_TYPES.items() if kind != "string"}
-
 
 def clean(trips: DataFrame) -> DataFrame:
     """Typed rows with NaN as null and negative zero as zero, in whichever trip columns they have."""
@@ -28,38 +27,14 @@ def clean(trips: DataFrame) -> DataFrame:
     return trips.withColumns({name: clean_double(name) for name in DOUBLE_COLUMNS if name in present})
 
 
-def _quick_reading() -> Column:
-    def cast(name: str, kind: str) -> Column:
-        number = f"try_cast({name} AS DOUBLE)" if kind == "int" else name
-        return blank_missing(name) if kind == "string" else F.expr(f"try_cast({number} AS {kind})")
-
-    return F.struct(*(cast(name, kind).alias(name) for name, kind in TRIP_TYPES.items()))
-
-
-def _careful_reading() -> Column:
-    values = F.struct(*(read_as(name, kind).alias(name) for name, kind in TRIP_TYPES.items()))
-    # Spark interprets the argument of a higher-order function. That keeps this rare path out of the generated code,
-    # which would otherwise grow too long for the JVM to compile.
-    return F.array_compact(F.array(values))[0]
-
-
-def _faults() -> Column:
-    """An int is required. Any other field may be missing, but must be readable if it is there."""
-    tests = {
-        name: F.expr(f"typed.{name} IS NULL") if kind == "int" else is_unreadable(name, f"typed.{name}")
-        for name, kind in _PARSED_TYPES.items()
-    }
-    return F.array_compact(F.array(*(F.when(at_fault, name) for name, at_fault in tests.items())))
-
-
 def _marked(raw: DataFrame) -> DataFrame:
-    return computed_once(raw, "_plain", are_plain(_PARSED_TYPES))
+    return computed_once(raw, "_plain", are_plain(TRIP_TYPES))
 
 
 def _validate_marked(marked: DataFrame) -> DataFrame:
     plain = F.col("_plain")
-    typed = computed_once(marked, "typed", F.when(plain, _quick_reading()).otherwise(_careful_reading()))
-    checked = computed_once(typed, "errors", F.when(plain, F.array()).otherwise(_faults()))
+    typed = computed_once(marked, "typed", F.when(plain, cast_fields(TRIP_TYPES)).otherwise(read_fields(TRIP_TYPES)))
+    checked = computed_once(typed, "errors", F.when(plain, F.array()).otherwise(fields_at_fault(TRIP_TYPES, "typed")))
     return checked.withColumn("valid", F.expr("size(errors) = 0")).drop("_plain")
 
 

@@ -20,9 +20,14 @@ def finish_stage(
     finished_batches: Sequence[int] = (),
     replace: Sequence[Part] = (),
     append: Sequence[Part] = (),
+    keep: Sequence[Part] = (),
 ) -> None:
-    """Publish a stage's tables together with its audit and log rows, so that neither is ever seen without the other."""
-    sizes = [(part, part.rows) for part in replace] + [(part, warehouse.rows(part.table) + part.rows) for part in append]
+    """Publish a stage's tables together with its audit and log rows, so that neither is ever seen without the other.
+
+    ``keep`` lists parts that this stage did not write, but that also belong to the tables it replaces.
+    """
+    sizes = [(part, part.rows + sum(kept.rows for kept in keep if kept.table == part.table)) for part in replace]
+    sizes += [(part, part.rows + warehouse.rows(part.table)) for part in append]
     now = datetime.now()
     rows = {
         "table_audit": [(batch_id, stage, part.table, rows_read, part.rows, stored) for part, stored in sizes],
@@ -33,7 +38,7 @@ def finish_stage(
         for table, values in rows.items()
         if values
     }
-    warehouse.publish(replace=replace, append=[*append, *warehouse.write_all(records)])
+    warehouse.publish(replace=[*keep, *replace], append=[*append, *warehouse.write_all(records)])
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:

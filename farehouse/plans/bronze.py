@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import surrogate_key
-from farehouse.operators.reconcile import missing_records
+from farehouse.operators.reconcile import LONG_HISTORY, missing_records, on_pickup_days
 from farehouse.plans.audit import finish_stage
 from farehouse.runtime import concurrently, materialize
 from farehouse.sources.landing import Delivery, open_delivery, read_text
@@ -51,7 +51,11 @@ def ingest_text(warehouse: Warehouse, text: DataFrame) -> int:
 def _stage(warehouse: Warehouse, delivery: Delivery, batch_id: int) -> Part:
     records = delivery.records("line_id")
     if warehouse.rows("bronze"):
-        records = missing_records(records, warehouse.read("bronze"), delivery.hot_records())
+        stored = warehouse.read("bronze")
+        lines, hot = concurrently(warehouse.spark, [delivery.body.count, delivery.hot_records])
+        if warehouse.rows("bronze") > LONG_HISTORY * lines:
+            stored = on_pickup_days(stored, records)
+        records = missing_records(records, stored, hot)
     # Identical records differ by their line, so copies get their own ids without being brought together.
     batch = records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     return warehouse.write("staging", batch.withColumn("trip_id", surrogate_key("batch_id", "line_id")))

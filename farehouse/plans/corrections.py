@@ -7,7 +7,7 @@ from farehouse.operators.records import clean
 from farehouse.operators.skew import broadcast_if_small
 from farehouse.operators.upsert import WRITE_ORDER, last_per_key, winning_writes
 from farehouse.plans.audit import finish_stage
-from farehouse.plans.gold import refresh_star
+from farehouse.plans.gold import extend_star, refresh_star
 from farehouse.runtime import materialize
 from farehouse.sources.warehouse import Warehouse
 from farehouse.star import Dimension
@@ -16,23 +16,27 @@ from farehouse.star import Dimension
 def merge_writes(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     """Apply whole-row writes to silver so that each trip's last write wins. Returns the touched trips as now stored.
 
-    Silver remembers which write each row came from, so an older write loses even if it arrives in a later call.
+    Silver remembers which write each row came from, so an older write loses even if it arrives in a later call. Only
+    the parts of silver that hold one of the trips are rewritten.
     """
     winners = materialize(winning_writes(clean(writes)))
     trip_ids = broadcast_if_small(winners.frame.select("trip_id"), winners.rows)
-    silver = clean(warehouse.read("silver"))
+    affected = warehouse.parts_holding("silver", trip_ids)
+    unaffected = [part for part in warehouse.parts("silver") if part not in affected]
+    silver = clean(warehouse.read_parts("silver", affected))
     rivals = silver.join(trip_ids, "trip_id", "semi").unionByName(winners.frame, allowMissingColumns=True)
     # A row that was never corrected has no write time, and null sorts before every write.
     latest = last_per_key(rivals, ["trip_id"], WRITE_ORDER, stored_batch=F.max("batch_id"))
     touched = latest.drop("batch_id").withColumnRenamed("stored_batch", "batch_id")
     merged = warehouse.write("silver", silver.join(trip_ids, "trip_id", "anti").unionByName(touched))
-    finish_stage(warehouse, "correct", None, winners.rows, replace=[merged])
+    finish_stage(warehouse, "correct", None, winners.rows, replace=[merged], keep=unaffected)
     return warehouse.read("silver").join(trip_ids, "trip_id", "semi")
 
 
 def apply_corrections(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     """Merge writes into silver and carry them into the star. Returns what changed in each gold table."""
-    return refresh_star(warehouse, merge_writes(warehouse, writes))
+    extend_star(warehouse)
+    return refresh_star(warehouse, merge_writes(warehouse, writes), matches_silver=True)
 
 
 def merge_members(warehouse: Warehouse, dimension: Dimension, trips: DataFrame) -> DataFrame:

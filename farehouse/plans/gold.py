@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from farehouse.operators.reconcile import LONG_HISTORY, on_pickup_days
 from farehouse.operators.records import clean
 from farehouse.operators.skew import broadcast_if_small, without_keys_in
 from farehouse.operators.upsert import upsert
@@ -14,7 +14,10 @@ from farehouse.plans.audit import finish_stage
 from farehouse.runtime import Stored, concurrently, literal_table, materialize
 from farehouse.schema import GOLD_TABLES
 from farehouse.sources.warehouse import Part, Warehouse
-from farehouse.star import DIMENSIONS, FACT, PRIMARY_KEYS, Dimension, facts, star_tables
+from farehouse.star import DATETIME, DIMENSIONS, FACT, Dimension, facts, star_tables
+
+# The parts of silver that the published star stands for. It is empty if the star was changed without silver.
+SOURCES = "modelled_silver"
 
 
 def write_star(warehouse: Warehouse, tables: Iterable[str] = tuple(GOLD_TABLES)) -> list[Part]:
@@ -32,25 +35,54 @@ def rebuild_star(warehouse: Warehouse, run_id: int | None = None) -> bool:
     if not warehouse.rows("silver"):
         return False
     finished = [] if run_id is None else [run_id]
-    parts = write_star(warehouse)
-    finish_stage(warehouse, "gold", run_id, warehouse.rows("silver"), finished_batches=finished, replace=parts)
+    parts, rows = write_star(warehouse), warehouse.rows("silver")
+    finish_stage(warehouse, "gold", run_id, rows, finished_batches=finished, replace=parts, keep=_sources(warehouse))
+    return True
+
+
+def extend_star(warehouse: Warehouse, run_id: int | None = None) -> bool:
+    """Reach the same star as ``rebuild_star`` by adding only the silver rows that came since the star was last current.
+
+    If silver was changed in any way other than by appending, the star is rebuilt after all.
+    """
+    modelled = {part.path for part in warehouse.parts(SOURCES)}
+    silver = warehouse.parts("silver")
+    if not modelled or not modelled <= {part.path for part in silver}:
+        return rebuild_star(warehouse, run_id)
+    added = [part for part in silver if part.path not in modelled]
+    trips, rows = clean(warehouse.read_parts("silver", added)), sum(part.rows for part in added)
+    parts = warehouse.write_all({FACT: facts(trips)} | _unseen_members(warehouse, trips, rows))
+    finished = [] if run_id is None else [run_id]
+    finish_stage(warehouse, "gold", run_id, rows, finished_batches=finished, append=parts, keep=_sources(warehouse))
     return True
 
 
 def append_to_star(warehouse: Warehouse, trips: DataFrame, trip_rows: int) -> None:
-    """Add the facts and dimension members of ``trip_rows`` silver rows, as far as the star lacks them."""
-    plans = star_tables(clean(trips)) | {FACT: facts(clean(trips).dropDuplicates(["trip_id"]))}
-    unseen = {
-        name: without_keys_in(rows, warehouse.read(name), PRIMARY_KEYS[name], trip_rows) for name, rows in plans.items()
-    }
-    finish_stage(warehouse, "gold", None, trip_rows, append=warehouse.write_all(unseen))
+    """Add the facts and dimension members of any ``trip_rows`` typed rows, as far as the star lacks them."""
+    trips = clean(trips)
+    unseen_facts = facts(without_keys_in(trips.dropDuplicates(["trip_id"]), warehouse.read(FACT), "trip_id", trip_rows))
+    parts = warehouse.write_all({FACT: unseen_facts} | _unseen_members(warehouse, trips, trip_rows))
+    finish_stage(warehouse, "gold", None, trip_rows, append=parts, keep=_sources(warehouse, matches_silver=False))
+
+
+def _sources(warehouse: Warehouse, matches_silver: bool = True) -> list[Part]:
+    parts = warehouse.parts("silver") if matches_silver else []
+    return [part.listed_under(SOURCES) for part in [Part.empty("silver"), *parts]]
+
+
+def _unseen_members(warehouse: Warehouse, trips: DataFrame, trip_rows: int) -> dict[str, DataFrame]:
+    stored = {each: warehouse.read(each.table) for each in DIMENSIONS}
+    if warehouse.rows(DATETIME.table) > LONG_HISTORY * trip_rows:
+        stored[DATETIME] = on_pickup_days(stored[DATETIME], trips)
+    return {each.table: without_keys_in(each.members(trips), stored[each], each.key, trip_rows) for each in DIMENSIONS}
 
 
-def refresh_star(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
+def refresh_star(warehouse: Warehouse, trips: DataFrame, *, matches_silver: bool = False) -> DataFrame:
     """Put corrected or new trips, one row per ``trip_id``, into the star so that it equals a full rebuild.
 
     Returns per table how many rows were inserted, updated and deleted. While the corrections are few enough to
     broadcast, no stored table is shuffled, and a dimension that loses no member is not rewritten.
+    ``matches_silver`` says that silver has these corrections too, so that ``extend_star`` can go on from here.
     """
     before = {table: warehouse.rows(table) for table in GOLD_TABLES}
     corrected = materialize(clean(trips))
@@ -65,7 +97,8 @@ def refresh_star(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     )
     refreshes = [partial(_refresh_dimension, warehouse, each, corrected, replaced, new_fact) for each in DIMENSIONS]
     updated, *dimensions = concurrently(warehouse.spark, [replaced.frame.exceptAll(incoming).count, *refreshes])
-    warehouse.publish(replace=[new_fact, *(part for kept, added in dimensions for part in [*kept, added])])
+    members = [part for kept, added in dimensions for part in [*kept, added]]
+    warehouse.publish(replace=[new_fact, *members, *_sources(warehouse, matches_silver)])
 
     inserted = {FACT: corrected.rows - replaced.rows} | {added.table: added.rows for _, added in dimensions}
     changes = []
@@ -87,7 +120,7 @@ def _refresh_dimension(
 
     # Only a member that a replaced fact used can have become unused.
     released = replaced.frame.select(key).distinct()
-    unused = materialize(without_keys_in(released, warehouse.read_parts(new_fact), key, replaced.rows))
+    unused = materialize(without_keys_in(released, warehouse.read_parts(FACT, [new_fact]), key, replaced.rows))
     if not unused.rows:
         return warehouse.parts(dimension.table), added
     survivors = stored.join(broadcast_if_small(unused.frame, unused.rows), key, "anti")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import surrogate_key
-from farehouse.operators.reconcile import new_trips
+from farehouse.operators.reconcile import LONG_HISTORY, new_trips, on_pickup_days
 from farehouse.operators.records import clean, invalid_rows, repair, valid_rows, validate, with_value_digest
 from farehouse.operators.upsert import first_per_key
 from farehouse.plans.audit import finish_stage
@@ -91,7 +91,10 @@ def promote(
 ) -> Promotion:
     """Promote any ``rows_read`` bronze rows, and log the batches in ``finishes`` as done. Repeating it adds nothing."""
     if rows_read:
-        unseen_trips = _appendable(warehouse, valid_rows(raw, "batch_id"))
+        stored = warehouse.read("silver")
+        if warehouse.rows("silver") > LONG_HISTORY * rows_read:
+            stored = on_pickup_days(stored, raw)
+        unseen_trips = _as_silver(warehouse, new_trips(valid_rows(raw, "batch_id"), stored))
         rejects, added = warehouse.write_all({"rejects": _unseen_rejects(warehouse, raw), "silver": unseen_trips})
     else:
         rejects, added = Part.empty("rejects"), Part.empty("silver")
@@ -103,12 +106,11 @@ def _unseen_rejects(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return invalid_rows(raw).join(warehouse.read("rejects"), "trip_id", "anti")
 
 
-def _appendable(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Silver rows for those typed trips that silver lacks."""
+def _as_silver(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
     # The version is part of the id because a correction can change a stored trip, whose old values may then come again.
     trip_id = surrogate_key("digest", "batch_id", f"{warehouse.version}L")
     uncorrected = {name: F.lit(None).cast(LOAD_TABLES["silver"][name]) for name in ("write_id", "written_at")}
-    return new_trips(trips, warehouse.read("silver")).withColumns({"trip_id": trip_id, **uncorrected})
+    return trips.withColumns({"trip_id": trip_id, **uncorrected})
 
 
 def quarantine(warehouse: Warehouse, raw: DataFrame) -> None:
@@ -138,7 +140,7 @@ def replay_rejects(warehouse: Warehouse) -> DataFrame:
     remaining, added = warehouse.write_all(
         {
             "rejects": rejects.join(recovered, "trip_id", "anti"),
-            "silver": _appendable(warehouse, recovered.select("batch_id", "typed.*")),
+            "silver": _as_silver(warehouse, new_trips(recovered.select("batch_id", "typed.*"), warehouse.read("silver"))),
         }
     )
     finish_stage(warehouse, "replay", None, warehouse.rows("rejects"), replace=[remaining], append=[added])

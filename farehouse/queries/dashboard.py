@@ -6,8 +6,8 @@ from farehouse.functions.numbers import money_sum
 from farehouse.functions.parsing import read_displayed_number
 from farehouse.queries.star import with_star
 from farehouse.reports import dashboard
-from farehouse.sources.tables import read_table, read_trips
-from farehouse.star import DATETIME, DISTANCE, PAYMENT_TYPE, Star, facts
+from farehouse.sources.tables import read_table, read_trips, trial_warehouse
+from farehouse.star import DATETIME, DISTANCE, PAYMENT_TYPE, Star, facts, star_tables
 
 
 def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +18,10 @@ def dashboard_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the star, and return the headline figures as numbers, display texts and one JSON object."""
-    figures = dashboard.headline(Star.published(with_star(spark, data_dir)))
+    """The headline figures as numbers, display texts and one JSON object, from a stored fact and distance dimension."""
+    warehouse = trial_warehouse(spark)
+    warehouse.publish(replace=warehouse.write_all(star_tables(read_trips(spark, data_dir), [DISTANCE])))
+    figures = dashboard.headline(Star.published(warehouse))
     return dashboard.with_display_texts(figures.drop("distinct_distances"))
 
 

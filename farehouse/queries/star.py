@@ -9,6 +9,7 @@ from farehouse.operators.upsert import winning_writes
 from farehouse.plans import gold
 from farehouse.plans.corrections import merge_members
 from farehouse.plans.serving import publish_star
+from farehouse.plans.silver import promote_pending
 from farehouse.quality.keys import attach_issued_keys, star_integrity
 from farehouse.schema import GOLD_TABLES, TRIP_COLUMNS
 from farehouse.sources.database import Database
@@ -32,9 +33,9 @@ from farehouse.star import (
 RESOLVED_COLUMNS = ("trip_id", *(dimension.key for dimension in DIMENSIONS), *TRIP_COLUMNS)
 
 
-def with_star(spark: SparkSession, data_dir: str) -> Warehouse:
+def with_star(spark: SparkSession, data_dir: str, **starts_as: str) -> Warehouse:
     """A trial warehouse with the star of all stored trips."""
-    warehouse = trial_warehouse(spark, data_dir, silver="silver_trips")
+    warehouse = trial_warehouse(spark, data_dir, silver="silver_trips", **starts_as)
     gold.rebuild_star(warehouse)
     return warehouse
 
@@ -49,9 +50,7 @@ def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star over stale location dimensions, and count the rows of the eight tables that replace them."""
     stale = {PICKUP_LOCATION.table: "pickup_keys", DROPOFF_LOCATION.table: "dropoff_keys"}
-    warehouse = trial_warehouse(spark, data_dir, silver="silver_trips", **stale)
-    gold.rebuild_star(warehouse)
-    return warehouse.count_rows(GOLD_TABLES)
+    return with_star(spark, data_dir, **stale).count_rows(GOLD_TABLES)
 
 
 def gold_rebuild_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,6 +81,14 @@ def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.refresh_star(with_star(spark, data_dir), winning_writes(read_table(spark, data_dir, "trip_rewrites")))
 
 
+def gold_extend_new_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Promote the pending batches, add only their trips to the stored star, and count the rows of its tables."""
+    warehouse = with_star(spark, data_dir, bronze="bronze_trips", run_log="run_log")
+    promote_pending(warehouse)
+    gold.extend_star(warehouse)
+    return warehouse.count_rows(GOLD_TABLES)
+
+
 def star_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star, and check each stored dimension for repeated keys, unused members and facts that it lacks."""
     return star_integrity(Star.published(with_star(spark, data_dir)))

@@ -7,6 +7,7 @@ from farehouse.queries.sql import (
     MEMBERS,
     PAYMENT_LABEL,
     RATE_CODE_LABEL,
+    VALUES,
     WHOLE_SECONDS,
     cleaned,
     same,
@@ -22,6 +23,12 @@ SILVER_TO_GOLD_VALUES = statement(f"""
 
 GOLD_TABLE_SIZES = statement(star_sizes("trips"))
 
+GOLD_EXTEND_NEW_BATCHES = statement(
+    star_sizes("afterwards"),
+    pending=f"SELECT {VALUES} FROM typed_rows ANTI JOIN finished_batches USING (batch_id)",
+    afterwards=f"SELECT {VALUES} FROM trips UNION ALL (FROM pending EXCEPT SELECT {VALUES} FROM trips)",
+)
+
 STAR_VIEWS = statement(f"""
     SELECT * FROM ({star_sizes("trips")})
     WHERE table_name NOT IN ('rate_code_dim', 'pickup_location_dim', 'dropoff_location_dim')""")

@@ -38,7 +38,7 @@ def stream_hourly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly demand and tip report, kept live straight from raw rows."""
     warehouse = trial_warehouse(spark)
     replay(read_table(spark, data_dir, "bronze_trips"), partial(reports.follow_hourly_report, warehouse))
-    return warehouse.read(reports.HOURLY_REPORT)
+    return reports.hourly_report(warehouse)
 
 
 def stream_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:

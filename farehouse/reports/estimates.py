@@ -1,6 +1,6 @@
 """Answers from fixed-size sketches, for questions whose exact answer would shuffle every trip."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.geo import is_usable
@@ -71,6 +71,8 @@ def frequent_pickups(trips: DataFrame, one_in: int = 200) -> DataFrame:
     located = trips.select(*PICKUP).dropna()
     hashes = _in_few_tasks(located.selectExpr(f"{key_hash(PICKUP)} AS position"))
     suspects = hashes.freqItems(["position"], support=1 / (2 * one_in)).first()[0]
-    counted = located.where(is_hot(PICKUP, suspects)).groupBy(*PICKUP).agg(F.expr("count(*) AS estimated_trips"))
-    with_total = counted.withColumn("total_trips", located.selectExpr("count(*)").scalar())
-    return with_total.where(f"estimated_trips * {one_in} >= total_trips")
+    suspect = [F.when(is_hot(PICKUP, suspects), F.col(axis)).alias(axis) for axis in PICKUP]
+    counted = located.groupBy(*suspect).agg(F.expr("count(*) AS estimated_trips"))
+    # The window spans one row per suspect, and one for all other positions together.
+    with_total = counted.withColumn("total_trips", F.sum("estimated_trips").over(Window.partitionBy()))
+    return with_total.where(f"pickup_latitude IS NOT NULL AND estimated_trips * {one_in} >= total_trips")

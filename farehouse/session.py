@@ -40,7 +40,7 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            # Recording a Python call site for every column expression triples the time to build a wide plan.
+            # Recording a Python call site for every column expression slows down the building of wide plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(settings or {}),
         }

@@ -18,13 +18,14 @@ from farehouse.sources.landing import Delivery, describe_headers, is_trip_file
 
 LINE_IDS = ("file_id", "line_no")
 
-# What Hadoop paths cannot hold, and the first characters that would hide a file or lead out of the folder.
-_UNSAFE = re.compile(r"[%:\x00-\x1f]|^[._]")
+_UNSAFE_IN_PATHS = re.compile(r"[%:\x00-\x1f]")
 
 
 def restored_name(file_path: str, piece: int) -> str:
     """A name for one piece of an archived file. It is a trip file's name exactly if ``file_path`` is."""
-    steps = [_UNSAFE.sub(lambda found: f"%{ord(found[0]):02X}", step) or "%" for step in file_path.split("/")]
+    escaped = _UNSAFE_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", file_path)
+    # A prefix keeps a step from hiding the file, as ``_a.csv`` would, or from leading out of the folder, as ``..`` would.
+    steps = [f"%{step}" if step[:1] in ("", ".", "_") else step for step in escaped.split("/")]
     if piece:
         steps[-1] = f"%piece{piece}%{steps[-1]}"
     return "/".join(steps)

@@ -11,7 +11,7 @@ being read, and no data file is ever removed. One job writes at a time; any numb
 import json
 import threading
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial, reduce
 
@@ -48,7 +48,8 @@ class Part:
 
     def listed_under(self, table: str) -> "Part":
         """The same files as a part of another table, all of whose columns they must have."""
-        return Part(table, self.path, self.rows, {name: self.columns[name] for name in FIXED_LAYOUTS[table]})
+        columns = {name: self.columns[name] for name in FIXED_LAYOUTS.get(table, self.columns)}
+        return Part(table, self.path, self.rows, columns)
 
 
 class Warehouse:
@@ -81,15 +82,26 @@ class Warehouse:
 
         A table with a fixed layout reads as empty until it is first written.
         """
-        if parts := [part for part in self.parts(table) if adopted or not part.is_adopted]:
-            return self.read_parts(*parts)
-        return literal_table(self.spark, self._tables[table]["columns"] if self.exists(table) else FIXED_LAYOUTS[table])
+        return self.read_parts(table, [part for part in self.parts(table) if adopted or not part.is_adopted])
 
-    def read_parts(self, *parts: Part) -> DataFrame:
-        """The rows of parts of one table, published or not."""
+    def read_parts(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts of a table, published or not."""
+        if not parts:
+            return literal_table(self.spark, FIXED_LAYOUTS.get(table) or self._tables[table]["columns"])
         paths = [part.path if part.is_adopted else self.files.path(part.path) for part in parts]
         return self.spark.read.schema(ddl(parts[0].columns)).parquet(*paths)
 
+    def parts_holding(self, table: str, keys: DataFrame) -> list[Part]:
+        """The parts that a change to the rows with these keys may have to rewrite. Only the key columns are read."""
+        parts = self.parts(table)
+        if len(parts) < 2:
+            return parts
+        folder = F.expr("element_at(split(_metadata.file_path, '/'), -2) AS folder")
+        matches = self.read(table).select(*keys.columns, folder).join(keys, keys.columns, "semi")
+        found = {f"{table}/{row.folder}" for row in matches.select("folder").distinct().collect()}
+        any_adopted = bool(found - {part.path for part in parts})
+        return [part for part in parts if part.path in found or (part.is_adopted and any_adopted)]
+
     def count_rows(self, tables: Iterable[str]) -> DataFrame:
         """``table_name`` and ``row_count``, counted from the published files themselves."""
         counts = (self.read(name).select(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count")) for name in tables)

@@ -44,7 +44,7 @@ def current_rows(warehouse: Warehouse, table: str = LATEST_WRITES) -> DataFrame:
 def follow_writes(warehouse: Warehouse, writes: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the latest version of each trip. Read it with ``current_rows``."""
 
-    def merge(batch: DataFrame) -> None:
+    def merge(batch: DataFrame, _: int) -> None:
         warehouse.publish(replace=_merged_parts(warehouse, LATEST_WRITES, materialize(winning_writes(batch))))
 
     return start_stream(warehouse, LATEST_WRITES, clean(writes), merge, every)
@@ -79,7 +79,7 @@ def follow_revenue(warehouse: Warehouse, writes: DataFrame, every: str | None =
     if not warehouse.exists(REVENUE_LEDGER):
         warehouse.replace(REVENUE_LEDGER, _balance(_postings(silver, 1)))
 
-    def correct(batch: DataFrame) -> None:
+    def correct(batch: DataFrame, _: int) -> None:
         winners = materialize(winning_writes(batch))
         known = silver.unionByName(warehouse.read(CORRECTED_PAYMENTS)) if warehouse.exists(CORRECTED_PAYMENTS) else silver
         touched = broadcast_if_small(winners.frame.select("trip_id"), winners.rows)

@@ -4,31 +4,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from farehouse.plans.bronze import ingest_text
-from farehouse.plans.gold import append_to_star
+from farehouse.plans.gold import append_to_star, extend_star
 from farehouse.plans.silver import promote, promote_pending
+from farehouse.runtime import materialize
 from farehouse.sources.landing import read_text
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.runner import start_stream
 
 
-def follow_folder(warehouse: Warehouse, folder: str, every: str | None = None, **options) -> StreamingQuery:
-    """Carry each CSV file that appears in a folder through bronze into silver.
+def follow_folder(
+    warehouse: Warehouse, folder: str, every: str | None = None, *, to_star: bool = False, **options
+) -> StreamingQuery:
+    """Carry each CSV file that appears in a folder through bronze into silver, and with ``to_star`` on into the star.
 
     ``options`` go to the file source, such as ``maxBytesPerTrigger``. A file that is edited after it was read is not
     seen again; the batch load picks up such edits.
     """
 
-    def load(text: DataFrame) -> None:
-        promote_pending(warehouse, run_id=ingest_text(warehouse, text))
+    def load(text: DataFrame, _: int) -> None:
+        batch_id = ingest_text(warehouse, text)
+        promote_pending(warehouse, run_id=batch_id)
+        if to_star:
+            extend_star(warehouse, batch_id)
 
-    return start_stream(warehouse, "landing", read_text(warehouse.spark, folder, streaming=True, **options), load, every)
+    lines = read_text(warehouse.spark, folder, streaming=True, **options)
+    return start_stream(warehouse, "landing", lines, load, every)
 
 
 def follow_bronze(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each new valid trip in a stream of bronze rows to silver once, and quarantine the invalid rows."""
-    return start_stream(warehouse, "bronze", raw, lambda batch: promote(warehouse, batch, batch.count()), every)
+
+    def load(batch: DataFrame, _: int) -> None:
+        promote(warehouse, batch, batch.count())
+
+    return start_stream(warehouse, "bronze", raw, load, every)
 
 
 def follow_silver(warehouse: Warehouse, trips: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add the facts and unseen dimension members of a stream of silver rows to the star."""
-    return start_stream(warehouse, "silver", trips, lambda batch: append_to_star(warehouse, batch, batch.count()), every)
+
+    def load(batch: DataFrame, _: int) -> None:
+        # A micro-batch is read again in full for each use. Stored as Parquet, each dimension reads only its columns.
+        stored = materialize(batch)
+        append_to_star(warehouse, stored.frame, stored.rows)
+
+    return start_stream(warehouse, "silver", trips, load, every)

@@ -12,28 +12,61 @@ from farehouse.runtime import materialize
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.runner import start_stream
 
-HOURLY_REPORT = "live_hourly_report"
+HOURLY_SUMS = "live_hourly_sums"
 HEADLINE = "live_headline"
 DEMAND_WINDOWS = "live_demand_windows"
 
 
+def _hourly_sums(rows: DataFrame, *also_by: str) -> DataFrame:
+    counts = (F.sum(name).alias(name) for name in ("trips", "measured", "tipped", "miles"))
+    return rows.groupBy("pick_hour", *also_by).agg(*counts, money_sum("tips").alias("tips"))
+
+
 def follow_hourly_report(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the hourly demand and tip report current from bronze rows, counting each valid trip once."""
-    trips = valid_rows(raw).where("pickup_datetime IS NOT NULL")
-    narrow = trips.select(value_digest().alias("digest"), F.hour("pickup_datetime").alias("pick_hour"), "trip_distance", "tip_amount")
-    report = narrow.dropDuplicates(["digest"]).groupBy("pick_hour").agg(
-        F.expr("count(*) AS trip_count"),
-        F.expr("avg(trip_distance) AS avg_trip_distance"),
-        money_sum("tip_amount").alias("tip_count"),
-        F.try_divide(money_sum("tip_amount"), F.count("tip_amount")).alias("avg_tip_amount"),
+    """Keep the sums behind ``hourly_report`` current from bronze rows, counting each valid trip once.
+
+    A streaming ``dropDuplicates`` would send every copy of a trip to one task. An aggregation merges copies before the
+    shuffle, and shows a trip to be new when all of them came in the micro-batch that has just touched it.
+    """
+    trips = valid_rows(raw).where("pickup_datetime IS NOT NULL").withColumn("arrived", F.current_timestamp())
+    sightings = trips.groupBy(
+        value_digest().alias("digest"), F.hour("pickup_datetime").alias("pick_hour"), "trip_distance", "tip_amount"
+    ).agg(F.expr("min(arrived) = max(arrived) AS is_new"))
+
+    def add(batch: DataFrame, number: int) -> None:
+        rows = batch.where("is_new").selectExpr(
+            "pick_hour",
+            f"{number}L AS micro_batch",
+            "1L AS trips",
+            "nvl2(trip_distance, 1L, 0L) AS measured",
+            "nvl2(tip_amount, 1L, 0L) AS tipped",
+            "trip_distance AS miles",
+            "tip_amount AS tips",
+        )
+        if warehouse.exists(HOURLY_SUMS):
+            # The newest micro-batch's sums stay apart from all earlier ones, so that its replay replaces them.
+            earlier = warehouse.read(HOURLY_SUMS).where(f"micro_batch < {number}")
+            rows = rows.unionByName(earlier.withColumn("micro_batch", F.lit(number - 1)))
+        warehouse.replace(HOURLY_SUMS, _hourly_sums(rows, "micro_batch"))
+
+    return start_stream(warehouse, HOURLY_SUMS, sightings, add, every, "update")
+
+
+def hourly_report(warehouse: Warehouse) -> DataFrame:
+    """Per pickup hour so far: trips, mean distance, mean tip and, as ``tip_count``, the sum of tips."""
+    return _hourly_sums(warehouse.read(HOURLY_SUMS)).selectExpr(
+        "pick_hour",
+        "trips AS trip_count",
+        "try_divide(miles, measured) AS avg_trip_distance",
+        "tips AS tip_count",
+        "try_divide(tips, tipped) AS avg_tip_amount",
     )
-    return start_stream(warehouse, HOURLY_REPORT, report, lambda rows: warehouse.replace(HOURLY_REPORT, rows), every, "complete")
 
 
 def follow_headline(warehouse: Warehouse, trips: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep the headline figures current from silver rows. The state has one row per distinct distance."""
 
-    def store(per_distance: DataFrame) -> None:
+    def store(per_distance: DataFrame, _: int) -> None:
         warehouse.replace(HEADLINE, headline_from_distances(per_distance))
 
     return start_stream(warehouse, HEADLINE, totals_per(clean(trips), "trip_distance"), store, every, "complete")
@@ -48,7 +81,7 @@ def follow_demand(warehouse: Warehouse, trips: DataFrame, every: str | None = No
         .selectExpr("vendor_id", "window.start AS window_start", "window.end AS window_end", "trip_count", "passengers")
     )
 
-    def store(changed: DataFrame) -> None:
+    def store(changed: DataFrame, _: int) -> None:
         if warehouse.exists(DEMAND_WINDOWS):
             totals = materialize(changed)
             changed = upsert(warehouse.read(DEMAND_WINDOWS), totals.frame, key, totals.rows)

@@ -38,18 +38,18 @@ def start_stream(
     warehouse: Warehouse,
     name: str,
     rows: DataFrame,
-    apply: Callable[[DataFrame], object],
+    apply: Callable[[DataFrame, int], None],
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply`` on each micro-batch, resuming where the stream of this ``name`` last stopped.
+    """Call ``apply`` on each micro-batch and its number, resuming where the stream of this ``name`` last stopped.
 
     With an interval such as ``"1 minute"`` as ``every`` it keeps running. Otherwise it stops once it has caught up.
     """
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.files.path(f"_streams/{name}"))
-        .foreachBatch(lambda batch, _: apply(batch))
+        .foreachBatch(apply)
     )
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = rows.sparkSession

@@ -64,6 +64,7 @@ FILES = {
     "_drifted [1]+50%.csv": HEADER.replace("extra,", "note,").replace("mta_tax", "note") + ",VendorID",
     "miscased:道.csv": HEADER.replace("RatecodeID", "RateCodeID"),
     "no_header.csv": None,
+    ".csv": HEADER,
     "year=2024/nested.csv": HEADER,
     "../outside.csv": HEADER,
     "SHOUTED.CSV": HEADER,

@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -18,6 +19,9 @@ def spark(tmp_path_factory):
             "spark.sql.session.timeZone": "America/New_York",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            # The tests run thousands of tiny jobs, so compiling code quickly, and only once, matters more than its speed.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.artifact.isolation.enabled": "false",
         },
@@ -45,3 +49,29 @@ def awkward_dir(tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", autouse=True)
+def job_results(request, spark):
+    """The future result of each ``(job, tables)`` that a selected test asks for.
+
+    Jobs on small tables mostly wait, so they start at once and run several at a time behind the other tests.
+    """
+
+    def run(job, tables, data_dir):
+        return job(tight_session(spark) if tables == "awkward_dir" else spark.newSession(), data_dir).toArrow()
+
+    pool, results = ThreadPoolExecutor(4), {}
+    for item in filter(_runs_behind, request.session.items):
+        job, tables = item.callspec.params["job"], item.callspec.params["tables"]
+        results[job, tables] = pool.submit(run, job, tables, request.getfixturevalue(tables))
+    yield results
+    pool.shutdown(cancel_futures=True)
+
+
+def _runs_behind(item):
+    return item.get_closest_marker("background") is not None
+
+
+def pytest_collection_modifyitems(items):
+    items.sort(key=_runs_behind)

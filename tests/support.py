@@ -122,3 +122,8 @@ def assert_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table | l
 
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
+
+
+def plan_leaves(frame: DataFrame) -> list:
+    leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return [leaves.apply(index) for index in range(leaves.size())]

@@ -15,7 +15,7 @@ from farehouse.schema import GOLD_TABLES
 from farehouse.sources.database import Database
 from farehouse.sources.tables import read_table, read_trips, trial_warehouse
 from farehouse.star import PICKUP_LOCATION
-from tests.support import assert_rows, rows_of, trip_table
+from tests.support import assert_rows, raw_table, rows_of, trip_table
 
 
 def with_silver(spark, folder, *changes):
@@ -25,15 +25,43 @@ def with_silver(spark, folder, *changes):
     return warehouse
 
 
-def test_a_corrected_star_equals_a_rebuilt_one(spark, awkward_dir):
-    warehouse = trial_warehouse(spark, awkward_dir, silver="silver_trips")
-    gold.rebuild_star(warehouse)
-    apply_corrections(warehouse, read_table(spark, awkward_dir, "trip_rewrites"))
-    corrected = Warehouse(spark, warehouse.files.folder)
+def assert_star_equals_a_rebuilt_one(warehouse):
+    before = Warehouse(warehouse.spark, warehouse.files.folder)
     gold.rebuild_star(warehouse)
     for table in GOLD_TABLES:
-        assert corrected.parts(table) != warehouse.parts(table)
-        assert_rows(corrected.read(table), warehouse.read(table))
+        assert before.parts(table) != warehouse.parts(table)
+        assert_rows(before.read(table), warehouse.read(table))
+
+
+def test_a_corrected_and_extended_star_equals_a_rebuilt_one(spark, awkward_dir):
+    warehouse = trial_warehouse(spark, awkward_dir, silver="silver_trips")
+    apply_corrections(warehouse, read_table(spark, awkward_dir, "trip_rewrites"))
+    corrected_fact = warehouse.parts("fact_table")
+    silver.promote(warehouse, raw_table(spark, {"vendor_id": "55"}, {"pickup_datetime": "2001-01-01 00:00:00"}), 2)
+    gold.extend_star(warehouse)
+    assert warehouse.parts("fact_table")[:-1] == corrected_fact
+    assert_star_equals_a_rebuilt_one(warehouse)
+
+
+def test_extending_the_star_notices_that_silver_was_rewritten(spark, tmp_path):
+    warehouse = with_silver(spark, tmp_path, {}, {})
+    gold.extend_star(warehouse)
+    silver.remove_copies(warehouse)
+    gold.extend_star(warehouse)
+    assert warehouse.rows("fact_table") == 1
+
+
+def test_a_merge_rewrites_only_the_parts_that_hold_its_trips(spark, tmp_path):
+    warehouse = with_silver(spark, tmp_path, {})
+    for vendor in "23":
+        silver.promote(warehouse, raw_table(spark, {"vendor_id": vendor}), 1)
+    adopted, second, third = warehouse.parts("silver")
+    for part, untouched in [(second, [adopted, third]), (adopted, [third])]:
+        trip_id = warehouse.read_parts("silver", [part]).first().trip_id
+        write = {"trip_id": trip_id, "write_id": 1, "written_at": datetime(2024, 2, 1), "vendor_id": 9}
+        merge_writes(warehouse, trip_table(spark, write, table="trip_rewrites"))
+        assert warehouse.parts("silver")[: len(untouched)] == untouched
+    assert rows_of(warehouse.read("silver").select("vendor_id")) == [(3,), (9,), (9,)]
 
 
 def test_an_older_write_loses_even_in_a_later_merge(spark, tmp_path):

@@ -5,13 +5,13 @@ The awkward tables run under tight limits, so that they take the salted, sliced
 
 import importlib
 import inspect
-from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from farehouse.queries.sql import cleaned
 from farehouse.schema import TIMES
 from farehouse.star import DIMENSIONS
-from tests.support import assert_rows, rows_of, run_sql, tight_session
+from tests.support import assert_rows, rows_of, run_sql
 
 TOPICS = ("landing", "loads", "streams", "star", "dashboard", "analysis", "quality", "records")
 
@@ -25,22 +25,6 @@ def jobs_with_sql():
                     yield pytest.param(job, getattr(statements, constant), whole, id=name)
 
 
-@pytest.fixture(scope="module")
-def results(request, spark):
-    """The result of each selected test's job. Jobs on small tables mostly wait, so several run at a time."""
-
-    def run(job, tables, data_dir):
-        return job(tight_session(spark) if tables == "awkward_dir" else spark.newSession(), data_dir).toArrow()
-
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(5)
-    yield {
-        (case["job"], case["tables"]): pool.submit(run, case["job"], case["tables"], request.getfixturevalue(case["tables"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
 def assert_sound_key(result, key, data_dir):
     """A generated key is never null. It is either unique, or shared exactly by the trips that share its member."""
     assert result[key].null_count == 0
@@ -49,17 +33,18 @@ def assert_sound_key(result, key, data_dir):
         scoped = result.select([name for name in ("side", "dimension", key) if name in result.column_names])
         assert len(set(rows_of(scoped))) == result.num_rows
         return
-    values = (name if name in TIMES else f"if(isnan({name}), NULL, {name})" for name in dimension.natural)
+    values = (name if name in TIMES else cleaned(name) for name in dimension.natural)
     members = {row[0]: row[1:] for row in rows_of(run_sql(data_dir, f"SELECT trip_id, {', '.join(values)} FROM silver_trips"))}
     pairs = {(value, members[trip_id]) for trip_id, value in rows_of(result.select(["trip_id", key]))}
     assert len(pairs) == len({value for value, _ in pairs}) == len({member for _, member in pairs})
 
 
+@pytest.mark.background
 @pytest.mark.parametrize(("job", "statement", "whole"), list(jobs_with_sql()))
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_job_matches_sql(request, results, tables, job, statement, whole):
+def test_job_matches_sql(request, job_results, tables, job, statement, whole):
     data_dir = request.getfixturevalue(tables)
-    actual, expected = results[job, tables].result(), run_sql(data_dir, statement)
+    actual, expected = job_results[job, tables].result(), run_sql(data_dir, statement)
 
     generated = [name for name in actual.column_names if name not in expected.column_names]
     assert bool(generated) != whole

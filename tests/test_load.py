@@ -12,7 +12,8 @@ from farehouse.plans.silver import InvalidRowsError, pending_batches, promote_pe
 from farehouse.quality.deliveries import file_report
 from farehouse.reports import dashboard
 from farehouse.schema import GOLD_TABLES, TRIP_COLUMNS
-from tests.support import HEADER, assert_rows, csv_line, rows_of, write_csv
+from farehouse.sources.landing import open_delivery, read_text
+from tests.support import HEADER, assert_rows, csv_line, plan_leaves, rows_of, write_csv
 
 # One trip three times, trips that share both times, unlisted codes, missing values, and a refund.
 LINES = """\
@@ -100,6 +101,17 @@ def test_later_runs_add_only_what_is_new(source, warehouse):
     assert_rows(warehouse.read("malformed_lines"), [("trips.csv", 'un"closed', 1, 1)])
 
 
+def test_a_small_delivery_is_still_recognised_in_a_long_history(tmp_path, warehouse):
+    known = [csv_line(), csv_line(pickup_datetime="NA"), csv_line(pickup_datetime="soon")]
+    older = [csv_line(pickup_datetime=f"{year}-01-01 00:00:00") for year in range(1900, 2000)]
+    respelled = [csv_line(pickup_datetime=""), csv_line(pickup_datetime="1950-01-01T00:00:00")]
+    for name, lines in {"first": known + older, "second": [*known, *respelled, csv_line(vendor_id=2)]}.items():
+        write_csv(tmp_path / name / "trips.csv", *lines)
+        ingest_folder(warehouse, tmp_path / name)
+        promotion = promote_staging(warehouse)
+    assert (promotion.rows_read, promotion.rejected, promotion.added) == (2, 0, 1)
+
+
 def test_invalid_rows_fail_refuse_or_are_quarantined(source, warehouse):
     bad = [csv_line(passenger_count=""), csv_line(passenger_count=1.5, pickup_datetime="soon"), csv_line(fare_amount="$9")]
     write_csv(source / "trips.csv", csv_line(), *bad)
@@ -126,7 +138,7 @@ def test_a_run_that_stops_anywhere_is_finished_by_the_next(spark, source, tmp_pa
     write = Warehouse.write
 
     def write_and_stop(self, table, frame, resume_key=None):
-        if table == failing_table:
+        if table == failing_table and str(tmp_path) in self.files.folder:
             write(self, table, frame)
             raise ConnectionError("made-up outage")
         return write(self, table, frame, resume_key)
@@ -163,6 +175,17 @@ def test_a_file_cut_into_many_splits_loses_only_its_first_line(spark, source, tm
     assert bronze.select("trip_id").distinct().count() == 103
 
 
+def test_lines_keep_their_ids_when_their_cached_blocks_are_lost(spark, source):
+    for name in "abc":
+        write_csv(source / f"{name}.csv", *LINES)
+    with open_delivery(read_text(spark, source)) as delivery:
+        before = rows_of(delivery.records("line_id"))
+        (cached,) = (leaf for leaf in plan_leaves(delivery.body) if leaf.nodeName() == "InMemoryRelation")
+        cached.cacheBuilder().cachedColumnBuffers().unpersist(True)
+        assert rows_of(delivery.records("line_id")) == before
+    assert len(before) == 27
+
+
 def test_the_file_report_names_files_as_they_are_named_on_disk(spark, source):
     write_csv(source / "a b+c%20é.csv", csv_line(), "1,2", "", 'x"', header=HEADER.replace("extra", "Extra"))
     write_csv(source / "old" / "b.csv", csv_line())

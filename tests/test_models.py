@@ -7,10 +7,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse import Warehouse
 from farehouse.models import trip_models
 from farehouse.models.anomalies import anomaly_scores
 from farehouse.models.forecast import forecast_demand
-from farehouse.models.hotspots import SERVICE_AREA, waiting_points
+from farehouse.models.hotspots import SERVICE_AREA
 from farehouse.models.robust_line import fare_lines
 from farehouse.queries import models
 from farehouse.sources.tables import read_trips
@@ -102,6 +103,14 @@ def test_without_training_trips_nothing_is_predicted(spark):
     assert trip_models.predict_card_payments(one_batch).first()[-1] == 0.5
 
 
+@pytest.mark.parametrize("fit", [trip_models.fit_tips, trip_models.fit_card_payments])
+def test_a_stored_model_predicts_as_before(spark, trips, tmp_path, fit):
+    model, new_trip = fit(trips), trip_table(spark, {})
+    model.save(Warehouse(spark, tmp_path), "model")
+    loaded = trip_models.TripModel.load(Warehouse(spark, tmp_path), "model")
+    assert_rows(loaded.predict(new_trip, "prediction"), model.predict(new_trip, "prediction"))
+
+
 def test_the_forecast_beats_last_weeks_figures_without_seeing_the_future(spark, sample_dir, trips, table):
     week = models.hourly_demand_forecast(spark, sample_dir)
     rows = week.toArrow().to_pandas()

@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -43,11 +44,12 @@ def writes(spark, *rows):
     return trip_table(spark, *named, table="trip_rewrites")
 
 
-def test_files_that_reached_only_bronze_reach_silver_after_the_restart(spark, tmp_path):
+def test_files_that_reached_only_bronze_reach_the_star_after_the_restart(spark, tmp_path):
     Warehouse(spark, tmp_path / "warehouse").ensure("bronze", "staging", "malformed_lines")
     write_csv(tmp_path / "landing" / "a.csv", csv_line(), csv_line(), csv_line(vendor_id="two"), 'x"')
-    warehouse = crash_and_resume(spark, tmp_path, loads.follow_folder, tmp_path / "landing")
-    assert [warehouse.rows(table) for table in ("bronze", "malformed_lines", "rejects", "silver")] == [3, 1, 1, 1]
+    warehouse = crash_and_resume(spark, tmp_path, partial(loads.follow_folder, to_star=True), tmp_path / "landing")
+    sizes = {"bronze": 3, "malformed_lines": 1, "rejects": 1, "silver": 1, "fact_table": 1}
+    assert {table: warehouse.rows(table) for table in sizes} == sizes
 
 
 def test_trips_and_rejects_are_stored_once(spark, tmp_path):
@@ -65,7 +67,7 @@ def test_facts_and_members_are_stored_once(spark, tmp_path):
 def test_the_hourly_report_remembers_trips_across_restarts(spark, tmp_path):
     second = raw_table(spark, {"fare_amount": "10.00"}, {"tip_amount": "4"})
     warehouse = follow_with_a_crash(spark, tmp_path, reports.follow_hourly_report, raw_table(spark, {}), second)
-    assert_rows(warehouse.read(reports.HOURLY_REPORT), [(0, 2, 1.0, 6.0, 3.0)])
+    assert_rows(reports.hourly_report(warehouse), [(0, 2, 1.0, 6.0, 3.0)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 

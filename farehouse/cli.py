@@ -34,7 +34,11 @@ ARGUMENTS = {
     "statement": {"help": "a Spark SQL query"},
     "name": {"help": "a function in farehouse.queries, such as quality.refund_matching"},
     "data_dir": {"help": "the folder of input tables"},
-    "--on-error": {"choices": ["quarantine", "refuse", "fail"], "default": "quarantine", "help": "what an invalid row does"},
+    "--on-error": {
+        "choices": ["quarantine", "refuse", "fail"],
+        "default": "quarantine",
+        "help": "what an invalid row does",
+    },
     "--incremental": {"action": "store_true", "help": "extend the star instead of rebuilding it"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
@@ -69,7 +73,8 @@ def rebuild(spark: SparkSession, warehouse: str) -> None:
 
 def correct(spark: SparkSession, warehouse: str, writes: str) -> DataFrame:
     """Apply whole-row corrections to silver and the star."""
-    return apply_corrections(_existing(spark, warehouse), spark.read.schema(ddl(INPUT_TABLES["trip_rewrites"])).parquet(writes))
+    rows = spark.read.schema(ddl(INPUT_TABLES["trip_rewrites"])).parquet(writes)
+    return apply_corrections(_existing(spark, warehouse), rows)
 
 
 def recover(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -145,7 +150,7 @@ COMMANDS = {
 
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="farehouse", description="A taxi-trip warehouse on Apache Spark.")
-    parser.add_argument("--output", help=f"write the whole result to this new Parquet folder instead of showing {SHOWN_ROWS} rows")
+    parser.add_argument("--output", help=f"a new Parquet folder for the result; else {SHOWN_ROWS} rows are shown")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, names in COMMANDS.items():
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)

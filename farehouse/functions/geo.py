@@ -12,7 +12,8 @@ ROUTE = ("from_lat_cell", "from_lon_cell", "to_lat_cell", "to_lon_cell")
 def is_usable(side: str) -> Column:
     """Whether the position is on the globe and is not 0,0, which meters report without a fix. Never null."""
     latitude, longitude = f"{side}_latitude", f"{side}_longitude"
-    return F.expr(f"(abs({latitude}) <= 90 AND abs({longitude}) <= 180 AND ({latitude} != 0 OR {longitude} != 0)) IS TRUE")
+    on_globe = f"abs({latitude}) <= 90 AND abs({longitude}) <= 180"
+    return F.expr(f"({on_globe} AND ({latitude} != 0 OR {longitude} != 0)) IS TRUE")
 
 
 def map_cell(side: str, cells_per_degree: int, prefix: str = "") -> list[Column]:

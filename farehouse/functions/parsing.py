@@ -17,12 +17,13 @@ _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _CLOCK = r"(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 _TIME_OF_DAY = rf"[ T]{_CLOCK}(?:\.[0-9]{{1,6}})?"
 _YEAR = r"(?!0000)[0-9]{4}"
+_DAY_OF_ANY_YEAR = r"(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01])"
 
 # The ordinary spellings: no padding, exponent, overflow, negative zero or leap day.
 _PLAIN = {
     "int": r"[0-9]{1,9}+(?:\.0++)?+",
     "double": r"(?:-(?=[0.]*+[1-9]))?+(?:[0-9]{1,30}+(?:\.[0-9]++)?+|\.[0-9]++)",
-    "timestamp_ntz": f"{_YEAR}-(?!02-29|02-3|0[469]-31|11-31)(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|3[01]){_TIME_OF_DAY}",
+    "timestamp_ntz": f"{_YEAR}-{_DAY_OF_ANY_YEAR}{_TIME_OF_DAY}",
 }
 
 

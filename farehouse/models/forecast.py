@@ -28,41 +28,58 @@ def _ordinary_weeks(history: DataFrame) -> list[int]:
     return [week for week, trips in totals if trips >= 0.75 * recent]
 
 
-def forecast_demand(trips: DataFrame, cutoff: datetime, history_weeks: int = 12, cells_per_degree: int = 20) -> DataFrame:
-    """Forecast the 168 hours from ``cutoff``, a full hour, for every cell with an earlier pickup, from earlier trips only.
-
-    Each row also has what really happened, and what happened a week before, to judge the forecast by.
-    """
-    start = f"TIMESTAMP_NTZ '{cutoff.isoformat()}'"
-    hourly = (
+def _count_by_slot(trips: DataFrame, start: str, history_weeks: int, cells_per_degree: int) -> DataFrame:
+    """Trips per cell, ``week`` (0 from ``start``, negative before it) and hourly ``slot`` of that week."""
+    # Anything older than the history only shows that a cell exists, and is counted under one hour.
+    offset = f"greatest((hour - {start}) DIV INTERVAL 1 HOUR, {-history_weeks * WEEK_HOURS - 1})"
+    return (
         trips.where(is_usable("pickup") & F.expr(f"pickup_datetime < {start} + INTERVAL {WEEK_HOURS} HOURS"))
         .select(*map_cell("pickup", cells_per_degree), hour_start("pickup_datetime").alias("hour"))
-        # Anything older than the history only shows that a cell exists, and is counted under one hour.
-        .withColumn("offset", F.expr(f"greatest((hour - {start}) DIV INTERVAL 1 HOUR, {-history_weeks * WEEK_HOURS - 1})"))
-        .groupBy(*CELL, F.expr(f"floor(offset / {WEEK_HOURS}) AS week"), F.expr(f"int(pmod(offset, {WEEK_HOURS})) AS slot"))
+        .selectExpr(*CELL, f"floor({offset} / {WEEK_HOURS}) AS week", f"int(pmod({offset}, {WEEK_HOURS})) AS slot")
+        .groupBy(*CELL, "week", "slot")
+        .agg(F.expr("count(*) AS trips"))
     )
-    counts = materialize(hourly.agg(F.expr("count(*) AS trips"))).frame
-    weeks = _ordinary_weeks(counts.where(f"week BETWEEN {-history_weeks} AND -1"))
 
-    # A one-off crowd is cut back to a little above the slot's second busiest week.
-    runner_up = "nvl(get(past, 1), 0)"
-    crowd = f"greatest(nvl(get(past, 0), 0) - {runner_up} - 3 * sqrt({runner_up} + 1), 0)" if len(weeks) > 1 else "0D"
+
+def _slot_histories(counts: DataFrame, weeks: list[int]) -> DataFrame:
+    """Per cell and slot: the trips ``seen`` in the given weeks, and those of the forecast week and the one before."""
+    past = F.collect_list(F.when(F.col("week").isin(weeks), F.col("trips")))
     slots = counts.groupBy(*CELL, "slot").agg(
         F.expr("sum(if(week = 0, trips, 0)) AS actual_trips"),
         F.expr("sum(if(week = -1, trips, 0)) AS trips_week_before"),
-        F.sort_array(F.collect_list(F.when(F.col("week").isin(weeks), F.col("trips"))), asc=False).alias("past"),
+        F.sort_array(past, asc=False).alias("past"),
     )
-    slots = slots.withColumn("seen", F.expr(f"aggregate(past, 0L, (total, trips) -> total + trips) - {crowd}"))
+    # A one-off crowd is cut back to a little above the slot's second busiest week.
+    busiest, runner_up = "nvl(get(past, 0), 0)", "nvl(get(past, 1), 0)"
+    crowd = f"greatest({busiest} - {runner_up} - 3 * sqrt({runner_up} + 1), 0)" if len(weeks) > 1 else "0D"
+    return slots.withColumn("seen", F.expr(f"aggregate(past, 0L, (total, trips) -> total + trips) - {crowd}"))
+
+
+def forecast_demand(
+    trips: DataFrame, cutoff: datetime, history_weeks: int = 12, cells_per_degree: int = 20
+) -> DataFrame:
+    """Forecast the 168 hours from ``cutoff``, a full hour, for every cell that has a pickup before it.
+
+    Only earlier trips are used. Each row also has what happened then and a week before, to compare the forecast with.
+    """
+    start = f"TIMESTAMP_NTZ '{cutoff.isoformat()}'"
+    counts = materialize(_count_by_slot(trips, start, history_weeks, cells_per_degree)).frame
+    weeks = _ordinary_weeks(counts.where(f"week BETWEEN {-history_weeks} AND -1"))
+    slots = _slot_histories(counts, weeks)
+
     # One row per slot of the week, so the window and the broadcast hold 168 rows at most.
-    rhythm = slots.groupBy("slot").agg(F.try_divide(F.sum("seen"), F.sum(F.sum("seen")).over(Window.partitionBy())).alias("share"))
+    city = slots.groupBy("slot").agg(F.sum("seen").alias("seen"))
+    rhythm = city.select("slot", F.try_divide("seen", F.sum("seen").over(Window.partitionBy())).alias("share"))
 
-    every_slot = F.explode(F.sequence(F.lit(0), F.lit(WEEK_HOURS - 1))).alias("slot")
-    grid = counts.where("week < 0").select(*CELL).distinct().select(*CELL, every_slot)
+    cells = counts.where("week < 0").select(*CELL).distinct()
+    grid = cells.selectExpr(*CELL, f"explode(sequence(0, {WEEK_HOURS - 1})) AS slot")
     filled = grid.join(slots, [*CELL, "slot"], "left").join(F.broadcast(rhythm), "slot", "left").fillna(0)
-    return filled.withColumn("expected", F.col("share") * F.sum("seen").over(Window.partitionBy(*CELL))).selectExpr(
+    expected = F.col("share") * F.sum("seen").over(Window.partitionBy(*CELL))
+    surprise = (F.col("seen") + TRUST_AFTER_TRIPS) / (expected + TRUST_AFTER_TRIPS)
+    return filled.select(
         *CELL,
-        f"{start} + INTERVAL 1 HOUR * slot AS hour_start",
+        F.expr(f"{start} + INTERVAL 1 HOUR * slot AS hour_start"),
         "actual_trips",
         "trips_week_before",
-        f"expected * (seen + {TRUST_AFTER_TRIPS}) / (expected + {TRUST_AFTER_TRIPS}) / {len(weeks) or 1} AS forecast_trips",
+        (expected * surprise / max(len(weeks), 1)).alias("forecast_trips"),
     )

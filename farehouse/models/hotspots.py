@@ -14,7 +14,13 @@ from farehouse.runtime import literal_table, materialize
 from farehouse.schema import PICKUP
 
 SERVICE_AREA = "pickup_latitude BETWEEN 40 AND 42 AND pickup_longitude BETWEEN -75 AND -73"
-LAYOUT = {"cluster_no": "int", "latitude": "double", "longitude": "double", "trip_count": "bigint", "squared_error": "double"}
+LAYOUT = {
+    "cluster_no": "int",
+    "latitude": "double",
+    "longitude": "double",
+    "trip_count": "bigint",
+    "squared_error": "double",
+}
 
 Position = tuple[float, float]
 
@@ -26,13 +32,16 @@ def _busiest_cells(positions: DataFrame, count: int) -> list[Position]:
 
 
 def _assign(positions: DataFrame, centres: list[Position]) -> DataFrame:
-    """Per centre that is nearest to any position: its trips, its error, the way to their mean, and its worst position."""
-    # Centres are passed as arrays rather than spelled out, so that every pass reuses the same generated code.
-    located = positions.withColumn("centres", F.expr(f"array({', '.join(f'{value!r}D' for centre in centres for value in centre)})"))
-    offsets = [(f"(pickup_latitude - centres[{2 * index}])", f"(pickup_longitude - centres[{2 * index + 1}])") for index in range(len(centres))]
-    squared = ", ".join(f"{north} * {north} + {east} * {east}" for north, east in offsets)
+    """Per centre with any trips: their number, their error, the way to their mean, and their worst served position."""
+    # Centres are passed as an array rather than spelled out, so that every pass reuses the same generated code.
+    coordinates = ", ".join(f"{value!r}D" for centre in centres for value in centre)
+    errors = ", ".join(
+        f"pow(pickup_latitude - centres[{2 * index}], 2) + pow(pickup_longitude - centres[{2 * index + 1}], 2)"
+        for index in range(len(centres))
+    )
     return (
-        located.withColumn("errors", F.expr(f"array({squared})"))
+        positions.withColumn("centres", F.expr(f"array({coordinates})"))
+        .withColumn("errors", F.expr(f"array({errors})"))
         .selectExpr("*", "array_min(errors) AS error", "int(array_position(errors, array_min(errors))) - 1 AS centre")
         .groupBy("centre")
         .agg(
@@ -62,4 +71,5 @@ def waiting_points(trips: DataFrame, count: int = 12, tolerance: float = 5e-4, a
         moved = [(centres[each.centre][0] + each.north, centres[each.centre][1] + each.east) for each in clusters]
         centres = sorted({*moved, *fresh})
     numbered = enumerate(sorted(clusters, key=lambda each: each.centre), 1)
-    return literal_table(trips.sparkSession, LAYOUT, [(no, *centres[each.centre], each.trips, each.error) for no, each in numbered])
+    rows = [(number, *centres[each.centre], each.trips, each.error) for number, each in numbered]
+    return literal_table(trips.sparkSession, LAYOUT, rows)

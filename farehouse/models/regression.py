@@ -23,9 +23,10 @@ def fit_least_squares(rows: DataFrame, target: str, features: Sequence[str], wei
     Features are SQL expressions too. They must be finite, but may be constant or repeat each other.
     """
     vector = array_to_vector(F.expr(f"array({', '.join(f'double({feature})' for feature in features)})"))
-    examples = rows.select(vector.alias("features"), F.expr(f"double({target}) AS label"), F.expr(f"{weight} AS weight"))
+    examples = rows.select(vector, F.expr(f"double({target})"), F.expr(weight)).toDF("features", "label", "weight")
     model = GeneralizedLinearRegression(weightCol="weight", regParam=1e-5).fit(examples)
-    terms = (f"{factor!r}D * ({feature})" for factor, feature in zip(model.coefficients.tolist(), features, strict=True))
+    factors = zip(model.coefficients.tolist(), features, strict=True)
+    terms = (f"{factor!r}D * ({feature})" for factor, feature in factors)
     return f"({model.intercept!r}D + {' + '.join(terms)})"
 
 
@@ -38,7 +39,7 @@ def fit_robustly(rows: DataFrame, target: str, features: Sequence[str], usual_er
 
 
 def fit_place_effects(rows: DataFrame, residual: str, weight: str = "1D", doubt: int = 20) -> Stored:
-    """Each ``place``'s mean residual, drawn towards that of the cells around it as if it had ``doubt`` of their trips."""
+    """Each ``place``'s mean residual, drawn towards its neighbours' as if it had ``doubt`` of their trips."""
     totals = rows.groupBy("place").agg(
         F.expr(f"sum(({weight}) * ({residual})) AS missed"), F.expr(f"sum({weight}) AS trips")
     )

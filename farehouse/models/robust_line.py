@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from farehouse.operators.skew import lookup
 from farehouse.operators.upsert import first_per_key
 from farehouse.runtime import materialize
+from farehouse.schema import ddl
 
 MOST_PASSES = 12
 
@@ -64,37 +65,43 @@ def _quartile_lines(points: DataFrame) -> DataFrame:
     )
 
 
+def _bin_around(points: DataFrame, lines: DataFrame, line_count: int) -> DataFrame:
+    """Per bin: its group's line, and the number, centroid and exact loss of its points."""
+    # Bins widen away from the line and from the typical x. Clipping bounds their number at about 2000 by 300.
+    bins = [
+        F.expr(f"floor({per_unit} * greatest(-20D, least(20D, asinh({value}))))")
+        for value, per_unit in (("residual", 50), ("(x - centre) / spread", 8))
+    ]
+    return (
+        lookup(points, lines, ["group"], "inner", table_rows=line_count)
+        .withColumn("residual", F.expr("y - intercept - slope * x"))
+        .groupBy(*lines.columns, *bins)
+        .agg(
+            F.expr("count(*) AS points"),
+            F.expr("avg(x) AS x"),
+            F.expr("avg(residual) AS residual"),
+            F.expr("sum(if(abs(residual) > 1, abs(residual) - 0.5D, residual * residual / 2)) AS loss"),
+        )
+        .select(*lines.columns, "points", "x", "residual", "loss")
+    )
+
+
 def huber_lines(points: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Per ``group`` of finite points ``(x, y)`` with two different x: its ``points``, line and ``mean_loss``.
 
     A residual costs half its square up to a size of 1, and grows in a straight line beyond.
     """
-    start = materialize(_quartile_lines(points))
-    lines, unfinished, tried = start.frame, start.rows, []
     numbers = "centre", "spread", "intercept", "slope", "mean_loss", "shift", "turn", "floor"
-    layout = f"group {dict(points.dtypes)['group']}, points bigint, " + ", ".join(f"{name} double" for name in numbers)
+    layout = ddl({"group": dict(points.dtypes)["group"], "points": "bigint"} | dict.fromkeys(numbers, "double"))
     can_improve = f"mean_loss > floor * {1 + tolerance}D + {tolerance / 10}D"
-    # Bins widen away from the line and from the typical x. Clipping bounds their number at about 2000 by 300.
-    bins = [
-        F.expr(f"floor({per_unit} * greatest(-20D, least(20D, asinh({value}))))")
-        for value, per_unit in (("residual", 50), ("(x - centre) / spread", 8))
-    ]
+
+    start = materialize(_quartile_lines(points))
+    lines, unfinished, tried = start.frame, start.rows, []
     for _ in range(MOST_PASSES):
-        summary = (
-            lookup(points, lines, ["group"], "inner", table_rows=unfinished)
-            .withColumn("residual", F.expr("y - intercept - slope * x"))
-            .groupBy(*lines.columns, *bins)
-            .agg(
-                F.expr("count(*) AS points"),
-                F.expr("avg(x) AS x"),
-                F.expr("avg(residual) AS residual"),
-                F.expr("sum(if(abs(residual) > 1, abs(residual) - 0.5D, residual * residual / 2)) AS loss"),
-            )
-            .select(*lines.columns, "points", "x", "residual", "loss")
-        )
-        step = materialize(summary.groupBy("group").applyInPandas(_next_line, layout), open=F.expr(f"count_if({can_improve})"))
+        assessed = _bin_around(points, lines, unfinished).groupBy("group").applyInPandas(_next_line, layout)
+        step = materialize(assessed, unfinished=F.expr(f"count_if({can_improve})"))
         tried.append(step.frame.select("group", "points", "intercept", "slope", "mean_loss"))
-        unfinished = step.metrics["open"]
+        unfinished = step.metrics["unfinished"]
         if not unfinished:
             break
         lines = step.frame.where(can_improve).selectExpr(
@@ -107,6 +114,6 @@ def huber_lines(points: DataFrame, tolerance: float = 5e-4) -> DataFrame:
 
 def fare_lines(trips: DataFrame) -> DataFrame:
     """Each rate code's base fare and price per mile, hardly moved by faulty fares."""
-    priced = trips.where(" AND ".join(f"{name} > 0 AND {name} < double('inf')" for name in ("trip_distance", "fare_amount")))
-    points = priced.selectExpr("trip_id", "rate_code_id AS group", "trip_distance AS x", "fare_amount AS y")
-    return huber_lines(points).toDF("rate_code_id", "trip_count", "base_fare", "fare_per_mile", "mean_loss")
+    points = trips.selectExpr("trip_id", "rate_code_id AS group", "trip_distance AS x", "fare_amount AS y")
+    lines = huber_lines(points.where("x > 0 AND y > 0 AND greatest(x, y) < double('inf')"))
+    return lines.toDF("rate_code_id", "trip_count", "base_fare", "fare_per_mile", "mean_loss")

@@ -49,7 +49,7 @@ PAYMENT_FEATURES = ["int(passenger_count > 1)", "ln(1 + likely_miles)", WEEKEND,
 
 @dataclass(frozen=True)
 class TripModel:
-    """A SQL ``formula`` over a trip's features and the ``place_effect`` of its pickup. It is null if nothing was learned."""
+    """A SQL ``formula`` over a trip's features and its pickup's ``place_effect``; null if nothing was learned."""
 
     formula: str = "double(NULL)"
     places: Stored | None = None
@@ -101,7 +101,7 @@ def fit_durations(trips: DataFrame) -> TripModel:
 
 
 def fit_tips(trips: DataFrame) -> TripModel:
-    """Learn the tip from the fare, tolls and time of day. Only card trips teach it, since no meter records cash tips."""
+    """Learn the tip from the fare, tolls and time of day of card trips. No meter records cash tips."""
     training = with_features(trips.where(f"{TIPPABLE} AND {TIP_RECORDED}"))
     if training.isEmpty():
         return TripModel()

@@ -13,22 +13,25 @@ from farehouse.runtime import Stored, literal_table, materialize
 
 
 def connected_components(edges: DataFrame, step: int = 0) -> Stored:
-    """Label each ``node`` that an edge ``(a, b)`` links to another node with a ``component``, which is one of its members."""
+    """Label each ``node`` that an edge ``(a, b)`` links to another one with a member of its ``component``."""
     links = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
     if fits_broadcast(links.frame, 2 * links.rows):
         return _label_small_graph(links.frame)
 
-    ends = links.frame.selectExpr("explode(array(a, b)) AS node", f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS first")
+    first = f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS first"
+    ends = links.frame.selectExpr("explode(array(a, b)) AS node", first)
     leaders = materialize(ends.groupBy("node").agg(F.expr(f"min_by(first, xxhash64({step}, first)) AS leader")))
-    contracted = links.frame
-    for end in ("a", "b"):
-        led = lookup(contracted, leaders.frame.withColumnRenamed("node", end), [end], "inner", table_rows=leaders.rows)
-        contracted = led.withColumnRenamed("leader", f"{end}_leader")
-    labels = connected_components(contracted.selectExpr("a_leader AS a", "b_leader AS b"), step + 1)
-    labelled = lookup(leaders.frame, labels.frame.withColumnRenamed("node", "leader"), ["leader"], table_rows=labels.rows)
+    led = _attach(_attach(links.frame, "a", leaders, "a_leader"), "b", leaders, "b_leader")
+    labels = connected_components(led.selectExpr("a_leader AS a", "b_leader AS b"), step + 1)
+    labelled = _attach(leaders.frame, "leader", labels, "component")
     return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
+def _attach(rows: DataFrame, node: str, mapping: Stored, name: str) -> DataFrame:
+    """Add, as ``name``, what a two-column mapping gives for the column ``node``."""
+    return lookup(rows, mapping.frame.toDF(node, name), [node], table_rows=mapping.rows)
+
+
 def _label_small_graph(links: DataFrame) -> Stored:
     """Union-find for a graph whose labels are known to fit a broadcast, where more steps would be all overhead."""
     parent = {}

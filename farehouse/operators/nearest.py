@@ -58,7 +58,8 @@ def _deciding_fields(probes: DataFrame, candidates: DataFrame, fields: Sequence[
     by_some = materialize(shared.where("count < group_size").selectExpr("field_key", "true AS decides"))
     asked = probes.select("probe", "group", "value", per_field("value"))
     marked = lookup(asked, by_some.frame, ["field_key"], table_rows=by_some.rows)
-    return marked.groupBy("probe", "group", "value").agg(F.expr("bit_or(if(decides, shiftleft(1, bit), 0)) AS deciding"))
+    deciding = F.expr("bit_or(if(decides, shiftleft(1, bit), 0)) AS deciding")
+    return marked.groupBy("probe", "group", "value").agg(deciding)
 
 
 def _search_by_agreement(probes: DataFrame, candidates: DataFrame, fields: Sequence[str]) -> DataFrame:

@@ -140,7 +140,7 @@ def _scan_in_slices(
 def exact_medians(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     """Per group with any non-null ``value``: its ``median`` and ``value_count``.
 
-    Rows are first reduced to a count per distinct value. Spark's own ``median`` holds all of those in one task's memory.
+    Rows are first reduced to a count per distinct value. Spark's own ``median`` holds all those in one task's memory.
     """
     counts = rows.where(f"{value} IS NOT NULL").groupBy(*group, value).agg(F.expr("count(*) AS copies"))
     ranked = scan_groups(counts, group, [value], last_rank=RunningSum("copies"), value_count=GroupSum("copies"))

@@ -10,7 +10,7 @@ from farehouse.session import limit
 
 
 def pagerank(edges: Stored, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
-    """The long-run ``score`` of each ``node`` in a graph of distinct ``(source, target, weight)`` edges with bigint nodes.
+    """The long-run ``score`` of each bigint ``node`` in a graph of ``(source, target, weight)`` edges.
 
     A walker follows an edge with probability ``damping``. Otherwise, and from a node without edges, it jumps to any
     node. Iteration ends when no score moves by more than ``tolerance`` of itself.

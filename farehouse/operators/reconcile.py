@@ -35,7 +35,9 @@ def missing_records(records: DataFrame, bronze: DataFrame, hot: Sequence[int] |
     return lookup(with_text_digest(records), known, ["digest"], "anti", hot=hot).drop("digest")
 
 
-def tag_records(records: DataFrame, bronze: DataFrame, ids: Sequence[str], hot: Sequence[int] | None = None) -> DataFrame:
+def tag_records(
+    records: DataFrame, bronze: DataFrame, ids: Sequence[str], hot: Sequence[int] | None = None
+) -> DataFrame:
     """Each record's ``ids``, its ``stored_copies`` in bronze, and a ``status`` of ``both`` or ``left_only``."""
     known = with_text_digest(bronze).groupBy("digest").count()
     tagged = lookup(with_text_digest(records).select(*ids, "digest"), known, ["digest"], hot=hot)

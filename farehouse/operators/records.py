@@ -63,7 +63,7 @@ def repair(raw: DataFrame) -> DataFrame:
 
 
 def value_digest(struct: str | None = None) -> Column:
-    """A digest shared by clean typed rows whose 19 values are equal. The values are columns, or fields of ``struct``."""
+    """A digest shared by clean typed rows with the same 19 values, which are columns or fields of ``struct``."""
     return digest(*(f"{struct}.{name}" if struct else name for name in TRIP_COLUMNS))
 
 

@@ -13,7 +13,9 @@ TABLE = "daily_summary"
 
 
 def _dated(trips: DataFrame) -> DataFrame:
-    return trips.selectExpr("trip_id", "batch_id", "date(pickup_datetime) AS pickup_date", "trip_distance", "total_amount")
+    return trips.selectExpr(
+        "trip_id", "batch_id", "date(pickup_datetime) AS pickup_date", "trip_distance", "total_amount"
+    )
 
 
 def _summarize(dated: DataFrame) -> DataFrame:

@@ -137,11 +137,9 @@ def replay_rejects(warehouse: Warehouse) -> DataFrame:
         reread.selectExpr("trip_id", "batch_id", "valid AS recovered", "if(valid, typed, NULL) AS typed")
     ).frame
     recovered = outcome.where("recovered")
+    unseen = new_trips(recovered.select("batch_id", "typed.*"), warehouse.read("silver"))
     remaining, added = warehouse.write_all(
-        {
-            "rejects": rejects.join(recovered, "trip_id", "anti"),
-            "silver": _as_silver(warehouse, new_trips(recovered.select("batch_id", "typed.*"), warehouse.read("silver"))),
-        }
+        {"rejects": rejects.join(recovered, "trip_id", "anti"), "silver": _as_silver(warehouse, unseen)}
     )
     finish_stage(warehouse, "replay", None, warehouse.rows("rejects"), replace=[remaining], append=[added])
     return outcome.select("trip_id", "batch_id", "recovered", "typed.*")

@@ -56,8 +56,11 @@ def edited_records(records: DataFrame, bronze: DataFrame, ids: Sequence[str]) ->
         return trips.select(*keep, digest(*RIDE_IDENTITY).alias("group"), F.struct(*EDITABLE).alias(struct))
 
     delivered = comparable(records, ids, "value").select(F.struct(*ids).alias("probe"), "group", "value")
-    versions = comparable(bronze, ["trip_id"], "match").groupBy("group", "match").agg(F.expr("min(trip_id) AS match_id"))
-    probes, candidates = concurrently(records.sparkSession, [lambda: materialize(delivered), lambda: materialize(versions)])
+    stored = comparable(bronze, ["trip_id"], "match")
+    versions = stored.groupBy("group", "match").agg(F.expr("min(trip_id) AS match_id"))
+    probes, candidates = concurrently(
+        records.sparkSession, [lambda: materialize(delivered), lambda: materialize(versions)]
+    )
     return nearest_match(probes.frame, candidates.frame, EDITABLE).select(
         "probe.*",
         F.expr("match_id AS trip_id"),

@@ -23,8 +23,8 @@ def attach_issued_keys(trips: DataFrame, issued: Mapping[Dimension, DataFrame])
         key, natural, key_rows = dimension.key, dimension.natural, keys.count()
         members = keys.groupBy(*natural).agg(F.min(key).alias(key), F.expr(f"count(*) AS {key}_count"))
         hot = None if fits_broadcast(members, key_rows) else hot_keys(trips, natural)
-        keyed = lookup(keyed, members, natural, table_rows=key_rows, hot=hot, match_nulls=True).fillna({f"{key}_count": 0})
-    return keyed
+        keyed = lookup(keyed, members, natural, table_rows=key_rows, hot=hot, match_nulls=True)
+    return keyed.fillna({f"{dimension.key}_count": 0 for dimension in issued})
 
 
 def audit_keys(trips: DataFrame, keys: DataFrame, member: Sequence[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from farehouse.schema import DOUBLE_COLUMNS, INT_COLUMNS, NUMBER_COLUMNS, TIMES,
 
 
 def normalized_times(raw: DataFrame) -> DataFrame:
-    """Each row's two times as a value, as canonical ISO text and to the whole second; null where they cannot be read."""
+    """Each row's two times as a value, as canonical ISO text and to the whole second, or null if unreadable."""
     forms = []
     for side in ("pickup", "dropoff"):
         time = f"{side}_datetime"

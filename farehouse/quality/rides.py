@@ -65,7 +65,7 @@ def match_refunds(trips: DataFrame) -> DataFrame:
 
 
 def same_ride_groups(trips: DataFrame, within_seconds: int = 60) -> DataFrame:
-    """Group the rows that describe one ride. Each row of a group gets its ``group_size`` and smallest id as ``ride_id``.
+    """Group the rows that describe one ride, under their smallest id as ``ride_id`` and with their ``group_size``.
 
     Two rows from one vendor and pickup position are linked if they have the same two times, or else the same dropoff
     position and distance with pickups at most ``within_seconds`` apart. Links chain, to any length.

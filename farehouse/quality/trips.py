@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farehouse.functions.geo import ROUTE, is_usable, route_cells
-from farehouse.functions.labels import decode
 from farehouse.functions.numbers import money_sum
 from farehouse.functions.times import hour_start
 from farehouse.operators.ordered import RunningSum, exact_medians, scan_groups
@@ -22,7 +21,7 @@ def failed_checks(trips: DataFrame) -> DataFrame:
         "no_distance": F.expr("trip_distance IS NULL OR trip_distance <= 0"),
         "bad_position": ~(is_usable("pickup") & is_usable("dropoff")),
         "no_passenger": F.expr("passenger_count < 1"),
-        "unlisted_code": decode("payment_type", PAYMENT_LABELS).isNull() | decode("rate_code_id", RATE_CODE_LABELS).isNull(),
+        "unlisted_code": ~(F.col("payment_type").isin(*PAYMENT_LABELS) & F.col("rate_code_id").isin(*RATE_CODE_LABELS)),
         "negative_total": F.expr("total_amount < 0"),
         "total_mismatch": F.expr(f"nanvl(abs(total_amount - ({charged})), 0D) > 0.005D"),
     }
@@ -75,7 +74,8 @@ def feed_gaps(trips: DataFrame) -> DataFrame:
     # The vendor has no trip inside its own gap, so the count is a difference of running totals over all vendors. Exact
     # instants matter only in the hours where a gap starts or ends; all other hours are one row each.
     edge_hours = gaps.frame.select(F.explode(F.array(hour_start("gap_start"), hour_start("gap_end"))).alias("hour"))
-    marked = lookup(pickups, edge_hours.distinct().withColumn("is_edge", F.lit(True)), ["hour"], table_rows=2 * gaps.rows)
+    edges = edge_hours.distinct().withColumn("is_edge", F.lit(True))
+    marked = lookup(pickups, edges, ["hour"], table_rows=2 * gaps.rows)
     instants = marked.groupBy(F.expr("if(is_edge, pickup_datetime, hour) AS instant")).count()
     totals = scan_groups(instants, [], ["instant"], so_far=RunningSum("count"))
     return (

@@ -77,7 +77,7 @@ def approx_dimension_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_location_counts_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store one sketch of pickup positions per day, and estimate from those the positions per day, month and overall."""
+    """Store a sketch of each day's pickup positions, and count positions per day, month and overall from those."""
     sketches = estimates.daily_position_sketches(read_trips(spark, data_dir))
     return estimates.positions_by_period(trial_warehouse(spark).replace("daily_position_sketches", sketches))
 

@@ -65,7 +65,8 @@ WEEKLY_PATTERNS = statement("""
     GROUP BY slot""")
 
 DAILY_PEAK_HOURS = """
-    SELECT pickup_date, (row_number() OVER (PARTITION BY pickup_date ORDER BY trip_count DESC, pick_hour))::INT AS peak_rank,
+    SELECT pickup_date,
+           (row_number() OVER (PARTITION BY pickup_date ORDER BY trip_count DESC, pick_hour))::INT AS peak_rank,
            pick_hour, trip_count, trip_count / sum(trip_count) OVER (PARTITION BY pickup_date) AS day_share
     FROM (SELECT pickup_datetime::DATE AS pickup_date, hour(pickup_datetime)::INT AS pick_hour, count(*) AS trip_count
           FROM silver_trips WHERE pickup_datetime IS NOT NULL GROUP BY 1, 2)
@@ -126,7 +127,8 @@ def components(nodes: str, links: str) -> str:
 
 BUSY_PICKUP_AREAS = statement(
     """
-    SELECT busy.lat_cell, busy.lon_cell, busy.trip_count, head.lat_cell AS area_lat_cell, head.lon_cell AS area_lon_cell,
+    SELECT busy.lat_cell, busy.lon_cell, busy.trip_count, head.lat_cell AS area_lat_cell,
+           head.lon_cell AS area_lon_cell,
            count(*) OVER (PARTITION BY label) AS area_cells,
            (sum(busy.trip_count) OVER (PARTITION BY label))::BIGINT AS area_trips
     FROM busy JOIN areas USING (node) JOIN busy head ON head.node = label""",
@@ -141,6 +143,7 @@ BUSY_PICKUP_AREAS = statement(
 )
 
 APPROX_FREQUENT_PICKUPS = statement("""
-    SELECT pickup_latitude, pickup_longitude, count(*) AS estimated_trips, (sum(count(*)) OVER ())::BIGINT AS total_trips
+    SELECT pickup_latitude, pickup_longitude, count(*) AS estimated_trips,
+           (sum(count(*)) OVER ())::BIGINT AS total_trips
     FROM trips WHERE pickup_latitude IS NOT NULL AND pickup_longitude IS NOT NULL GROUP BY 1, 2
     QUALIFY estimated_trips * 200 >= total_trips""")

@@ -57,12 +57,14 @@ def distance_band_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def error_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The error bars of the fare chart: each band's mean total, less and plus one standard deviation."""
-    return distance_band_stats(spark, data_dir).select("distance_category", "error_low", "avg_total_amount", "error_high")
+    bands = distance_band_stats(spark, data_dir)
+    return bands.select("distance_category", "error_low", "avg_total_amount", "error_high")
 
 
 def chart_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labels along each chart's axis, in display order."""
-    charts = dashboard.chart_datasets(Star.over(read_trips(spark, data_dir), DATETIME, PAYMENT_TYPE, counted=[DISTANCE]))
+    star = Star.over(read_trips(spark, data_dir), DATETIME, PAYMENT_TYPE, counted=[DISTANCE])
+    charts = dashboard.chart_datasets(star)
     return charts.select("report", "label_order", "label").distinct().orderBy("report", "label_order")
 
 

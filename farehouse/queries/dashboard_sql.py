@@ -38,7 +38,8 @@ def headline(trips: str) -> str:
 
 def _long(report: str, view: str, label: str, order: str, metrics: str) -> str:
     return f"""
-        FROM (SELECT '{report}' AS report, {label}::VARCHAR AS label, (row_number() OVER (ORDER BY {order}))::INT AS label_order,
+        FROM (SELECT '{report}' AS report, {label}::VARCHAR AS label,
+        (row_number() OVER (ORDER BY {order}))::INT AS label_order,
                      {each("@::DOUBLE AS @", metrics.split(", "))} FROM {view})
         UNPIVOT INCLUDE NULLS (value FOR metric IN ({metrics}))"""
 
@@ -51,7 +52,13 @@ _VIEWS = {
         FROM ({bands("trips")})""",
     "charts": " UNION ALL ".join(
         [
-            _long("hourly", "by_hour", "pick_hour", "pick_hour", "trip_count, avg_trip_distance, tip_count, avg_tip_amount"),
+            _long(
+                "hourly",
+                "by_hour",
+                "pick_hour",
+                "pick_hour",
+                "trip_count, avg_trip_distance, tip_count, avg_tip_amount",
+            ),
             _long("payment", "by_payment", "payment_type_desc", "payment_type_desc", "total_amount"),
             _long(
                 "distance",
@@ -99,7 +106,8 @@ REVENUE_BY_PAYMENT_TYPE = statement("SELECT payment_type_desc, total_amount FROM
 PAYMENT_REVENUE_SHARE = statement(
     """
     SELECT payment_type_desc, total_amount,
-           CASE WHEN total_amount > 0 THEN total_amount / sum(total_amount) FILTER (total_amount > 0) OVER () END AS share
+           CASE WHEN total_amount > 0
+               THEN total_amount / sum(total_amount) FILTER (total_amount > 0) OVER () END AS share
     FROM by_payment""",
     **_VIEWS,
 )

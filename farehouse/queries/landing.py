@@ -68,9 +68,9 @@ def edited_record_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_known_record_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a compact summary of bronze, and tell from it alone which delivered records may be known already."""
     warehouse = trial_warehouse(spark, data_dir, bronze="bronze_trips")
-    summary = warehouse.replace("bronze_summary", deliveries.summarize_bronze(warehouse.read("bronze"), warehouse.rows("bronze")))
-    records = archived_records(spark, data_dir)
-    return deliveries.screen_records(records, summary, warehouse.rows("bronze_summary"), LINE_IDS)
+    summary = deliveries.summarize_bronze(warehouse.read("bronze"), warehouse.rows("bronze"))
+    stored, records = warehouse.replace("bronze_summary", summary), archived_records(spark, data_dir)
+    return deliveries.screen_records(records, stored, warehouse.rows("bronze_summary"), LINE_IDS)
 
 
 def ingest_bronze_first_load(spark: SparkSession, data_dir: str) -> DataFrame:

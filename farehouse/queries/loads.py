@@ -116,8 +116,8 @@ def replay_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every row of each bronze batch: rejected, repeated, already stored or to be written."""
-    accounts = promotion_accounts(read_table(spark, data_dir, "bronze_trips"), read_table(spark, data_dir, "silver_trips"))
-    return trial_warehouse(spark).replace("batch_audit", accounts)
+    bronze, stored = read_table(spark, data_dir, "bronze_trips"), read_table(spark, data_dir, "silver_trips")
+    return trial_warehouse(spark).replace("batch_audit", promotion_accounts(bronze, stored))
 
 
 def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ CSV_TO_DASHBOARD = statement(
 
 
 def _appended(rows: str) -> str:
-    return f"SELECT {VALUES}, min(batch_id) AS batch_id FROM {rows} b ANTI JOIN trips s ON {same('b', 's')} GROUP BY ALL"
+    return f"""
+        SELECT {VALUES}, min(batch_id) AS batch_id FROM {rows} b ANTI JOIN trips s ON {same("b", "s")} GROUP BY ALL"""
 
 
 APPENDED_TRIPS = statement(_appended("typed_rows"))
@@ -74,7 +75,9 @@ STRICT_BATCH_LOAD = statement(
     SELECT batch_id, if(invalid_count > 0, 'refused', 'loaded') AS status, row_count, invalid_count,
            (SELECT count(*) FROM added WHERE added.batch_id = batches.batch_id) AS silver_added
     FROM batches""",
-    batches="SELECT batch_id, count(*) AS row_count, count(*) FILTER (NOT valid) AS invalid_count FROM raw_rows GROUP BY 1",
+    batches="""
+        SELECT batch_id, count(*) AS row_count, count(*) FILTER (NOT valid) AS invalid_count
+        FROM raw_rows GROUP BY 1""",
     added="""
         SELECT min(batch_id) AS batch_id FROM raw_rows JOIN batches USING (batch_id)
         WHERE invalid_count = 0 GROUP BY typed""",
@@ -126,7 +129,9 @@ SILVER_DEDUP_REWRITE = statement(f"""
     QUALIFY row_number() OVER (PARTITION BY {VALUES} ORDER BY batch_id, trip_id) = 1""")
 
 DAILY_SUMMARY_REFRESH = statement("""
-    SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trip_count, coalesce(sum(total_amount), 0) AS total_revenue,
+    SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trip_count,
+           coalesce(sum(total_amount), 0) AS total_revenue,
            avg(DISTINCT trip_distance) AS avg_distance,
-           CASE WHEN bool_and(newest) THEN 'added' WHEN bool_or(newest) THEN 'restated' ELSE 'unchanged' END AS refresh_status
+           CASE WHEN bool_and(newest) THEN 'added' WHEN bool_or(newest) THEN 'restated'
+               ELSE 'unchanged' END AS refresh_status
     FROM (SELECT *, batch_id = max(batch_id) OVER () AS newest FROM trips) GROUP BY 1""")

@@ -16,7 +16,8 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row traced to its typed trip, which exposes the rows that finished runs lost."""
-    return raw.trace_to_silver(*(read_table(spark, data_dir, name) for name in ("bronze_trips", "silver_trips", "run_log")))
+    tables = (read_table(spark, data_dir, name) for name in ("bronze_trips", "silver_trips", "run_log"))
+    return raw.trace_to_silver(*tables)
 
 
 def trip_plausibility_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -75,7 +75,8 @@ _CHANGED = each("CASE WHEN @ IS DISTINCT FROM lag(@) OVER history THEN '@' END")
 
 TRIP_VERSION_HISTORY = statement(
     """
-    SELECT * REPLACE (if(version_no = 1, NULL, [name FOR name IN changed_columns IF name IS NOT NULL]) AS changed_columns)
+    SELECT * REPLACE (if(version_no = 1, NULL, [name FOR name IN changed_columns IF name IS NOT NULL])
+           AS changed_columns)
     FROM compared""",
     versions="FROM writes UNION ALL BY NAME FROM trips SEMI JOIN writes USING (trip_id)",
     compared=f"""
@@ -93,7 +94,8 @@ REFUND_MATCHING = statement(
       ON {same("r", "c", _PAYMENT)} AND c.total_amount = -r.total_amount AND c.turn = r.turn
     WHERE r.total_amount < 0""",
     numbered=f"""
-        SELECT *, row_number() OVER (PARTITION BY {", ".join(_PAYMENT)}, total_amount ORDER BY batch_id, trip_id) AS turn
+        SELECT *, row_number() OVER (PARTITION BY {", ".join(_PAYMENT)}, total_amount ORDER BY batch_id, trip_id)
+               AS turn
         FROM trips""",
 )
 
@@ -103,7 +105,8 @@ SAME_RIDE_GROUPS = statement(
     FROM rides QUALIFY group_size > 1""",
     located=f"SELECT trip_id AS node, * FROM trips WHERE pickup_datetime IS NOT NULL AND {usable('pickup')}",
     linked=f"""
-        SELECT x.node AS a, y.node AS b FROM located x JOIN located y ON {same("x", "y", ["vendor_id", *PICKUP, *TIMES])}
+        SELECT x.node AS a, y.node AS b FROM located x JOIN located y
+               ON {same("x", "y", ["vendor_id", *PICKUP, *TIMES])}
         UNION
         SELECT x.node, y.node FROM located x JOIN located y
           ON {same("x", "y", ["vendor_id", *PICKUP, *DROPOFF, "trip_distance"])}
@@ -112,7 +115,8 @@ SAME_RIDE_GROUPS = statement(
 )
 
 FACT_KEY_COLLISIONS = statement(f"""
-    SELECT vendor_id, pickup_datetime, dropoff_datetime, count(*) AS trip_count, count(DISTINCT ({VALUES})) AS distinct_trips,
+    SELECT vendor_id, pickup_datetime, dropoff_datetime, count(*) AS trip_count,
+           count(DISTINCT ({VALUES})) AS distinct_trips,
            (sum(count(*)) OVER (PARTITION BY pickup_datetime, dropoff_datetime))::BIGINT AS pair_trip_count
     FROM trips GROUP BY 1, 2, 3 QUALIFY trip_count > 1""")
 
@@ -120,10 +124,12 @@ FACT_KEY_COLLISIONS = statement(f"""
 def _audit(table: str, view: str, member: tuple[str, ...]) -> str:
     matches = same("t", "k", member)
     return f"""
-        SELECT '{table}' AS key_table, (SELECT count(*) FROM {table}) AS key_rows, (SELECT count(*) FROM {view}) AS members,
+        SELECT '{table}' AS key_table, (SELECT count(*) FROM {table}) AS key_rows,
+               (SELECT count(*) FROM {view}) AS members,
                (SELECT count(*) FROM {view} WHERE key_count > 1) AS doubled_members,
                (SELECT count(*) FROM {view} k ANTI JOIN trips t ON {matches}) AS unused_members,
-               count(*) FILTER (key_count IS NULL) AS trips_unkeyed, count(*) FILTER (key_count = 1) AS trips_keyed_once,
+               count(*) FILTER (key_count IS NULL) AS trips_unkeyed,
+               count(*) FILTER (key_count = 1) AS trips_keyed_once,
                count(*) FILTER (key_count > 1) AS trips_ambiguous
         FROM trips t LEFT JOIN {view} k ON {matches}"""
 

@@ -133,7 +133,8 @@ def star_sizes(trips: str) -> str:
 def _fields(line: str) -> str:
     field = '("(?:[^"]|"")*"|[^",]*)'
     return f"""CASE WHEN regexp_full_match({line} || ',', '(?:{field},)+') THEN
-        [if(text LIKE '"%', replace(text[2:-2], '""', '"'), text) FOR text IN regexp_extract_all({line} || ',', '{field},', 1)]
+        [if(text LIKE '"%', replace(text[2:-2], '""', '"'), text)
+            FOR text IN regexp_extract_all({line} || ',', '{field},', 1)]
         END"""
 
 
@@ -147,7 +148,8 @@ _ALIGNED = ", ".join(
 _VIEWS = {
     "trips": f"SELECT * REPLACE ({_CLEAN}) FROM silver_trips",
     "writes": f"SELECT DISTINCT * REPLACE ({_CLEAN}) FROM trip_rewrites",
-    "winners": "FROM writes QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY written_at DESC, write_id DESC) = 1",
+    "winners": """
+        FROM writes QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY written_at DESC, write_id DESC) = 1""",
     "corrected": f"""
         SELECT trip_id, {VALUES}, write_id FROM winners
         UNION ALL SELECT trip_id, {VALUES}, NULL FROM trips ANTI JOIN winners USING (trip_id)""",

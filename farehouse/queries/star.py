@@ -54,7 +54,7 @@ def gold_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_rebuild_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A recovery drill: what a reader counts after a rebuild stops halfway, is restarted, and is asked to use no input."""
+    """A recovery drill: what a reader counts after a rebuild stops halfway, restarts, and is given no input."""
     warehouse = trial_warehouse(spark, data_dir, silver="silver_trips")
     location, all_parts, silver = warehouse.files.folder, warehouse.parts("silver"), warehouse.read("silver")
 
@@ -103,7 +103,8 @@ def star_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """Expose the stored star to SQL, and count through those views the five tables that a dashboard reads."""
     Star.published(with_star(spark, data_dir)).create_views()
     tables = [FACT, *(dimension.table for dimension in (DATETIME, DISTANCE, PASSENGER_COUNT, PAYMENT_TYPE))]
-    return spark.sql(" UNION ALL ".join(f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in tables))
+    counts = (f"SELECT '{name}' AS table_name, count(*) AS row_count FROM {name}" for name in tables)
+    return spark.sql(" UNION ALL ".join(counts))
 
 
 def _stored(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> list[DataFrame]:

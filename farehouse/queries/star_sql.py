@@ -51,7 +51,8 @@ def _changes(table: str, member: str, updated: str = "0") -> str:
     return f"""
         SELECT '{table}' AS table_name, (SELECT count(*) FROM ({before})) AS rows_before,
                (SELECT count(*) FROM ({after} EXCEPT {before})) AS inserted, ({updated})::BIGINT AS updated,
-               (SELECT count(*) FROM ({before} EXCEPT {after})) AS deleted, (SELECT count(*) FROM ({after})) AS rows_after"""
+               (SELECT count(*) FROM ({before} EXCEPT {after})) AS deleted,
+               (SELECT count(*) FROM ({after})) AS rows_after"""
 
 
 _UPDATED_FACTS = f"SELECT count(*) FROM trips a JOIN corrected b USING (trip_id) WHERE NOT ({same('a', 'b')})"
@@ -107,7 +108,8 @@ PICKUP_DIMENSION_MERGE_VALUES = statement(
     f"""
     SELECT m.*, (SELECT issued_id FROM pickups k WHERE {same("k", "m", PICKUP)}) AS issued_id,
            (SELECT count(*) FROM trips t WHERE {same("t", "m", PICKUP)}) AS trip_count
-    FROM (SELECT pickup_latitude, pickup_longitude FROM pickups UNION SELECT pickup_latitude, pickup_longitude FROM trips) m""",
+    FROM (SELECT pickup_latitude, pickup_longitude FROM pickups UNION SELECT pickup_latitude, pickup_longitude
+        FROM trips) m""",
     **ISSUED,
 )
 

@@ -15,7 +15,8 @@ STREAM_SUMMARY_STATS = statement(headline("trips"))
 
 STREAM_DEMAND_WINDOWS = """
     SELECT vendor_id, time_bucket(INTERVAL 15 MINUTE, pickup_datetime) - to_minutes(back) AS window_start,
-           window_start + INTERVAL 1 HOUR AS window_end, count(*) AS trip_count, sum(passenger_count)::BIGINT AS passengers
+           window_start + INTERVAL 1 HOUR AS window_end, count(*) AS trip_count,
+           sum(passenger_count)::BIGINT AS passengers
     FROM (SELECT *, unnest([0, 15, 30, 45]) AS back FROM silver_trips WHERE pickup_datetime IS NOT NULL)
     GROUP BY 1, 2"""
 

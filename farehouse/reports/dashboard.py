@@ -47,7 +47,7 @@ def with_revenue_share(revenue: DataFrame) -> DataFrame:
 
 
 def distance_bands(star: Star) -> DataFrame:
-    """Per distance band, empty ones included: trips, mean distance, and the mean total with one deviation either side."""
+    """Per distance band, even an empty one: trips, mean distance, and the mean total with its error bars."""
     layout = {"band_order": "int", "distance_category": "string"}
     bands = literal_table(star.fact.sparkSession, layout, enumerate(DISTANCE_BANDS, 1))
     per_band = star.join(DISTANCE).groupBy("band_order").agg(

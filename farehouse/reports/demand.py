@@ -10,7 +10,8 @@ from farehouse.operators.ordered import RunningSum, scan_groups
 
 def weekly_patterns(trips: DataFrame) -> DataFrame:
     """Trips, revenue and mean duration for each of the week's 168 hours, quiet ones included."""
-    duration = F.when(F.expr("dropoff_datetime > pickup_datetime"), seconds_between("pickup_datetime", "dropoff_datetime"))
+    seconds = seconds_between("pickup_datetime", "dropoff_datetime")
+    duration = F.when(F.expr("dropoff_datetime > pickup_datetime"), seconds)
     per_slot = trips.groupBy(F.expr("weekday(pickup_datetime) * 24L + hour(pickup_datetime) AS id")).agg(
         F.expr("count(*) AS trips"),
         money_sum("total_amount").alias("revenue"),

@@ -31,7 +31,9 @@ def revenue_cube(trips: DataFrame) -> DataFrame:
     finest = (
         trips.withColumns({"pick_hour": F.hour("pickup_datetime"), "distance_category": band_label("trip_distance")})
         .groupBy(*attributes)
-        .agg(F.expr("count(*) AS trips"), money_sum("total_amount").alias("paid"), money_sum("tip_amount").alias("tips"))
+        .agg(
+            F.expr("count(*) AS trips"), money_sum("total_amount").alias("paid"), money_sum("tip_amount").alias("tips")
+        )
     )
     cube = finest.cube(*attributes).agg(
         F.expr("int(grouping_id()) AS rolled_up"),

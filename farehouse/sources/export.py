@@ -16,7 +16,7 @@ def export_csv(trips: DataFrame, folder: str, rows_per_file: int = 2_000_000) ->
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
-    """What exported files hold: doubles as numbers, other fields as text. A wrong header or damaged line is an error."""
+    """What exported files hold: doubles as numbers, other fields as text. A wrong header or damaged line raises."""
     layout = {source: "double" if name in DOUBLE_COLUMNS else "string" for name, source in SOURCE_NAMES.items()}
     reader = spark.read.schema(ddl(layout)).options(**_DIALECT, enforceSchema=False, mode="FAILFAST")
     return with_table_names(reader.options(multiLine=True, lineSep="\n").csv(folder))

@@ -30,8 +30,8 @@ from farehouse.sources.files import Files
 class Delivery:
     """The content of a set of trip files.
 
-    ``headers`` has a row per file, with ``absent_columns`` and ``extra_columns``. ``body`` has the ``line_text`` of each
-    line after the header, with the header's layout. Both have the ``file_name``.
+    ``headers`` has a row per file, with ``absent_columns`` and ``extra_columns``. ``body`` has the ``line_text`` of
+    each line after the header, with the header's layout. Both have the ``file_name``.
     """
 
     headers: DataFrame
@@ -112,8 +112,9 @@ def open_delivery(text: DataFrame) -> Iterator[Delivery]:
         )
         headers = materialize(describe_headers(first_lines))
         layouts = headers.frame.select("encoded_name", "file_name", "header_id", "width", "positions")
-        body = lookup(numbered, layouts, ["encoded_name"], "inner", table_rows=headers.rows).where("line_id != header_id")
-        yield Delivery(headers.frame, body.drop("encoded_name", "in_first_block", "header_id"))
+        laid_out = lookup(numbered, layouts, ["encoded_name"], "inner", table_rows=headers.rows)
+        body = laid_out.where("line_id != header_id").drop("encoded_name", "in_first_block", "header_id")
+        yield Delivery(headers.frame, body)
     finally:
         numbered.unpersist()
 

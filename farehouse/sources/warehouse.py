@@ -104,7 +104,7 @@ class Warehouse:
 
     def count_rows(self, tables: Iterable[str]) -> DataFrame:
         """``table_name`` and ``row_count``, counted from the published files themselves."""
-        counts = (self.read(name).select(F.lit(name).alias("table_name"), F.expr("count(*) AS row_count")) for name in tables)
+        counts = (self.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in tables)
         return reduce(DataFrame.unionByName, counts)
 
     def write(self, table: str, frame: DataFrame, resume_key: str | None = None) -> Part:

@@ -106,7 +106,8 @@ class Star:
     @classmethod
     def published(cls, warehouse: Warehouse) -> "Star":
         """The stored star. All of its tables belong to the same build."""
-        return cls({name: warehouse.read(name) for name in GOLD_TABLES}, {name: warehouse.rows(name) for name in GOLD_TABLES})
+        tables = {name: warehouse.read(name) for name in GOLD_TABLES}
+        return cls(tables, {name: warehouse.rows(name) for name in tables})
 
     @classmethod
     def over(cls, trips: DataFrame, *dimensions: Dimension, counted: Iterable[Dimension] = ()) -> "Star":

@@ -81,7 +81,9 @@ def follow_revenue(warehouse: Warehouse, writes: DataFrame, every: str | None =
 
     def correct(batch: DataFrame, _: int) -> None:
         winners = materialize(winning_writes(batch))
-        known = silver.unionByName(warehouse.read(CORRECTED_PAYMENTS)) if warehouse.exists(CORRECTED_PAYMENTS) else silver
+        known = silver
+        if warehouse.exists(CORRECTED_PAYMENTS):
+            known = known.unionByName(warehouse.read(CORRECTED_PAYMENTS))
         touched = broadcast_if_small(winners.frame.select("trip_id"), winners.rows)
         before = winning_writes(known.join(touched, "trip_id", "semi"))
         after = winning_writes(before.unionByName(winners.frame))

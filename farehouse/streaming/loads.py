@@ -1,4 +1,4 @@
-"""The three load stages as streams. They run the batch code on each micro-batch, and the tables are their only state."""
+"""The three load stages as streams. They run the batch code on each micro-batch, with the tables as their state."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery

@@ -1,4 +1,4 @@
-"""A small set of input tables in which most rows are odd. All of it, damaged text included, is made up for the tests."""
+"""Small input tables in which most rows are odd. All of it, damaged text included, is made up for the tests."""
 
 import math
 import random
@@ -27,17 +27,36 @@ SOME_VALUES = {
     **dict.fromkeys(INT_COLUMNS, [-1, 0, 1, 2, 2, 4, 6, 7, 2**31 - 1]),
     **dict.fromkeys(DOUBLE_COLUMNS, [*NO_VALUE, -0.0, 0.0, 0.005, 0.125, -0.125, 1.005, 2.675, 13.3, -13.3, 52.0, 1e7]),
     **dict.fromkeys(TIMES, SOME_TIMES),
-    **dict.fromkeys((PICKUP[0], DROPOFF[0]), [*NO_VALUE, -0.0, 0.0, 40.751, 40.753, 40.7555, -0.001, 90.0, 408.5, math.inf]),
+    **dict.fromkeys(
+        (PICKUP[0], DROPOFF[0]), [*NO_VALUE, -0.0, 0.0, 40.751, 40.753, 40.7555, -0.001, 90.0, 408.5, math.inf]
+    ),
     **dict.fromkeys((PICKUP[1], DROPOFF[1]), [*NO_VALUE, -0.0, 0.0, -73.981, -73.983, 40.75, -180.0, -181.0]),
     "trip_distance": [*NO_VALUE, -0.0, 0.0, -1.5, 1e-9, 1.0, 1.0000001, 2.0, 5.0, 10.0, 883.8],
     "tip_amount": [*NO_VALUE, 0.0, 1.5, -2.0, math.inf],
     "store_and_fwd_flag": [None, "", "Y", "n", "N ", " ", "NA", "Ñ道🚕", 'a,"b"', "back\\slash\\", "#", "x" * 5000],
 }
 SOME_TEXTS = {
-    **dict.fromkeys(INT_COLUMNS, ["1.0", " 2 ", "+1", "1e0", "-0", "1.5", "two", "2147483648", "-2147483648", "nan", None]),
+    **dict.fromkeys(
+        INT_COLUMNS, ["1.0", " 2 ", "+1", "1e0", "-0", "1.5", "two", "2147483648", "-2147483648", "nan", None]
+    ),
     **dict.fromkeys(
         DOUBLE_COLUMNS,
-        [".50", "1.", "-7.4E+01", "-0.0", "1e999", "Infinity", "1d", "0x1p3", "١", "$12.5", " 3.2 miles ", "$1 miles", "NULL", " NA"],
+        [
+            ".50",
+            "1.",
+            "-7.4E+01",
+            "-0.0",
+            "1e999",
+            "Infinity",
+            "1d",
+            "0x1p3",
+            "١",
+            "$12.5",
+            " 3.2 miles ",
+            "$1 miles",
+            "NULL",
+            " NA",
+        ],
     ),
     **dict.fromkeys(
         TIMES,
@@ -60,7 +79,9 @@ SOME_TEXTS = {
 FILES = {
     "plain.csv": HEADER,
     "reversed.csv": ",".join(reversed(SOURCE_NAMES.values())),
-    "quoted with note.csv": "\N{BYTE ORDER MARK}" + ",".join(f'"{name}"' for name in [*SOURCE_NAMES.values(), 'a ""b"", c']),
+    "quoted with note.csv": "\N{BYTE ORDER MARK}" + ",".join(
+        f'"{name}"' for name in [*SOURCE_NAMES.values(), 'a ""b"", c']
+    ),
     "_drifted [1]+50%.csv": HEADER.replace("extra,", "note,").replace("mta_tax", "note") + ",VendorID",
     "miscased:道.csv": HEADER.replace("RatecodeID", "RateCodeID"),
     "no_header.csv": None,
@@ -96,14 +117,21 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
 
     def some_text() -> dict:
         typed = _varied(rng, rng.choice(trips), SOME_VALUES, 1)
-        return _varied(rng, {name: None if value is None else str(value) for name, value in typed.items()}, SOME_TEXTS, 1)
+        return _varied(
+            rng, {name: None if value is None else str(value) for name, value in typed.items()}, SOME_TEXTS, 1
+        )
 
     def stored(rows: list[dict], prefix: str, batches: list[int]) -> list[dict]:
-        return [row | {"trip_id": f"{rng.choice('aZé')}{prefix}{n}", "batch_id": rng.choice(batches)} for n, row in enumerate(rows)]
+        return [
+            row | {"trip_id": f"{rng.choice('aZé')}{prefix}{n}", "batch_id": rng.choice(batches)}
+            for n, row in enumerate(rows)
+        ]
 
     def keys(key: str, member: tuple[str, ...]) -> list[dict]:
         picked = [_varied(rng, rng.choice(trips), SOME_VALUES, 4) for _ in range(80)]
-        return [{key: f"{rng.choice('aZé')}{n}"} | {name: trip[name] for name in member} for n, trip in enumerate(picked)]
+        return [
+            {key: f"{rng.choice('aZé')}{n}"} | {name: trip[name] for name in member} for n, trip in enumerate(picked)
+        ]
 
     silver = stored(trips, "s", [1, 2, 4, 7])
     sound = [{name: str(value) for name, value in (ORDINARY_TRIP | {"extra": n % 5}).items()} for n in range(12)]
@@ -133,13 +161,23 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         '{"total_trips": "1,2',
         "{'total_trips': '1'}",
         "<html>502</html>",
-        '\n {"avg_distance": "2.50 miles",\n "total_revenue": "$1,234.50", "total_trips": "1,234", "more": {"a": [1]}}\n',
+        '\n {"avg_distance": "2.50 miles",\n "total_revenue": "$1,234.50", "total_trips": "1,234"}\n',
+        '{"more": {"total_trips": "9", "list": [1]}, "total_trips": "2"}',
         '{"avg_distance": "nan miles", "total_revenue": "$-5.00", "total_trips": "-3"}',
         '{"avg_distance": null, "total_revenue": "$-.--", "total_trips": "1.0", "Total_Trips": "9"}',
         '{"avg_distance": "1.2.3", "total_revenue": "12.00\\u00a0USD", "total_trips": "99,999,999,999,999,999,999"}',
         '{"avg_distance": ".5", "total_revenue": 12345678.5, "total_trips": 7}',
     ]
-    log = [(1, "bronze"), (1, "silver"), (1, "silver"), (2, "bronze"), (2, "bronze"), (2, "Silver"), (4, "silver"), (12, "silver")]
+    log = [
+        (1, "bronze"),
+        (1, "silver"),
+        (1, "silver"),
+        (2, "bronze"),
+        (2, "bronze"),
+        (2, "Silver"),
+        (4, "silver"),
+        (12, "silver"),
+    ]
     return {
         "silver_trips": silver,
         "bronze_trips": stored([some_text() for _ in range(300)], "b", [1, 2, 4, 9]) + stored(sound, "c", [3, 10, 11]),

@@ -49,7 +49,8 @@ _ARROW_TYPES = {
 def tight_session(spark: SparkSession, **limits: int) -> SparkSession:
     """A session in which a few rows already count as a hot key or as too many to broadcast."""
     session = spark.newSession()
-    for name, value in ({"hotKeyRows": 20, "broadcastRows": 6, "inMemoryEdges": 0, "directCandidates": 2} | limits).items():
+    tight = {"hotKeyRows": 20, "broadcastRows": 6, "inMemoryEdges": 0, "directCandidates": 2}
+    for name, value in (tight | limits).items():
         session.conf.set(PREFIX + name, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.shuffle.partitions", 3)
@@ -58,7 +59,7 @@ def tight_session(spark: SparkSession, **limits: int) -> SparkSession:
 
 def trip_table(spark: SparkSession, *changes: dict, table: str = "silver_trips") -> DataFrame:
     """One typed row per dict: the ordinary trip with those changes."""
-    rows = [{"trip_id": f"t{index:04d}", "batch_id": 1, **ORDINARY_TRIP, **change} for index, change in enumerate(changes)]
+    rows = [{"trip_id": f"t{n:04d}", "batch_id": 1, **ORDINARY_TRIP, **change} for n, change in enumerate(changes)]
     return literal_table(spark, INPUT_TABLES[table], [[row[name] for name in INPUT_TABLES[table]] for row in rows])
 
 

@@ -69,11 +69,14 @@ def test_an_older_write_loses_even_in_a_later_merge(spark, tmp_path):
     for write_id, day, tip in [(1, 5, None), (2, 4, 7.0), (1, 5, None)]:
         write = {"trip_id": "a", "write_id": write_id, "written_at": datetime(2024, 2, day), "tip_amount": tip}
         merge_writes(warehouse, trip_table(spark, write, table="trip_rewrites"))
-        assert_rows(warehouse.read("silver").select("trip_id", "batch_id", "write_id", "tip_amount"), [("a", 3, 1, None)])
+        assert_rows(
+            warehouse.read("silver").select("trip_id", "batch_id", "write_id", "tip_amount"), [("a", 3, 1, None)]
+        )
 
 
 def test_merging_the_same_positions_again_keeps_every_key(spark, awkward_dir):
-    warehouse, trips = trial_warehouse(spark, awkward_dir, pickup_location_dim="pickup_keys"), read_trips(spark, awkward_dir)
+    warehouse = trial_warehouse(spark, awkward_dir, pickup_location_dim="pickup_keys")
+    trips = read_trips(spark, awkward_dir)
     first, second = (merge_members(warehouse, PICKUP_LOCATION, trips).drop("issued_id") for _ in range(2))
     assert_rows(second, first)
     assert_rows(warehouse.read("pickup_location_dim"), first.drop("trip_count"))
@@ -96,7 +99,9 @@ def test_refreshing_the_daily_summary_twice_changes_nothing(spark, awkward_dir):
 def test_publishing_replaces_keyed_tables_and_logs_refused_rows(spark, tmp_path):
     undated = {"trip_id": "b", "pickup_datetime": None, "store_and_fwd_flag": None}
     long_flag = {"trip_id": "a", "store_and_fwd_flag": "Ñ" * 50_000}
-    warehouse = with_silver(spark, tmp_path, long_flag, undated, {"trip_id": "c", "tip_amount": math.inf}, {"trip_id": "a "})
+    warehouse = with_silver(
+        spark, tmp_path, long_flag, undated, {"trip_id": "c", "tip_amount": math.inf}, {"trip_id": "a "}
+    )
     gold.rebuild_star(warehouse)
     database = Database.from_session(spark, or_embedded=True)
 

@@ -37,7 +37,8 @@ def test_merged_daily_sketches_count_a_position_once(spark, data_dir):
 
 
 def test_quantiles_are_real_totals_of_about_the_right_rank(spark, data_dir):
-    query = f"SELECT {BAND}, list(total_amount) FROM trips WHERE trip_distance > 0 AND total_amount IS NOT NULL GROUP BY 1"
+    query = f"""
+        SELECT {BAND}, list(total_amount) FROM trips WHERE trip_distance > 0 AND total_amount IS NOT NULL GROUP BY 1"""
     totals = {band: sorted(amounts) for band, amounts in rows_of(run_sql(data_dir, statement(query)))}
     quantiles = rows_of(analysis.approx_fare_quantiles(spark, data_dir))
     assert len(quantiles) == 6 * len(totals)
@@ -64,7 +65,9 @@ def test_cell_ranks_solve_the_walkers_balance_equations(spark, data_dir):
         trips[cells[flow[:2]], cells[flow[2:4]]] = flow[4]
     leaving, arriving = trips.sum(axis=1), trips.sum(axis=0)
     visits = np.linalg.solve(np.eye(len(cells)) - 0.85 * trips.T / np.maximum(leaving, 1), np.ones(len(cells)))
-    expected = [(*cell, int(leaving[at]), int(arriving[at]), float(visits[at] / visits.sum())) for cell, at in cells.items()]
+    expected = [
+        (*cell, int(leaving[at]), int(arriving[at]), float(visits[at] / visits.sum())) for cell, at in cells.items()
+    ]
     assert_rows(analysis.cell_flow_rank(spark, data_dir), expected)
 
 

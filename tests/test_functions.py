@@ -40,7 +40,13 @@ def test_times_must_be_real_and_carry_no_zone(spark):
         "2024-03-10 02:30:00": datetime(2024, 3, 10, 2, 30),
         " 2024-02-29T23:59:59.5 ": datetime(2024, 2, 29, 23, 59, 59, 500000),
     }
-    unreadable = ["2023-02-29 00:00:00", "2024-01-01 24:00:00", "2024-01-01 00:00:60", "2024-01-01", "2024-01-01 00:00:00Z"]
+    unreadable = [
+        "2023-02-29 00:00:00",
+        "2024-01-01 24:00:00",
+        "2024-01-01 00:00:60",
+        "2024-01-01",
+        "2024-01-01 00:00:00Z",
+    ]
     check(spark, "string", readable | dict.fromkeys(unreadable), parsing.read_time("x"))
 
 
@@ -80,11 +86,16 @@ def test_every_short_line_splits_as_it_does_by_hand(spark):
 
 
 def test_a_very_long_quoted_field_is_kept_whole(spark):
-    assert evaluate(spark, "string", ['1,"' + 'a,""' * 200_000 + '"'], csv.split_fields("x")) == [["1", 'a,"' * 200_000]]
+    line = '1,"' + 'a,""' * 200_000 + '"'
+    assert evaluate(spark, "string", [line], csv.split_fields("x")) == [["1", 'a,"' * 200_000]]
 
 
 def test_wall_clock_times_ignore_the_session_zone(spark):
-    moments = [datetime(2024, 3, 10, 2, 30, 5, 120000), datetime(1969, 12, 31, 23, 59, 59, 1), datetime(2023, 11, 5, 1, 30)]
+    moments = [
+        datetime(2024, 3, 10, 2, 30, 5, 120000),
+        datetime(1969, 12, 31, 23, 59, 59, 1),
+        datetime(2023, 11, 5, 1, 30),
+    ]
 
     def of(expression):
         return evaluate(spark, "timestamp_ntz", moments, expression)
@@ -99,7 +110,13 @@ def test_wall_clock_times_ignore_the_session_zone(spark):
 
 @pytest.mark.parametrize(
     ("amounts", "total"),
-    [([0.1, 0.2, -0.3], 0.0), ([None], 0.0), ([0.125, 1.0], 1.125), ([math.inf, 1.0], math.inf), ([1e307, 1e307], 2e307)],
+    [
+        ([0.1, 0.2, -0.3], 0.0),
+        ([None], 0.0),
+        ([0.125, 1.0], 1.125),
+        ([math.inf, 1.0], math.inf),
+        ([1e307, 1e307], 2e307),
+    ],
 )
 def test_money_sums_cancel_exactly_and_lose_nothing(spark, amounts, total):
     assert evaluate(spark, "double", amounts, numbers.money_sum("x")) == [total]
@@ -112,12 +129,21 @@ def test_half_cents_go_away_from_zero(spark):
 
 def test_display_texts_match_python_formatting(spark):
     values = [0.0, -5.0, 2.675, 0.5, -0.001, 1234.5, 12345678.905, math.inf, math.nan]
-    assert evaluate(spark, "double", values, numbers.dollars_text("x")) == ["$" + format(value, ",.2f") for value in values]
+    expected = ["$" + format(value, ",.2f") for value in values]
+    assert evaluate(spark, "double", values, numbers.dollars_text("x")) == expected
     assert evaluate(spark, "double", [1234.5, None], numbers.miles_text("x")) == ["1234.50 miles", "nan miles"]
 
 
 def test_a_band_includes_its_upper_edge_only(spark):
-    cases = {0.0: None, -1.0: None, 1.0: "0-1 mile", 1.01: "1-2 miles", 10.0: "5-10 miles", math.inf: "10+ miles", math.nan: None}
+    cases = {
+        0.0: None,
+        -1.0: None,
+        1.0: "0-1 mile",
+        1.01: "1-2 miles",
+        10.0: "5-10 miles",
+        math.inf: "10+ miles",
+        math.nan: None,
+    }
     check(spark, "double", cases, labels.band_label("x"))
 
 

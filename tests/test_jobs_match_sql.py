@@ -34,7 +34,8 @@ def assert_sound_key(result, key, data_dir):
         assert len(set(rows_of(scoped))) == result.num_rows
         return
     values = (name if name in TIMES else cleaned(name) for name in dimension.natural)
-    members = {row[0]: row[1:] for row in rows_of(run_sql(data_dir, f"SELECT trip_id, {', '.join(values)} FROM silver_trips"))}
+    trips = run_sql(data_dir, f"SELECT trip_id, {', '.join(values)} FROM silver_trips")
+    members = {row[0]: row[1:] for row in rows_of(trips)}
     pairs = {(value, members[trip_id]) for trip_id, value in rows_of(result.select(["trip_id", key]))}
     assert len(pairs) == len({value for value, _ in pairs}) == len({member for _, member in pairs})
 
@@ -49,7 +50,8 @@ def test_job_matches_sql(request, job_results, tables, job, statement, whole):
     generated = [name for name in actual.column_names if name not in expected.column_names]
     assert bool(generated) != whole
     stated = actual.drop_columns(generated)
-    assert [(field.name, field.type.id) for field in stated.schema] == [(field.name, field.type.id) for field in expected.schema]
+    assert stated.column_names == expected.column_names
+    assert [kind.id for kind in stated.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(stated, expected)
     for key in generated:
         assert_sound_key(actual, key, data_dir)

@@ -88,7 +88,8 @@ def test_an_export_loads_back_to_the_same_trips(loaded, warehouse, tmp_path):
     cli.main(["export", loaded.files.folder, str(tmp_path / "export")])
     ingest_folder(warehouse, tmp_path / "export")
     promote_staging(warehouse)
-    assert rows_of(warehouse.read("silver").select(*TRIP_COLUMNS)) == rows_of(loaded.read("silver").select(*TRIP_COLUMNS))
+    copy, original = (rows_of(each.read("silver").select(*TRIP_COLUMNS)) for each in (warehouse, loaded))
+    assert copy == original
 
 
 def test_later_runs_add_only_what_is_new(source, warehouse):
@@ -113,7 +114,11 @@ def test_a_small_delivery_is_still_recognised_in_a_long_history(tmp_path, wareho
 
 
 def test_invalid_rows_fail_refuse_or_are_quarantined(source, warehouse):
-    bad = [csv_line(passenger_count=""), csv_line(passenger_count=1.5, pickup_datetime="soon"), csv_line(fare_amount="$9")]
+    bad = [
+        csv_line(passenger_count=""),
+        csv_line(passenger_count=1.5, pickup_datetime="soon"),
+        csv_line(fare_amount="$9"),
+    ]
     write_csv(source / "trips.csv", csv_line(), *bad)
     ingest_folder(warehouse, source)
 
@@ -171,7 +176,10 @@ def test_a_file_cut_into_many_splits_loses_only_its_first_line(spark, source, tm
     warehouse = Warehouse(session, tmp_path / "warehouse")
     ingest_folder(warehouse, source)
     bronze = warehouse.read("bronze")
-    assert_rows(bronze.groupBy("vendor_id", "total_amount").count(), [("1", "13.3", 100), ("2", "13.3", 1), ("VendorID", "total_amount", 2)])
+    assert_rows(
+        bronze.groupBy("vendor_id", "total_amount").count(),
+        [("1", "13.3", 100), ("2", "13.3", 1), ("VendorID", "total_amount", 2)],
+    )
     assert bronze.select("trip_id").distinct().count() == 103
 
 

@@ -14,9 +14,12 @@ from farehouse.models.forecast import forecast_demand
 from farehouse.models.hotspots import SERVICE_AREA
 from farehouse.models.robust_line import fare_lines
 from farehouse.queries import models
+from farehouse.schema import PICKUP
 from farehouse.sources.tables import read_trips
 from tests.support import assert_rows, rows_of, trip_table
 
+USABLE = "abs(pickup_latitude) <= 90 & abs(pickup_longitude) <= 180 & (pickup_latitude != 0 | pickup_longitude != 0)"
+
 
 @pytest.fixture(scope="module")
 def trips(spark, sample_dir):
@@ -56,7 +59,8 @@ def test_tips_are_predicted_as_well_as_by_a_flat_rate(spark, sample_dir, table):
     priced = table.query("0 < fare_amount <= 200")
     cards = priced.query("payment_type == 1 and 0 <= tip_amount <= 100")
     training, tested = cards[~cards.held_out], cards[cards.held_out]
-    predicted = scores(models.tip_model(spark, sample_dir), priced[priced.index.isin(tested.index) | (priced.payment_type == 2)])
+    wanted = priced[priced.index.isin(tested.index) | (priced.payment_type == 2)]
+    predicted = scores(models.tip_model(spark, sample_dir), wanted)
     baseline = tested.fare_amount * training.tip_amount.sum() / training.fare_amount.sum()
     assert (predicted >= 0).all()
     assert ((predicted[tested.index] - tested.tip_amount) ** 2).mean() < ((baseline - tested.tip_amount) ** 2).mean()
@@ -64,7 +68,7 @@ def test_tips_are_predicted_as_well_as_by_a_flat_rate(spark, sample_dir, table):
 
 def test_card_payments_are_predicted_as_well_as_by_each_cells_rate(spark, sample_dir, table):
     rows = table.query("payment_type in (1, 2)").assign(card=lambda paid: paid.payment_type == 1)
-    usable = rows.eval("abs(pickup_latitude) <= 90 and abs(pickup_longitude) <= 180 and (pickup_latitude != 0 or pickup_longitude != 0)")
+    usable = rows.eval(USABLE)
     rows["cell"] = (np.floor(rows.pickup_latitude * 100) * 1e5 + np.floor(rows.pickup_longitude * 100)).where(usable, 0)
     training, tested = rows[~rows.held_out].groupby("cell").card, rows[rows.held_out]
     baseline = tested.cell.map((training.sum() + 1) / (training.size() + 2)).fillna(0.5)
@@ -89,7 +93,9 @@ def test_the_outcome_of_scored_trips_does_not_leak(trips, table, predict, secret
     assert {trip_id: after[trip_id] for trip_id in before} == pytest.approx(before, rel=1e-6)
 
 
-@pytest.mark.parametrize("job", [models.fare_model, models.trip_duration_model, models.tip_model, models.card_payment_model])
+@pytest.mark.parametrize(
+    "job", [models.fare_model, models.trip_duration_model, models.tip_model, models.card_payment_model]
+)
 def test_predictions_are_finite_on_awkward_rows(spark, awkward_dir, empty_dir, job):
     predictions = [row[-1] for row in rows_of(job(spark, awkward_dir))]
     assert predictions and np.isfinite(predictions).all() and min(predictions) >= 0
@@ -115,15 +121,17 @@ def test_the_forecast_beats_last_weeks_figures_without_seeing_the_future(spark,
     week = models.hourly_demand_forecast(spark, sample_dir)
     rows = week.toArrow().to_pandas()
     assert (rows.groupby(["lat_cell", "lon_cell"]).hour_start.nunique() == 168).all()
-    located = table.query("abs(pickup_latitude) <= 90 and abs(pickup_longitude) <= 180 and (pickup_latitude != 0 or pickup_longitude != 0)")
+    located = table.query(USABLE)
     cells = [np.floor(located[axis] * 20) for axis in ("pickup_latitude", "pickup_longitude")]
     counts = located.groupby([*cells, located.pickup_datetime.dt.floor("h")]).size().to_dict()
-    assert set(zip(rows.lat_cell, rows.lon_cell, strict=True)) == {key[:2] for key in counts if key[2] < models.BACKTEST_WEEK}
+    known_cells = {key[:2] for key in counts if key[2] < models.BACKTEST_WEEK}
+    assert set(zip(rows.lat_cell, rows.lon_cell, strict=True)) == known_cells
     for row in rows.itertuples():
         assert row.actual_trips == counts.get((row.lat_cell, row.lon_cell, row.hour_start), 0)
         assert row.trips_week_before == counts.get((row.lat_cell, row.lon_cell, row.hour_start - timedelta(days=7)), 0)
     assert (rows.forecast_trips >= 0).all()
-    assert ((rows.forecast_trips - rows.actual_trips) ** 2).sum() < 0.7 * ((rows.trips_week_before - rows.actual_trips) ** 2).sum()
+    baseline_error = ((rows.trips_week_before - rows.actual_trips) ** 2).sum()
+    assert ((rows.forecast_trips - rows.actual_trips) ** 2).sum() < 0.7 * baseline_error
 
     past = trips.where(f"pickup_datetime < TIMESTAMP_NTZ '{models.BACKTEST_WEEK}'")
     assert_rows(forecast_demand(past, models.BACKTEST_WEEK).drop("actual_trips"), week.drop("actual_trips"))
@@ -139,7 +147,7 @@ def test_one_crowded_hour_does_not_carry_into_the_forecast(spark):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_waiting_points_are_settled_and_beat_the_busiest_cells(request, spark, tables):
     data_dir = request.getfixturevalue(tables)
-    pickups = read_trips(spark, data_dir).where(SERVICE_AREA).select("pickup_latitude", "pickup_longitude").toArrow().to_pandas()
+    pickups = read_trips(spark, data_dir).where(SERVICE_AREA).select(*PICKUP).toArrow().to_pandas()
     clusters = models.pickup_hotspot_clusters(spark, data_dir).orderBy("cluster_no").toArrow().to_pandas()
     centres = clusters[["latitude", "longitude"]].to_numpy()
 
@@ -196,13 +204,18 @@ def test_fare_lines_are_nearly_optimal_on_odd_shapes(either_way):
         [(rng.uniform(1, 9), rng.uniform(1, 900)) for _ in range(40)],
         [(miles, 3 + 2.5 * miles + rng.random()) for miles in np.linspace(0.1, 20, 300).tolist()] + [(9999999.0, 8.0)],
     ]
-    rows = ({"rate_code_id": code, "trip_distance": x, "fare_amount": y} for code, shape in enumerate(shapes) for x, y in shape)
+    rows = (
+        {"rate_code_id": code, "trip_distance": x, "fare_amount": y}
+        for code, shape in enumerate(shapes)
+        for x, y in shape
+    )
     assert_lines_are_nearly_optimal(trip_table(either_way, *rows))
 
 
 def test_planted_faults_are_flagged_with_their_reason(trips):
     # The faults are made up: sound trips are copied with one reading falsified.
-    sound = trips.where("rate_code_id = 1 AND trip_distance BETWEEN 2 AND 2.1 AND fare_amount BETWEEN 7 AND 14").dropna()
+    sound = trips.dropna().where("rate_code_id = 1 AND fare_amount BETWEEN 7 AND 14")
+    sound = sound.where("trip_distance BETWEEN 2 AND 2.1")
     faults = {
         "fare": {"fare_amount": "fare_amount * 5", "total_amount": "total_amount + fare_amount * 4"},
         "speed": {"dropoff_datetime": "pickup_datetime + INTERVAL 9 DAYS"},
@@ -220,7 +233,12 @@ def test_planted_faults_are_flagged_with_their_reason(trips):
 
 
 @pytest.mark.parametrize(
-    "job", [models.hourly_demand_forecast, models.pickup_hotspot_clusters, models.robust_fare_line, models.trip_anomaly_scores]
+    "job", [
+        models.hourly_demand_forecast,
+        models.pickup_hotspot_clusters,
+        models.robust_fare_line,
+        models.trip_anomaly_scores,
+    ]
 )
 def test_unsupervised_jobs_take_awkward_and_empty_tables(spark, awkward_dir, empty_dir, job):
     numbers = [value for row in rows_of(job(spark, awkward_dir)) for value in row if isinstance(value, float)]

@@ -51,14 +51,22 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(uncoalesced):
 
 def test_scans_match_a_walk_through_each_group(either_way):
     rng = random.Random(1)
-    rows = [(rng.choice([0, 0, 0, None, None, position]), position, rng.randint(-5, 5), rng.choice(["a", None])) for position in range(200)]
+    rows = [
+        (rng.choice([0, 0, 0, None, None, position]), position, rng.randint(-5, 5), rng.choice(["a", None]))
+        for position in range(200)
+    ]
     expected = []
     for group in {row[0] for row in rows}:
         members = [row for row in rows if row[0] == group]
         sums, notes = list(itertools.accumulate(row[2] for row in members)), [None, *(row[3] for row in members), None]
         expected += [(*row, sums[index], sums[-1], notes[index], notes[index + 2]) for index, row in enumerate(members)]
     table = literal_table(either_way, {"g": "int", "position": "int", "amount": "int", "note": "string"}, rows)
-    scans = {"so_far": RunningSum("amount"), "total": GroupSum("amount"), "before": Previous("note"), "after": Following("note")}
+    scans = {
+        "so_far": RunningSum("amount"),
+        "total": GroupSum("amount"),
+        "before": Previous("note"),
+        "after": Following("note"),
+    }
     assert_rows(scan_groups(table, ["g"], ["position"], **scans), expected)
 
 
@@ -81,7 +89,9 @@ def test_components_follow_long_chains_and_hubs(either_way):
     chain, spokes = random.Random(3).sample(range(120), 120), range(201, 260)
     edges = [*itertools.pairwise(chain), *((200, spoke) for spoke in spokes), (300, 301), (301, 300), (400, 400)]
     labels = connected_components(literal_table(either_way, {"a": "bigint", "b": "bigint"}, edges)).frame
-    found = {component: set(nodes) for component, nodes in rows_of(labels.groupBy("component").agg(F.collect_list("node")))}
+    found = {
+        component: set(nodes) for component, nodes in rows_of(labels.groupBy("component").agg(F.collect_list("node")))
+    }
     assert sorted(found.values(), key=min) == [set(chain), {200, *spokes}, {300, 301}]
     assert all(component in nodes for component, nodes in found.items())
 

@@ -73,7 +73,9 @@ def test_the_hourly_report_remembers_trips_across_restarts(spark, tmp_path):
 
 def test_a_trip_dated_years_ahead_closes_no_window(spark, tmp_path):
     first = trip_table(spark, {}, {"pickup_datetime": datetime(2037, 1, 1)})
-    warehouse = follow_with_a_crash(spark, tmp_path, reports.follow_demand, first, trip_table(spark, {"passenger_count": 3}))
+    warehouse = follow_with_a_crash(
+        spark, tmp_path, reports.follow_demand, first, trip_table(spark, {"passenger_count": 3})
+    )
     windows = warehouse.read(reports.DEMAND_WINDOWS).selectExpr("year(window_end)", "trip_count", "passengers")
     assert_rows(windows, [(2024, 2, 4), (2037, 1, 1)] * 4)
 
@@ -89,6 +91,8 @@ def test_a_small_batch_of_writes_is_appended_and_settled_on_reading(spark, tmp_p
 
 def test_revenue_takes_back_even_an_infinite_amount(spark, tmp_path):
     first = writes(spark, ("a", 1, 5, {"total_amount": math.inf}), ("b", 2, 5, {}), ("c", 3, 5, {"payment_type": 4}))
-    second = writes(spark, ("a", 4, 6, {"total_amount": 0.1}), ("b", 5, 4, {"payment_type": 3}), ("c", 6, 5, {"payment_type": 2}))
+    second = writes(
+        spark, ("a", 4, 6, {"total_amount": 0.1}), ("b", 5, 4, {"payment_type": 3}), ("c", 6, 5, {"payment_type": 2})
+    )
     warehouse = follow_with_a_crash(spark, tmp_path, corrections.follow_revenue, first, second)
     assert_rows(corrections.corrected_revenue(warehouse), [("Credit card", 2, 13.4), ("Cash", 1, 13.3)])

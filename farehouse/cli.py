@@ -39,7 +39,7 @@ ARGUMENTS = {
         "default": "quarantine",
         "help": "what an invalid row does",
     },
-    "--incremental": {"action": "store_true", "help": "extend the star instead of rebuilding it"},
+    "--incremental": {"action": "store_true", "help": "read only changed files, and extend the star"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 
@@ -127,7 +127,11 @@ def publish(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def job(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the ready-made jobs on a folder of input tables."""
-    return pkgutil.resolve_name(f"farehouse.queries.{name}")(spark, data_dir)
+    try:
+        function = pkgutil.resolve_name(f"farehouse.queries.{name}")
+    except (AttributeError, ValueError):
+        raise SystemExit(f"There is no job {name} in farehouse.queries") from None
+    return function(spark, data_dir)
 
 
 COMMANDS = {
@@ -151,6 +155,7 @@ COMMANDS = {
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="farehouse", description="A taxi-trip warehouse on Apache Spark.")
     parser.add_argument("--output", help=f"a new Parquet folder for the result; else {SHOWN_ROWS} rows are shown")
+    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     commands = parser.add_subparsers(required=True, metavar="command")
     for command, names in COMMANDS.items():
         subparser = commands.add_parser(command.__name__, help=command.__doc__, description=command.__doc__)
@@ -160,7 +165,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     arguments = vars(parser.parse_args(argv))
     command, output = arguments.pop("command"), arguments.pop("output")
-    result = command(SparkSession.getActiveSession() or create_session(), **arguments)
+    settings = {key: value for key, _, value in (text.partition("=") for text in arguments.pop("conf"))}
+    result = command(SparkSession.getActiveSession() or create_session(settings=settings), **arguments)
     if result is not None and output:
         result.write.parquet(output)
     elif result is not None:

@@ -1,5 +1,7 @@
 """CSV files to bronze: store, as text, every delivered record that is not stored yet."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,12 @@ from farehouse.functions.keys import surrogate_key
 from farehouse.operators.reconcile import LONG_HISTORY, missing_records, on_pickup_days
 from farehouse.plans.audit import finish_stage
 from farehouse.runtime import concurrently, materialize
-from farehouse.sources.landing import Delivery, open_delivery, read_text
+from farehouse.sources.landing import Delivery, file_versions, open_delivery, read_text
 from farehouse.sources.warehouse import Part, Warehouse
 
+# When more files than this have changed, the whole folder is read rather than naming them all in a filter.
+MOST_NAMED_FILES = 50_000
+
 
 def next_batch_id(warehouse: Warehouse) -> int:
     """One above every batch in bronze or in the run log, which outlives archived batches."""
@@ -19,12 +24,23 @@ def next_batch_id(warehouse: Warehouse) -> int:
     return used.agg(F.max("batch_id")).first()[0] + 1
 
 
-def ingest_folder(warehouse: Warehouse, folder: str) -> int:
-    """Reconcile a whole landing folder with bronze. Returns the id of the new batch, which may be empty."""
-    return ingest_text(warehouse, read_text(warehouse.spark, folder))
+def ingest_folder(warehouse: Warehouse, folder: str, *, changed_only: bool = False) -> int:
+    """Reconcile a landing folder with bronze. Returns the id of the new batch, which may be empty.
+
+    With ``changed_only``, a file is not read again while its size and time of change are as the last such run saw them.
+    """
+    if not changed_only:
+        return ingest_text(warehouse, read_text(warehouse.spark, folder))
+    # Files are noted before they are read, so one that changes in between is read again by the next run.
+    noted = warehouse.write("loaded_files", file_versions(warehouse.spark, folder))
+    changed = warehouse.read_parts("loaded_files", [noted]).subtract(warehouse.read("loaded_files"))
+    text, names = read_text(warehouse.spark, folder), [row.encoded_name for row in changed.take(MOST_NAMED_FILES + 1)]
+    if len(names) <= MOST_NAMED_FILES:
+        text = text.where(F.col("encoded_name").isin(names))
+    return ingest_text(warehouse, text, also_replace=[noted])
 
 
-def ingest_text(warehouse: Warehouse, text: DataFrame) -> int:
+def ingest_text(warehouse: Warehouse, text: DataFrame, also_replace: Sequence[Part] = ()) -> int:
     """Append the records that bronze lacks as a new batch, and reset staging to exactly those rows.
 
     The batch is written once and listed under both tables, so they cannot disagree about a row or its id.
@@ -32,9 +48,9 @@ def ingest_text(warehouse: Warehouse, text: DataFrame) -> int:
     warehouse.ensure("bronze", "staging", "malformed_lines")
     batch_id = next_batch_id(warehouse)
     with open_delivery(text) as delivery:
-        staged, (malformed, records_read) = concurrently(
+        added, (malformed, records_read) = concurrently(
             warehouse.spark,
-            [lambda: _stage(warehouse, delivery, batch_id), lambda: _set_aside(warehouse, delivery, batch_id)],
+            [lambda: _write_new(warehouse, delivery, batch_id), lambda: _set_aside(warehouse, delivery, batch_id)],
         )
     finish_stage(
         warehouse,
@@ -42,13 +58,13 @@ def ingest_text(warehouse: Warehouse, text: DataFrame) -> int:
         batch_id,
         records_read,
         finished_batches=[batch_id],
-        replace=[staged],
-        append=[staged.listed_under("bronze"), malformed],
+        replace=[added.listed_under("staging"), *also_replace],
+        append=[added, malformed],
     )
     return batch_id
 
 
-def _stage(warehouse: Warehouse, delivery: Delivery, batch_id: int) -> Part:
+def _write_new(warehouse: Warehouse, delivery: Delivery, batch_id: int) -> Part:
     records = delivery.records("line_id")
     if warehouse.rows("bronze"):
         stored = warehouse.read("bronze")
@@ -58,7 +74,7 @@ def _stage(warehouse: Warehouse, delivery: Delivery, batch_id: int) -> Part:
         records = missing_records(records, stored, hot)
     # Identical records differ by their line, so copies get their own ids without being brought together.
     batch = records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    return warehouse.write("staging", batch.withColumn("trip_id", surrogate_key("batch_id", "line_id")))
+    return warehouse.write("bronze", batch.withColumn("trip_id", surrogate_key("batch_id", "line_id")))
 
 
 def _set_aside(warehouse: Warehouse, delivery: Delivery, batch_id: int) -> tuple[Part, int]:

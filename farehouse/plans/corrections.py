@@ -53,6 +53,6 @@ def merge_members(warehouse: Warehouse, dimension: Dimension, trips: DataFrame)
         .withColumn(dimension.key, F.coalesce("issued_id", dimension.key_value()))
         .withColumns(dimension.attributes())
     )
-    merged = warehouse.write(f"{dimension.table}_usage", members)
+    merged = warehouse.write(f"{dimension.table}_usage", members, home=dimension.table)
     warehouse.publish(replace=[merged, merged.listed_under(dimension.table)])
     return warehouse.read(merged.table).select(dimension.key, *dimension.natural, "issued_id", "trip_count")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import money_sum
 from farehouse.operators.skew import lookup
-from farehouse.operators.upsert import upsert
+from farehouse.operators.upsert import last_per_key
 from farehouse.runtime import materialize
 from farehouse.sources.warehouse import Warehouse
 
@@ -18,7 +18,7 @@ def _dated(trips: DataFrame) -> DataFrame:
     )
 
 
-def _summarize(dated: DataFrame) -> DataFrame:
+def _summarize(dated: DataFrame, version: int) -> DataFrame:
     per_distance = dated.groupBy("pickup_date", "trip_distance").agg(
         F.expr("count(*) AS trips"), money_sum("total_amount").alias("revenue"), F.min("batch_id").alias("batch_id")
     )
@@ -27,24 +27,30 @@ def _summarize(dated: DataFrame) -> DataFrame:
         money_sum("revenue").alias("total_revenue"),
         F.avg("trip_distance").alias("avg_distance"),
         F.min("batch_id").alias("first_batch_id"),
+        F.lit(version).alias("version"),
     )
 
 
-def build_summary(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
-    """Store each day's trip count, revenue and mean of distinct distances."""
-    return warehouse.replace(TABLE, _summarize(_dated(trips)).withColumn("refresh_status", F.lit("added")))
+def read_summary(warehouse: Warehouse) -> DataFrame:
+    """The newest version of each day."""
+    return last_per_key(warehouse.read(TABLE), ["pickup_date"], ["version"])
+
+
+def build_summary(warehouse: Warehouse, trips: DataFrame) -> None:
+    """Store each day's trip count, revenue and mean of distinct distances, in place of any earlier summary."""
+    warehouse.replace(TABLE, _summarize(_dated(trips), warehouse.version))
 
 
 def refresh_summary(warehouse: Warehouse, trips: DataFrame, batch_id: int | None) -> DataFrame:
-    """Recompute only the days on which batch ``batch_id`` of ``trips`` has a pickup, late ones included.
+    """Write a new version of only those days on which batch ``batch_id`` of ``trips`` has a pickup, however late.
 
     A mean of distinct values cannot be updated by addition, so those days are restated from all of their trips. That
-    also makes a repeated refresh harmless.
+    also makes a repeated refresh harmless. Returns the whole summary, with what the refresh did to each day.
     """
-    dated, batch = _dated(trips), F.lit(batch_id)
+    dated, batch, version = _dated(trips), F.lit(batch_id), warehouse.version
     days = materialize(dated.where(F.col("batch_id") == batch).select("pickup_date").distinct())
     affected = lookup(dated, days.frame, ["pickup_date"], "semi", table_rows=days.rows, match_nulls=True)
-    status = F.when(F.col("first_batch_id") == batch, "added").otherwise("restated")
-    restated = _summarize(affected).withColumn("refresh_status", status)
-    earlier = warehouse.read(TABLE).withColumn("refresh_status", F.lit("unchanged"))
-    return warehouse.replace(TABLE, upsert(earlier, materialize(restated).frame, ["pickup_date"], days.rows))
+    warehouse.publish(append=[warehouse.write(TABLE, _summarize(affected, version))])
+    status = F.when(F.col("version") < version, "unchanged").when(F.col("first_batch_id") == batch, "added")
+    refreshed = read_summary(warehouse).withColumn("refresh_status", status.otherwise("restated"))
+    return refreshed.drop("first_batch_id", "version")

@@ -40,6 +40,12 @@ def rebuild_star(warehouse: Warehouse, run_id: int | None = None) -> bool:
     return True
 
 
+def replace_dimensions(warehouse: Warehouse, trips: DataFrame, *dimensions: Dimension) -> list[DataFrame]:
+    """Replace only some dimensions by those of clean trips, and return them as stored. No member's key changes."""
+    warehouse.publish(replace=warehouse.write_all({each.table: each.members(trips) for each in dimensions}))
+    return [warehouse.read(each.table) for each in dimensions]
+
+
 def extend_star(warehouse: Warehouse, run_id: int | None = None) -> bool:
     """Reach the same star as ``rebuild_star`` by adding only the silver rows that came since the star was last current.
 

@@ -5,24 +5,28 @@ from pyspark.sql import SparkSession
 from farehouse.plans.bronze import ingest_folder
 from farehouse.plans.gold import extend_star, rebuild_star
 from farehouse.plans.silver import OnError, promote_pending
-from farehouse.schema import GOLD_TABLES, LOAD_TABLES
+from farehouse.runtime import scratch_scope
+from farehouse.schema import GOLD_TABLES
 from farehouse.sources.warehouse import Warehouse
 
 DATA_TABLES = ("staging", "bronze", "rejects", "silver", *GOLD_TABLES)
 
 
+@scratch_scope()
 def run_load(
     spark: SparkSession, source_folder: str, location: str, on_error: OnError = "quarantine", incremental: bool = False
 ) -> Warehouse:
     """Bring the warehouse at ``location`` up to date with ``source_folder``, creating it if need be.
 
     The first run loads everything and later runs only what is new. Whatever an earlier run left unfinished is finished
-    too, so the answer to any failure is to run this again. The star is rebuilt on every run, unless ``incremental``
-    asks to extend it by the new trips, which gives the same star for a fraction of the work.
+    too, so the answer to any failure is to run this again.
+
+    By default every file is read and the star is rebuilt. An ``incremental`` run reads only the files that have changed
+    and adds only the new trips to the star, which gives the same tables for a fraction of the work.
     """
     warehouse = Warehouse(spark, location)
-    warehouse.ensure(*LOAD_TABLES, *GOLD_TABLES)
-    batch_id = ingest_folder(warehouse, source_folder)
+    batch_id = ingest_folder(warehouse, source_folder, changed_only=incremental)
+    warehouse.ensure(*DATA_TABLES)
     promote_pending(warehouse, on_error, batch_id)
     update_star = extend_star if incremental else rebuild_star
     update_star(warehouse, batch_id)

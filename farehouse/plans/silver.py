@@ -89,7 +89,10 @@ def promote_staging(warehouse: Warehouse) -> Promotion:
 def promote(
     warehouse: Warehouse, raw: DataFrame, rows_read: int, run_id: int | None = None, finishes: list[int] | None = None
 ) -> Promotion:
-    """Promote any ``rows_read`` bronze rows, and log the batches in ``finishes`` as done. Repeating it adds nothing."""
+    """Promote any ``rows_read`` bronze rows, and log the batches in ``finishes`` as done.
+
+    Silver and the rejects table are created if they are absent. Repeating a promotion adds nothing to either.
+    """
     if rows_read:
         stored = warehouse.read("silver")
         if warehouse.rows("silver") > LONG_HISTORY * rows_read:
@@ -149,7 +152,7 @@ def remove_copies(warehouse: Warehouse) -> DataFrame:
     """Rewrite silver with only the earliest stored row of each trip. Returns the survivors with their ``copies``."""
     silver = with_value_digest(clean(warehouse.read("silver")))
     earliest = first_per_key(silver, ["digest"], ["batch_id", "trip_id"], copies=F.expr("count(*)")).drop("digest")
-    survivors = warehouse.write("silver_survivors", earliest)
+    survivors = warehouse.write("silver_survivors", earliest, home="silver")
     replacement = [survivors, survivors.listed_under("silver")]
     finish_stage(warehouse, "deduplicate", None, warehouse.rows("silver"), replace=replacement)
     return warehouse.read("silver_survivors")

@@ -33,15 +33,24 @@ def warehouse_catch_up_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.count_rows(DATA_TABLES)
 
 
-def warehouse_runs_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the load after each delivery and once more with nothing new, and return the audit of each run."""
+def _runs_by_delivery(spark: SparkSession, data_dir: str, incremental: bool) -> DataFrame:
     location, folder = trial_warehouse(spark).files.folder, read_archive(spark, data_dir).restore()
     for delivery in folder.deliveries:
-        run_load(spark, folder.deliver(delivery), location)
-    history = run_history(run_load(spark, folder.path, location))
+        run_load(spark, folder.deliver(delivery), location, incremental=incremental)
+    history = run_history(run_load(spark, folder.path, location, incremental=incremental))
     return history.withColumn("batch_id", F.col("batch_id").cast("int")).withColumnRenamed("batch_id", "run_no")
 
 
+def warehouse_runs_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the load after each delivery and once more with nothing new, and return the audit of each run."""
+    return _runs_by_delivery(spark, data_dir, incremental=False)
+
+
+def warehouse_incremental_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same runs when each reads only its new files and extends the star: the same tables, from fewer rows read."""
+    return _runs_by_delivery(spark, data_dir, incremental=True)
+
+
 def csv_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Go from raw CSV files through every layer to the dashboard's main figures."""
     return main_figures(Star.published(_after_load(spark, data_dir)))
@@ -137,4 +146,4 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, warehouse = read_trips(spark, data_dir), trial_warehouse(spark)
     newest = trips.agg(F.max("batch_id")).first()[0]
     build_summary(warehouse, trips.where(F.col("batch_id") < F.lit(newest)))
-    return refresh_summary(warehouse, trips, newest).drop("first_batch_id")
+    return refresh_summary(warehouse, trips, newest)

@@ -26,20 +26,24 @@ WAREHOUSE_CATCH_UP_RUN = statement(
     afterwards=f"SELECT {VALUES} FROM trips UNION ALL FROM added",
 )
 
-WAREHOUSE_RUNS_BY_DELIVERY = statement(
-    """
+_RUNS = """
     SELECT (row_number() OVER (ORDER BY delivery))::INT AS run_no,
-           (SELECT count(*) FROM records r WHERE r.delivery <= run.delivery) AS records_read,
+           (SELECT count(*) FROM records r WHERE r.delivery {reads} run.delivery) AS records_read,
            (SELECT count(*) FROM staged_rows s WHERE s.delivery = run.delivery) AS staged,
            (SELECT count(*) FROM staged_rows s WHERE s.delivery = run.delivery AND NOT valid) AS rejected,
            (SELECT count(*) FROM first_seen f WHERE f.delivery = run.delivery) AS silver_added,
            (SELECT count(*) FROM staged_rows s WHERE s.delivery <= run.delivery) AS bronze_rows,
            (SELECT count(*) FROM first_seen f WHERE f.delivery <= run.delivery) AS silver_rows,
            (SELECT count(*) FROM first_seen f WHERE f.delivery <= run.delivery) AS fact_rows
-    FROM (SELECT delivery FROM landing_files UNION SELECT 'infinity'::DOUBLE) run""",
-    staged_rows=STAGED_BY_DELIVERY,
-    first_seen="SELECT min(delivery) AS delivery FROM delivered WHERE valid GROUP BY typed",
-)
+    FROM (SELECT delivery FROM landing_files UNION SELECT 'infinity'::DOUBLE) run"""
+_RUN_VIEWS = {
+    "staged_rows": STAGED_BY_DELIVERY,
+    "first_seen": "SELECT min(delivery) AS delivery FROM delivered WHERE valid GROUP BY typed",
+}
+
+WAREHOUSE_RUNS_BY_DELIVERY = statement(_RUNS.format(reads="<="), **_RUN_VIEWS)
+
+WAREHOUSE_INCREMENTAL_RUNS = statement(_RUNS.format(reads="="), **_RUN_VIEWS)
 
 CSV_TO_DASHBOARD = statement(
     """

@@ -108,9 +108,7 @@ def star_views(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(spark: SparkSession, data_dir: str, *dimensions: Dimension) -> list[DataFrame]:
-    trips, warehouse = read_trips(spark, data_dir), trial_warehouse(spark)
-    warehouse.publish(replace=warehouse.write_all({each.table: each.members(trips) for each in dimensions}))
-    return [warehouse.read(each.table) for each in dimensions]
+    return gold.replace_dimensions(trial_warehouse(spark), read_trips(spark, data_dir), *dimensions)
 
 
 def dim_datetime(spark: SparkSession, data_dir: str) -> DataFrame:

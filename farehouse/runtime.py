@@ -1,9 +1,10 @@
 """Scratch storage, lineage cuts and concurrent job submission."""
 
 import tempfile
-import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
 from typing import Any, TypeVar
 
@@ -14,20 +15,38 @@ from pyspark.sql import functions as F
 
 from farehouse.schema import ddl
 from farehouse.session import is_local
-from farehouse.sources.files import Files
+from farehouse.sources.files import TemporaryFolder
 
 T = TypeVar("T")
 
+_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Make a new folder that every executor can reach. It is removed when the application ends."""
+    """A new folder that all executors share. It lasts until its ``scratch_scope`` or the application ends."""
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
         shared = spark.sparkContext.getCheckpointDir()
-    return Files(spark, shared).make_temporary(f"{purpose}-{uuid.uuid4().hex}")
+    made = TemporaryFolder(spark, shared, purpose)
+    if (scope := _scope.get()) is not None:
+        scope.append(made)
+    return made.folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends, so that a long-lived job does not pile them up."""
+    made = []
+    token = _scope.set(made)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in made:
+            folder.remove()
 
 
 def write_measured(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
@@ -75,5 +94,5 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """Run a handful of independent Spark actions side by side, so that one job's tail overlaps with the others."""
     actions = list(actions)
     with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

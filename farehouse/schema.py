@@ -115,6 +115,7 @@ LOAD_TABLES = {
     "staging": _RAW,
     "bronze": _RAW,
     "malformed_lines": {"file_name": "string", "line_text": "string", **_counts("copies", "batch_id")},
+    "loaded_files": {"encoded_name": "string", **_counts("size", "modified_millis")},
     "rejects": _RAW | {"errors": "array<string>"},
     "silver": _SILVER | _WRITE_STAMP,
     "run_log": _RUN_LOG,

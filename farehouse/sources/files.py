@@ -34,15 +34,6 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._locate(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
-    def make_temporary(self, name: str) -> str:
-        """Make a subfolder that did not exist before, and have it removed when the JVM exits."""
-        if self.exists(name):
-            raise FileExistsError(self.path(name))
-        folder = self._locate(name)
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return self.path(name)
-
     def move_in(self, source: str, name: str) -> None:
         """Give the file or folder at the full path ``source`` a name here. An existing name is never replaced."""
         target = self._locate(name)
@@ -68,3 +59,17 @@ class Files:
         finally:
             stream.close()
         self.move_in(self.path(draft), name)
+
+
+class TemporaryFolder(Files):
+    """A new folder with a random name under ``parent``. It goes when the JVM exits, unless it is removed earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str, purpose: str):
+        super().__init__(spark, f"{parent}/{purpose}-{uuid.uuid4().hex}")
+        self._made = self._locate("")
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

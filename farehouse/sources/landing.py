@@ -14,8 +14,9 @@ from dataclasses import dataclass, replace
 from urllib.parse import unquote, urlsplit
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from farehouse.functions.csv import split_fields
 from farehouse.functions.parsing import pick_fields
@@ -84,14 +85,28 @@ def align_lines(lines: DataFrame) -> DataFrame:
     return aligned.drop("fields", "picked", "positions", "width")
 
 
-def read_text(spark: SparkSession, folder: str, *, streaming: bool = False, **options) -> DataFrame:
-    """Every line of the folder's trip files, headers included, as a batch or as a stream of newly arrived files."""
+def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     files = Files(spark, folder)
-    reader = spark.readStream if streaming else spark.read
     # Recursive lookup stops a subfolder named like ``year=2024`` from being taken for a partition. The filter on the
     # path then prunes subfolders before any file is opened.
-    text = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True, lineSep="\n", **options).text(files.folder)
-    return text.where(f"_metadata.file_path RLIKE '^[^/]*(//[^/]*)?(/[^/]+){{{files.depth() + 1}}}$'").selectExpr(
+    rows = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(files.folder)
+    return rows.where(f"_metadata.file_path RLIKE '^[^/]*(//[^/]*)?(/[^/]+){{{files.depth() + 1}}}$'")
+
+
+def file_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """The URL-encoded name, size and time of change of each trip file that is not empty. No file is opened."""
+    return _scan(spark, spark.read.format("binaryFile"), folder).selectExpr(
+        "_metadata.file_name AS encoded_name", "length AS size", "unix_millis(modificationTime) AS modified_millis"
+    )
+
+
+def read_text(spark: SparkSession, folder: str, *, streaming: bool = False, **options) -> DataFrame:
+    """Every line of the folder's trip files, headers included, as a batch or as a stream of newly arrived files.
+
+    A filter on ``encoded_name`` skips the other files unread.
+    """
+    reader = (spark.readStream if streaming else spark.read).format("text").options(lineSep="\n", **options)
+    return _scan(spark, reader, folder).selectExpr(
         "_metadata.file_name AS encoded_name",
         "_metadata.file_block_start = 0 AS in_first_block",
         r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",

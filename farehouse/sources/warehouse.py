@@ -99,27 +99,29 @@ class Warehouse:
         folder = F.expr("element_at(split(_metadata.file_path, '/'), -2) AS folder")
         matches = self.read(table).select(*keys.columns, folder).join(keys, keys.columns, "semi")
         found = {f"{table}/{row.folder}" for row in matches.select("folder").distinct().collect()}
-        any_adopted = bool(found - {part.path for part in parts})
-        return [part for part in parts if part.path in found or (part.is_adopted and any_adopted)]
+        elsewhere = bool(found - {part.path for part in parts})
+        return [part for part in parts if part.path in found or (elsewhere and not part.path.startswith(f"{table}/"))]
 
     def count_rows(self, tables: Iterable[str]) -> DataFrame:
         """``table_name`` and ``row_count``, counted from the published files themselves."""
         counts = (self.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in tables)
         return reduce(DataFrame.unionByName, counts)
 
-    def write(self, table: str, frame: DataFrame, resume_key: str | None = None) -> Part:
+    def write(self, table: str, frame: DataFrame, resume_key: str | None = None, *, home: str | None = None) -> Part:
         """Store rows in a new folder, unseen until they are published.
 
         If a write of this table with the same ``resume_key`` finished earlier, its part is returned and nothing runs.
+        Rows that a longer-lived table will list too belong in the folder of that table, their ``home``.
         """
         receipt = f"_receipts/{resume_key}-{table}.json"
         if resume_key and self.files.exists(receipt):
-            return Part(**json.loads(self.files.read_text(receipt)))
+            finished = Part(**json.loads(self.files.read_text(receipt)))
+            return finished if self.files.exists(finished.path) else self.write(table, frame, home=home)
         if layout := FIXED_LAYOUTS.get(table):
             frame = frame.selectExpr(*layout)
             if dict(frame.dtypes) != layout:
                 raise TypeError(f"{table} holds ({ddl(layout)}), not ({ddl(dict(frame.dtypes))})")
-        path = f"{table}/{uuid.uuid4().hex}"
+        path = f"{home or table}/{uuid.uuid4().hex}"
         part = Part(table, path, write_measured(frame, self.files.path(path))["rows"], dict(frame.dtypes))
         if resume_key:
             self.files.write_text(receipt, json.dumps(asdict(part)))
@@ -161,7 +163,7 @@ class Warehouse:
         return absent
 
     def adopt(self, paths: Mapping[str, str]) -> None:
-        """Add existing Parquet data to tables without copying it. Columns that its files lack read as null."""
+        """Add existing Parquet data, which must stay as it is, to tables without a copy. Absent columns are null."""
 
         def measure(table: str, path: str) -> Part:
             layout, location = FIXED_LAYOUTS[table], Files(self.spark, path).folder

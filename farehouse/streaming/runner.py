@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.runtime import literal_table, scratch_folder
+from farehouse.runtime import literal_table, scratch_folder, scratch_scope
 from farehouse.session import parallelism
 from farehouse.sources.files import Files
 from farehouse.sources.warehouse import Warehouse
@@ -49,7 +49,7 @@ def start_stream(
     writer = (
         rows.writeStream.outputMode(output_mode)
         .option("checkpointLocation", warehouse.files.path(f"_streams/{name}"))
-        .foreachBatch(apply)
+        .foreachBatch(scratch_scope()(apply))
     )
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     spark = rows.sparkSession
@@ -57,6 +57,7 @@ def start_stream(
         return triggered.start()
 
 
+@scratch_scope()
 def replay(table: DataFrame, follow: Callable[[DataFrame], StreamingQuery], drops: int = 2) -> None:
     """Backfill a streaming job from a stored table.
 

@@ -11,11 +11,12 @@ from farehouse.plans import gold, silver
 from farehouse.plans.corrections import apply_corrections, merge_members, merge_writes
 from farehouse.plans.daily_summary import build_summary, refresh_summary
 from farehouse.plans.serving import publish_star
+from farehouse.queries import star, star_sql
 from farehouse.schema import GOLD_TABLES
 from farehouse.sources.database import Database
 from farehouse.sources.tables import read_table, read_trips, trial_warehouse
 from farehouse.star import PICKUP_LOCATION
-from tests.support import assert_rows, raw_table, rows_of, trip_table
+from tests.support import assert_rows, raw_table, rows_of, run_sql, trip_table
 
 
 def with_silver(spark, folder, *changes):
@@ -117,6 +118,15 @@ def test_publishing_replaces_keyed_tables_and_logs_refused_rows(spark, tmp_path)
         warehouse.read("rate_code_dim").write.jdbc(database.url, "rate_code_dim", mode="append")
 
 
+def test_every_row_of_an_awkward_star_is_published_or_refused(spark, awkward_dir):
+    sizes = dict(rows_of(run_sql(awkward_dir, star_sql.GOLD_TABLE_SIZES)))
+    database = Database.from_session(spark, or_embedded=True)
+    for table, read, refused, published in rows_of(star.publish_star_to_database(spark, awkward_dir)):
+        assert sizes.pop(table) == read == refused + published
+        assert database.count(table) == published > refused
+    assert not sizes
+
+
 def test_publishing_needs_a_named_database(spark):
     with pytest.raises(RuntimeError, match="spark.farehouse.jdbc.url"):
         Database.from_session(spark)

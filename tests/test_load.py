@@ -53,6 +53,7 @@ def loaded(spark, tmp_path_factory):
 
 def test_table_sizes(loaded):
     assert [loaded.rows(table) for table in ("bronze", "staging", "rejects", "silver")] == [9, 9, 0, 7]
+    assert all(part.path.startswith("bronze/") for part in loaded.parts("bronze"))
     assert [loaded.rows(table) for table in GOLD_TABLES] == [7, 5, 4, 5, 3, 4, 4, 4]
     assert_rows(loaded.read("run_log").select("batch_id", "stage"), [(1, "bronze"), (1, "silver"), (1, "gold")])
 
@@ -102,6 +103,26 @@ def test_later_runs_add_only_what_is_new(source, warehouse):
     assert_rows(warehouse.read("malformed_lines"), [("trips.csv", 'un"closed', 1, 1)])
 
 
+def test_only_new_and_edited_files_are_read_again(source, warehouse):
+    write_csv(source / "kept.csv", *LINES)
+    write_csv(source / "edited é+1.csv", csv_line(vendor_id=7))
+    ingest_folder(warehouse, source, changed_only=True)
+    write_csv(source / "edited é+1.csv", csv_line(vendor_id=7), csv_line(vendor_id=8))
+    for _ in range(2):
+        ingest_folder(warehouse, source, changed_only=True)
+    history = run_history(warehouse).select("batch_id", "records_read", "staged")
+    assert_rows(history, [(1, 10, 10), (2, 2, 1), (3, 0, 0)])
+
+
+def test_files_that_are_filtered_out_are_never_opened(spark, source):
+    for name in ("a.csv", "b.csv", "old/a.csv"):
+        write_csv(source / name, csv_line())
+    text = read_text(spark, source).where("encoded_name IN ('a.csv', 'c.csv')")
+    (source / "b.csv").unlink()
+    (source / "old" / "a.csv").unlink()
+    assert len(text.collect()) == 2
+
+
 def test_a_small_delivery_is_still_recognised_in_a_long_history(tmp_path, warehouse):
     known = [csv_line(), csv_line(pickup_datetime="NA"), csv_line(pickup_datetime="soon")]
     older = [csv_line(pickup_datetime=f"{year}-01-01 00:00:00") for year in range(1900, 2000)]
@@ -137,16 +158,16 @@ def test_invalid_rows_fail_refuse_or_are_quarantined(source, warehouse):
     assert (warehouse.rows("rejects"), warehouse.rows("silver")) == (2, 2)
 
 
-@pytest.mark.parametrize("failing_table", ["staging", "silver", "trip_distance_dim"])
+@pytest.mark.parametrize("failing_table", ["bronze", "silver", "trip_distance_dim"])
 def test_a_run_that_stops_anywhere_is_finished_by_the_next(spark, source, tmp_path, monkeypatch, loaded, failing_table):
     write_csv(source / "trips.csv", *LINES, csv_line(vendor_id="two"))
     write = Warehouse.write
 
-    def write_and_stop(self, table, frame, resume_key=None):
+    def write_and_stop(self, table, frame, *args, **options):
         if table == failing_table and str(tmp_path) in self.files.folder:
             write(self, table, frame)
             raise ConnectionError("made-up outage")
-        return write(self, table, frame, resume_key)
+        return write(self, table, frame, *args, **options)
 
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
         patch.setattr(Warehouse, "write", write_and_stop)

@@ -1,3 +1,4 @@
+import shutil
 from pathlib import Path
 
 import pytest
@@ -5,6 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from farehouse import Warehouse, runtime
+from farehouse.sources.files import Files
 from farehouse.sources.warehouse import ConcurrentWriteError
 from tests.support import raw_table, rows_of
 
@@ -65,3 +67,19 @@ def test_compacting_keeps_the_rows_and_removes_no_file(spark, tmp_path):
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     (path, *_) = runtime.materialize(spark.range(3)).frame.inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    outside = Files(spark, runtime.scratch_folder(spark, "outside"))
+    with runtime.scratch_scope():
+        (inside,) = runtime.concurrently(spark, [lambda: Files(spark, runtime.scratch_folder(spark, "inside"))])
+        assert inside.exists("")
+    assert outside.exists("") and not inside.exists("")
+
+
+def test_a_finished_write_is_resumed_only_while_its_folder_is_there(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    first = warehouse.write("numbers", spark.range(2), "key")
+    assert warehouse.write("numbers", spark.range(2), "key") == first
+    shutil.rmtree(tmp_path / first.path)
+    assert warehouse.read_parts("numbers", [warehouse.write("numbers", spark.range(2), "key")]).count() == 2

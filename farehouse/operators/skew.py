@@ -95,6 +95,8 @@ def lookup(
     if not hot:
         return join(rows, table, [*key])
 
+    if rows.select(*key).dtypes != table.select(*key).dtypes:
+        raise TypeError(f"Both sides must have the same types in {key}, or they would disagree on which keys are hot")
     salts, crowded = parallelism(rows.sparkSession), is_hot(key, hot)
     dealt = rows.withColumn("_salt", F.when(crowded, F.expr(f"pmod(hash(*), {salts})")).otherwise(0))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(crowded, salts - 1).otherwise(0))))

@@ -10,6 +10,9 @@ from farehouse.runtime import literal_table
 from farehouse.schema import LOAD_TABLES
 from farehouse.sources.warehouse import Part, Warehouse
 
+# Each stage adds a tiny part to both logs. At this many, a log is rewritten as one.
+MOST_LOG_PARTS = 30
+
 
 def finish_stage(
     warehouse: Warehouse,
@@ -34,11 +37,15 @@ def finish_stage(
         "run_log": [(finished, stage, now) for finished in finished_batches],
     }
     records = {
-        table: literal_table(warehouse.spark, LOAD_TABLES[table], values).coalesce(1)
-        for table, values in rows.items()
-        if values
+        table: literal_table(warehouse.spark, LOAD_TABLES[table], values) for table, values in rows.items() if values
     }
-    warehouse.publish(replace=[*keep, *replace], append=[*append, *warehouse.write_all(records)])
+    scattered = [table for table in records if len(warehouse.parts(table)) >= MOST_LOG_PARTS]
+    records |= {table: warehouse.read(table).union(records[table]) for table in scattered}
+    logs = warehouse.write_all({table: frame.coalesce(1) for table, frame in records.items()})
+    warehouse.publish(
+        replace=[*keep, *replace, *(log for log in logs if log.table in scattered)],
+        append=[*append, *(log for log in logs if log.table not in scattered)],
+    )
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:

@@ -57,7 +57,10 @@ def extend_star(warehouse: Warehouse, run_id: int | None = None) -> bool:
         return rebuild_star(warehouse, run_id)
     added = [part for part in silver if part.path not in modelled]
     trips, rows = clean(warehouse.read_parts("silver", added)), sum(part.rows for part in added)
-    parts = warehouse.write_all({FACT: facts(trips)} | _unseen_members(warehouse, trips, rows))
+    if rows:
+        parts = warehouse.write_all({FACT: facts(trips)} | _unseen_members(warehouse, trips, rows))
+    else:
+        parts = [Part.empty(table) for table in GOLD_TABLES]
     finished = [] if run_id is None else [run_id]
     finish_stage(warehouse, "gold", run_id, rows, finished_batches=finished, append=parts, keep=_sources(warehouse))
     return True

@@ -20,7 +20,7 @@ OnError = Literal["quarantine", "refuse", "fail"]
 
 
 class InvalidRowsError(ValueError):
-    """A load that was told to fail on invalid rows found some. Nothing was written."""
+    """A load that was told to fail on invalid rows found some. Silver is untouched."""
 
 
 @dataclass(frozen=True)

@@ -9,6 +9,7 @@ being read, and no data file is ever removed. One job writes at a time; any numb
 """
 
 import json
+import re
 import threading
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -23,6 +24,7 @@ from farehouse.schema import GOLD_TABLES, LOAD_TABLES, ddl
 from farehouse.sources.files import Files
 
 FIXED_LAYOUTS = LOAD_TABLES | GOLD_TABLES
+_OWN_FOLDER = re.compile(r"\w+/[0-9a-f]{32}")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -180,4 +182,4 @@ class Warehouse:
         """Data folders that no current table refers to, for a retention policy to expire once no job is running."""
         current = {part.path for table in self._tables for part in self.parts(table)}
         written = (f"{table}/{name}" for table in self.files.names() for name in self.files.names(table))
-        return [self.files.path(path) for path in written if path not in current]
+        return [self.files.path(path) for path in written if _OWN_FOLDER.fullmatch(path) and path not in current]

@@ -49,6 +49,11 @@ def test_lookup_spreads_a_hot_key_over_all_tasks(uncoalesced):
     assert largest_task_share(lookup(rows, table, ["k"], "inner")) < 0.3
 
 
+def test_lookup_refuses_to_salt_keys_of_different_types(spark):
+    with pytest.raises(TypeError, match="same types"):
+        lookup(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"], hot=[1])
+
+
 def test_scans_match_a_walk_through_each_group(either_way):
     rng = random.Random(1)
     rows = [

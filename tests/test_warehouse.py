@@ -6,6 +6,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from farehouse import Warehouse, runtime
+from farehouse.plans import audit
 from farehouse.sources.files import Files
 from farehouse.sources.warehouse import ConcurrentWriteError
 from tests.support import raw_table, rows_of
@@ -50,7 +51,7 @@ def test_rows_of_the_wrong_type_are_refused(spark, tmp_path):
 
 def test_compacting_keeps_the_rows_and_removes_no_file(spark, tmp_path):
     raw_table(spark, {}).write.parquet(str(tmp_path / "elsewhere"))
-    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    warehouse = Warehouse(spark, tmp_path)
     warehouse.adopt({"bronze": str(tmp_path / "elsewhere")})
     own = warehouse.write("bronze", raw_table(spark, {"trip_id": "own"}))
     warehouse.publish(append=[own])
@@ -83,3 +84,11 @@ def test_a_finished_write_is_resumed_only_while_its_folder_is_there(spark, tmp_p
     assert warehouse.write("numbers", spark.range(2), "key") == first
     shutil.rmtree(tmp_path / first.path)
     assert warehouse.read_parts("numbers", [warehouse.write("numbers", spark.range(2), "key")]).count() == 2
+
+
+def test_the_logs_stay_in_few_parts_and_lose_no_row(spark, tmp_path):
+    warehouse, runs = Warehouse(spark, tmp_path), range(audit.MOST_LOG_PARTS + 2)
+    for run in runs:
+        audit.finish_stage(warehouse, "bronze", run, 0, finished_batches=[run])
+    assert len(warehouse.parts("run_log")) == 2
+    assert sorted(rows_of(warehouse.read("run_log").select("batch_id"))) == [(run,) for run in runs]

@@ -2,7 +2,7 @@
 
 import argparse
 import json
-import pkgutil
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +14,7 @@ from farehouse.plans.load import DATA_TABLES, run_load
 from farehouse.plans.serving import publish_star
 from farehouse.plans.silver import remove_copies, replay_rejects
 from farehouse.quality.deliveries import file_report
+from farehouse.queries import all_jobs
 from farehouse.reports.dashboard import chart_datasets, headline, with_display_texts
 from farehouse.schema import INPUT_TABLES, ddl
 from farehouse.session import create_session
@@ -125,12 +126,16 @@ def publish(spark: SparkSession, warehouse: str) -> DataFrame:
     return publish_star(_existing(spark, warehouse), Database.from_session(spark))
 
 
+def jobs(spark: SparkSession) -> None:
+    """List the ready-made jobs, and what each does."""
+    for name, function in all_jobs().items():
+        print(f"{name}: {function.__doc__}")
+
+
 def job(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
     """Run one of the ready-made jobs on a folder of input tables."""
-    try:
-        function = pkgutil.resolve_name(f"farehouse.queries.{name}")
-    except (AttributeError, ValueError):
-        raise SystemExit(f"There is no job {name} in farehouse.queries") from None
+    if not (function := all_jobs().get(name)):
+        raise SystemExit(f"There is no job {name}; the command 'jobs' lists them")
     return function(spark, data_dir)
 
 
@@ -148,6 +153,7 @@ COMMANDS = {
     sql: ["warehouse", "statement"],
     export: ["warehouse", "folder"],
     publish: ["warehouse"],
+    jobs: [],
     job: ["name", "data_dir"],
 }
 
@@ -164,6 +170,8 @@ def main(argv: Sequence[str] | None = None) -> None:
             subparser.add_argument(name, **ARGUMENTS[name])
 
     arguments = vars(parser.parse_args(argv))
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("farehouse").setLevel(logging.INFO)
     command, output = arguments.pop("command"), arguments.pop("output")
     settings = {key: value for key, _, value in (text.partition("=") for text in arguments.pop("conf"))}
     result = command(SparkSession.getActiveSession() or create_session(settings=settings), **arguments)

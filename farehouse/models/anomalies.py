@@ -29,12 +29,24 @@ def _expected_fare(trips: DataFrame) -> str:
     metered = trips.where("fare_amount BETWEEN 1 AND 500 AND trip_distance > 0 AND minutes BETWEEN 1 AND 180")
     if metered.isEmpty():
         return "double(NULL)"
-    meter = ["likely_miles", bounded("if(minutes BETWEEN 0 AND 180, minutes, 4 * likely_miles)", 0, 180)]
+    meter = ["likely_miles", "likely_minutes"]
     features = [*meter, *(f"{rate} * {reading}" for rate in SPECIAL_RATES for reading in ("1", *meter))]
     formula = fit_robustly(metered, "fare_amount", features, usual_error=0.5)
     return f"if(trip_distance IS NULL, NULL, greatest({formula}, 1D))"
 
 
+def measure(trips: DataFrame) -> DataFrame:
+    """Each trip's ``MEASURES``, and the ``peers`` that it is compared with. The expected fare is learned first."""
+    minutes = seconds_between("pickup_datetime", "dropoff_datetime") / 60
+    likely_minutes = F.expr("if(minutes BETWEEN 0 AND 180, minutes, 4 * likely_miles)")
+    timed = with_features(trips).withColumn("minutes", minutes).withColumn("likely_minutes", likely_minutes)
+    return timed.withColumn("expected_fare", F.expr(_expected_fare(timed))).select(
+        "trip_id",
+        F.coalesce(decode("rate_code_id", RATE_CODE_LABELS), F.lit("unlisted")).alias("peers"),
+        *(F.expr(f"float({value}) AS {name}") for name, (value, _) in MEASURES.items()),
+    )
+
+
 def _deviation(name: str) -> Column:
     """How many usual spreads a measure is from its usual value. An infinite reading counts as very many."""
     spread = f"greatest((usual_{name}[2] - usual_{name}[0]) / 2, {MEASURES[name][1]}D)"
@@ -46,15 +58,7 @@ def anomaly_scores(trips: DataFrame, review_above: float = 6.0) -> DataFrame:
 
     A measure that a trip lacks the values for counts as normal; missing values are ``failed_checks``' concern.
     """
-    timed = with_features(trips).withColumn("minutes", seconds_between("pickup_datetime", "dropoff_datetime") / 60)
-    priced = timed.withColumn("expected_fare", F.expr(_expected_fare(timed)))
-    measured = materialize(
-        priced.select(
-            "trip_id",
-            F.coalesce(decode("rate_code_id", RATE_CODE_LABELS), F.lit("unlisted")).alias("peers"),
-            *(F.expr(f"float({value}) AS {name}") for name, (value, _) in MEASURES.items()),
-        )
-    ).frame
+    measured = materialize(measure(trips)).frame
     usual = measured.groupBy("peers").agg(
         *(F.percentile_approx(name, [0.16, 0.5, 0.84], 200).alias(f"usual_{name}") for name in MEASURES)
     )

@@ -1,5 +1,6 @@
 """The record that each stage leaves: row counts per table, and which batches it finished."""
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -13,6 +14,8 @@ from farehouse.sources.warehouse import Part, Warehouse
 # Each stage adds a tiny part to both logs. At this many, a log is rewritten as one.
 MOST_LOG_PARTS = 30
 
+_log = logging.getLogger(__name__)
+
 
 def finish_stage(
     warehouse: Warehouse,
@@ -46,6 +49,8 @@ def finish_stage(
         replace=[*keep, *replace, *(log for log in logs if log.table in scattered)],
         append=[*append, *(log for log in logs if log.table not in scattered)],
     )
+    for part, stored in sizes:
+        _log.info("%s: wrote %d rows to %s, which now holds %d", stage, part.rows, part.table, stored)
 
 
 def run_history(warehouse: Warehouse) -> DataFrame:

@@ -5,3 +5,22 @@ trial warehouse under ``spark.checkpoint.dir``, and returns what it reads back f
 
 Beside each module, ``<module>_sql.py`` states the same results in plain DuckDB SQL, which the tests compare with.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+TOPICS = ("landing", "records", "loads", "star", "dashboard", "analysis", "quality", "streams", "models")
+
+
+def all_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job, under a name like ``quality.refund_matching``."""
+    modules = {topic: importlib.import_module(f"{__name__}.{topic}") for topic in TOPICS}
+    return {
+        f"{topic}.{name}": job
+        for topic, module in modules.items()
+        for name, job in inspect.getmembers(module, inspect.isfunction)
+        if job.__module__ == module.__name__ and not name.startswith("_") and job.__annotations__["return"] is DataFrame
+    }

@@ -83,17 +83,22 @@ def ingest_bronze_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return _after_ingest(spark, data_dir, bronze="bronze_trips").read("bronze")
 
 
-def ingest_bronze_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the growing folder after each delivery: everything the first time, and then only what is missing."""
+def _after_each_delivery(spark: SparkSession, data_dir: str) -> Warehouse:
     warehouse, folder = trial_warehouse(spark), read_archive(spark, data_dir).restore()
     for delivery in folder.deliveries:
         ingest_folder(warehouse, folder.deliver(delivery))
-    return run_history(warehouse).select("batch_id", "records_read", "staged", "bronze_rows")
+    return warehouse
+
+
+def ingest_bronze_by_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the growing folder after each delivery: everything the first time, and then only what is missing."""
+    history = run_history(_after_each_delivery(spark, data_dir))
+    return history.select("batch_id", "records_read", "staged", "bronze_rows")
 
 
 def staging_reset(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest while staging still holds earlier rows, and return staging: only this run's new records."""
-    return _after_ingest(spark, data_dir, bronze="bronze_trips", staging="bronze_trips").read("staging").drop("trip_id")
+    """Ingest after each delivery, and return staging: the last run's new records and nothing of the earlier runs."""
+    return _after_each_delivery(spark, data_dir).read("staging").drop("trip_id")
 
 
 def bronze_dual_sink(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -52,9 +52,7 @@ _NEW_BATCH = f"SELECT {VALUES}, (SELECT coalesce(max(batch_id), 0) + 1 FROM bron
 
 INGEST_BRONZE_INCREMENTAL_VALUES = statement(f"SELECT {VALUES}, batch_id FROM bronze_trips UNION ALL {_NEW_BATCH}")
 
-STAGING_RESET = statement(_NEW_BATCH)
-
-BRONZE_DUAL_SINK = STAGING_RESET
+BRONZE_DUAL_SINK = statement(_NEW_BATCH)
 
 # A record is staged by the first delivery that holds its spelling.
 STAGED_BY_DELIVERY = "FROM delivered QUALIFY delivery = min(delivery) OVER (PARTITION BY spelling)"
@@ -69,5 +67,9 @@ INGEST_BRONZE_BY_DELIVERY = statement(
     staged_rows=STAGED_BY_DELIVERY,
 )
 
+STAGING_RESET = statement(f"""
+    SELECT {VALUES}, (SELECT count(DISTINCT delivery) FROM landing_files) AS batch_id
+    FROM ({STAGED_BY_DELIVERY}) WHERE delivery = (SELECT max(delivery) FROM landing_files)""")
+
 MALFORMED_LINE_QUARANTINE = statement("""
     SELECT file_path, line_text, count(*) AS copies FROM file_lines WHERE kind = 'malformed' GROUP BY ALL""")

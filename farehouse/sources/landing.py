@@ -8,6 +8,7 @@ A trip file lies directly in the folder and ends in ``.csv``. As everywhere in S
 underscore are not seen, so an upload can use such a name until it is complete.
 """
 
+import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -125,7 +126,10 @@ def open_delivery(text: DataFrame) -> Iterator[Delivery]:
             .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header_line"))
             .withColumn("file_name", F.expr("url_decode(replace(encoded_name, '+', '%2B'))"))
         )
-        headers = materialize(describe_headers(first_lines))
+        described = describe_headers(first_lines.withColumn("runs_on", F.contains("header_line", F.lit("\r"))))
+        headers = materialize(described, run_on=F.expr("min(if(runs_on, file_name, NULL))"))
+        if name := headers.metrics["run_on"]:
+            logging.getLogger(__name__).warning("%s ends its lines with a bare CR, so they read as its header", name)
         layouts = headers.frame.select("encoded_name", "file_name", "header_id", "width", "positions")
         laid_out = lookup(numbered, layouts, ["encoded_name"], "inner", table_rows=headers.rows)
         body = laid_out.where("line_id != header_id").drop("encoded_name", "in_first_block", "header_id")

@@ -4,25 +4,23 @@ The awkward tables run under tight limits, so that they take the salted, sliced
 """
 
 import importlib
-import inspect
 
 import pytest
 
+from farehouse.queries import all_jobs
 from farehouse.queries.sql import cleaned
 from farehouse.schema import TIMES
 from farehouse.star import DIMENSIONS
 from tests.support import assert_rows, rows_of, run_sql
 
-TOPICS = ("landing", "loads", "streams", "star", "dashboard", "analysis", "quality", "records")
-
 
 def jobs_with_sql():
-    for topic in TOPICS:
-        jobs, statements = (importlib.import_module(f"farehouse.queries.{name}") for name in (topic, f"{topic}_sql"))
-        for name, job in inspect.getmembers(jobs, inspect.isfunction):
-            for constant, whole in ((name.upper(), True), (f"{name.upper()}_VALUES", False)):
-                if job.__module__ == jobs.__name__ and hasattr(statements, constant):
-                    yield pytest.param(job, getattr(statements, constant), whole, id=name)
+    for path, job in all_jobs().items():
+        topic, name = path.split(".")
+        statements = {} if topic == "models" else vars(importlib.import_module(f"farehouse.queries.{topic}_sql"))
+        for constant, whole in ((name.upper(), True), (f"{name.upper()}_VALUES", False)):
+            if constant in statements:
+                yield pytest.param(job, statements[constant], whole, id=name)
 
 
 def assert_sound_key(result, key, data_dir):

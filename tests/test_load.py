@@ -204,6 +204,12 @@ def test_a_file_cut_into_many_splits_loses_only_its_first_line(spark, source, tm
     assert bronze.select("trip_id").distinct().count() == 103
 
 
+def test_a_file_with_bare_carriage_returns_is_not_passed_over_in_silence(spark, source, caplog):
+    (source / "old.csv").write_bytes("\r".join([HEADER, *LINES]).encode())
+    with open_delivery(read_text(spark, source)):
+        assert "old.csv ends its lines with a bare CR" in caplog.text
+
+
 def test_lines_keep_their_ids_when_their_cached_blocks_are_lost(spark, source):
     for name in "abc":
         write_csv(source / f"{name}.csv", *LINES)

@@ -5,11 +5,12 @@ import re
 import pytest
 
 from farehouse import Star
+from farehouse.models import anomalies
 from farehouse.operators.reconcile import new_trips
 from farehouse.operators.records import valid_rows
-from farehouse.queries import analysis, landing, quality, star
+from farehouse.queries import analysis, landing, models, quality, records, star
 from farehouse.reports import dashboard
-from farehouse.sources.tables import read_table
+from farehouse.sources.tables import read_table, read_trips
 from tests.support import plan_of, tight_session
 
 
@@ -47,6 +48,23 @@ def test_the_hourly_report_reads_few_columns_and_shuffles_no_fact(spark, sample_
     assert not any("_id" in key for key in shuffle_keys(report))
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        landing.missing_records,
+        records.distinct_records,
+        star.fact_trips,
+        models.fare_model,
+        lambda spark, data_dir: anomalies.measure(read_trips(spark, data_dir)),
+    ],
+)
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, sample_dir, capsys, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    job(session, sample_dir).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) <= 8000
+
+
 def test_top_positions_are_cut_down_before_the_window(large, sample_dir):
     assert re.search("WindowGroupLimit.*Partial", plan_of(analysis.top_pickup_locations(large, sample_dir)))
 

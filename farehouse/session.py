@@ -42,6 +42,8 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site for every column expression slows down the building of wide plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # The JVM only interprets longer methods. Beyond this size, Spark should generate several short ones.
+            "spark.sql.codegen.hugeMethodLimit": "8000",
             **(settings or {}),
         }
     )

@@ -41,13 +41,14 @@ ARGUMENTS = {
         "help": "what an invalid row does",
     },
     "--incremental": {"action": "store_true", "help": "read only changed files, and extend the star"},
+    "--time-formats": {"nargs": "+", "default": (), "help": "patterns to accept besides ISO, such as 'M/d/yyyy H:mm'"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 
 
-def load(spark: SparkSession, source: str, warehouse: str, on_error: str, incremental: bool) -> DataFrame:
+def load(spark: SparkSession, source: str, warehouse: str, **options) -> DataFrame:
     """Load what is new in a folder of CSV files, finish stopped batches and rebuild the star."""
-    return run_load(spark, source, warehouse, on_error, incremental).count_rows(DATA_TABLES)
+    return run_load(spark, source, warehouse, **options).count_rows(DATA_TABLES)
 
 
 def follow(spark: SparkSession, source: str, warehouse: str, every: str | None) -> None:
@@ -140,7 +141,7 @@ def job(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 COMMANDS = {
-    load: ["source", "warehouse", "--on-error", "--incremental"],
+    load: ["source", "warehouse", "--on-error", "--incremental", "--time-formats"],
     follow: ["source", "warehouse", "--every"],
     check: ["source"],
     rebuild: ["warehouse"],

@@ -139,6 +139,15 @@ def reorder_month_first(text: str) -> Column:
     return F.expr(f"regexp_replace({text}, {month_first}, '$3-$1-$2 $4')")
 
 
+def respell_time(text: str, patterns: Sequence[str]) -> Column:
+    """Respell a time in ISO order if it fits one of Spark's datetime ``patterns``, and leave any other text alone."""
+    # Spark parses into instants. Pinning the text to UTC, and counting from the epoch, keeps the session's zone out.
+    in_utc = F.expr(f"concat(trim({text}), ' Z')")
+    micros = F.unix_micros(F.coalesce(*(F.try_to_timestamp(in_utc, F.lit(f"{pattern} X")) for pattern in patterns)))
+    time = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + F.expr("INTERVAL '0.000001' SECOND") * micros
+    return F.coalesce(time.cast("string"), F.expr(text))
+
+
 def strip_unit(text: str) -> Column:
     """Respell ``$12.50`` or ``3.2 miles`` as the bare number, and leave any other text alone."""
     with_unit = _whole(rf"(?:\$({_NUMBER})|({_NUMBER}) miles)")

@@ -1,5 +1,7 @@
 """Conversions between the text and typed forms of the trip record, and the two ways of comparing records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from farehouse.functions.parsing import (
     fields_at_fault,
     read_fields,
     reorder_month_first,
+    respell_time,
     strip_unit,
 )
 from farehouse.functions.times import time_text
@@ -56,6 +59,11 @@ def invalid_rows(raw: DataFrame) -> DataFrame:
     return _validate_marked(_marked(raw).where("NOT _plain")).where("NOT valid").drop("typed", "valid")
 
 
+def with_iso_times(raw: DataFrame, patterns: Sequence[str]) -> DataFrame:
+    """Text rows in which times that fit one of the ``patterns``, such as ``M/d/yyyy H:mm``, have become readable."""
+    return raw.withColumns({name: respell_time(name, patterns) for name in TIMES}) if patterns else raw
+
+
 def repair(raw: DataFrame) -> DataFrame:
     """Respell month-first times and numbers with a currency sign or unit. Readable fields do not change."""
     times = {name: reorder_month_first(name) for name in TIMES}

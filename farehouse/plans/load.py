@@ -1,5 +1,7 @@
 """The main entry point: a folder of CSV files to bronze, silver and the star."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 from farehouse.plans.bronze import ingest_folder
@@ -14,7 +16,13 @@ DATA_TABLES = ("staging", "bronze", "rejects", "silver", *GOLD_TABLES)
 
 @scratch_scope()
 def run_load(
-    spark: SparkSession, source_folder: str, location: str, on_error: OnError = "quarantine", incremental: bool = False
+    spark: SparkSession,
+    source_folder: str,
+    location: str,
+    *,
+    on_error: OnError = "quarantine",
+    incremental: bool = False,
+    time_formats: Sequence[str] = (),
 ) -> Warehouse:
     """Bring the warehouse at ``location`` up to date with ``source_folder``, creating it if need be.
 
@@ -23,11 +31,12 @@ def run_load(
 
     By default every file is read and the star is rebuilt. An ``incremental`` run reads only the files that have changed
     and adds only the new trips to the star, which gives the same tables for a fraction of the work.
+    ``on_error`` and ``time_formats`` are as in ``promote_pending``.
     """
     warehouse = Warehouse(spark, location)
     batch_id = ingest_folder(warehouse, source_folder, changed_only=incremental)
     warehouse.ensure(*DATA_TABLES)
-    promote_pending(warehouse, on_error, batch_id)
+    promote_pending(warehouse, on_error, batch_id, time_formats)
     update_star = extend_star if incremental else rebuild_star
     update_star(warehouse, batch_id)
     return warehouse

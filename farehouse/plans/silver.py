@@ -1,6 +1,6 @@
 """Bronze to silver: type and validate raw rows, quarantine the bad ones, and append each new trip once."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.keys import surrogate_key
 from farehouse.operators.reconcile import LONG_HISTORY, new_trips, on_pickup_days
-from farehouse.operators.records import clean, invalid_rows, repair, valid_rows, validate, with_value_digest
+from farehouse.operators.records import (
+    clean,
+    invalid_rows,
+    repair,
+    valid_rows,
+    validate,
+    with_iso_times,
+    with_value_digest,
+)
 from farehouse.operators.upsert import first_per_key
 from farehouse.plans.audit import finish_stage
 from farehouse.runtime import materialize
@@ -48,25 +56,29 @@ def check_batches(raw: DataFrame) -> DataFrame:
     return batch_sizes(raw).join(invalid, "batch_id", "left").fillna(0)
 
 
-def promote_pending(warehouse: Warehouse, on_error: OnError = "quarantine", run_id: int | None = None) -> Promotion:
+def promote_pending(
+    warehouse: Warehouse, on_error: OnError = "quarantine", run_id: int | None = None, time_formats: Sequence[str] = ()
+) -> Promotion:
     """Promote every pending bronze batch. A batch that is half in silver already is completed, not doubled.
 
     ``on_error`` says what an invalid row does. ``quarantine`` moves it to the rejects table. ``refuse`` holds back its
-    whole batch, which stays pending, and lists the verdicts in the table ``batch_checks``. ``fail`` raises.
+    whole batch, which stays pending, and lists each batch's counts in the table ``batch_checks``. ``fail`` raises.
+    ``time_formats`` are Spark datetime patterns that are accepted besides ISO.
     """
+
+    def rows_of(batch_ids: Iterable[int]) -> DataFrame:
+        return with_iso_times(warehouse.read("bronze").where(F.col("batch_id").isin(*batch_ids)), time_formats)
+
     pending = pending_batches(warehouse)
     if on_error != "quarantine":
-        pending = _sound_batches(warehouse, pending, on_error)
+        refused = _refused_batches(warehouse, rows_of(pending), on_error)
+        pending = {batch_id: rows for batch_id, rows in pending.items() if batch_id not in refused}
     run_id = max(pending, default=None) if run_id is None else run_id
-    return promote(warehouse, _batches(warehouse, pending), sum(pending.values()), run_id, finishes=sorted(pending))
-
-
-def _batches(warehouse: Warehouse, batch_ids: Mapping[int, int]) -> DataFrame:
-    return warehouse.read("bronze").where(F.col("batch_id").isin(*batch_ids))
+    return promote(warehouse, rows_of(pending), sum(pending.values()), run_id, finishes=sorted(pending))
 
 
-def _sound_batches(warehouse: Warehouse, pending: Mapping[int, int], on_error: OnError) -> dict[int, int]:
-    checks = check_batches(_batches(warehouse, pending))
+def _refused_batches(warehouse: Warehouse, raw: DataFrame, on_error: OnError) -> set[int]:
+    checks = check_batches(raw)
     if on_error == "refuse":
         checks = warehouse.replace("batch_checks", checks)
     elif on_error != "fail":
@@ -74,7 +86,7 @@ def _sound_batches(warehouse: Warehouse, pending: Mapping[int, int], on_error: O
     invalid = dict(checks.where("invalid_count > 0").select("batch_id", "invalid_count").collect())
     if invalid and on_error == "fail":
         raise InvalidRowsError(f"Invalid rows per batch: {invalid}")
-    return {batch_id: rows for batch_id, rows in pending.items() if batch_id not in invalid}
+    return set(invalid)
 
 
 def promote_staging(warehouse: Warehouse) -> Promotion:
@@ -87,7 +99,7 @@ def promote_staging(warehouse: Warehouse) -> Promotion:
 
 
 def promote(
-    warehouse: Warehouse, raw: DataFrame, rows_read: int, run_id: int | None = None, finishes: list[int] | None = None
+    warehouse: Warehouse, raw: DataFrame, rows_read: int, run_id: int | None = None, finishes: Sequence[int] = ()
 ) -> Promotion:
     """Promote any ``rows_read`` bronze rows, and log the batches in ``finishes`` as done.
 
@@ -101,7 +113,7 @@ def promote(
         rejects, added = warehouse.write_all({"rejects": _unseen_rejects(warehouse, raw), "silver": unseen_trips})
     else:
         rejects, added = Part.empty("rejects"), Part.empty("silver")
-    finish_stage(warehouse, "silver", run_id, rows_read, finished_batches=finishes or [], append=[rejects, added])
+    finish_stage(warehouse, "silver", run_id, rows_read, finished_batches=finishes, append=[rejects, added])
     return Promotion(rows_read, rejects.rows, added.rows)
 
 

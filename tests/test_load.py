@@ -1,6 +1,7 @@
 """The load from CSV files to the star, on a few made-up trips whose answers are worked out by hand."""
 
 import json
+from datetime import datetime
 
 import pytest
 
@@ -12,8 +13,9 @@ from farehouse.plans.silver import InvalidRowsError, pending_batches, promote_pe
 from farehouse.quality.deliveries import file_report
 from farehouse.reports import dashboard
 from farehouse.schema import GOLD_TABLES, TRIP_COLUMNS
+from farehouse.sources.export import export_csv, read_export
 from farehouse.sources.landing import open_delivery, read_text
-from tests.support import HEADER, assert_rows, csv_line, plan_leaves, rows_of, write_csv
+from tests.support import HEADER, assert_rows, csv_line, plan_leaves, rows_of, trip_table, write_csv
 
 # One trip three times, trips that share both times, unlisted codes, missing values, and a refund.
 LINES = """\
@@ -93,6 +95,13 @@ def test_an_export_loads_back_to_the_same_trips(loaded, warehouse, tmp_path):
     assert copy == original
 
 
+def test_an_export_keeps_flags_that_need_quoting(spark, tmp_path):
+    flags = ["two\nlines", "a\r\nb", "end\r", '"', '""', ",", " \t", "\\", "\N{BYTE ORDER MARK}"]
+    export_csv(trip_table(spark, *({"store_and_fwd_flag": flag} for flag in flags)), str(tmp_path / "export"))
+    read_back = read_export(spark, str(tmp_path / "export"))
+    assert_rows(read_back.select("store_and_fwd_flag"), [(flag,) for flag in flags])
+
+
 def test_later_runs_add_only_what_is_new(source, warehouse):
     respelled_time = LINES[0].replace("01 00:10", "01T00:10")
     for lines in ([LINES[0], 'un"closed'], [*LINES[:3], 'un"closed'], [*LINES, respelled_time]):
@@ -158,6 +167,16 @@ def test_invalid_rows_fail_refuse_or_are_quarantined(source, warehouse):
     assert (warehouse.rows("rejects"), warehouse.rows("silver")) == (2, 2)
 
 
+def test_times_can_be_given_in_other_formats(source, warehouse):
+    pickups = ["3/10/2024 2:30", "2024-03-10 02:30:00", " 05.11.2023 ", "2/30/2024 1:00", "NA"]
+    write_csv(source / "trips.csv", *(csv_line(pickup_datetime=pickup) for pickup in pickups))
+    cli.main(["load", str(source), warehouse.files.folder, "--time-formats", "M/d/yyyy H:mm", "dd.MM.yyyy"])
+    after = Warehouse(warehouse.spark, warehouse.files.folder)
+    expected = [(datetime(2024, 3, 10, 2, 30),), (datetime(2023, 11, 5),), (None,)]
+    assert_rows(after.read("silver").select("pickup_datetime"), expected)
+    assert_rows(after.read("rejects").select("pickup_datetime"), [("2/30/2024 1:00",)])
+
+
 @pytest.mark.parametrize("failing_table", ["bronze", "silver", "trip_distance_dim"])
 def test_a_run_that_stops_anywhere_is_finished_by_the_next(spark, source, tmp_path, monkeypatch, loaded, failing_table):
     write_csv(source / "trips.csv", *LINES, csv_line(vendor_id="two"))

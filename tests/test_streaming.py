@@ -1,6 +1,7 @@
 """A micro-batch that was stored but not yet marked as done is run again after a restart, and must change nothing."""
 
 import math
+import time
 from datetime import datetime
 from functools import partial
 
@@ -96,3 +97,19 @@ def test_revenue_takes_back_even_an_infinite_amount(spark, tmp_path):
     )
     warehouse = follow_with_a_crash(spark, tmp_path, corrections.follow_revenue, first, second)
     assert_rows(corrections.corrected_revenue(warehouse), [("Credit card", 2, 13.4), ("Cash", 1, 13.3)])
+
+
+def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
+    warehouse, landing = Warehouse(spark, tmp_path / "warehouse"), tmp_path / "landing"
+    landing.mkdir()
+    query = loads.follow_folder(warehouse, landing, every="200 milliseconds")
+    try:
+        for vendor in (1, 2):
+            write_csv(landing / "_uploading.csv", csv_line(), csv_line(vendor_id=vendor))
+            (landing / "_uploading.csv").rename(landing / f"{vendor}.csv")
+            deadline = time.monotonic() + 120
+            while warehouse.rows("silver") < vendor and time.monotonic() < deadline:
+                query.processAllAvailable()
+            assert (warehouse.rows("bronze"), warehouse.rows("silver")) == (vendor + 1, vendor)
+    finally:
+        query.stop()

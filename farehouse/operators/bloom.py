@@ -22,9 +22,14 @@ def _bit(word: int) -> str:
     return f"shiftleft(1L, int(shiftright(_bits, {6 * word}) & 63))"
 
 
+def blocks_for(most_keys: int) -> int:
+    """The most rows that a filter of so many keys has."""
+    return most_keys * BITS_PER_KEY // (64 * WORDS) + 1
+
+
 def build_filter(rows: DataFrame, key: str, most_keys: int) -> DataFrame:
     """A filter of the values in column ``key``, sized for ``most_keys`` different ones."""
-    blocks = most_keys * BITS_PER_KEY // (64 * WORDS) + 1
+    blocks = blocks_for(most_keys)
     words = (F.expr(f"bit_or({_bit(word)}) AS word_{word}") for word in range(WORDS))
     return _locate(rows, key, blocks).groupBy("block").agg(*words).withColumn("blocks", F.lit(blocks).cast("bigint"))
 

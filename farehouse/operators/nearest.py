@@ -2,21 +2,25 @@
 
 Comparing every row with every candidate is quadratic in a large group. So only groups with a handful of candidates are
 compared directly. Larger ones are searched with equi-joins: first for a candidate that agrees on every field on which
-agreement is possible, then on all but one of those, and so on. Both ways are exact.
+agreement is possible, then on all but one of those, and so on, until only a bounded number of rows is left to compare
+directly. Every way is exact.
 """
 
+import itertools
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.keys import digest
-from farehouse.operators.skew import hot_keys, lookup
-from farehouse.runtime import materialize
-from farehouse.session import limit
+from farehouse.operators.bloom import blocks_for, build_filter, probe_filter
+from farehouse.operators.skew import fits_broadcast, hot_keys, lookup
+from farehouse.runtime import literal_table, materialize
+from farehouse.session import limit, parallelism
 
 MOST_FIELDS = 12
+# Every rank is below this, so a distance and a rank fit into one bigint that sorts by both.
+_RANKS = 2**58
 
 
 def nearest_match(probes: DataFrame, candidates: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -36,7 +40,7 @@ def nearest_match(probes: DataFrame, candidates: DataFrame, fields: Sequence[str
     def split(how: str) -> list[DataFrame]:
         return [lookup(rows, crowded.frame, ["group"], how, table_rows=crowded.rows) for rows in (probes, candidates)]
 
-    return _compare_directly(*split("anti"), fields).unionByName(_search_by_agreement(*split("inner"), fields))
+    return _compare_directly(*split("anti"), fields).unionByName(_search_large_groups(*split("inner"), fields))
 
 
 def _compare_directly(probes: DataFrame, candidates: DataFrame, fields: Sequence[str]) -> DataFrame:
@@ -47,47 +51,90 @@ def _compare_directly(probes: DataFrame, candidates: DataFrame, fields: Sequence
     return compared.select("probe", "value", "best.*")
 
 
-def _deciding_fields(probes: DataFrame, candidates: DataFrame, fields: Sequence[str]) -> DataFrame:
-    """Give each probe the bit mask ``deciding`` of the fields on which some candidates agree with it, but not all."""
-
-    def per_field(struct: str) -> Column:
-        keys = (digest("group", str(bit), f"{struct}.{name}") for bit, name in enumerate(fields))
-        return F.posexplode(F.array(*keys)).alias("bit", "field_key")
-
-    shared = candidates.select("group_size", per_field("match")).groupBy("field_key", "group_size").count()
-    by_some = materialize(shared.where("count < group_size").selectExpr("field_key", "true AS decides"))
-    asked = probes.select("probe", "group", "value", per_field("value"))
-    marked = lookup(asked, by_some.frame, ["field_key"], table_rows=by_some.rows)
-    deciding = F.expr("bit_or(if(decides, shiftleft(1, bit), 0)) AS deciding")
-    return marked.groupBy("probe", "group", "value").agg(deciding)
-
-
-def _search_by_agreement(probes: DataFrame, candidates: DataFrame, fields: Sequence[str]) -> DataFrame:
-    def agreement(struct: str) -> Column:
-        masked = (f"if(getbit(mask, {bit}) = 1, {struct}.{name}, NULL)" for bit, name in enumerate(fields))
-        return digest("group", "mask", *masked).alias("agreement")
-
-    pending = materialize(_deciding_fields(probes, candidates, fields)).frame
-    hot_groups = hot_keys(candidates, ["group"])
-    matched = []
-    for given_up in range(len(fields) + 1):
-        # One row per distinct mask, so at most 2 ** MOST_FIELDS rows are broadcast.
-        subsets = f"filter(sequence(0, deciding), m -> (m & deciding) = m AND bit_count(m ^ deciding) = {given_up})"
-        masks = pending.select("deciding").distinct().withColumn("masks", F.expr(subsets))
-        tried = pending.join(F.broadcast(masks), "deciding").withColumn("mask", F.explode("masks")).drop("masks")
-        wanted = tried.groupBy("group").agg(F.collect_set("mask").alias("masks"))
-        offers = (
-            lookup(candidates, wanted, ["group"], "inner", hot=hot_groups)
-            .withColumn("mask", F.explode("masks"))
-            .groupBy(agreement("match"))
-            .agg(F.min("match_id").alias("match_id"))
-        )
-        answers = lookup(tried.select("*", agreement("value")), offers, ["agreement"])
-        searched = materialize(
-            answers.groupBy(*pending.columns).agg(F.min("match_id").alias("match_id")), found=F.count("match_id")
-        )
-        matched.append(searched.frame.where("match_id IS NOT NULL").select("probe", "value", "match_id"))
-        if searched.metrics["found"] == searched.rows:
-            break
-        pending = searched.frame.where("match_id IS NULL").drop("match_id")
-    return lookup(reduce(DataFrame.union, matched), candidates.select("match_id", "match"), ["match_id"], "inner")
+def _numbered(rows: DataFrame, order: str, name: str) -> DataFrame:
+    """Stored rows with a unique bigint that rises with ``order``. Numbers aggregate far faster than text does."""
+    ranged = rows.repartitionByRange(parallelism(rows.sparkSession), order).sortWithinPartitions(order)
+    return materialize(ranged.withColumn(name, F.monotonically_increasing_id())).frame
+
+
+def _search_large_groups(probes: DataFrame, candidates: DataFrame, fields: Sequence[str]) -> DataFrame:
+    probes, candidates = _numbered(probes, "probe", "number"), _numbered(candidates, "match_id", "rank")
+
+    def codes(struct: str) -> list[str]:
+        return [f"xxhash64({struct}.{name} IS NULL, {struct}.{name}) AS code_{bit}" for bit, name in enumerate(fields)]
+
+    search = _Search(candidates.selectExpr("group", "group_size", "rank", *codes("match")), len(fields))
+    ranks = search.best_ranks(probes.selectExpr("group", "number", *codes("value")))
+    matched = lookup(probes.join(ranks, "number"), candidates.select("rank", "match_id", "match"), ["rank"], "inner")
+    return matched.select("probe", "value", "match_id", "match")
+
+
+class _Search:
+    """The search of large groups, on rows whose fields have become the bigints ``code_0``, ``code_1`` and so on."""
+
+    def __init__(self, candidates: DataFrame, width: int):
+        self.spark, self.candidates = candidates.sparkSession, candidates
+        self.codes = [f"code_{bit}" for bit in range(width)]
+        self.hot_groups = hot_keys(candidates, ["group"])
+
+    def best_ranks(self, probes: DataFrame) -> DataFrame:
+        """Each probe's ``number`` with the ``rank`` of its closest candidate."""
+        pending, found = materialize(self._with_deciding_fields(probes)).frame, []
+        for given_up in itertools.count():
+            sizes = pending.groupBy("group").agg(F.expr("count(*) AS probes"))
+            few = F.col("probes") <= limit(self.spark, "directProbes")
+            groups = materialize(sizes, few=F.sum(F.when(few, F.col("probes"))), many=F.count_if(~few))
+            last, many = (
+                lookup(pending, groups.frame.where(kind), ["group"], "semi", table_rows=groups.rows)
+                for kind in (few, ~few)
+            )
+            found.append(self._compare(last, groups.metrics["few"] or 0))
+            if not groups.metrics["many"]:
+                return materialize(reduce(DataFrame.union, found)).frame
+            searched = materialize(many.join(self._agreeing(many, given_up), "number", "left")).frame
+            found.append(searched.where("rank IS NOT NULL").select("number", "rank"))
+            pending = searched.where("rank IS NULL").drop("rank")
+
+    def _with_deciding_fields(self, probes: DataFrame) -> DataFrame:
+        """Add the bit mask ``deciding`` of the fields on which some candidates agree with the probe, but not all."""
+        field, member = f"posexplode(array({', '.join(self.codes)})) AS (bit, code)", ["group", "bit", "code"]
+        shared = self.candidates.selectExpr("group", "group_size", field).groupBy(*member, "group_size").count()
+        by_some = materialize(shared.where("count < group_size").select(*member))
+        asked = probes.selectExpr("number", "group", field)
+        deciding = lookup(asked, by_some.frame, member, "semi", table_rows=by_some.rows)
+        masks = deciding.groupBy("number").agg(F.expr("bit_or(shiftleft(1, bit)) AS deciding"))
+        return probes.join(masks, "number", "left").fillna({"deciding": 0})
+
+    def _compare(self, probes: DataFrame, probe_rows: int) -> DataFrame:
+        """Compare a group's last few probes with all of its candidates."""
+        theirs = probes.selectExpr("group", "number", *(f"{code} AS their_{code}" for code in self.codes))
+        compared = lookup(self.candidates, theirs, ["group"], "inner", table_rows=probe_rows, hot=self.hot_groups)
+        distance = " + ".join(f"bigint({code} != their_{code})" for code in self.codes)
+        return compared.groupBy("number").agg(F.expr(f"min(({distance}) * {_RANKS}L + rank) % {_RANKS}L AS rank"))
+
+    def _agreeing(self, probes: DataFrame, given_up: int) -> DataFrame:
+        """The first candidate, for those probes that have one, that agrees on all but ``given_up`` deciding fields."""
+        # There are at most 2 ** MOST_FIELDS masks, and fewer than 130,000 subsets of them at any one step.
+        masks = dict(probes.groupBy("deciding").count().collect())
+        subsets = [(mask, subset) for mask in masks for subset in _without_bits(mask, given_up)]
+        choices = F.broadcast(literal_table(self.spark, {"deciding": "int", "mask": "int"}, subsets))
+        masked = ", ".join(f"{code} * getbit(mask, {bit})" for bit, code in enumerate(self.codes))
+        key = ["half_1", "half_2"]
+        halves = [f"xxhash64({seed}, group, mask, {masked}) AS half_{seed}" for seed in (1, 2)]
+
+        asked = probes.join(choices, "deciding").selectExpr("number", *halves)
+        wanted = probes.select("group", "deciding").distinct().join(choices, "deciding").select("group", "mask")
+        wanted = materialize(wanted.distinct())
+        offered = lookup(self.candidates, wanted.frame, ["group"], "inner", table_rows=wanted.rows, hot=self.hot_groups)
+        offered, asked_rows = offered.selectExpr("rank", *halves), sum(masks[mask] for mask, _ in subsets)
+        if fits_broadcast(asked, blocks_for(asked_rows)):
+            # Nobody asks for most offers. A Bloom filter drops nearly all of those before they are shuffled.
+            screen = materialize(build_filter(asked, "half_1", asked_rows))
+            offered = probe_filter(offered, "half_1", screen.frame, screen.rows).where("maybe_known")
+        first = offered.groupBy(*key).agg(F.min("rank").alias("rank"))
+        return lookup(asked, first, key, "inner").groupBy("number").agg(F.min("rank").alias("rank"))
+
+
+def _without_bits(mask: int, count: int) -> list[int]:
+    bits = [1 << bit for bit in range(mask.bit_length()) if mask >> bit & 1]
+    return [mask - sum(dropped) for dropped in itertools.combinations(bits, count)]

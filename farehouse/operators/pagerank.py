@@ -1,5 +1,7 @@
 """PageRank on a weighted graph, iterated to its limit."""
 
+import math
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +28,8 @@ def _iterate_by_joins(edges: DataFrame, damping: float, tolerance: float) -> Dat
     # Scores average 1 while iterating, and are scaled to shares at the end.
     ranks = materialize(nodes.withColumn("score", F.lit(1.0)), stranded=stranded)
     hubs = hot_keys(edges, ["source"])
-    while True:
+    # Each step shrinks the error by the damping factor at least, so this many always reach the tolerance.
+    for _ in range(math.ceil(math.log(tolerance / ranks.rows, damping))):
         jump = 1 - damping + damping * ranks.metrics["stranded"] / ranks.rows
         senders = ranks.frame.where("out_weight > 0").selectExpr("node AS source", "score / out_weight AS per_weight")
         sent = lookup(edges, senders, ["source"], "inner", table_rows=ranks.rows, hot=hubs)
@@ -42,7 +45,8 @@ def _iterate_by_joins(edges: DataFrame, damping: float, tolerance: float) -> Dat
         )
         ranks = materialize(updated, stranded=stranded, change=F.expr("max(abs(score - previous) / score)"))
         if ranks.metrics["change"] <= tolerance:
-            return ranks.frame.select("node", (F.col("score") / ranks.rows).alias("score"))
+            break
+    return ranks.frame.select("node", (F.col("score") / ranks.rows).alias("score"))
 
 
 def _iterate_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:

@@ -77,10 +77,10 @@ def lookup(
     hot: Sequence[int] | None = None,
     match_nulls: bool = False,
 ) -> DataFrame:
-    """Join ``rows`` to a ``table`` that has each key at most once. ``how`` is left, inner, semi or anti.
+    """Join ``rows`` to a ``table`` with a bounded number of rows per key. ``how`` is left, inner, semi or anti.
 
     A table whose size is known and small (``table_rows``) is broadcast. Otherwise both sides are shuffled, and the rows
-    of each hot key are dealt out over all tasks, each of which gets a copy of that key's one table row. They are dealt
+    of each hot key are dealt out over all tasks, each of which gets a copy of that key's table rows. They are dealt
     by a hash of their content, so a retried task deals them the same way; ``rows`` should therefore carry an id.
 
     Pass the result of ``hot_keys`` as ``hot`` where it can be had more cheaply than from ``rows``.

@@ -90,24 +90,29 @@ def refresh_star(warehouse: Warehouse, trips: DataFrame, *, matches_silver: bool
     """Put corrected or new trips, one row per ``trip_id``, into the star so that it equals a full rebuild.
 
     Returns per table how many rows were inserted, updated and deleted. While the corrections are few enough to
-    broadcast, no stored table is shuffled, and a dimension that loses no member is not rewritten.
+    broadcast, no stored table is shuffled. Only the parts of the fact that hold a corrected trip, and the dimensions
+    that lose a member, are rewritten.
+
     ``matches_silver`` says that silver has these corrections too, so that ``extend_star`` can go on from here.
     """
     before = {table: warehouse.rows(table) for table in GOLD_TABLES}
     corrected = materialize(clean(trips))
-    fact, incoming = warehouse.read(FACT), facts(corrected.frame)
+    incoming = facts(corrected.frame)
     trip_ids = broadcast_if_small(incoming.select("trip_id"), corrected.rows)
-    replaced, new_fact = concurrently(
+    affected = warehouse.parts_holding(FACT, trip_ids)
+    fact = warehouse.read_parts(FACT, affected)
+    replaced, rewritten = concurrently(
         warehouse.spark,
         [
             lambda: materialize(fact.join(trip_ids, "trip_id", "semi")),
             lambda: warehouse.write(FACT, upsert(fact, incoming, ["trip_id"], corrected.rows)),
         ],
     )
+    new_fact = [*(part for part in warehouse.parts(FACT) if part not in affected), rewritten]
     refreshes = [partial(_refresh_dimension, warehouse, each, corrected, replaced, new_fact) for each in DIMENSIONS]
     updated, *dimensions = concurrently(warehouse.spark, [replaced.frame.exceptAll(incoming).count, *refreshes])
     members = [part for kept, added in dimensions for part in [*kept, added]]
-    warehouse.publish(replace=[new_fact, *members, *_sources(warehouse, matches_silver)])
+    warehouse.publish(replace=[*new_fact, *members, *_sources(warehouse, matches_silver)])
 
     inserted = {FACT: corrected.rows - replaced.rows} | {added.table: added.rows for _, added in dimensions}
     changes = []
@@ -120,7 +125,7 @@ def refresh_star(warehouse: Warehouse, trips: DataFrame, *, matches_silver: bool
 
 
 def _refresh_dimension(
-    warehouse: Warehouse, dimension: Dimension, corrected: Stored, replaced: Stored, new_fact: Part
+    warehouse: Warehouse, dimension: Dimension, corrected: Stored, replaced: Stored, new_fact: list[Part]
 ) -> tuple[list[Part], Part]:
     """The parts that hold the dimension's surviving members, and the part with its new ones."""
     stored, key = warehouse.read(dimension.table), dimension.key
@@ -129,7 +134,7 @@ def _refresh_dimension(
 
     # Only a member that a replaced fact used can have become unused.
     released = replaced.frame.select(key).distinct()
-    unused = materialize(without_keys_in(released, warehouse.read_parts(FACT, [new_fact]), key, replaced.rows))
+    unused = materialize(without_keys_in(released, warehouse.read_parts(FACT, new_fact), key, replaced.rows))
     if not unused.rows:
         return warehouse.parts(dimension.table), added
     survivors = stored.join(broadcast_if_small(unused.frame, unused.rows), key, "anti")

@@ -14,6 +14,8 @@ LIMITS = {
     "inMemoryEdges": 500_000,
     # A group with more distinct candidates than this is searched through joins instead of row by row.
     "directCandidates": 32,
+    # That search ends by direct comparison once no more rows than this are left to match in the group.
+    "directProbes": 2_000,
 }
 
 

@@ -40,6 +40,9 @@ def test_a_corrected_and_extended_star_equals_a_rebuilt_one(spark, awkward_dir):
     corrected_fact = warehouse.parts("fact_table")
     silver.promote(warehouse, raw_table(spark, {"vendor_id": "55"}, {"pickup_datetime": "2001-01-01 00:00:00"}), 2)
     gold.extend_star(warehouse)
+    added = warehouse.read("silver").where("vendor_id = 55").first().trip_id
+    write = {"trip_id": added, "write_id": 1, "written_at": datetime(2024, 2, 1), "trip_distance": 77.0}
+    apply_corrections(warehouse, trip_table(spark, write, table="trip_rewrites"))
     assert warehouse.parts("fact_table")[:-1] == corrected_fact
     assert_star_equals_a_rebuilt_one(warehouse)
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from farehouse.operators.skew import hot_keys, is_hot, join_null_safe
-from farehouse.runtime import materialize
+from farehouse.runtime import Stored, materialize
 from farehouse.session import limit, parallelism
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
@@ -37,6 +37,23 @@ class RunningSum:
         return F.coalesce(carried, F.lit(0)) + self.within(rows)
 
 
+@dataclass(frozen=True)
+class RowsBefore:
+    """How many rows of the group come before the row. Rows that tie get different numbers."""
+
+    def within(self, rows: WindowSpec) -> Column:
+        return F.row_number().over(rows).cast("bigint") - 1
+
+    def summary(self, order: Column) -> Column:
+        return F.expr("count(*)")
+
+    def carry(self, summary: str, slices: WindowSpec) -> Column:
+        return F.sum(summary).over(slices.rowsBetween(_START, -1))
+
+    def resume(self, carried: Column, rows: WindowSpec) -> Column:
+        return F.coalesce(carried, F.lit(0)) + self.within(rows)
+
+
 @dataclass(frozen=True)
 class GroupSum:
     """The sum of a column over the row's whole group."""
@@ -94,7 +111,7 @@ class Following:
         return F.when(F.lead(F.lit(True)).over(rows), self.within(rows)).otherwise(carried)
 
 
-Scan = RunningSum | GroupSum | Previous | Following
+Scan = RunningSum | RowsBefore | GroupSum | Previous | Following
 
 
 def scan_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
@@ -104,9 +121,12 @@ def scan_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], **s
     """
     if not group:
         return scan_groups(rows.withColumn("_all", F.lit(0)), ["_all"], order, **scans).drop("_all")
+    return scan_stored(materialize(rows), group, order, **scans)
+
 
-    stored = materialize(rows)
-    hot = hot_keys(stored.frame, group) if stored.rows > limit(rows.sparkSession, "hotKeyRows") else []
+def scan_stored(stored: Stored, group: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
+    """``scan_groups`` for rows that have been materialized already."""
+    hot = hot_keys(stored.frame, group) if stored.rows > limit(stored.frame.sparkSession, "hotKeyRows") else []
     whole_group = Window.partitionBy(*group).orderBy(*order)
     windowed = {name: scan.within(whole_group) for name, scan in scans.items()}
     if not hot:

@@ -1,11 +1,15 @@
 """Scratch storage, lineage cuts and concurrent job submission."""
 
+import io
 import tempfile
+import threading
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from dataclasses import dataclass, field
+from pathlib import Path
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -20,17 +24,39 @@ from farehouse.sources.files import TemporaryFolder
 T = TypeVar("T")
 
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
+_shipping = threading.Lock()
+_shipped_to: set[str] = set()
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that all executors share. It lasts until its ``scratch_scope`` or the application ends."""
+def _shared_folder(spark: SparkSession) -> str:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not shared:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="farehouse-"))
         shared = spark.sparkContext.getCheckpointDir()
-    made = TemporaryFolder(spark, shared, purpose)
+    return shared
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that tasks can run its Python code."""
+    package = Path(__file__).parent
+    with _shipping:
+        if spark.sparkContext.applicationId in _shipped_to or not package.is_dir():
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
+        folder = TemporaryFolder(spark, _shared_folder(spark), "code")
+        folder.write_bytes("farehouse-tasks.zip", content.getvalue())
+        spark.sparkContext.addPyFile(folder.path("farehouse-tasks.zip"))
+        _shipped_to.add(spark.sparkContext.applicationId)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that all executors share. It lasts until its ``scratch_scope`` or the application ends."""
+    made = TemporaryFolder(spark, _shared_folder(spark), purpose)
     if (scope := _scope.get()) is not None:
         scope.append(made)
     return made.folder

@@ -51,11 +51,14 @@ class Files:
             stream.close()
 
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create a file that readers see whole or not at all."""
         draft = f"_draft-{uuid.uuid4().hex}"
         stream = self._system.create(self._locate(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move_in(self.path(draft), name)

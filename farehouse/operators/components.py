@@ -1,50 +1,84 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each step every node joins the neighbour that comes first in a pseudo-random order, and the graph is rewritten over
-those leaders. It shrinks by a constant factor whatever its shape, so a chain of a million links takes about twenty
-steps where passing labels along would take a million.
+In each step every node joins a leader: of the nodes that some task's share of the edges connects it to, the one that
+comes first in a pseudo-random order. The graph is then rewritten over the leaders. It shrinks by a constant factor
+whatever its shape, and far faster once a task's share is a good part of it.
 """
 
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.skew import fits_broadcast, lookup
-from farehouse.runtime import Stored, literal_table, materialize
+from farehouse.operators.skew import lookup
+from farehouse.runtime import Stored, materialize, ship_package
+from farehouse.session import limit
 
 
 def connected_components(edges: DataFrame, step: int = 0) -> Stored:
     """Label each ``node`` that an edge ``(a, b)`` links to another one with a member of its ``component``."""
     links = materialize(edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct())
-    if fits_broadcast(links.frame, 2 * links.rows):
-        return _label_small_graph(links.frame)
+    if not links.rows:
+        return Stored(links.frame.toDF("node", "component"), 0)
 
-    first = f"if(xxhash64({step}, a) < xxhash64({step}, b), a, b) AS first"
-    ends = links.frame.selectExpr("explode(array(a, b)) AS node", first)
-    leaders = materialize(ends.groupBy("node").agg(F.expr(f"min_by(first, xxhash64({step}, first)) AS leader")))
+    leaders = materialize(_leaders(links, step))
     led = _attach(_attach(links.frame, "a", leaders, "a_leader"), "b", leaders, "b_leader")
     labels = connected_components(led.selectExpr("a_leader AS a", "b_leader AS b"), step + 1)
+    if not labels.rows:
+        return Stored(leaders.frame.toDF("node", "component"), leaders.rows)
     labelled = _attach(leaders.frame, "leader", labels, "component")
     return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
-def _attach(rows: DataFrame, node: str, mapping: Stored, name: str) -> DataFrame:
-    """Add, as ``name``, what a two-column mapping gives for the column ``node``."""
-    return lookup(rows, mapping.frame.toDF(node, name), [node], table_rows=mapping.rows)
+def smallest_connected(a: np.ndarray, b: np.ndarray, nodes: int) -> np.ndarray:
+    """For each of the nodes ``0 .. nodes - 1``, the smallest one that the edges ``a[i] - b[i]`` connect it to."""
+    root = np.arange(nodes)
+    while len(a):
+        np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(root, above := root[root]):
+            root = above
+        apart = root[a] != root[b]
+        a, b = root[a[apart]], root[b[apart]]
+    return root
+
+
+def _leaders(links: Stored, step: int) -> DataFrame:
+    spark, kind = links.frame.sparkSession, links.frame.dtypes[0][1]
+    share = limit(spark, "taskEdges")
+    ship_package(spark)
+    ranked = links.frame.selectExpr("a", "b", f"xxhash64({step}, a) AS a_rank", f"xxhash64({step}, b) AS b_rank")
+    shares = ranked.coalesce(-(-links.rows // share))
+    proposed = shares.mapInArrow(partial(_propose_leaders, share=share), f"node {kind}, leader {kind}")
+    return proposed.groupBy("node").agg(F.expr(f"min_by(leader, xxhash64({step}, leader)) AS leader"))
 
 
-def _label_small_graph(links: DataFrame) -> Stored:
-    """Union-find for a graph whose labels are known to fit a broadcast, where more steps would be all overhead."""
-    parent = {}
+def _propose_leaders(batches: Iterator[pa.RecordBatch], share: int) -> Iterator[pa.RecordBatch]:
+    for edges in _regrouped(batches, share):
+        ends = pa.concat_arrays([edges["a"], edges["b"]])
+        order = np.argsort(np.concatenate([edges["a_rank"], edges["b_rank"]]))
+        # Numbering the nodes as they appear in rank order makes the smallest number the leader.
+        nodes = ends.take(order).dictionary_encode()
+        number = np.empty(len(ends), np.int64)
+        number[order] = nodes.indices
+        leader = smallest_connected(*np.split(number, 2), len(nodes.dictionary))
+        yield pa.record_batch({"node": nodes.dictionary, "leader": nodes.dictionary.take(leader)})
 
-    def root(node):
-        while parent.setdefault(node, node) != node:
-            parent[node] = parent[parent[node]]
-            node = parent[node]
-        return node
 
-    ends = links.toArrow()
-    for a, b in zip(ends["a"].to_pylist(), ends["b"].to_pylist(), strict=True):
-        low, high = sorted((root(a), root(b)))
-        parent[high] = low
-    layout = dict.fromkeys(("node", "component"), links.dtypes[0][1])
-    return Stored(literal_table(links.sparkSession, layout, [(node, root(node)) for node in parent]), len(parent))
+def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    held = []
+    for batch in batches:
+        held.append(batch)
+        while sum(map(len, held)) >= rows:
+            joined = pa.concat_batches(held)
+            yield joined.slice(0, rows)
+            held = [joined.slice(rows)]
+    if sum(map(len, held)):
+        yield pa.concat_batches(held)
+
+
+def _attach(rows: DataFrame, node: str, mapping: Stored, name: str) -> DataFrame:
+    """Add, as ``name``, what a two-column mapping gives for the column ``node``."""
+    return lookup(rows, mapping.frame.toDF(node, name), [node], table_rows=mapping.rows)

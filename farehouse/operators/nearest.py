@@ -1,24 +1,29 @@
 """Finding, within a group, the candidate that differs from a row in the fewest fields.
 
 Comparing every row with every candidate is quadratic in a large group. So only groups with a handful of candidates are
-compared directly. Larger ones are searched with equi-joins: first for a candidate that agrees on every field on which
-agreement is possible, then on all but one of those, and so on, until only a bounded number of rows is left to compare
-directly. Every way is exact.
+compared row by row. In larger ones, each distinct row is searched for once. While the pairs would far outnumber the
+rows, that happens with equi-joins: first for a candidate that agrees on every field on which agreement is possible,
+then on all but one of those, and so on. What is left is compared in bounded tiles of bit sets, which never lists the
+pairs. Every way is exact.
 """
 
 import itertools
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+from farehouse.operators.agreement import most_agreeing
 from farehouse.operators.bloom import blocks_for, build_filter, probe_filter
 from farehouse.operators.skew import fits_broadcast, hot_keys, lookup
-from farehouse.runtime import literal_table, materialize
+from farehouse.runtime import literal_table, materialize, ship_package
 from farehouse.session import limit, parallelism
 
 MOST_FIELDS = 12
+TILE_ROWS = 8192
 # Every rank is below this, so a distance and a rank fit into one bigint that sorts by both.
 _RANKS = 2**58
 
@@ -58,14 +63,16 @@ def _numbered(rows: DataFrame, order: str, name: str) -> DataFrame:
 
 
 def _search_large_groups(probes: DataFrame, candidates: DataFrame, fields: Sequence[str]) -> DataFrame:
-    probes, candidates = _numbered(probes, "probe", "number"), _numbered(candidates, "match_id", "rank")
-
     def codes(struct: str) -> list[str]:
         return [f"xxhash64({struct}.{name} IS NULL, {struct}.{name}) AS code_{bit}" for bit, name in enumerate(fields)]
 
+    candidates = _numbered(candidates, "match_id", "rank")
     search = _Search(candidates.selectExpr("group", "group_size", "rank", *codes("match")), len(fields))
-    ranks = search.best_ranks(probes.selectExpr("group", "number", *codes("value")))
-    matched = lookup(probes.join(ranks, "number"), candidates.select("rank", "match_id", "match"), ["rank"], "inner")
+    coded, question = probes.selectExpr("*", *codes("value")), ["group", "group_size", *search.codes]
+    distinct = materialize(coded.select(*question).distinct().withColumn("number", F.monotonically_increasing_id()))
+    answers = distinct.frame.join(search.best_ranks(distinct.frame), "number")
+    ranked = materialize(lookup(coded, answers, question, "inner").select("probe", "value", "rank")).frame
+    matched = lookup(ranked, candidates.select("rank", "match_id", "match"), ["rank"], "inner")
     return matched.select("probe", "value", "match_id", "match")
 
 
@@ -79,18 +86,16 @@ class _Search:
 
     def best_ranks(self, probes: DataFrame) -> DataFrame:
         """Each probe's ``number`` with the ``rank`` of its closest candidate."""
-        pending, found = materialize(self._with_deciding_fields(probes)).frame, []
+        pending, found = probes, []
         for given_up in itertools.count():
-            sizes = pending.groupBy("group").agg(F.expr("count(*) AS probes"))
-            few = F.col("probes") <= limit(self.spark, "directProbes")
-            groups = materialize(sizes, few=F.sum(F.when(few, F.col("probes"))), many=F.count_if(~few))
-            last, many = (
-                lookup(pending, groups.frame.where(kind), ["group"], "semi", table_rows=groups.rows)
-                for kind in (few, ~few)
-            )
-            found.append(self._compare(last, groups.metrics["few"] or 0))
+            sizes = pending.groupBy("group", "group_size").agg(F.expr("count(*) AS probes"))
+            few = F.expr("double(probes) * group_size / (probes + group_size)") <= limit(self.spark, "directPairs")
+            groups = materialize(sizes, many=F.count_if(~few))
+            found.append(self._compare(pending, groups.frame.where(few), groups.rows))
             if not groups.metrics["many"]:
-                return materialize(reduce(DataFrame.union, found)).frame
+                return reduce(DataFrame.union, found)
+            many = lookup(pending, groups.frame.where(~few).select("group"), ["group"], "semi", table_rows=groups.rows)
+            many = many if given_up else materialize(self._with_deciding_fields(many)).frame
             searched = materialize(many.join(self._agreeing(many, given_up), "number", "left")).frame
             found.append(searched.where("rank IS NOT NULL").select("number", "rank"))
             pending = searched.where("rank IS NULL").drop("rank")
@@ -105,12 +110,28 @@ class _Search:
         masks = deciding.groupBy("number").agg(F.expr("bit_or(shiftleft(1, bit)) AS deciding"))
         return probes.join(masks, "number", "left").fillna({"deciding": 0})
 
-    def _compare(self, probes: DataFrame, probe_rows: int) -> DataFrame:
-        """Compare a group's last few probes with all of its candidates."""
-        theirs = probes.selectExpr("group", "number", *(f"{code} AS their_{code}" for code in self.codes))
-        compared = lookup(self.candidates, theirs, ["group"], "inner", table_rows=probe_rows, hot=self.hot_groups)
-        distance = " + ".join(f"bigint({code} != their_{code})" for code in self.codes)
-        return compared.groupBy("number").agg(F.expr(f"min(({distance}) * {_RANKS}L + rank) % {_RANKS}L AS rank"))
+    def _compare(self, probes: DataFrame, groups: DataFrame, most_groups: int) -> DataFrame:
+        """Compare the probes of some groups with all their candidates, a band of each side at a time."""
+        bands = groups.selectExpr(
+            "group", f"ceil(probes / {TILE_ROWS}) AS probe_bands", f"ceil(group_size / {TILE_ROWS}) AS candidate_bands"
+        )
+        tile = ["group", "probe_band", "candidate_band"]
+
+        def tiled(rows: DataFrame, identity: str, own: str, other: str) -> GroupedData:
+            banded = lookup(rows, bands, ["group"], "inner", table_rows=most_groups).selectExpr(
+                "group",
+                f"pmod(xxhash64({identity}), {own}s) AS {own}",
+                f"explode(sequence(0, {other}s - 1)) AS {other}",
+                identity,
+                *self.codes,
+            )
+            return banded.repartition(parallelism(self.spark), *tile).groupBy(*tile)
+
+        ship_package(self.spark)
+        asked = tiled(probes, "number", "probe_band", "candidate_band")
+        offered = tiled(self.candidates, "rank", "candidate_band", "probe_band")
+        closest = asked.cogroup(offered).applyInArrow(_closest_in_tile, "number bigint, closeness bigint")
+        return closest.groupBy("number").agg(F.expr(f"min(closeness) % {_RANKS}L AS rank"))
 
     def _agreeing(self, probes: DataFrame, given_up: int) -> DataFrame:
         """The first candidate, for those probes that have one, that agrees on all but ``given_up`` deciding fields."""
@@ -135,6 +156,15 @@ class _Search:
         return lookup(asked, first, key, "inner").groupBy("number").agg(F.min("rank").alias("rank"))
 
 
+def _closest_in_tile(probes: pa.Table, candidates: pa.Table) -> pa.Table:
+    if not probes.num_rows or not candidates.num_rows:
+        return pa.table(dict.fromkeys(("number", "closeness"), pa.array([], pa.int64())))
+    candidates, codes = candidates.sort_by("rank"), [name for name in probes.column_names if name.startswith("code_")]
+    place, agreeing = most_agreeing(*(np.stack([side[name] for name in codes]) for side in (probes, candidates)))
+    closeness = (len(codes) - agreeing) * _RANKS + candidates["rank"].to_numpy()[place]
+    return pa.table({"number": probes["number"], "closeness": closeness})
+
+
 def _without_bits(mask: int, count: int) -> list[int]:
     bits = [1 << bit for bit in range(mask.bit_length()) if mask >> bit & 1]
     return [mask - sum(dropped) for dropped in itertools.combinations(bits, count)]

@@ -1,64 +1,60 @@
-"""PageRank on a weighted graph, iterated to its limit."""
+"""PageRank on a weighted graph, iterated to its limit.
 
-import math
+Jumps pass through one extra node, the relay, which has an edge to every other one. That leaves the real nodes' shares
+of the walker's time in the same proportions, and makes a step a plain join and sum that needs no total from the step
+before. So several steps run as one plan, and scores are stored and tested only in between.
+"""
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.skew import hot_keys, lookup
+from farehouse.operators.skew import fits_broadcast, hot_keys, lookup
 from farehouse.runtime import Stored, literal_table, materialize
-from farehouse.session import limit
+
+RELAY = -(2**63)
+STEPS_PER_PLAN = 7
 
 
 def pagerank(edges: Stored, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """The long-run ``score`` of each bigint ``node`` in a graph of ``(source, target, weight)`` edges.
 
     A walker follows an edge with probability ``damping``. Otherwise, and from a node without edges, it jumps to any
-    node. Iteration ends when no score moves by more than ``tolerance`` of itself.
+    node. Iteration ends when no score moves by more than ``tolerance`` of itself. No node may be ``RELAY``.
     """
-    in_memory = edges.rows <= limit(edges.frame.sparkSession, "inMemoryEdges")
-    return (_iterate_in_memory if in_memory else _iterate_by_joins)(edges.frame, damping, tolerance)
-
-
-def _iterate_by_joins(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    ends = edges.selectExpr("source AS node", "weight").union(edges.selectExpr("target", "0"))
-    nodes = ends.groupBy("node").agg(F.sum("weight").alias("out_weight"))
-    stranded = F.expr("sum(if(out_weight = 0, score, 0D))")
-    # Scores average 1 while iterating, and are scaled to shares at the end.
-    ranks = materialize(nodes.withColumn("score", F.lit(1.0)), stranded=stranded)
-    hubs = hot_keys(edges, ["source"])
-    # Each step shrinks the error by the damping factor at least, so this many always reach the tolerance.
-    for _ in range(math.ceil(math.log(tolerance / ranks.rows, damping))):
-        jump = 1 - damping + damping * ranks.metrics["stranded"] / ranks.rows
-        senders = ranks.frame.where("out_weight > 0").selectExpr("node AS source", "score / out_weight AS per_weight")
-        sent = lookup(edges, senders, ["source"], "inner", table_rows=ranks.rows, hot=hubs)
-        updated = (
-            sent.selectExpr("target AS node", "weight * per_weight AS inflow")
-            .unionByName(ranks.frame.select("node", "out_weight", "score"), allowMissingColumns=True)
-            .groupBy("node")
-            .agg(
-                F.max("out_weight").alias("out_weight"),
-                F.max("score").alias("previous"),
-                (jump + damping * F.expr("coalesce(sum(inflow), 0D)")).alias("score"),
-            )
-        )
-        ranks = materialize(updated, stranded=stranded, change=F.expr("max(abs(score - previous) / score)"))
-        if ranks.metrics["change"] <= tolerance:
-            break
-    return ranks.frame.select("node", (F.col("score") / ranks.rows).alias("score"))
-
-
-def _iterate_in_memory(edges: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """The same iteration for a graph counted at a few megabytes, where a job per step would be all overhead."""
-    source, target, weight = (column.to_numpy() for column in edges.select("source", "target", "weight").toArrow())
-    nodes, ends = np.unique(np.concatenate([source, target]), return_inverse=True)
-    source, target = np.split(ends, 2)
-    out_weight = np.bincount(source, weight, len(nodes))
-    chance = weight / out_weight[source]
-    previous, score = np.zeros(len(nodes)), np.ones(len(nodes))
-    while np.any(np.abs(score - previous) > tolerance * score):
-        jump = 1 - damping + damping * score[out_weight == 0].sum() / len(nodes)
-        previous, score = score, jump + damping * np.bincount(target, chance * score[source], len(nodes))
-    shares = zip(nodes.tolist(), (score / score.sum()).tolist(), strict=True)
-    return literal_table(edges.sparkSession, {"node": "bigint", "score": "double"}, shares)
+    ends = edges.frame.selectExpr("source AS node", "weight").union(edges.frame.selectExpr("target", "0"))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("out_weight")))
+    if not nodes.rows:
+        return nodes.frame.selectExpr("node", "0D AS score")
+    moves = materialize(_moves(edges, nodes, damping)).frame
+    hubs = [] if fits_broadcast(moves, nodes.rows) else hot_keys(moves, ["source"])
+
+    def step(ranks: DataFrame) -> DataFrame:
+        sent = lookup(moves, ranks.withColumnRenamed("node", "source"), ["source"], table_rows=nodes.rows, hot=hubs)
+        totals = (F.expr(f"sum(chance * {name}) AS {name}") for name in ranks.columns[1:])
+        return sent.groupBy(F.col("target").alias("node")).agg(*totals)
+
+    # `previous` takes the same steps as `score` from one step behind, so comparing the two needs no further join.
+    start = F.expr(f"if(node = {RELAY}L, {2 * (1 - damping) * nodes.rows}D, 1D)")
+    ranks = moves.where(f"source = {RELAY}L").selectExpr("target AS node").withColumn("score", start)
+    ranks = step(ranks).withColumn("previous", start)
+    while True:
+        for _ in range(STEPS_PER_PLAN):
+            ranks = step(ranks)
+        change, total = F.expr("max(abs(score - previous) / score)"), F.expr(f"sum(if(node = {RELAY}L, 0D, score))")
+        stored = materialize(ranks, change=change, total=total)
+        ranks = stored.frame
+        if stored.metrics["change"] <= tolerance:
+            share = F.col("score") / stored.metrics["total"]
+            return ranks.where(f"node != {RELAY}L").select("node", share.alias("score"))
+
+
+def _moves(edges: Stored, nodes: Stored, damping: float) -> DataFrame:
+    """The ``chance`` of each step from a ``source`` to a ``target``."""
+    weighted = lookup(edges.frame, nodes.frame.toDF("source", "out_weight"), ["source"], table_rows=nodes.rows)
+    followed = weighted.selectExpr("source", "target", f"{damping}D * weight / out_weight AS chance")
+    jumps = nodes.frame.selectExpr(
+        f"stack(2, node, {RELAY}L, if(out_weight > 0, {1 - damping}D, 1D), {RELAY}L, node, {0.5 / nodes.rows}D)"
+    )
+    # Resting at the relay half of the time keeps the scores from swinging between it and nodes without edges.
+    rest = literal_table(followed.sparkSession, dict(followed.dtypes), [(RELAY, RELAY, 0.5)])
+    return followed.union(jumps).union(rest)

@@ -10,14 +10,12 @@ LIMITS = {
     "hotKeyRows": 50_000,
     # A table counted at no more rows than this is broadcast instead of shuffled.
     "broadcastRows": 250_000,
-    # An aggregated graph with no more edges than this is solved in memory instead of one job per step.
-    "inMemoryEdges": 500_000,
     # A task merges at most this many edges of a graph at a time.
     "taskEdges": 500_000,
-    # A group with more distinct candidates than this is searched through joins instead of row by row.
+    # A group with more distinct candidates than this is searched in tiles or through joins instead of row by row.
     "directCandidates": 32,
-    # That search ends by direct comparison once no more rows than this are left to match in the group.
-    "directProbes": 2_000,
+    # Joins go on until comparing the rest of a group in tiles takes no more than this many pairs per row.
+    "directPairs": 250_000,
 }
 
 

@@ -49,7 +49,7 @@ _ARROW_TYPES = {
 def tight_session(spark: SparkSession, **limits: int) -> SparkSession:
     """A session in which a few rows already count as a hot key or as too many to broadcast."""
     session = spark.newSession()
-    tight = {"hotKeyRows": 20, "broadcastRows": 6, "inMemoryEdges": 0, "taskEdges": 16, "directCandidates": 2, "directProbes": 2}
+    tight = {"hotKeyRows": 20, "broadcastRows": 6, "taskEdges": 16, "directCandidates": 2, "directPairs": 2}
     for name, value in (tight | limits).items():
         session.conf.set(PREFIX + name, value)
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)

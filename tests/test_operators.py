@@ -8,6 +8,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farehouse.operators import nearest
+from farehouse.operators.agreement import most_agreeing
 from farehouse.operators.bloom import build_filter, probe_filter
 from farehouse.operators.components import connected_components
 from farehouse.operators.nearest import nearest_match
@@ -112,7 +114,16 @@ def test_pagerank_is_the_walkers_stationary_distribution(either_way):
     assert_rows(pagerank(graph), list(enumerate(np.linalg.matrix_power(walk, 500)[0].tolist())))
 
 
-def test_nearest_match_equals_comparing_all_pairs(either_way):
+@pytest.mark.parametrize("fields, candidates", [(1, 1), (3, 64), (8, 65), (12, 500)])
+def test_bit_sets_find_the_first_candidate_that_agrees_most(fields, candidates):
+    rng = np.random.default_rng(fields)
+    asked, offered = rng.integers(0, 5, (fields, 700)), rng.integers(1, 4, (fields, candidates))
+    agreements = (asked[:, :, None] == offered[:, None, :]).sum(axis=0)
+    assert np.array_equal(most_agreeing(asked, offered), [agreements.argmax(axis=1), agreements.max(axis=1)])
+
+
+def test_nearest_match_equals_comparing_all_pairs(either_way, monkeypatch):
+    monkeypatch.setattr(nearest, "TILE_ROWS", 16)
     rng = random.Random(4)
 
     def made(count, groups, most):

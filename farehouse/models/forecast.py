@@ -1,7 +1,8 @@
 """A week's hourly pickups for each district-sized map cell.
 
-One cell's count in one hour is mostly noise. So each of its 168 weekly slots is averaged over recent weeks, and drawn
-towards the cell's size times the whole city's weekly rhythm; the fewer trips a slot has, the more it is drawn.
+One cell's count in one hour is mostly noise. So each of its 168 weekly slots is averaged over all past weeks, and drawn
+towards the cell's size times the whole city's weekly rhythm; the fewer trips a slot has, the more it is drawn. Old
+weeks weigh less in the average, and so do those that are quieter than the latest ones, as holidays and outages are.
 """
 
 import statistics
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.geo import is_usable, map_cell
 from farehouse.functions.times import hour_start
-from farehouse.runtime import materialize
+from farehouse.operators.skew import lookup
+from farehouse.runtime import literal_table, materialize
 
 WEEK_HOURS = 168
 CELL = ("lat_cell", "lon_cell")
@@ -21,17 +23,19 @@ CELL = ("lat_cell", "lon_cell")
 TRUST_AFTER_TRIPS = 20
 
 
-def _ordinary_weeks(history: DataFrame) -> list[int]:
-    """The weeks that are not far quieter than the latest ones, as holidays and outages are."""
-    totals = sorted(history.groupBy("week").agg(F.sum("trips")).collect(), reverse=True)
-    recent = statistics.median_low([trips for _, trips in totals[:3]] or [0])
-    return [week for week, trips in totals if trips >= 0.75 * recent]
+def _week_weights(history: DataFrame, half_life_weeks: float) -> tuple[dict[int, float], float]:
+    """The weight of each week that has a trip, and how many ordinary weeks the weighted ones amount to."""
+    totals = dict(history.groupBy("week").agg(F.sum("trips")).collect())
+    latest = sorted(totals, reverse=True)[:3]
+    ordinary = statistics.median_low([totals[week] for week in latest] or [1])
+    fullness = {week: min(1.0, trips / ordinary) for week, trips in totals.items()}
+    weights = {week: 0.5 ** ((latest[0] - week) / half_life_weeks) * full**2 for week, full in fullness.items()}
+    return weights, sum(weights[week] * fullness[week] for week in sorted(totals)) or 1.0
 
 
-def _count_by_slot(trips: DataFrame, start: str, history_weeks: int, cells_per_degree: int) -> DataFrame:
+def _count_by_slot(trips: DataFrame, start: str, cells_per_degree: int) -> DataFrame:
     """Trips per cell, ``week`` (0 from ``start``, negative before it) and hourly ``slot`` of that week."""
-    # Anything older than the history only shows that a cell exists, and is counted under one hour.
-    offset = f"greatest((hour - {start}) DIV INTERVAL 1 HOUR, {-history_weeks * WEEK_HOURS - 1})"
+    offset = f"((hour - {start}) DIV INTERVAL 1 HOUR)"
     return (
         trips.where(is_usable("pickup") & F.expr(f"pickup_datetime < {start} + INTERVAL {WEEK_HOURS} HOURS"))
         .select(*map_cell("pickup", cells_per_degree), hour_start("pickup_datetime").alias("hour"))
@@ -41,31 +45,34 @@ def _count_by_slot(trips: DataFrame, start: str, history_weeks: int, cells_per_d
     )
 
 
-def _slot_histories(counts: DataFrame, weeks: list[int]) -> DataFrame:
-    """Per cell and slot: the trips ``seen`` in the given weeks, and those of the forecast week and the one before."""
-    past = F.collect_list(F.when(F.col("week").isin(weeks), F.col("trips")))
+def _slot_histories(counts: DataFrame, weights: dict[int, float]) -> DataFrame:
+    """Per cell and slot: the weighted trips ``seen`` so far, and those of the forecast week and the one before."""
+    table = literal_table(counts.sparkSession, {"week": "bigint", "weight": "double"}, weights.items())
+    counts = lookup(counts, table, ["week"], table_rows=len(weights))
+    past = F.collect_list(F.when(F.col("week") < 0, F.struct("trips", "weight")))
     slots = counts.groupBy(*CELL, "slot").agg(
         F.expr("sum(if(week = 0, trips, 0)) AS actual_trips"),
         F.expr("sum(if(week = -1, trips, 0)) AS trips_week_before"),
         F.sort_array(past, asc=False).alias("past"),
     )
     # A one-off crowd is cut back to a little above the slot's second busiest week.
-    busiest, runner_up = "nvl(get(past, 0), 0)", "nvl(get(past, 1), 0)"
-    crowd = f"greatest({busiest} - {runner_up} - 3 * sqrt({runner_up} + 1), 0)" if len(weeks) > 1 else "0D"
-    return slots.withColumn("seen", F.expr(f"aggregate(past, 0L, (total, trips) -> total + trips) - {crowd}"))
+    busiest, runner_up = "get(past, 0)", "nvl(get(past, 1).trips, 0)"
+    excess = f"nvl({busiest}.weight * greatest({busiest}.trips - {runner_up} - 3 * sqrt({runner_up} + 1), 0), 0)"
+    weighted = "aggregate(past, 0D, (total, week) -> total + week.weight * week.trips)"
+    return slots.withColumn("seen", F.expr(f"{weighted} - {excess}" if len(weights) > 1 else weighted))
 
 
 def forecast_demand(
-    trips: DataFrame, cutoff: datetime, history_weeks: int = 12, cells_per_degree: int = 20
+    trips: DataFrame, cutoff: datetime, half_life_weeks: float = 13, cells_per_degree: int = 20
 ) -> DataFrame:
     """Forecast the 168 hours from ``cutoff``, a full hour, for every cell that has a pickup before it.
 
-    Only earlier trips are used. Each row also has what happened then and a week before, to compare the forecast with.
+    All earlier trips are used, and no others. Each row also has what happened then and a week before, for comparison.
     """
     start = f"TIMESTAMP_NTZ '{cutoff.isoformat()}'"
-    counts = materialize(_count_by_slot(trips, start, history_weeks, cells_per_degree)).frame
-    weeks = _ordinary_weeks(counts.where(f"week BETWEEN {-history_weeks} AND -1"))
-    slots = _slot_histories(counts, weeks)
+    counts = materialize(_count_by_slot(trips, start, cells_per_degree)).frame
+    weights, weeks = _week_weights(counts.where("week < 0"), half_life_weeks)
+    slots = _slot_histories(counts, weights)
 
     # One row per slot of the week, so the window and the broadcast hold 168 rows at most.
     city = slots.groupBy("slot").agg(F.sum("seen").alias("seen"))
@@ -81,5 +88,5 @@ def forecast_demand(
         F.expr(f"{start} + INTERVAL 1 HOUR * slot AS hour_start"),
         "actual_trips",
         "trips_week_before",
-        (expected * surprise / max(len(weeks), 1)).alias("forecast_trips"),
+        (expected * surprise / weeks).alias("forecast_trips"),
     )

@@ -5,25 +5,25 @@ of any size to a bounded summary, on which the next line is fitted. The loss is
 a lower bound for the best loss on the points: a group is finished when its line is provably close to that bound.
 """
 
-import logging
-import sys
+import math
 from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.skew import lookup
 from farehouse.operators.upsert import first_per_key
-from farehouse.runtime import materialize
+from farehouse.runtime import materialize, ship_package
 from farehouse.schema import ddl
 
-MOST_PASSES = 12
+# The fit has stalled once this many passes in a row neither finish a group nor narrow the gap to the bound.
+PATIENCE = 5
 
-# The two functions that run in tasks travel with the job, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+class FitStalledError(ArithmeticError):
+    """Some line cannot be proven close to the best one."""
 
 
 def fit_weighted(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> tuple[float, float, float]:
@@ -89,26 +89,32 @@ def _bin_around(points: DataFrame, lines: DataFrame, line_count: int) -> DataFra
 def huber_lines(points: DataFrame, tolerance: float = 5e-4) -> DataFrame:
     """Per ``group`` of finite points ``(x, y)`` with two different x: its ``points``, line and ``mean_loss``.
 
-    A residual costs half its square up to a size of 1, and grows in a straight line beyond.
+    A residual costs half its square up to a size of 1, and grows in a straight line beyond. Every returned line is
+    proven to be within ``tolerance`` of the best; where that cannot be done, ``FitStalledError`` is raised.
     """
     numbers = "centre", "spread", "intercept", "slope", "mean_loss", "shift", "turn", "floor"
     layout = ddl({"group": dict(points.dtypes)["group"], "points": "bigint"} | dict.fromkeys(numbers, "double"))
     can_improve = f"mean_loss > floor * {1 + tolerance}D + {tolerance / 10}D"
+    gap = F.expr(f"sum(if({can_improve}, log1p(mean_loss - floor), 0D))")
 
+    ship_package(points.sparkSession)
     start = materialize(_quartile_lines(points))
     lines, unfinished, tried = start.frame, start.rows, []
-    for _ in range(MOST_PASSES):
+    smallest_gap, fruitless = math.inf, 0
+    while True:
         assessed = _bin_around(points, lines, unfinished).groupBy("group").applyInPandas(_next_line, layout)
-        step = materialize(assessed, unfinished=F.expr(f"count_if({can_improve})"))
+        step = materialize(assessed, unfinished=F.expr(f"count_if({can_improve})"), gap=gap)
         tried.append(step.frame.select("group", "points", "intercept", "slope", "mean_loss"))
-        unfinished = step.metrics["unfinished"]
-        if not unfinished:
+        if not step.metrics["unfinished"]:
             break
+        progressed = step.metrics["unfinished"] < unfinished or step.metrics["gap"] < 0.99 * smallest_gap
+        fruitless = 0 if progressed else fruitless + 1
+        unfinished, smallest_gap = step.metrics["unfinished"], min(smallest_gap, step.metrics["gap"])
+        if fruitless == PATIENCE:
+            raise FitStalledError(f"{unfinished} lines are still not within {tolerance} of their bound")
         lines = step.frame.where(can_improve).selectExpr(
             "group", "centre", "spread", "intercept + shift AS intercept", "slope + turn AS slope"
         )
-    else:
-        logging.getLogger(__name__).warning("%d lines are the best found, but not proven near the optimum", unfinished)
     return first_per_key(reduce(DataFrame.union, tried), ["group"], ["mean_loss"])
 
 

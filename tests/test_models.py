@@ -12,7 +12,7 @@ from farehouse.models import trip_models
 from farehouse.models.anomalies import anomaly_scores
 from farehouse.models.forecast import forecast_demand
 from farehouse.models.hotspots import SERVICE_AREA
-from farehouse.models.robust_line import fare_lines
+from farehouse.models.robust_line import FitStalledError, fare_lines, huber_lines
 from farehouse.queries import models
 from farehouse.schema import PICKUP
 from farehouse.sources.tables import read_trips
@@ -137,6 +137,14 @@ def test_the_forecast_beats_last_weeks_figures_without_seeing_the_future(spark,
     assert_rows(forecast_demand(past, models.BACKTEST_WEEK).drop("actual_trips"), week.drop("actual_trips"))
 
 
+def test_trips_of_any_age_count_in_the_forecast_and_older_ones_for_less(spark):
+    cutoff = datetime(2024, 3, 11)
+    pickups = [cutoff - timedelta(weeks=back, hours=-hour) for hour, back in enumerate((1, 20, 100))]
+    week = forecast_demand(trip_table(spark, *({"pickup_datetime": time} for time in pickups)), cutoff)
+    recent, old, oldest, never = (row.forecast_trips for row in week.orderBy("hour_start").take(4))
+    assert recent > old > oldest > never == 0
+
+
 def test_one_crowded_hour_does_not_carry_into_the_forecast(spark):
     cutoff = datetime(2024, 3, 11)
     pickups = [cutoff - timedelta(weeks=back) for back in (1, 2, 3, 4)] * 3 + [cutoff - timedelta(weeks=2)] * 500
@@ -212,6 +220,12 @@ def test_fare_lines_are_nearly_optimal_on_odd_shapes(either_way):
     assert_lines_are_nearly_optimal(trip_table(either_way, *rows))
 
 
+def test_a_line_that_cannot_be_proven_is_not_returned(spark):
+    points = spark.range(200).selectExpr("0 AS group", "double(id) AS x", "double(id * id % 17) AS y")
+    with pytest.raises(FitStalledError):
+        huber_lines(points, tolerance=-0.5)
+
+
 def test_planted_faults_are_flagged_with_their_reason(trips):
     # The faults are made up: sound trips are copied with one reading falsified.
     sound = trips.dropna().where("rate_code_id = 1 AND fare_amount BETWEEN 7 AND 14")

@@ -9,17 +9,35 @@ from pyspark.sql import functions as F
 
 # Possessive quantifiers keep matching linear, and off the stack, on very long fields.
 _FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WELL_FORMED = rf"r'\A{_FIELD}(?:,{_FIELD})*+\z'"
 
 
 def split_fields(line: str) -> Column:
     """The line's fields, unquoted, or null if it has a stray or unclosed quote."""
     return F.expr(
-        rf"""
+        f"""
         CASE
           WHEN NOT contains({line}, '"') THEN split({line}, ',')
-          WHEN {line} RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z' THEN transform(
+          WHEN {line} RLIKE {_WELL_FORMED} THEN transform(
             regexp_extract_all(concat({line}, ','), '({_FIELD}),', 1),
             field -> if(startswith(field, '"'), replace(substring(field, 2, length(field) - 2), '""', '"'), field))
         END
         """
     )
+
+
+def count_fields(line: str) -> Column:
+    """How many fields ``split_fields`` would give, at a fraction of the cost of making them."""
+
+    def pieces(text: str) -> str:
+        return f"octet_length({text}) - octet_length(replace({text}, ',', '')) + 1"
+
+    outside_quotes = f"""regexp_replace({line}, '"[^"]*+"', '')"""
+    return F.expr(
+        f"""
+        CASE
+          WHEN NOT contains({line}, '"') THEN {pieces(line)}
+          WHEN {line} RLIKE {_WELL_FORMED} THEN {pieces(outside_quotes)}
+        END
+        """
+    )

@@ -154,6 +154,17 @@ def strip_unit(text: str) -> Column:
     return F.expr(f"regexp_replace({text}, {with_unit}, '$1$2')")
 
 
+def read_formatted_number(text: str) -> Column:
+    """A number that may have a dollar sign, thousands separators or a unit, as in ``-$1,234.50`` or ``3.2 miles``.
+
+    Unlike ``read_displayed_number``, this never guesses: any other text, such as ``4,32``, gives null.
+    """
+    grouped = r"[+-]?+[1-9][0-9]{0,2}+(?:,[0-9]{3})++(?:\.[0-9]*+)?+"
+    formatted = _whole(rf"(?:(-?)\$)?({grouped}|{_NUMBER})(?: (?:miles?|USD))?")
+    bare = f"replace(regexp_replace({text}, {formatted}, '$1$2'), ',', '')"
+    return F.when(F.expr(f"{text} RLIKE {formatted}"), read_double(bare))
+
+
 def _figures(text: str) -> str:
     return f"regexp_replace({text}, '[^0-9.-]+', '')"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from farehouse.functions.numbers import money_sum
-from farehouse.functions.parsing import read_displayed_number
+from farehouse.functions.parsing import read_formatted_number
 from farehouse.queries.star import with_star
 from farehouse.reports import dashboard
 from farehouse.sources.tables import read_table, read_trips, trial_warehouse
@@ -103,6 +103,6 @@ def parse_kpi_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def displayed_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each bronze row's distance and total, read the way display text is: ignoring currency signs and units."""
-    amounts = (read_displayed_number(name).alias(name) for name in ("trip_distance", "total_amount"))
+    """Each bronze row's distance and total, also where they have a dollar sign, separators or a unit."""
+    amounts = (read_formatted_number(name).alias(name) for name in ("trip_distance", "total_amount"))
     return read_table(spark, data_dir, "bronze_trips").select("trip_id", *amounts)

@@ -1,6 +1,6 @@
 """The results of ``queries.dashboard`` in DuckDB SQL, from the flat trips so that they check the star as well."""
 
-from farehouse.queries.sql import BAND_LABELS, BAND_ORDER, PAYMENT_LABEL, each, statement
+from farehouse.queries.sql import BAND_LABELS, BAND_ORDER, PAYMENT_LABEL, each, read, statement
 
 
 def hourly(trips: str) -> str:
@@ -135,6 +135,12 @@ PARSE_KPI_RESPONSES = statement(
         FROM kpi_responses""",
 )
 
-DISPLAYED_AMOUNTS = f"""
-    SELECT trip_id, {_displayed("trip_distance")} AS trip_distance, {_displayed("total_amount")} AS total_amount
-    FROM bronze_trips"""
+
+def _formatted(text: str) -> str:
+    bare = f"regexp_replace(regexp_replace(trim({text}), '^(-?)[$]', '\\1'), ' (miles?|USD)$', '')"
+    grouped = rf"regexp_full_match({bare}, '[-+]?[1-9]\d?\d?(,\d\d\d)+(\.\d*)?')"
+    number = read(f"if({grouped}, replace({bare}, ',', ''), {bare})", "double")
+    return f"CASE WHEN {bare} NOT LIKE '% %' THEN {number} END AS {text}"
+
+
+DISPLAYED_AMOUNTS = f"SELECT trip_id, {_formatted('trip_distance')}, {_formatted('total_amount')} FROM bronze_trips"

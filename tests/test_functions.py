@@ -30,6 +30,19 @@ def test_doubles_are_read_strictly(spark):
     check(spark, "string", readable | dict.fromkeys(unreadable), parsing.read_double("x"))
 
 
+def test_formatted_numbers_are_read_without_guessing(spark):
+    readable = {"1.2000000E+01": 12.0, "$1,234.50": 1234.5, " 3.2 miles ": 3.2, "$-5.00": -5.0, "-$1,000,000": -1e6}
+    unreadable = ["4,32", "0,500", "1234,567", "1,234e2", "1.2.3", "-$-5", "$ 5", "3 km", "2024-01-01", "nan miles"]
+    check(spark, "string", readable | dict.fromkeys(unreadable), parsing.read_formatted_number("x"))
+
+
+def test_fields_are_counted_as_they_would_be_split(spark):
+    lines = texts_over('a,"é', 6)
+    assert evaluate(spark, "string", lines, csv.count_fields("x")) == evaluate(
+        spark, "string", lines, F.size(csv.split_fields("x"))
+    )
+
+
 def test_ints_must_be_whole_and_fit_32_bits(spark):
     readable = {"1": 1, "1.0": 1, "1e2": 100, "-0": 0, "2147483647": 2**31 - 1, "-2147483648": -(2**31)}
     check(spark, "string", readable | dict.fromkeys(["1.5", "2147483648", "1e999", "two"]), parsing.read_int("x"))

@@ -7,24 +7,34 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import count_text, dollars_text, miles_text, money_sum
 from farehouse.functions.parsing import read_displayed_count, read_displayed_number
-from farehouse.runtime import computed_once, literal_table
+from farehouse.operators.skew import fits_broadcast, lookup
+from farehouse.runtime import computed_once, literal_table, materialize
 from farehouse.schema import DISTANCE_BANDS
 from farehouse.star import DATETIME, DISTANCE, PAYMENT_TYPE, Star, clock_hour_key
 
 KPI_NAMES = ("total_trips", "total_revenue", "avg_distance")
 
 
+def _has_few_distances(star: Star) -> bool:
+    """Whether distances can be broadcast to the fact. If not, the fact is reduced by their key before it is joined."""
+    return fits_broadcast(star[DISTANCE], star.rows.get(DISTANCE.table))
+
+
 def hourly_stats(star: Star) -> DataFrame:
     """Per pickup hour of the day: trips, mean distance, mean tip and, as ``tip_count``, the sum of tips."""
-    per_clock_hour = star.join(DISTANCE).groupBy(clock_hour_key()).agg(
-        F.expr("count(*) AS trips"),
-        F.expr("sum(trip_distance) AS miles"),
-        F.expr("count(trip_distance) AS measured"),
-        money_sum("tip_amount").alias("tips"),
-        F.expr("count(tip_amount) AS tipped"),
-    )
+    totals = F.expr("count(*) AS trips"), money_sum("tip_amount").alias("tips"), F.expr("count(tip_amount) AS tipped")
     clock_hours = star[DATETIME].where("pick_hour IS NOT NULL").select(clock_hour_key(), "pick_hour").distinct()
-    return per_clock_hour.join(clock_hours, "clock_hour_key").groupBy("pick_hour").agg(
+    if _has_few_distances(star):
+        distances = F.expr("sum(trip_distance) AS miles"), F.expr("count(trip_distance) AS measured")
+        per_clock_hour = star.join(DISTANCE).groupBy(clock_hour_key()).agg(*totals, *distances)
+        sums = per_clock_hour.join(clock_hours, "clock_hour_key")
+    else:
+        hours = materialize(clock_hours)
+        fact = star.fact.select("trip_id", clock_hour_key(), DISTANCE.key, "tip_amount")
+        timed = lookup(fact, hours.frame, ["clock_hour_key"], "inner", table_rows=hours.rows)
+        per_distance = timed.groupBy("pick_hour", DISTANCE.key).agg(*totals).join(star[DISTANCE], DISTANCE.key, "left")
+        sums = per_distance.selectExpr("*", "trip_distance * trips AS miles", "nvl2(trip_distance, trips, 0) measured")
+    return sums.groupBy("pick_hour").agg(
         F.expr("sum(trips) AS trip_count"),
         F.expr("try_divide(sum(miles), sum(measured)) AS avg_trip_distance"),
         money_sum("tips").alias("tip_count"),
@@ -46,17 +56,37 @@ def with_revenue_share(revenue: DataFrame) -> DataFrame:
     return revenue.withColumn("share", positive / F.sum(positive).over(Window.partitionBy()))
 
 
+def _band_figures(star: Star) -> DataFrame:
+    if _has_few_distances(star):
+        return star.join(DISTANCE).groupBy("band_order").agg(
+            F.expr("count(*) AS trips"),
+            F.expr("avg(total_amount) AS avg_total_amount"),
+            F.expr("stddev_samp(total_amount) AS std_total_amount"),
+            F.expr("avg(trip_distance) AS avg_trip_distance"),
+        )
+    moments = star.fact.groupBy(DISTANCE.key).agg(
+        F.expr("count(*) AS trips"),
+        F.expr("count(total_amount) AS priced"),
+        F.expr("avg(total_amount) AS mean"),
+        F.expr("var_pop(total_amount) AS variance"),
+    )
+    per_distance = materialize(moments.join(star[DISTANCE], DISTANCE.key)).frame
+    # One row per band. A band's variance is that within its distances plus that between them.
+    means = per_distance.groupBy("band_order").agg(F.expr("try_divide(sum(priced * mean), sum(priced)) AS band_mean"))
+    squares = "sum(priced * (variance + pow(mean - band_mean, 2)))"
+    return per_distance.join(F.broadcast(means), "band_order").groupBy("band_order").agg(
+        F.expr("sum(trips) AS trips"),
+        F.expr("first(band_mean) AS avg_total_amount"),
+        F.expr(f"sqrt(try_divide({squares}, sum(priced) - 1)) AS std_total_amount"),
+        F.expr("sum(trip_distance * trips) / sum(trips) AS avg_trip_distance"),
+    )
+
+
 def distance_bands(star: Star) -> DataFrame:
     """Per distance band, even an empty one: trips, mean distance, and the mean total with its error bars."""
     layout = {"band_order": "int", "distance_category": "string"}
     bands = literal_table(star.fact.sparkSession, layout, enumerate(DISTANCE_BANDS, 1))
-    per_band = star.join(DISTANCE).groupBy("band_order").agg(
-        F.expr("count(*) AS trips"),
-        F.expr("avg(total_amount) AS avg_total_amount"),
-        F.expr("stddev_samp(total_amount) AS std_total_amount"),
-        F.expr("avg(trip_distance) AS avg_trip_distance"),
-    )
-    return bands.join(per_band, "band_order", "left").selectExpr(
+    return bands.join(_band_figures(star), "band_order", "left").selectExpr(
         "distance_category",
         "band_order",
         "coalesce(trips, 0) AS trip_count",

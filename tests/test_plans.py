@@ -11,7 +11,7 @@ from farehouse.operators.records import valid_rows
 from farehouse.queries import analysis, landing, models, quality, records, star
 from farehouse.reports import dashboard
 from farehouse.sources.tables import read_table, read_trips
-from tests.support import plan_of, tight_session
+from tests.support import assert_rows, plan_of, tight_session
 
 
 @pytest.fixture(scope="module")
@@ -48,6 +48,16 @@ def test_the_hourly_report_reads_few_columns_and_shuffles_no_fact(spark, sample_
     assert not any("_id" in key for key in shuffle_keys(report))
 
 
+def test_with_many_distances_the_fact_is_reduced_before_it_meets_them(spark, sample_dir):
+    session = tight_session(spark, broadcastRows=5000)
+    stored = Star.published(star.with_star(session, sample_dir))
+    many = Star(stored.tables, {**stored.rows, "trip_distance_dim": 5001})
+    above_fact = plan_of(dashboard.hourly_stats(many)).partition("FileScan")[0]
+    assert "partial_count" in above_fact.rpartition("Exchange")[2]
+    for report in (dashboard.hourly_stats, dashboard.distance_bands):
+        assert_rows(report(many), report(stored))
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -4,6 +4,7 @@ import argparse
 import json
 import logging
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,8 @@ ARGUMENTS = {
     },
     "--incremental": {"action": "store_true", "help": "read only changed files, and extend the star"},
     "--time-formats": {"nargs": "+", "default": (), "help": "patterns to accept besides ISO, such as 'M/d/yyyy H:mm'"},
+    "--skip-hidden": {"action": "store_true", "help": "take names that start with . or _ for uploads in progress"},
+    "--retention-days": {"type": float, "default": 30, "help": "how long replaced tables must stay readable"},
     "--every": {"help": "keep running at this interval, such as '1 minute'"},
 }
 
@@ -51,9 +54,9 @@ def load(spark: SparkSession, source: str, warehouse: str, **options) -> DataFra
     return run_load(spark, source, warehouse, **options).count_rows(DATA_TABLES)
 
 
-def follow(spark: SparkSession, source: str, warehouse: str, every: str | None) -> None:
+def follow(spark: SparkSession, source: str, warehouse: str, every: str | None, **options) -> None:
     """Stream newly arrived CSV files into bronze, silver and the star."""
-    follow_folder(Warehouse(spark, warehouse), source, every, to_star=True).awaitTermination()
+    follow_folder(Warehouse(spark, warehouse), source, every, to_star=True, **options).awaitTermination()
 
 
 def check(spark: SparkSession, source: str) -> DataFrame:
@@ -90,10 +93,14 @@ def deduplicate(spark: SparkSession, warehouse: str) -> None:
 
 
 def compact(spark: SparkSession, warehouse: str, table: str) -> None:
-    """Rewrite a table of many small appends, and list the folders that no table uses any more."""
-    opened = _existing(spark, warehouse)
-    opened.compact(table)
-    print(*opened.unused_folders(), sep="\n")
+    """Rewrite a table of many small appends or adopted data as well-sized files, by month where it has one."""
+    _existing(spark, warehouse).compact(table)
+
+
+def expired(spark: SparkSession, warehouse: str, retention_days: float) -> None:
+    """List the folders that only long-replaced tables use, and that can be deleted."""
+    for folder in _existing(spark, warehouse).expire(timedelta(days=retention_days)):
+        print(folder)
 
 
 def history(spark: SparkSession, warehouse: str) -> DataFrame:
@@ -141,14 +148,15 @@ def job(spark: SparkSession, name: str, data_dir: str) -> DataFrame:
 
 
 COMMANDS = {
-    load: ["source", "warehouse", "--on-error", "--incremental", "--time-formats"],
-    follow: ["source", "warehouse", "--every"],
+    load: ["source", "warehouse", "--on-error", "--incremental", "--time-formats", "--skip-hidden"],
+    follow: ["source", "warehouse", "--every", "--on-error", "--time-formats", "--skip-hidden"],
     check: ["source"],
     rebuild: ["warehouse"],
     correct: ["warehouse", "writes"],
     recover: ["warehouse"],
     deduplicate: ["warehouse"],
     compact: ["warehouse", "table"],
+    expired: ["warehouse", "--retention-days"],
     history: ["warehouse"],
     dashboard: ["warehouse"],
     sql: ["warehouse", "statement"],

@@ -1,32 +1,33 @@
 """Comparing delivered or staged records with stored ones.
 
-Only 16-byte digests of the stored side are shuffled, and of a long history only those of the days that matter.
+Only 16-byte digests of the stored side are shuffled.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.parsing import read_time
+from farehouse.operators.bloom import blocks_for, build_filter, probe_filter
 from farehouse.operators.records import clean, distinct_trips, with_text_digest, with_value_digest
-from farehouse.operators.skew import lookup
+from farehouse.operators.skew import fits_broadcast, lookup
 from farehouse.runtime import materialize
 
-# Picking out the relevant days costs a pass over the incoming rows, which pays once history is this much larger.
-LONG_HISTORY = 10
 
+def without_keys_in(rows: DataFrame, stored: DataFrame, key: str, most_rows: int) -> DataFrame:
+    """Those ``rows``, each key once and at most ``most_rows`` in all, whose key a much larger table lacks.
 
-def _pickup_day(rows: DataFrame) -> Column:
-    is_text = dict(rows.dtypes)["pickup_datetime"] == "string"
-    return F.to_date(read_time("pickup_datetime") if is_text else "pickup_datetime").alias("_day")
-
-
-def on_pickup_days(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The stored rows that can equal an incoming one, because they share its pickup day. Either side may be text."""
-    days = materialize(incoming.select(_pickup_day(incoming)).distinct())
-    dated = stored.select("*", _pickup_day(stored))
-    return lookup(dated, days.frame, ["_day"], "semi", table_rows=days.rows, match_nulls=True).drop("_day")
+    Spark cannot broadcast the left side of an anti-join, so it would shuffle every stored key to check a few. The
+    matching stored keys are therefore picked out first: by the rows' own keys if those are few enough to broadcast, and
+    else by a Bloom filter of them. Only a batch too large even for that shuffles the stored keys.
+    """
+    known = stored.select(key)
+    if fits_broadcast(rows, most_rows):
+        known = known.join(F.broadcast(rows.select(key)), key, "semi")
+    elif fits_broadcast(rows, blocks_for(most_rows)):
+        screen = materialize(build_filter(rows.select(key), key, most_rows))
+        known = probe_filter(known, key, screen.frame, screen.rows).where("maybe_known").select(key)
+    return rows.join(known.distinct(), key, "anti")
 
 
 def missing_records(records: DataFrame, bronze: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ from farehouse.functions.parsing import (
     respell_time,
     strip_unit,
 )
-from farehouse.functions.times import time_text
+from farehouse.functions.times import time_text, whole_second
 from farehouse.operators.upsert import first_per_key
 from farehouse.runtime import computed_once
 from farehouse.schema import DOUBLE_COLUMNS, NUMBER_COLUMNS, SOURCE_NAMES, TIMES, TRIP_COLUMNS, TRIP_TYPES
@@ -30,6 +30,11 @@ def clean(trips: DataFrame) -> DataFrame:
     return trips.withColumns({name: clean_double(name) for name in DOUBLE_COLUMNS if name in present})
 
 
+def with_whole_seconds(trips: DataFrame) -> DataFrame:
+    """Typed rows with the fraction of a second cut off whichever of the two times they have, as the star shows them."""
+    return trips.withColumns({name: whole_second(name) for name in TIMES if name in trips.columns})
+
+
 def _marked(raw: DataFrame) -> DataFrame:
     return computed_once(raw, "_plain", are_plain(TRIP_TYPES))
 

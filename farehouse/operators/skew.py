@@ -55,18 +55,6 @@ def broadcast_if_small(table: DataFrame, table_rows: int | None) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(table, table_rows) else table
 
 
-def without_keys_in(rows: DataFrame, stored: DataFrame, key: str, most_rows: int) -> DataFrame:
-    """Those ``rows``, each key once and at most ``most_rows`` in all, whose key a much larger table lacks.
-
-    Spark cannot broadcast the left side of an anti-join, so it would shuffle every stored key to check a few. If the
-    rows are few, their keys are broadcast to pick out the matching stored ones first.
-    """
-    known = stored.select(key)
-    if fits_broadcast(rows, most_rows):
-        known = known.join(F.broadcast(rows.select(key)), key, "semi")
-    return rows.join(known.distinct(), key, "anti")
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,

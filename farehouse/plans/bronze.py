@@ -6,38 +6,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import surrogate_key
-from farehouse.operators.reconcile import LONG_HISTORY, missing_records, on_pickup_days
+from farehouse.operators.reconcile import missing_records
 from farehouse.plans.audit import finish_stage
+from farehouse.plans.history import possible_copies
 from farehouse.runtime import concurrently, materialize
-from farehouse.sources.landing import Delivery, file_versions, open_delivery, read_text
+from farehouse.sources.landing import Delivery, Landing, open_delivery
 from farehouse.sources.warehouse import Part, Warehouse
 
-# When more files than this have changed, the whole folder is read rather than naming them all in a filter.
-MOST_NAMED_FILES = 50_000
-
 
 def next_batch_id(warehouse: Warehouse) -> int:
     """One above every batch in bronze or in the run log, which outlives archived batches."""
-    if not warehouse.rows("bronze") and not warehouse.rows("run_log"):
-        return 1
-    used = warehouse.read("bronze").select("batch_id").union(warehouse.read("run_log").select("batch_id"))
-    return used.agg(F.max("batch_id")).first()[0] + 1
+    return max(warehouse.batches("bronze") | warehouse.batches("run_log"), default=0) + 1
 
 
-def ingest_folder(warehouse: Warehouse, folder: str, *, changed_only: bool = False) -> int:
+def ingest_folder(warehouse: Warehouse, folder: str, *, changed_only: bool = False, skip_hidden: bool = False) -> int:
     """Reconcile a landing folder with bronze. Returns the id of the new batch, which may be empty.
 
     With ``changed_only``, a file is not read again while its size and time of change are as the last such run saw them.
+    With ``skip_hidden``, names that start with a dot or an underscore are taken for uploads in progress.
     """
+    landing = Landing.at(warehouse.spark, folder, skip_hidden)
     if not changed_only:
-        return ingest_text(warehouse, read_text(warehouse.spark, folder))
+        return ingest_text(warehouse, landing.text())
     # Files are noted before they are read, so one that changes in between is read again by the next run.
-    noted = warehouse.write("loaded_files", file_versions(warehouse.spark, folder))
-    changed = warehouse.read_parts("loaded_files", [noted]).subtract(warehouse.read("loaded_files"))
-    text, names = read_text(warehouse.spark, folder), [row.encoded_name for row in changed.take(MOST_NAMED_FILES + 1)]
-    if len(names) <= MOST_NAMED_FILES:
-        text = text.where(F.col("encoded_name").isin(names))
-    return ingest_text(warehouse, text, also_replace=[noted])
+    noted = warehouse.write("loaded_files", landing.versions())
+    names = changed_files(warehouse.read_parts("loaded_files", [noted]), warehouse.read("loaded_files"))
+    return ingest_text(warehouse, landing.text().where(F.col("encoded_name").isin(names)), also_replace=[noted])
+
+
+def changed_files(versions: DataFrame, loaded: DataFrame) -> list[str]:
+    """The encoded names of all files that are not as they were loaded. Spark's own listing holds as many names."""
+    return [row.encoded_name for row in versions.subtract(loaded).collect()]
 
 
 def ingest_text(warehouse: Warehouse, text: DataFrame, also_replace: Sequence[Part] = ()) -> int:
@@ -67,11 +66,8 @@ def ingest_text(warehouse: Warehouse, text: DataFrame, also_replace: Sequence[Pa
 def _write_new(warehouse: Warehouse, delivery: Delivery, batch_id: int) -> Part:
     records = delivery.records("line_id")
     if warehouse.rows("bronze"):
-        stored = warehouse.read("bronze")
         lines, hot = concurrently(warehouse.spark, [delivery.body.count, delivery.hot_records])
-        if warehouse.rows("bronze") > LONG_HISTORY * lines:
-            stored = on_pickup_days(stored, records)
-        records = missing_records(records, stored, hot)
+        records = missing_records(records, possible_copies(warehouse, "bronze", records, lines), hot)
     # Identical records differ by their line, so copies get their own ids without being brought together.
     batch = records.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     return warehouse.write("bronze", batch.withColumn("trip_id", surrogate_key("batch_id", "line_id")))

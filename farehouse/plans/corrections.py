@@ -4,33 +4,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.operators.records import clean
-from farehouse.operators.skew import broadcast_if_small
+from farehouse.operators.skew import broadcast_if_small, join_null_safe
 from farehouse.operators.upsert import WRITE_ORDER, last_per_key, winning_writes
 from farehouse.plans.audit import finish_stage
 from farehouse.plans.gold import extend_star, refresh_star
+from farehouse.plans.issued import swap_keys, write_issued
 from farehouse.runtime import materialize
-from farehouse.sources.warehouse import Warehouse
-from farehouse.star import Dimension
+from farehouse.sources.warehouse import Part, Warehouse
+from farehouse.star import FACT, Dimension
 
 
 def merge_writes(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
     """Apply whole-row writes to silver so that each trip's last write wins. Returns the touched trips as now stored.
 
     Silver remembers which write each row came from, so an older write loses even if it arrives in a later call. Only
-    the parts of silver that hold one of the trips are rewritten.
+    the files of silver that hold one of the trips are rewritten.
     """
     winners = materialize(winning_writes(clean(writes)))
     trip_ids = broadcast_if_small(winners.frame.select("trip_id"), winners.rows)
-    affected = warehouse.parts_holding("silver", trip_ids)
-    unaffected = [part for part in warehouse.parts("silver") if part not in affected]
-    silver = clean(warehouse.read_parts("silver", affected))
+    affected, unaffected = warehouse.take_files("silver", trip_ids)
+    silver = clean(affected)
     rivals = silver.join(trip_ids, "trip_id", "semi").unionByName(winners.frame, allowMissingColumns=True)
     # A row that was never corrected has no write time, and null sorts before every write.
     latest = last_per_key(rivals, ["trip_id"], WRITE_ORDER, stored_batch=F.max("batch_id"))
     touched = latest.drop("batch_id").withColumnRenamed("stored_batch", "batch_id")
     merged = warehouse.write("silver", silver.join(trip_ids, "trip_id", "anti").unionByName(touched))
     finish_stage(warehouse, "correct", None, winners.rows, replace=[merged], keep=unaffected)
-    return warehouse.read("silver").join(trip_ids, "trip_id", "semi")
+    return warehouse.read_parts("silver", [merged]).join(trip_ids, "trip_id", "semi")
 
 
 def apply_corrections(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
@@ -42,17 +42,31 @@ def apply_corrections(warehouse: Warehouse, writes: DataFrame) -> DataFrame:
 def merge_members(warehouse: Warehouse, dimension: Dimension, trips: DataFrame) -> DataFrame:
     """Add the members of clean trips to a dimension whose keys were issued elsewhere, leaving one key per member.
 
-    A member keeps the smallest key it was ever issued. Returns the members with that ``issued_id`` and ``trip_count``.
+    A member keeps the smallest key it was ever issued, also through later appends, corrections and rebuilds. Stored
+    facts that use another of its keys move to that one. Returns the members with ``issued_id`` and ``trip_count``.
     """
-    issued = clean(warehouse.read(dimension.table)).select(*dimension.natural, F.col(dimension.key).alias("issued_id"))
-    used = trips.select(*dimension.natural, F.lit(None).cast("string").alias("issued_id"))
+    key, natural = dimension.key, dimension.natural
+    stored = clean(warehouse.read(dimension.table))
+    listed = stored.select(*natural, F.nullif(key, dimension.key_value()).alias("issued_id"), F.lit(0).alias("trips"))
     members = (
-        issued.unionByName(used)
-        .groupBy(*dimension.natural)
-        .agg(F.min("issued_id").alias("issued_id"), F.expr("count_if(issued_id IS NULL) AS trip_count"))
-        .withColumn(dimension.key, F.coalesce("issued_id", dimension.key_value()))
+        listed.unionByName(trips.select(*natural, F.lit(1).alias("trips")), allowMissingColumns=True)
+        .groupBy(*natural)
+        .agg(F.min("issued_id").alias("issued_id"), F.sum("trips").alias("trip_count"))
+        .withColumn(key, F.coalesce("issued_id", dimension.key_value()))
         .withColumns(dimension.attributes())
     )
-    merged = warehouse.write(f"{dimension.table}_usage", members, home=dimension.table)
-    warehouse.publish(replace=[merged, merged.listed_under(dimension.table)])
-    return warehouse.read(merged.table).select(dimension.key, *dimension.natural, "issued_id", "trip_count")
+    usage = warehouse.write(f"{dimension.table}_usage", members, home=dimension.table)
+    merged = warehouse.read_parts(usage.table, [usage])
+    issued = write_issued(warehouse, dimension, merged.where("issued_id IS NOT NULL"))
+    fact = _follow_merged_keys(warehouse, dimension, stored, merged) if warehouse.rows(FACT) else []
+    warehouse.publish(replace=[usage, usage.listed_under(dimension.table), issued, *fact])
+    return merged.select(key, *natural, "issued_id", "trip_count")
+
+
+def _follow_merged_keys(warehouse: Warehouse, dimension: Dimension, stored: DataFrame, merged: DataFrame) -> list[Part]:
+    """The fact's parts once no fact uses a key that the merge has given up."""
+    key, natural = dimension.key, dimension.natural
+    pairs = join_null_safe(stored, merged.select(*natural, F.col(key).alias("survivor")), natural, "inner")
+    given_up = materialize(pairs.where(f"{key} != survivor").groupBy(key).agg(F.min("survivor").alias("survivor")))
+    affected, untouched = warehouse.take_files(FACT, broadcast_if_small(given_up.frame.select(key), given_up.rows))
+    return [*untouched, warehouse.write(FACT, swap_keys(affected, {key: given_up}))]

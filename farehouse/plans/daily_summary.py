@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.numbers import money_sum
-from farehouse.operators.skew import lookup
+from farehouse.operators.records import clean
 from farehouse.operators.upsert import last_per_key
-from farehouse.runtime import materialize
+from farehouse.plans.history import on_pickup_days
 from farehouse.sources.warehouse import Warehouse
 
 TABLE = "daily_summary"
@@ -41,15 +41,14 @@ def build_summary(warehouse: Warehouse, trips: DataFrame) -> None:
     warehouse.replace(TABLE, _summarize(_dated(trips), warehouse.version))
 
 
-def refresh_summary(warehouse: Warehouse, trips: DataFrame, batch_id: int | None) -> DataFrame:
-    """Write a new version of only those days on which batch ``batch_id`` of ``trips`` has a pickup, however late.
+def refresh_summary(warehouse: Warehouse, batch_id: int | None) -> DataFrame:
+    """Write a new version of only those days on which batch ``batch_id`` of silver has a pickup, however late.
 
     A mean of distinct values cannot be updated by addition, so those days are restated from all of their trips. That
     also makes a repeated refresh harmless. Returns the whole summary, with what the refresh did to each day.
     """
-    dated, batch, version = _dated(trips), F.lit(batch_id), warehouse.version
-    days = materialize(dated.where(F.col("batch_id") == batch).select("pickup_date").distinct())
-    affected = lookup(dated, days.frame, ["pickup_date"], "semi", table_rows=days.rows, match_nulls=True)
+    batch, version = F.lit(batch_id), warehouse.version
+    affected = _dated(clean(on_pickup_days(warehouse, "silver", warehouse.read_batches("silver", [batch_id]))))
     warehouse.publish(append=[warehouse.write(TABLE, _summarize(affected, version))])
     status = F.when(F.col("version") < version, "unchanged").when(F.col("first_batch_id") == batch, "added")
     refreshed = read_summary(warehouse).withColumn("refresh_status", status.otherwise("restated"))

@@ -5,16 +5,19 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from farehouse.operators.reconcile import LONG_HISTORY, on_pickup_days
-from farehouse.operators.records import clean
-from farehouse.operators.skew import broadcast_if_small, without_keys_in
+from farehouse.operators.reconcile import without_keys_in
+from farehouse.operators.records import clean, with_whole_seconds
+from farehouse.operators.skew import broadcast_if_small, join_null_safe
 from farehouse.operators.upsert import upsert
 from farehouse.plans.audit import finish_stage
+from farehouse.plans.history import months_to_open
+from farehouse.plans.issued import IssuedKeys, write_issued
 from farehouse.runtime import Stored, concurrently, literal_table, materialize
 from farehouse.schema import GOLD_TABLES
 from farehouse.sources.warehouse import Part, Warehouse
-from farehouse.star import DATETIME, DIMENSIONS, FACT, Dimension, facts, star_tables
+from farehouse.star import DATETIME, DIMENSIONS, FACT, Dimension, Star
 
 # The parts of silver that the published star stands for. It is empty if the star was changed without silver.
 SOURCES = "modelled_silver"
@@ -25,8 +28,8 @@ def write_star(warehouse: Warehouse, tables: Iterable[str] = tuple(GOLD_TABLES))
 
     Tables that a stopped rebuild finished from the very same silver are kept rather than written again.
     """
-    inputs = " ".join(part.path for table in ("silver", FACT) for part in warehouse.parts(table))
-    plans = star_tables(clean(warehouse.read("silver")))
+    inputs = " ".join(part.path for table in ("silver", *GOLD_TABLES) for part in warehouse.parts(table))
+    plans = IssuedKeys.of(warehouse).star_tables(clean(warehouse.read("silver")))
     return warehouse.write_all({name: plans[name] for name in tables}, hashlib.sha256(inputs.encode()).hexdigest())
 
 
@@ -40,6 +43,26 @@ def rebuild_star(warehouse: Warehouse, run_id: int | None = None) -> bool:
     return True
 
 
+def repair_star(warehouse: Warehouse, inherited: Star) -> None:
+    """Publish the star of all of silver under the keys of an earlier system's star, which may be stale and damaged.
+
+    A value in use keeps the smallest key that the ``inherited`` star has for it, also in later runs. That star knows
+    times only to the second, so pairs of times are told apart to the second here too.
+    """
+    trips = with_whole_seconds(clean(warehouse.read("silver")))
+
+    def kept_keys(dimension: Dimension) -> Part:
+        key, natural = dimension.key, dimension.natural
+        known = inherited[dimension].groupBy(*natural).agg(F.min(key).cast("string").alias(key))
+        in_use = join_null_safe(known, trips.select(*natural).distinct(), natural, "semi")
+        return write_issued(warehouse, dimension, in_use)
+
+    lists = concurrently(warehouse.spark, (partial(kept_keys, dimension) for dimension in DIMENSIONS))
+    parts = warehouse.write_all(IssuedKeys.of(warehouse, lists).star_tables(trips))
+    sources = _sources(warehouse, matches_silver=False)
+    finish_stage(warehouse, "repair", None, warehouse.rows("silver"), replace=parts, keep=[*lists, *sources])
+
+
 def replace_dimensions(warehouse: Warehouse, trips: DataFrame, *dimensions: Dimension) -> list[DataFrame]:
     """Replace only some dimensions by those of clean trips, and return them as stored. No member's key changes."""
     warehouse.publish(replace=warehouse.write_all({each.table: each.members(trips) for each in dimensions}))
@@ -51,14 +74,15 @@ def extend_star(warehouse: Warehouse, run_id: int | None = None) -> bool:
 
     If silver was changed in any way other than by appending, the star is rebuilt after all.
     """
-    modelled = {part.path for part in warehouse.parts(SOURCES)}
+    modelled = {part.path: part.rows for part in warehouse.parts(SOURCES)}
     silver = warehouse.parts("silver")
-    if not modelled or not modelled <= {part.path for part in silver}:
+    if not modelled or not modelled.items() <= {(part.path, part.rows) for part in silver}:
         return rebuild_star(warehouse, run_id)
     added = [part for part in silver if part.path not in modelled]
     trips, rows = clean(warehouse.read_parts("silver", added)), sum(part.rows for part in added)
     if rows:
-        parts = warehouse.write_all({FACT: facts(trips)} | _unseen_members(warehouse, trips, rows))
+        batch = _Batch(warehouse, Stored(trips, rows))
+        parts = warehouse.write_all({FACT: batch.facts} | batch.unseen_members())
     else:
         parts = [Part.empty(table) for table in GOLD_TABLES]
     finished = [] if run_id is None else [run_id]
@@ -68,9 +92,10 @@ def extend_star(warehouse: Warehouse, run_id: int | None = None) -> bool:
 
 def append_to_star(warehouse: Warehouse, trips: DataFrame, trip_rows: int) -> None:
     """Add the facts and dimension members of any ``trip_rows`` typed rows, as far as the star lacks them."""
-    trips = clean(trips)
-    unseen_facts = facts(without_keys_in(trips.dropDuplicates(["trip_id"]), warehouse.read(FACT), "trip_id", trip_rows))
-    parts = warehouse.write_all({FACT: unseen_facts} | _unseen_members(warehouse, trips, trip_rows))
+    batch = _Batch(warehouse, Stored(clean(trips), trip_rows))
+    stored = warehouse.read(FACT, partitions=batch.months)
+    unseen_facts = without_keys_in(batch.facts.dropDuplicates(["trip_id"]), stored, "trip_id", trip_rows)
+    parts = warehouse.write_all({FACT: unseen_facts} | batch.unseen_members())
     finish_stage(warehouse, "gold", None, trip_rows, append=parts, keep=_sources(warehouse, matches_silver=False))
 
 
@@ -79,28 +104,36 @@ def _sources(warehouse: Warehouse, matches_silver: bool = True) -> list[Part]:
     return [part.listed_under(SOURCES) for part in [Part.empty("silver"), *parts]]
 
 
-def _unseen_members(warehouse: Warehouse, trips: DataFrame, trip_rows: int) -> dict[str, DataFrame]:
-    stored = {each: warehouse.read(each.table) for each in DIMENSIONS}
-    if warehouse.rows(DATETIME.table) > LONG_HISTORY * trip_rows:
-        stored[DATETIME] = on_pickup_days(stored[DATETIME], trips)
-    return {each.table: without_keys_in(each.members(trips), stored[each], each.key, trip_rows) for each in DIMENSIONS}
+class _Batch:
+    """Clean trips on their way into the stored star, with their facts and the months of the star that they touch."""
+
+    def __init__(self, warehouse: Warehouse, trips: Stored):
+        self.warehouse, self.trips, self.keys = warehouse, trips, IssuedKeys.of(warehouse)
+        self.facts = self.keys.facts(trips.frame)
+        self.months = months_to_open(warehouse, FACT, self.facts, trips.rows)
+
+    def unseen_in(self, dimension: Dimension) -> DataFrame:
+        stored = self.warehouse.read(dimension.table, partitions=self.months)
+        return without_keys_in(self.keys.members(dimension, self.trips.frame), stored, dimension.key, self.trips.rows)
+
+    def unseen_members(self) -> dict[str, DataFrame]:
+        return {each.table: self.unseen_in(each) for each in DIMENSIONS}
 
 
 def refresh_star(warehouse: Warehouse, trips: DataFrame, *, matches_silver: bool = False) -> DataFrame:
     """Put corrected or new trips, one row per ``trip_id``, into the star so that it equals a full rebuild.
 
     Returns per table how many rows were inserted, updated and deleted. While the corrections are few enough to
-    broadcast, no stored table is shuffled. Only the parts of the fact that hold a corrected trip, and the dimensions
-    that lose a member, are rewritten.
+    broadcast, no stored table is shuffled. Only the files that hold a corrected fact, or a member that is no longer
+    used, are rewritten.
 
     ``matches_silver`` says that silver has these corrections too, so that ``extend_star`` can go on from here.
     """
     before = {table: warehouse.rows(table) for table in GOLD_TABLES}
     corrected = materialize(clean(trips))
-    incoming = facts(corrected.frame)
-    trip_ids = broadcast_if_small(incoming.select("trip_id"), corrected.rows)
-    affected = warehouse.parts_holding(FACT, trip_ids)
-    fact = warehouse.read_parts(FACT, affected)
+    batch = _Batch(warehouse, corrected)
+    incoming, trip_ids = batch.facts, broadcast_if_small(corrected.frame.select("trip_id"), corrected.rows)
+    fact, untouched = warehouse.take_files(FACT, trip_ids)
     replaced, rewritten = concurrently(
         warehouse.spark,
         [
@@ -108,8 +141,8 @@ def refresh_star(warehouse: Warehouse, trips: DataFrame, *, matches_silver: bool
             lambda: warehouse.write(FACT, upsert(fact, incoming, ["trip_id"], corrected.rows)),
         ],
     )
-    new_fact = [*(part for part in warehouse.parts(FACT) if part not in affected), rewritten]
-    refreshes = [partial(_refresh_dimension, warehouse, each, corrected, replaced, new_fact) for each in DIMENSIONS]
+    new_fact = [*untouched, rewritten]
+    refreshes = [partial(_refresh_dimension, batch, each, replaced, new_fact) for each in DIMENSIONS]
     updated, *dimensions = concurrently(warehouse.spark, [replaced.frame.exceptAll(incoming).count, *refreshes])
     members = [part for kept, added in dimensions for part in [*kept, added]]
     warehouse.publish(replace=[*new_fact, *members, *_sources(warehouse, matches_silver)])
@@ -125,17 +158,19 @@ def refresh_star(warehouse: Warehouse, trips: DataFrame, *, matches_silver: bool
 
 
 def _refresh_dimension(
-    warehouse: Warehouse, dimension: Dimension, corrected: Stored, replaced: Stored, new_fact: list[Part]
+    batch: _Batch, dimension: Dimension, replaced: Stored, new_fact: list[Part]
 ) -> tuple[list[Part], Part]:
     """The parts that hold the dimension's surviving members, and the part with its new ones."""
-    stored, key = warehouse.read(dimension.table), dimension.key
-    unseen = without_keys_in(dimension.members(corrected.frame), stored, key, corrected.rows)
-    added = warehouse.write(dimension.table, unseen)
-
-    # Only a member that a replaced fact used can have become unused.
-    released = replaced.frame.select(key).distinct()
-    unused = materialize(without_keys_in(released, warehouse.read_parts(FACT, new_fact), key, replaced.rows))
+    warehouse, table, key = batch.warehouse, dimension.table, dimension.key
+    added = warehouse.write(table, batch.unseen_in(dimension))
+
+    # Only a member that a replaced fact used, and that no corrected one does, can have become unused.
+    used_before, used_now = (rows.select(key).distinct() for rows in (replaced.frame, batch.facts))
+    released = batch.keys.not_issued(dimension, used_before.join(used_now, key, "anti"))
+    months = months_to_open(warehouse, FACT, replaced.frame, replaced.rows) if dimension == DATETIME else None
+    unused = materialize(without_keys_in(released, warehouse.read_parts(FACT, new_fact, months), key, replaced.rows))
     if not unused.rows:
-        return warehouse.parts(dimension.table), added
-    survivors = stored.join(broadcast_if_small(unused.frame, unused.rows), key, "anti")
-    return [warehouse.write(dimension.table, survivors)], added
+        return warehouse.parts(table), added
+    unused_keys = broadcast_if_small(unused.frame, unused.rows)
+    affected, untouched = warehouse.take_files(table, unused_keys, months)
+    return [*untouched, warehouse.write(table, affected.join(unused_keys, key, "anti"))], added

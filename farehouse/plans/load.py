@@ -23,6 +23,7 @@ def run_load(
     on_error: OnError = "quarantine",
     incremental: bool = False,
     time_formats: Sequence[str] = (),
+    skip_hidden: bool = False,
 ) -> Warehouse:
     """Bring the warehouse at ``location`` up to date with ``source_folder``, creating it if need be.
 
@@ -31,10 +32,10 @@ def run_load(
 
     By default every file is read and the star is rebuilt. An ``incremental`` run reads only the files that have changed
     and adds only the new trips to the star, which gives the same tables for a fraction of the work.
-    ``on_error`` and ``time_formats`` are as in ``promote_pending``.
+    ``on_error`` and ``time_formats`` are as in ``promote_pending``, and ``skip_hidden`` as in ``ingest_folder``.
     """
     warehouse = Warehouse(spark, location)
-    batch_id = ingest_folder(warehouse, source_folder, changed_only=incremental)
+    batch_id = ingest_folder(warehouse, source_folder, changed_only=incremental, skip_hidden=skip_hidden)
     warehouse.ensure(*DATA_TABLES)
     promote_pending(warehouse, on_error, batch_id, time_formats)
     update_star = extend_star if incremental else rebuild_star

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.functions.keys import surrogate_key
-from farehouse.operators.reconcile import LONG_HISTORY, new_trips, on_pickup_days
+from farehouse.operators.reconcile import new_trips
 from farehouse.operators.records import (
     clean,
     invalid_rows,
@@ -20,7 +20,8 @@ from farehouse.operators.records import (
 )
 from farehouse.operators.upsert import first_per_key
 from farehouse.plans.audit import finish_stage
-from farehouse.runtime import materialize
+from farehouse.plans.history import possible_copies
+from farehouse.runtime import literal_table, materialize
 from farehouse.schema import LOAD_TABLES
 from farehouse.sources.warehouse import Part, Warehouse
 
@@ -47,7 +48,17 @@ def batch_sizes(raw: DataFrame) -> DataFrame:
 def pending_batches(warehouse: Warehouse) -> dict[int, int]:
     """The row count of each bronze batch that never finished silver, however old. There is one batch per run."""
     finished = warehouse.read("run_log").where("stage = 'silver'")
-    return dict(batch_sizes(warehouse.read("bronze")).join(finished, "batch_id", "anti").collect())
+    stored = literal_table(warehouse.spark, {"batch_id": "bigint"}, zip(warehouse.batches("bronze")))
+    pending = {row.batch_id for row in stored.join(finished, "batch_id", "anti").collect()}
+    return _stored_sizes(warehouse, "bronze", pending)
+
+
+def _stored_sizes(warehouse: Warehouse, table: str, batch_ids: set[int]) -> dict[int, int]:
+    """The row count of each batch. Rows have to be counted only if one of them shares a part with other batches."""
+    parts = [part for part in warehouse.parts(table) if batch_ids.intersection(part.batches)]
+    if any(len(part.batches) > 1 for part in parts):
+        return dict(batch_sizes(warehouse.read_batches(table, batch_ids)).collect())
+    return {batch_id: sum(part.rows for part in parts if part.batches == [batch_id]) for batch_id in batch_ids}
 
 
 def check_batches(raw: DataFrame) -> DataFrame:
@@ -67,7 +78,7 @@ def promote_pending(
     """
 
     def rows_of(batch_ids: Iterable[int]) -> DataFrame:
-        return with_iso_times(warehouse.read("bronze").where(F.col("batch_id").isin(*batch_ids)), time_formats)
+        return with_iso_times(warehouse.read_batches("bronze", batch_ids), time_formats)
 
     pending = pending_batches(warehouse)
     if on_error != "quarantine":
@@ -93,32 +104,31 @@ def promote_staging(warehouse: Warehouse) -> Promotion:
     """Promote the staged rows. With empty staging the stage is skipped, and the warehouse stays as it is."""
     if not warehouse.rows("staging"):
         return Promotion()
-    staging = warehouse.read("staging")
-    staged = dict(batch_sizes(staging).collect())
-    return promote(warehouse, staging, sum(staged.values()), max(staged), finishes=sorted(staged))
+    staged = sorted(warehouse.batches("staging"))
+    return promote(warehouse, warehouse.read("staging"), warehouse.rows("staging"), staged[-1], finishes=staged)
 
 
 def promote(
     warehouse: Warehouse, raw: DataFrame, rows_read: int, run_id: int | None = None, finishes: Sequence[int] = ()
 ) -> Promotion:
-    """Promote any ``rows_read`` bronze rows, and log the batches in ``finishes`` as done.
+    """Promote any ``rows_read`` bronze rows. If they are whole batches, name those in ``finishes`` to log them as done.
 
     Silver and the rejects table are created if they are absent. Repeating a promotion adds nothing to either.
     """
     if rows_read:
-        stored = warehouse.read("silver")
-        if warehouse.rows("silver") > LONG_HISTORY * rows_read:
-            stored = on_pickup_days(stored, raw)
+        stored = possible_copies(warehouse, "silver", raw, rows_read)
         unseen_trips = _as_silver(warehouse, new_trips(valid_rows(raw, "batch_id"), stored))
-        rejects, added = warehouse.write_all({"rejects": _unseen_rejects(warehouse, raw), "silver": unseen_trips})
+        unseen_rejects = _unseen_rejects(warehouse, raw, finishes)
+        rejects, added = warehouse.write_all({"rejects": unseen_rejects, "silver": unseen_trips})
     else:
         rejects, added = Part.empty("rejects"), Part.empty("silver")
     finish_stage(warehouse, "silver", run_id, rows_read, finished_batches=finishes, append=[rejects, added])
     return Promotion(rows_read, rejects.rows, added.rows)
 
 
-def _unseen_rejects(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
-    return invalid_rows(raw).join(warehouse.read("rejects"), "trip_id", "anti")
+def _unseen_rejects(warehouse: Warehouse, raw: DataFrame, batch_ids: Sequence[int] = ()) -> DataFrame:
+    stored = warehouse.read_batches("rejects", batch_ids) if batch_ids else warehouse.read("rejects")
+    return invalid_rows(raw).join(stored, "trip_id", "anti")
 
 
 def _as_silver(warehouse: Warehouse, trips: DataFrame) -> DataFrame:
@@ -152,7 +162,8 @@ def replay_rejects(warehouse: Warehouse) -> DataFrame:
         reread.selectExpr("trip_id", "batch_id", "valid AS recovered", "if(valid, typed, NULL) AS typed")
     ).frame
     recovered = outcome.where("recovered")
-    unseen = new_trips(recovered.select("batch_id", "typed.*"), warehouse.read("silver"))
+    trips = recovered.select("batch_id", "typed.*")
+    unseen = new_trips(trips, possible_copies(warehouse, "silver", trips, warehouse.rows("rejects")))
     remaining, added = warehouse.write_all(
         {"rejects": rejects.join(recovered, "trip_id", "anti"), "silver": _as_silver(warehouse, unseen)}
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.functions.months import pickup_time
 from farehouse.plans import silver
 from farehouse.plans.audit import run_history
 from farehouse.plans.corrections import merge_writes
@@ -94,11 +95,14 @@ def strict_batch_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stages_without_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the silver and gold stages while nothing is staged. Both are skipped, whatever bronze holds."""
-    warehouse = trial_warehouse(spark, data_dir, bronze="bronze_trips")
+    """Run each stage while its input is empty, and count its stored output, which must be as it was."""
+    warehouse = trial_warehouse(spark, data_dir, bronze="bronze_trips", silver="silver_trips")
+    rebuild_star(warehouse)
     silver.promote_staging(warehouse)
+    loaded = warehouse.count_rows(["bronze", "staging", "silver"])
+    warehouse.truncate("silver")
     rebuild_star(warehouse)
-    return warehouse.count_rows(["bronze", "staging", "silver", FACT])
+    return loaded.union(warehouse.count_rows([FACT]))
 
 
 def ensured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,9 +145,27 @@ def silver_dedup_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.remove_copies(trial_warehouse(spark, data_dir, silver="silver_trips")).drop("write_id", "written_at")
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regroup bronze and silver by pickup month, and describe each month of the rewritten tables."""
+    warehouse = trial_warehouse(spark, data_dir, bronze="bronze_trips", silver="silver_trips")
+
+    def months(table: str) -> DataFrame:
+        warehouse.compact(table)
+        rows = warehouse.read(table)
+        timed = rows.select(F.lit(table).alias("table_name"), "batch_id", pickup_time(rows).alias("time"))
+        return timed.groupBy("table_name", F.expr("trunc(date(time), 'month') AS pickup_month")).agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("sort_array(collect_set(batch_id)) AS batch_ids"),
+            F.expr("min(time) AS first_pickup"),
+            F.expr("max(time) AS last_pickup"),
+        )
+
+    return months("bronze").union(months("silver"))
+
+
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarize the earlier batches per day, then bring that up to date with the newest batch."""
-    trips, warehouse = read_trips(spark, data_dir), trial_warehouse(spark)
-    newest = trips.agg(F.max("batch_id")).first()[0]
-    build_summary(warehouse, trips.where(F.col("batch_id") < F.lit(newest)))
-    return refresh_summary(warehouse, trips, newest)
+    warehouse = trial_warehouse(spark, data_dir, silver="silver_trips")
+    newest = max(warehouse.batches("silver"), default=None)
+    build_summary(warehouse, read_trips(spark, data_dir).where(F.col("batch_id") < F.lit(newest)))
+    return refresh_summary(warehouse, newest)

@@ -2,7 +2,7 @@
 
 from farehouse.queries.dashboard_sql import bands, headline, hourly, payments
 from farehouse.queries.landing_sql import STAGED_BY_DELIVERY
-from farehouse.queries.sql import VALUES, checked, each, same, star_sizes, statement
+from farehouse.queries.sql import VALUES, checked, each, read, same, star_sizes, statement
 from farehouse.schema import DOUBLE_COLUMNS, TIMES
 
 WAREHOUSE_FIRST_RUN = statement(f"""
@@ -89,7 +89,8 @@ STRICT_BATCH_LOAD = statement(
 
 STAGES_WITHOUT_INPUT = """
     SELECT 'bronze' AS table_name, count(*) AS row_count FROM bronze_trips
-    UNION ALL SELECT unnest(['staging', 'silver', 'fact_table']), 0"""
+    UNION ALL SELECT 'staging', 0
+    UNION ALL SELECT unnest(['silver', 'fact_table']), count(*) FROM silver_trips"""
 
 ENSURED_TABLES = """
     SELECT 'bronze' AS table_name, count(*) AS row_count, false AS created FROM bronze_trips
@@ -139,3 +140,10 @@ DAILY_SUMMARY_REFRESH = statement("""
            CASE WHEN bool_and(newest) THEN 'added' WHEN bool_or(newest) THEN 'restated'
                ELSE 'unchanged' END AS refresh_status
     FROM (SELECT *, batch_id = max(batch_id) OVER () AS newest FROM trips) GROUP BY 1""")
+
+COMPACT_WAREHOUSE = f"""
+    SELECT table_name, date_trunc('month', pickup)::DATE AS pickup_month, count(*) AS row_count,
+           list_sort(list(DISTINCT batch_id)) AS batch_ids, min(pickup) AS first_pickup, max(pickup) AS last_pickup
+    FROM (SELECT 'silver' AS table_name, batch_id, pickup_datetime AS pickup FROM silver_trips
+          UNION ALL SELECT 'bronze', batch_id, {read("pickup_datetime", "timestamp_ntz")} FROM bronze_trips)
+    GROUP BY 1, 2"""

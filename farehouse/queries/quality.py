@@ -4,9 +4,9 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.quality import keys, raw, rides, trips
+from farehouse.quality import gold, keys, raw, rides, trips
 from farehouse.schema import DROPOFF, PICKUP, TIMES
-from farehouse.sources.tables import read_clean, read_table, read_trips
+from farehouse.sources.tables import read_clean, read_inherited_star, read_table, read_trips
 
 
 def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +20,11 @@ def bronze_silver_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
     return raw.trace_to_silver(*tables)
 
 
+def silver_gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trip traced into an earlier system's star, which exposes what that lacks, invents or shows wrongly."""
+    return gold.trace_to_star(read_trips(spark, data_dir), read_inherited_star(spark, data_dir))
+
+
 def trip_plausibility_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored trips that are well typed but implausible, with each check they fail."""
     return trips.failed_checks(read_trips(spark, data_dir))

@@ -1,7 +1,7 @@
 """The results of ``queries.quality`` in DuckDB SQL."""
 
 from farehouse.queries.analysis_sql import components
-from farehouse.queries.sql import VALUES, cells, each, present, same, statement, usable
+from farehouse.queries.sql import KEYS, VALUES, cells, each, present, same, statement, usable
 from farehouse.queries.star_sql import ISSUED
 from farehouse.schema import CHARGES, DROPOFF, NUMBER_COLUMNS, PICKUP, TIMES, TRIP_COLUMNS
 
@@ -141,3 +141,20 @@ DIMENSION_KEY_AUDIT = statement(
     UNION ALL {_audit("datetime_keys", "moments", TIMES)}""",
     **ISSUED,
 )
+
+_DIFFERING = each("CASE WHEN t.@ IS DISTINCT FROM g.@ THEN '@' END")
+
+SILVER_GOLD_RECONCILIATION = statement(
+    """
+    SELECT trip_id, batch_id, coalesce(fault, if(len(differing) > 0, 'changed', 'equal')) AS status,
+           if(status = 'changed', differing, NULL) AS changed_columns, silver_total, gold_total
+    FROM compared""",
+    resolved="FROM inherited_facts " + " ".join(f"JOIN inherited_{table} USING ({key})" for table, key in KEYS.items()),
+    compared=f"""
+        SELECT coalesce(t.trip_id, f.trip_id) AS trip_id, t.batch_id, t.total_amount AS silver_total,
+               f.total_amount AS gold_total, [name FOR name IN [{_DIFFERING}] IF name IS NOT NULL] AS differing,
+               CASE WHEN t.trip_id IS NULL THEN 'extra' WHEN f.trip_id IS NULL THEN 'missing'
+                    WHEN g.trip_id IS NULL THEN 'unresolved' END AS fault
+        FROM shown_trips t FULL JOIN inherited_facts f ON t.trip_id = f.trip_id
+        LEFT JOIN resolved g ON g.trip_id = f.trip_id""",
+)

@@ -10,8 +10,10 @@ from collections.abc import Iterable, Mapping
 from farehouse.schema import (
     DOUBLE_COLUMNS,
     DROPOFF,
+    INPUT_TABLES,
     INT_COLUMNS,
     MISSING_TOKENS,
+    MONEY_COLUMNS,
     NUMBER_COLUMNS,
     PAYMENT_LABELS,
     PICKUP,
@@ -144,6 +146,29 @@ _ALIGNED = ", ".join(
     present(f"fields[list_position(names, '{source}')]") + f" AS {name}" for name, source in SOURCE_NAMES.items()
 )
 
+KEYS = {
+    "datetime_dim": "datetime_id",
+    "passenger_count_dim": "passenger_count_id",
+    "trip_distance_dim": "trip_distance_id",
+    "payment_type_dim": "payment_type_id",
+    "rate_code_dim": "rate_code_dim_id",
+    "pickup_location_dim": "pickup_loc_id",
+    "dropoff_location_dim": "dropoff_loc_id",
+}
+
+
+def _last_written(table: str, key: str, columns: Iterable[str]) -> str:
+    """A table of the inherited star: each key's last row, with its values as the star shows them."""
+    rows = f"stored_{table}"
+    if rows not in INPUT_TABLES:
+        renamed = f"row_id, member_id AS {key}, code AS {MEMBERS[table][0]}"
+        rows = f"(SELECT {renamed} FROM stored_code_dims WHERE table_name = '{table}')"
+    shown = {name: cleaned(name) for name in DOUBLE_COLUMNS} | {n: f"date_trunc('second', {n}) AS {n}" for n in TIMES}
+    return f"""
+        SELECT {key}, {", ".join(shown.get(name, name) for name in columns)} FROM {rows} WHERE {key} IS NOT NULL
+        QUALIFY row_id = max(row_id) OVER (PARTITION BY {key})"""
+
+
 # Each view may use the ones above it.
 _VIEWS = {
     "trips": f"SELECT * REPLACE ({_CLEAN}) FROM silver_trips",
@@ -167,6 +192,11 @@ _VIEWS = {
     "typed_rows": "SELECT trip_id, batch_id, typed.* FROM raw_rows WHERE valid",
     "new_records": "FROM delivered ANTI JOIN raw_rows USING (spelling)",
     "finished_batches": "SELECT DISTINCT batch_id FROM run_log WHERE stage = 'silver'",
+    "shown_trips": f"SELECT * REPLACE ({WHOLE_SECONDS}) FROM trips",
+    "inherited_facts": _last_written(
+        "fact_table", "trip_id", ["vendor_id", *KEYS.values(), "store_and_fwd_flag", *MONEY_COLUMNS]
+    ),
+    **{f"inherited_{table}": _last_written(table, KEYS[table], member) for table, member in MEMBERS.items()},
 }
 
 

@@ -1,5 +1,6 @@
 """Building, replacing, joining and publishing the star."""
 
+from datetime import timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,12 +9,13 @@ from pyspark.sql import functions as F
 from farehouse.operators.upsert import winning_writes
 from farehouse.plans import gold
 from farehouse.plans.corrections import merge_members
+from farehouse.plans.month_ends import publish_month_ends, surviving_stars
 from farehouse.plans.serving import publish_star
 from farehouse.plans.silver import promote_pending
 from farehouse.quality.keys import attach_issued_keys, star_integrity
 from farehouse.schema import GOLD_TABLES, TRIP_COLUMNS
 from farehouse.sources.database import Database
-from farehouse.sources.tables import read_clean, read_table, read_trips, trial_warehouse
+from farehouse.sources.tables import read_clean, read_inherited_star, read_table, read_trips, trial_warehouse
 from farehouse.sources.warehouse import Warehouse
 from farehouse.star import (
     DATETIME,
@@ -42,11 +44,31 @@ def with_star(spark: SparkSession, data_dir: str, **starts_as: str) -> Warehouse
 
 def silver_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star from all of silver, and return the stored fact with every key resolved."""
+    return _resolved_facts(with_star(spark, data_dir))
+
+
+def _resolved_facts(warehouse: Warehouse) -> DataFrame:
     calendar = [name for name in GOLD_TABLES[DATETIME.table] if name not in RESOLVED_COLUMNS]
-    resolved = Star.published(with_star(spark, data_dir)).join(*DIMENSIONS)
+    resolved = Star.published(warehouse).join(*DIMENSIONS)
     return resolved.select(*RESOLVED_COLUMNS, *calendar, "rate_code_desc", "payment_type_desc")
 
 
+def star_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring an earlier system's damaged star in line with silver under its own keys, and return the resolved fact."""
+    warehouse = trial_warehouse(spark, data_dir, silver="silver_trips")
+    gold.repair_star(warehouse, read_inherited_star(spark, data_dir))
+    new = [F.when(F.col(each.key) == each.key_value(), each.table) for each in DIMENSIONS]
+    return _resolved_facts(warehouse).withColumn("new_members", F.sort_array(F.array_compact(F.array(*new))))
+
+
+def expire_replaced_stars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the star as of each month's last logged run, free those replaced over 30 days ago, and list them all."""
+    log, warehouse = read_table(spark, data_dir, "run_log"), trial_warehouse(spark)
+    published = publish_month_ends(warehouse, read_trips(spark, data_dir), log)
+    warehouse.expire(timedelta(days=30), now=log.agg(F.max("finished_at")).first()[0])
+    return surviving_stars(warehouse, published)
+
+
 def gold_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star over stale location dimensions, and count the rows of the eight tables that replace them."""
     stale = {PICKUP_LOCATION.table: "pickup_keys", DROPOFF_LOCATION.table: "dropoff_keys"}

@@ -4,6 +4,7 @@ from farehouse.queries.sql import (
     BAND,
     BAND_ORDER,
     CALENDAR,
+    KEYS,
     MEMBERS,
     PAYMENT_LABEL,
     RATE_CODE_LABEL,
@@ -21,6 +22,39 @@ SILVER_TO_GOLD_VALUES = statement(f"""
            {RATE_CODE_LABEL} AS rate_code_desc, {PAYMENT_LABEL} AS payment_type_desc
     FROM trips""")
 
+_INHERITED = {
+    table: f"(SELECT min({KEYS[table]}) FROM inherited_{table} m WHERE {same('m', 't', MEMBERS[table])})"
+    for table in sorted(MEMBERS)
+}
+_NEW_MEMBERS = ", ".join(f"if({key} IS NULL, '{table}', NULL)" for table, key in _INHERITED.items())
+
+INHERITED_KEYS = statement(f"""
+    SELECT trip_id, {", ".join(f"{key}::VARCHAR AS {KEYS[table]}" for table, key in _INHERITED.items())}
+    FROM shown_trips t""")
+
+STAR_REPAIR_VALUES = statement(f"""
+    SELECT * EXCLUDE (batch_id), {CALENDAR}, {RATE_CODE_LABEL} AS rate_code_desc, {PAYMENT_LABEL} AS payment_type_desc,
+           [name FOR name IN [{_NEW_MEMBERS}] IF name IS NOT NULL] AS new_members
+    FROM shown_trips t""")
+
+EXPIRE_REPLACED_STARS = statement(
+    """
+    SELECT published_at, last_batch_id, replaced_at,
+           CASE WHEN replaced_at IS NULL THEN 'current'
+                WHEN replaced_at + INTERVAL 720 HOUR < present THEN 'expired'
+                ELSE 'retained' END AS status,
+           fact_rows, if(status = 'expired', 0, 8) AS tables_left,
+           if(status = 'expired', NULL, revenue) AS total_revenue
+    FROM stars, (SELECT max(finished_at) AS present FROM run_log)""",
+    month_ends="""
+        SELECT max(finished_at) AS published_at, max(max(batch_id)) OVER (ORDER BY max(finished_at)) AS last_batch_id
+        FROM run_log WHERE stage = 'gold' GROUP BY date_trunc('month', finished_at)""",
+    stars="""
+        SELECT published_at, last_batch_id, lead(published_at) OVER (ORDER BY published_at) AS replaced_at,
+               count(*) AS fact_rows, coalesce(sum(total_amount), 0) AS revenue
+        FROM month_ends JOIN trips ON batch_id <= last_batch_id GROUP BY 1, 2""",
+)
+
 GOLD_TABLE_SIZES = statement(star_sizes("trips"))
 
 GOLD_EXTEND_NEW_BATCHES = statement(

@@ -75,11 +75,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_measured(frame: DataFrame, path: str, **metrics: Column) -> dict[str, Any]:
-    """Write a new Parquet folder. Returns its row count as ``rows``, plus the given aggregates, from the same job."""
+def write_measured(
+    frame: DataFrame, path: str, folders: Mapping[str, Column] | None = None, /, **metrics: Column
+) -> dict[str, Any]:
+    """Write a new Parquet folder. Returns its row count as ``rows``, plus the given aggregates, from the same job.
+
+    ``folders`` are further columns to partition it by.
+    """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
-    frame.observe(observation, F.expr("count(1) AS rows"), *named).write.parquet(path)
+    observed = frame.observe(observation, F.expr("count(1) AS rows"), *named)
+    writer = observed.withColumns(folders).write.partitionBy(*folders) if folders else observed.write
+    writer.parquet(path)
     return observation.get
 
 

@@ -97,6 +97,8 @@ _RAW = {"trip_id": "string", **dict.fromkeys(TRIP_COLUMNS, "string"), "batch_id"
 _SILVER = {"trip_id": "string", **TRIP_TYPES, "batch_id": "bigint"}
 _WRITE_STAMP = {"trip_id": "string", "write_id": "bigint", "written_at": "timestamp_ntz"}
 _RUN_LOG = {"batch_id": "bigint", "stage": "string", "finished_at": "timestamp_ntz"}
+_FILE_VERSIONS = {"encoded_name": "string", **_counts("size", "modified_millis")}
+_CALENDAR = {f"{side}_{part}": "int" for side in ("pick", "drop") for part in CALENDAR_PARTS}
 
 INPUT_TABLES = {
     "landing_files": {"file_id": "bigint", "file_path": "string", "delivery": "int", "header_line": "string"},
@@ -109,15 +111,37 @@ INPUT_TABLES = {
     "datetime_keys": {"datetime_id": "string", **_typed(*TIMES)},
     "run_log": _RUN_LOG,
     "kpi_responses": {"response_id": "bigint", "fetched_at": "timestamp_ntz", "body": "string"},
+    "stored_fact_table": {
+        "row_id": "bigint",
+        "trip_id": "string",
+        "vendor_id": "int",
+        **_counts("datetime_id", "passenger_count_id", "trip_distance_id", "rate_code_dim_id"),
+        **_counts("pickup_loc_id", "dropoff_loc_id", "payment_type_id"),
+        **_typed("store_and_fwd_flag", *MONEY_COLUMNS),
+    },
+    "stored_datetime_dim": _counts("row_id", "datetime_id") | _typed(*TIMES) | _CALENDAR,
+    "stored_trip_distance_dim": _counts("row_id", "trip_distance_id") | _typed("trip_distance"),
+    "stored_pickup_location_dim": _counts("row_id", "pickup_loc_id") | _typed(*PICKUP),
+    "stored_dropoff_location_dim": _counts("row_id", "dropoff_loc_id") | _typed(*DROPOFF),
+    "stored_code_dims": {
+        "row_id": "bigint",
+        "table_name": "string",
+        "member_id": "bigint",
+        "code": "int",
+        "label": "string",
+    },
 }
 
 LOAD_TABLES = {
     "staging": _RAW,
     "bronze": _RAW,
     "malformed_lines": {"file_name": "string", "line_text": "string", **_counts("copies", "batch_id")},
-    "loaded_files": {"encoded_name": "string", **_counts("size", "modified_millis")},
+    "loaded_files": _FILE_VERSIONS,
+    "followed_files": _FILE_VERSIONS,
+    "file_receipts": {"file_name": "string", **_counts("record_count", "rejected", "reformatted", "new_trips")},
     "rejects": _RAW | {"errors": "array<string>"},
     "silver": _SILVER | _WRITE_STAMP,
+    "refused_rows": {"table_name": "string", "row": "string", "reasons": "array<string>"},
     "run_log": _RUN_LOG,
     "table_audit": {
         "batch_id": "bigint",
@@ -144,7 +168,7 @@ GOLD_TABLES = {
     "datetime_dim": {
         "datetime_id": "string",
         **_typed(*TIMES),
-        **{f"{side}_{part}": "int" for side in ("pick", "drop") for part in CALENDAR_PARTS},
+        **_CALENDAR,
     },
     "passenger_count_dim": {"passenger_count_id": "string", "passenger_count": "int"},
     "trip_distance_dim": {

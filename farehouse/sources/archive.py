@@ -18,14 +18,14 @@ from farehouse.sources.landing import Delivery, describe_headers, is_trip_file
 
 LINE_IDS = ("file_id", "line_no")
 
-_UNSAFE_IN_PATHS = re.compile(r"[%:\x00-\x1f]")
+_UNSAFE_IN_PATHS = re.compile(r"[%\x00-\x1f]")
 
 
 def restored_name(file_path: str, piece: int) -> str:
     """A name for one piece of an archived file. It is a trip file's name exactly if ``file_path`` is."""
     escaped = _UNSAFE_IN_PATHS.sub(lambda found: f"%{ord(found[0]):02X}", file_path)
-    # The prefix keeps a name like ``_a.csv`` from hiding the file, and ``..`` from leading out of the folder.
-    steps = [f"%{step}" if step[:1] in ("", ".", "_") else step for step in escaped.split("/")]
+    # The prefix keeps ``..`` from leading out of the folder.
+    steps = [f"%{step}" if step in ("", ".", "..") else step for step in escaped.split("/")]
     if piece:
         steps[-1] = f"%piece{piece}%{steps[-1]}"
     return "/".join(steps)

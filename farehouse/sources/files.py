@@ -1,7 +1,9 @@
 """File names and small text files on any storage that Spark can reach."""
 
 import uuid
+from collections.abc import Iterator
 
+from py4j.java_gateway import is_instance_of
 from pyspark.sql import SparkSession
 
 
@@ -10,9 +12,14 @@ class Files:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._glob_class = getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")
         path = self._path_class(str(folder))
         self._system = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        # The local file system's checksum layer cannot handle a name with a colon.
+        if is_instance_of(spark.sparkContext._gateway, self._system, "org.apache.hadoop.fs.ChecksumFileSystem"):
+            self._system = self._system.getRawFileSystem()
         self.folder = self._system.makeQualified(path).toString()
+        self._own: set[str] = set()
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -20,6 +27,9 @@ class Files:
     def _locate(self, name: str):
         return self._path_class(self.path(name))
 
+    def uri(self, name: str) -> str:
+        return self._locate(name).toUri().toASCIIString()
+
     def depth(self) -> int:
         """How many folders lie between the file system's root and this folder's files."""
         return self._locate("").depth()
@@ -34,6 +44,27 @@ class Files:
         names = (status.getPath().getName() for status in self._system.listStatus(self._locate(subfolder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def walk(self, subfolder: str = "") -> Iterator[str]:
+        """Every file below a subfolder, hidden ones too."""
+        for status in self._system.listStatus(self._locate(subfolder)):
+            name = subfolder + status.getPath().getName()
+            yield from self.walk(f"{name}/") if status.isDirectory() else [name]
+
+    def sizes(self, pattern: str) -> dict[str, int]:
+        """The size of each file directly in this folder whose name fits a glob pattern, hidden ones too."""
+        found = self._system.listStatus(self._locate(""), self._glob_class(pattern))
+        return {status.getPath().getName(): status.getLen() for status in found if status.isFile()}
+
+    def new_name(self, subfolder: str) -> str:
+        """A random name that nothing has yet."""
+        name = f"{subfolder}/{uuid.uuid4().hex}"
+        self._own.add(name)
+        return name
+
+    def remove_if_own(self, name: str) -> bool:
+        """Remove what is stored under a name, but only if this very object's ``new_name`` gave it out."""
+        return name in self._own and self._system.delete(self._locate(name), True)
+
     def move_in(self, source: str, name: str) -> None:
         """Give the file or folder at the full path ``source`` a name here. An existing name is never replaced."""
         target = self._locate(name)

@@ -4,22 +4,22 @@ A plain ``spark.read.csv`` lines columns up by position, so one reordered file w
 Here the folder is read as text in a single splittable scan, however many files and layouts there are. Each line is
 then joined to its file's header, which says where each trip column is.
 
-A trip file lies directly in the folder and ends in ``.csv``. As everywhere in Spark, names that start with a dot or an
-underscore are not seen, so an upload can use such a name until it is complete.
+A trip file lies directly in the folder and ends in ``.csv``. Its lines end in LF, CRLF or CR. Names that start with a
+dot or an underscore count too, unless ``skip_hidden`` reserves them for uploads in progress.
 """
 
-import logging
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from urllib.parse import unquote, urlsplit
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from farehouse.functions.csv import split_fields
+from farehouse.functions.csv import count_fields, split_fields
 from farehouse.functions.parsing import pick_fields
 from farehouse.operators.records import with_text_digest
 from farehouse.operators.skew import hot_keys, lookup
@@ -27,6 +27,15 @@ from farehouse.runtime import computed_once, literal_table, materialize
 from farehouse.schema import SOURCE_NAMES, TRIP_COLUMNS
 from farehouse.sources.files import Files
 
+# Spark's file stream would otherwise skip, without a word, any file that is a week older than the newest it has seen.
+ANY_AGE = {"maxFileAge": "10000000d"}
+
+# The local file system's checksum layer cannot handle a name with a colon.
+_ANY_NAME = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
+
+_LINES = ("_metadata.file_block_start = 0 AS in_first_block", "value AS line_text")
+_VERSIONS = ("length AS size", "unix_millis(modificationTime) AS modified_millis")
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -40,12 +49,15 @@ class Delivery:
     body: DataFrame
 
     def lines(self) -> DataFrame:
-        """Each line with its ``kind`` (record, malformed or blank), ``is_short`` and the 19 trip columns."""
-        return align_lines(self.body)
+        """Each line with its ``kind`` (record, malformed or blank) and ``is_short``. No line is split for this."""
+        counted = computed_once(self.body, "field_count", count_fields("line_text"))
+        return counted.withColumns({"kind": _kind("field_count"), "is_short": F.expr("field_count < width")})
 
     def records(self, *keep: str) -> DataFrame:
         """The well-formed lines as text rows, with missing fields null, after the columns named in ``keep``."""
-        return self.lines().where("kind = 'record'").selectExpr(*keep, *TRIP_COLUMNS)
+        split = computed_once(self.body, "fields", split_fields("line_text")).where(_kind("size(fields)") == "record")
+        values = (f"picked[{index}] AS {name}" for index, name in enumerate(TRIP_COLUMNS))
+        return split.withColumn("picked", pick_fields("fields", "positions")).selectExpr(*keep, *values)
 
     def hot_records(self) -> list[int]:
         """The ``hot_keys`` among the records' text digests, found without parsing more than a sample of the lines."""
@@ -71,47 +83,64 @@ def describe_headers(files: DataFrame) -> DataFrame:
     return named.withColumns({name: F.expr(text) for name, text in described.items()}).drop("header_line", "names")
 
 
-def align_lines(lines: DataFrame) -> DataFrame:
-    """Classify lines that carry their header's ``width`` and ``positions``, and pick out the trip columns."""
-    kind = """
+def _kind(field_count: str) -> Column:
+    return F.expr(f"""
         CASE
-          WHEN size(fields) = 1 AND trim(line_text) = '' THEN 'blank'
-          WHEN fields IS NOT NULL AND size(fields) <= width THEN 'record'
+          WHEN {field_count} = 1 AND trim(line_text) = '' THEN 'blank'
+          WHEN {field_count} BETWEEN 1 AND width THEN 'record'
           ELSE 'malformed'
-        END"""
-    values = {name: F.expr(f"picked[{index}]") for index, name in enumerate(TRIP_COLUMNS)}
-    split = computed_once(lines, "fields", split_fields("line_text"))
-    picked = split.withColumn("picked", pick_fields("fields", "positions"))
-    aligned = picked.withColumns({"kind": F.expr(kind), "is_short": F.expr("size(fields) < width"), **values})
-    return aligned.drop("fields", "picked", "positions", "width")
+        END""")
 
 
-def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    files = Files(spark, folder)
-    # Recursive lookup stops a subfolder named like ``year=2024`` from being taken for a partition. The filter on the
-    # path then prunes subfolders before any file is opened.
-    rows = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(files.folder)
-    return rows.where(f"_metadata.file_path RLIKE '^[^/]*(//[^/]*)?(/[^/]+){{{files.depth() + 1}}}$'")
+@dataclass(frozen=True)
+class Landing:
+    """The trip files of a folder. Every frame has their URL-encoded names; a filter on those skips files unread."""
 
+    files: Files
+    spark: SparkSession
+    hidden: list[str]
 
-def file_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """The URL-encoded name, size and time of change of each trip file that is not empty. No file is opened."""
-    return _scan(spark, spark.read.format("binaryFile"), folder).selectExpr(
-        "_metadata.file_name AS encoded_name", "length AS size", "unix_millis(modificationTime) AS modified_millis"
-    )
+    @classmethod
+    def at(cls, spark: SparkSession, folder: str, skip_hidden: bool = False) -> "Landing":
+        files = Files(spark, folder)
+        return cls(files, spark, [] if skip_hidden else sorted(files.sizes("{[._]*,}.csv")))
 
+    def text(self, hidden_only: bool = False) -> DataFrame:
+        """Every line, headers included."""
+        return self._read("text", _LINES, hidden_only)
 
-def read_text(spark: SparkSession, folder: str, *, streaming: bool = False, **options) -> DataFrame:
-    """Every line of the folder's trip files, headers included, as a batch or as a stream of newly arrived files.
+    def versions(self, hidden_only: bool = False) -> DataFrame:
+        """The size and time of change of each file that is not empty. No file is opened."""
+        return self._read("binaryFile", _VERSIONS, hidden_only)
 
-    A filter on ``encoded_name`` skips the other files unread.
-    """
-    reader = (spark.readStream if streaming else spark.read).format("text").options(lineSep="\n", **options)
-    return _scan(spark, reader, folder).selectExpr(
-        "_metadata.file_name AS encoded_name",
-        "_metadata.file_block_start = 0 AS in_first_block",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line_text",
-    )
+    def stream(self, **options) -> DataFrame:
+        """The ``text`` of newly arrived files, whatever their age. Spark's file stream cannot see the hidden ones."""
+        return self._visible(self.spark.readStream.format("text").options(**ANY_AGE | options), _LINES)
+
+    def _read(self, kind: str, columns: Sequence[str], hidden_only: bool) -> DataFrame:
+        scans = [] if hidden_only else [self._visible(self.spark.read.format(kind), columns)]
+        scans += [self._hidden(self.spark.read.format(kind), columns)] if self.hidden else []
+        return reduce(DataFrame.union, scans)
+
+    def _visible(self, reader: DataFrameReader | DataStreamReader, columns: Sequence[str]) -> DataFrame:
+        # Recursive lookup stops a subfolder named like ``year=2024`` from being taken for a partition. The filter on
+        # the path then prunes subfolders before any file is opened.
+        rows = reader.options(pathGlobFilter="*.csv", recursiveFileLookup=True, **_ANY_NAME).load(self.files.folder)
+        direct = rows.where(f"_metadata.file_path RLIKE '^[^/]*(//[^/]*)?(/[^/]+){{{self.files.depth() + 1}}}$'")
+        return direct.selectExpr("_metadata.file_name AS encoded_name", *columns)
+
+    def _hidden(self, reader: DataFrameReader, columns: Sequence[str]) -> DataFrame:
+        """Spark passes over hidden names even if asked for them. A Hadoop mount table shows it them in hexadecimal."""
+        links = {name.encode().hex(): self.files.uri(name) for name in self.hidden}
+        table = "landing" + hashlib.sha256(repr(links).encode()).hexdigest()[:32]
+        mounts = {f"fs.viewfs.mounttable.{table}.link./{alias}": uri for alias, uri in links.items()}
+        rows = reader.options(**mounts, **_ANY_NAME).load([f"viewfs://{table}/{alias}" for alias in links])
+        return rows.selectExpr("regexp_replace(_metadata.file_name, '..', '%$0') AS encoded_name", *columns)
+
+
+def read_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the folder's trip files, headers included."""
+    return Landing.at(spark, folder).text()
 
 
 @contextmanager
@@ -126,10 +155,7 @@ def open_delivery(text: DataFrame) -> Iterator[Delivery]:
             .agg(F.min("line_id").alias("header_id"), F.min_by("line_text", "line_id").alias("header_line"))
             .withColumn("file_name", F.expr("url_decode(replace(encoded_name, '+', '%2B'))"))
         )
-        described = describe_headers(first_lines.withColumn("runs_on", F.contains("header_line", F.lit("\r"))))
-        headers = materialize(described, run_on=F.expr("min(if(runs_on, file_name, NULL))"))
-        if name := headers.metrics["run_on"]:
-            logging.getLogger(__name__).warning("%s ends its lines with a bare CR, so they read as its header", name)
+        headers = materialize(describe_headers(first_lines))
         layouts = headers.frame.select("encoded_name", "file_name", "header_id", "width", "positions")
         laid_out = lookup(numbered, layouts, ["encoded_name"], "inner", table_rows=headers.rows)
         body = laid_out.where("line_id != header_id").drop("encoded_name", "in_first_block", "header_id")
@@ -140,8 +166,4 @@ def open_delivery(text: DataFrame) -> Iterator[Delivery]:
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """The relative ``file_path`` of every file below a folder, trip file or not."""
-    files = Files(spark, folder)
-    depth = files.depth()
-    uris = spark.read.option("recursiveFileLookup", True).text(files.folder).inputFiles()
-    paths = [(unquote(urlsplit(uri).path).split("/", depth + 1)[-1],) for uri in uris]
-    return literal_table(spark, {"file_path": "string"}, paths)
+    return literal_table(spark, {"file_path": "string"}, ((path,) for path in Files(spark, folder).walk()))

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farehouse.operators.records import clean
+from farehouse.operators.records import clean, with_whole_seconds
+from farehouse.operators.upsert import last_per_key
 from farehouse.runtime import scratch_folder
 from farehouse.schema import INPUT_TABLES, ddl
 from farehouse.sources.archive import Archive
 from farehouse.sources.warehouse import Warehouse
+from farehouse.star import DIMENSIONS, FACT, PRIMARY_KEYS, Star
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -38,6 +40,23 @@ def read_archive(spark: SparkSession, data_dir: str) -> Archive:
     return Archive(read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landing_lines"))
 
 
+def read_inherited_star(spark: SparkSession, data_dir: str) -> Star:
+    """The star that an earlier system left on storage without keys: of each key, the clean row that it wrote last."""
+    tables = {FACT: read_table(spark, data_dir, "stored_fact_table")}
+    for each in DIMENSIONS:
+        columns = "row_id", each.key, *each.natural
+        if f"stored_{each.table}" in INPUT_TABLES:
+            tables[each.table] = read_table(spark, data_dir, f"stored_{each.table}").select(*columns)
+        else:
+            codes = read_table(spark, data_dir, "stored_code_dims").where(f"table_name = '{each.table}'")
+            tables[each.table] = codes.select("row_id", "member_id", "code").toDF(*columns)
+
+    def current(rows: DataFrame, key: str) -> DataFrame:
+        return with_whole_seconds(clean(last_per_key(rows.dropna(subset=key), [key], ["row_id"]).drop("row_id")))
+
+    return Star({name: current(rows, PRIMARY_KEYS[name]) for name, rows in tables.items()})
+
+
 def trial_warehouse(spark: SparkSession, data_dir: str | None = None, **starts_as: str) -> Warehouse:
     """A new warehouse in scratch storage. ``silver="silver_trips"`` starts its silver table as that input table.
 

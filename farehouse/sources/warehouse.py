@@ -1,30 +1,37 @@
-"""Where the tables live: plain Parquet folders, and a numbered manifest that says which folders are current.
+"""Where the tables live: plain Parquet folders, and a numbered manifest that says which of them are current.
 
-    <root>/<table>/<random name>/part-*.parquet
+    <root>/<table>/<random name>/pickup_month=202401/part-*.parquet
     <root>/_manifests/0000000007.json
 
 A write goes to a new folder that no reader knows of. Publishing adds the next manifest, which switches any number of
-tables at once. So a job that stops at any point leaves the warehouse as it was, nothing is overwritten while it is
-being read, and no data file is ever removed. One job writes at a time; any number may read.
+tables at once. So a job that stops at any point leaves the warehouse as it was, and nothing is overwritten while it is
+being read. One job writes at a time; any number may read.
+
+The tables that grow with every trip are partitioned by pickup month, so a job opens only the months that it touches.
 """
 
 import json
 import re
 import threading
-import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timedelta
 from functools import partial, reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.functions.months import PICKUP_MONTH, key_month, trip_month
 from farehouse.runtime import concurrently, literal_table, write_measured
 from farehouse.schema import GOLD_TABLES, LOAD_TABLES, ddl
 from farehouse.sources.files import Files
 
 FIXED_LAYOUTS = LOAD_TABLES | GOLD_TABLES
+MONTH_OF = {"bronze": trip_month, "silver": trip_month, "fact_table": key_month, "datetime_dim": key_month}
+
 _OWN_FOLDER = re.compile(r"\w+/[0-9a-f]{32}")
+_PARTITION = re.compile(r"\w+=(-?[0-9]+)")
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -33,16 +40,22 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Part:
-    """One finished Parquet folder of a table. ``path`` is relative to the warehouse, unless the part was adopted."""
+    """One finished Parquet folder of a table. ``path`` is relative to the warehouse, unless the part was adopted.
+
+    ``entries`` are what counts of the folder: all of it (the empty name), its partitions, or the single files that a
+    correction has left. ``batches`` are the values of ``batch_id`` that it was written with.
+    """
 
     table: str
     path: str
     rows: int
     columns: dict[str, str]
+    entries: list[str] = field(default_factory=lambda: [""])
+    batches: list[int] = field(default_factory=list)
 
     @classmethod
     def empty(cls, table: str) -> "Part":
-        return cls(table, "", 0, FIXED_LAYOUTS[table])
+        return cls(table, "", 0, FIXED_LAYOUTS[table], entries=[])
 
     @property
     def is_adopted(self) -> bool:
@@ -51,19 +64,33 @@ class Part:
     def listed_under(self, table: str) -> "Part":
         """The same files as a part of another table, all of whose columns they must have."""
         columns = {name: self.columns[name] for name in FIXED_LAYOUTS.get(table, self.columns)}
-        return Part(table, self.path, self.rows, columns)
+        return replace(self, table=table, columns=columns)
+
+    def entries_in(self, partitions: Collection[int] | None) -> list[str]:
+        """The entries that can have rows of these partitions. Adopted data can have any."""
+        if partitions is None or self.is_adopted:
+            return self.entries
+        numbered = {entry: _PARTITION.match(entry) for entry in self.entries}
+        return [entry for entry, number in numbered.items() if not number or int(number[1]) in partitions]
 
 
 class Warehouse:
-    """The tables under ``root`` as they were when this object was made, plus whatever it has published itself."""
+    """The tables under ``root`` as they were when this object was made, plus whatever it has published itself.
+
+    Given a ``version``, it shows the tables as they were then.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None):
         self.spark = spark
         self.files = Files(spark, root)
         self._publishing = threading.Lock()
-        manifests = self.files.names("_manifests")
-        self.version = int(manifests[-1].removesuffix(".json")) if manifests else 0
-        self._tables = json.loads(self.files.read_text(f"_manifests/{manifests[-1]}")) if manifests else {}
+        if version is None:
+            version = max((int(name.removesuffix(".json")) for name in self.files.names("_manifests")), default=0)
+        self.version = version
+        self._tables = self._manifest(version)["tables"] if version else {}
+
+    def _manifest(self, version: int) -> dict:
+        return json.loads(self.files.read_text(f"_manifests/{version:010d}.json"))
 
     def exists(self, table: str) -> bool:
         return table in self._tables
@@ -73,58 +100,111 @@ class Warehouse:
 
     def parts(self, table: str) -> list[Part]:
         entry = self._tables.get(table, {"parts": {}})
-        return [Part(table, path, rows, entry["columns"]) for path, rows in entry["parts"].items()]
+        return [Part(table, path, columns=entry["columns"], **details) for path, details in entry["parts"].items()]
 
     def rows(self, table: str) -> int:
         """The table's size as recorded when it was written. No data is read."""
         return sum(part.rows for part in self.parts(table))
 
-    def read(self, table: str, *, adopted: bool = True) -> DataFrame:
+    def batches(self, table: str) -> set[int]:
+        """The batches that have written to the table. No data is read."""
+        return {batch_id for part in self.parts(table) for batch_id in part.batches}
+
+    def read(self, table: str, *, adopted: bool = True, partitions: Collection[int] | None = None) -> DataFrame:
         """The published rows, or with ``adopted=False`` only those written here.
 
-        A table with a fixed layout reads as empty until it is first written.
+        Given ``partitions``, files of other partitions stay unopened. That is no filter, because adopted data is read
+        whole until it is compacted. A table with a fixed layout reads as empty until it is first written.
         """
-        return self.read_parts(table, [part for part in self.parts(table) if adopted or not part.is_adopted])
+        parts = [part for part in self.parts(table) if adopted or not part.is_adopted]
+        return self.read_parts(table, parts, partitions)
+
+    def read_batches(self, table: str, batch_ids: Iterable[int]) -> DataFrame:
+        """The rows of some batches, from only the parts that have any."""
+        wanted = set(batch_ids)
+        parts = [part for part in self.parts(table) if wanted.intersection(part.batches)]
+        return self.read_parts(table, parts).where(F.col("batch_id").isin(wanted))
 
-    def read_parts(self, table: str, parts: Sequence[Part]) -> DataFrame:
+    def read_parts(self, table: str, parts: Sequence[Part], partitions: Collection[int] | None = None) -> DataFrame:
         """The rows of some parts of a table, published or not."""
-        if not parts:
-            return literal_table(self.spark, FIXED_LAYOUTS.get(table) or self._tables[table]["columns"])
-        paths = [part.path if part.is_adopted else self.files.path(part.path) for part in parts]
-        return self.spark.read.schema(ddl(parts[0].columns)).parquet(*paths)
-
-    def parts_holding(self, table: str, keys: DataFrame) -> list[Part]:
-        """The parts that a change to the rows with these keys may have to rewrite. Only the key columns are read."""
-        parts = self.parts(table)
-        if len(parts) < 2:
-            return parts
-        folder = F.expr("element_at(split(_metadata.file_path, '/'), -2) AS folder")
-        matches = self.read(table).select(*keys.columns, folder).join(keys, keys.columns, "semi")
-        found = {f"{table}/{row.folder}" for row in matches.select("folder").distinct().collect()}
-        elsewhere = bool(found - {part.path for part in parts})
-        return [part for part in parts if part.path in found or (elsewhere and not part.path.startswith(f"{table}/"))]
+        if scans := list(self._scans(parts, partitions)):
+            return reduce(DataFrame.union, (scan.select(*parts[0].columns) for scan in scans))
+        columns = parts[0].columns if parts else FIXED_LAYOUTS.get(table) or self._tables[table]["columns"]
+        return literal_table(self.spark, columns)
+
+    def _folder(self, part: Part) -> str:
+        return part.path if part.is_adopted else self.files.path(part.path)
+
+    def _scans(self, parts: Sequence[Part], partitions: Collection[int] | None) -> Iterator[DataFrame]:
+        """One scan of all own parts, and one of each adopted part, whose folder names may hold columns."""
+        own = [part for part in parts if not part.is_adopted]
+        for group in [*([part] for part in parts if part.is_adopted), own]:
+            if paths := [f"{self._folder(part)}/{entry}" for part in group for entry in part.entries_in(partitions)]:
+                options = {} if group is own or group[0].entries == [""] else {"basePath": group[0].path}
+                yield self.spark.read.options(**options).schema(ddl(group[0].columns)).parquet(*paths)
+
+    def take_files(
+        self, table: str, keys: DataFrame, partitions: Collection[int] | None = None
+    ) -> tuple[DataFrame, list[Part]]:
+        """Prepare a change to the rows with these distinct keys: the rows of just their files, and all other parts.
+
+        Only the key columns are read to find the files, and only in the given ``partitions``.
+        """
+        sizes = {}
+        for scan in self._scans(self.parts(table), partitions):
+            located = scan.select(*keys.columns, "_metadata.file_path")
+            marked = located.join(keys.withColumn("is_wanted", F.lit(True)), keys.columns, "left")
+            files = marked.groupBy("file_path").agg(F.expr("count(*) AS rows"), F.expr("any(is_wanted) AS is_wanted"))
+            for uri, rows, _ in files.where("is_wanted").collect():
+                sizes[unquote(uri).replace(":///", ":/", 1)] = rows
+
+        taken, left = [], []
+        for part in self.parts(table):
+            folder = f"{self._folder(part)}/"
+            held = {path[len(folder) :]: sizes.pop(path) for path in list(sizes) if f"{path}/".startswith(folder)}
+            rest = _entries_without(Files(self.spark, folder), part.entries, held) if held else part.entries
+            taken.append(replace(part, entries=sorted(held)))
+            left.append(replace(part, entries=rest, rows=part.rows - sum(held.values())))
+        if sizes:
+            raise RuntimeError(f"{min(sizes)} was read for {table}, but is in none of its parts")
+        return self.read_parts(table, taken), [part for part in left if part.rows]
 
     def count_rows(self, tables: Iterable[str]) -> DataFrame:
         """``table_name`` and ``row_count``, counted from the published files themselves."""
         counts = (self.read(name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count") for name in tables)
         return reduce(DataFrame.unionByName, counts)
 
-    def write(self, table: str, frame: DataFrame, resume_key: str | None = None, *, home: str | None = None) -> Part:
+    def write(
+        self,
+        table: str,
+        frame: DataFrame,
+        resume_key: str | None = None,
+        *,
+        home: str | None = None,
+        bucket: Column | None = None,
+    ) -> Part:
         """Store rows in a new folder, unseen until they are published.
 
         If a write of this table with the same ``resume_key`` finished earlier, its part is returned and nothing runs.
-        Rows that a longer-lived table will list too belong in the folder of that table, their ``home``.
+        Rows that a longer-lived table will list too belong in the folder of that table, their ``home``. A table that is
+        not partitioned by month can be partitioned by any integer ``bucket``.
         """
         receipt = f"_receipts/{resume_key}-{table}.json"
         if resume_key and self.files.exists(receipt):
             finished = Part(**json.loads(self.files.read_text(receipt)))
-            return finished if self.files.exists(finished.path) else self.write(table, frame, home=home)
+            return finished if self.files.exists(finished.path) else self.write(table, frame, home=home, bucket=bucket)
         if layout := FIXED_LAYOUTS.get(table):
             frame = frame.selectExpr(*layout)
             if dict(frame.dtypes) != layout:
                 raise TypeError(f"{table} holds ({ddl(layout)}), not ({ddl(dict(frame.dtypes))})")
-        path = f"{home or table}/{uuid.uuid4().hex}"
-        part = Part(table, path, write_measured(frame, self.files.path(path))["rows"], dict(frame.dtypes))
+
+        columns, path = dict(frame.dtypes), self.files.new_name(home or table)
+        folders = {} if bucket is None else {"bucket": bucket}
+        if month_of := MONTH_OF.get(home or table):
+            folders = {PICKUP_MONTH: month_of(frame)}
+        measured = write_measured(frame, self.files.path(path), folders, **_batch_list(columns))
+        entries = self.files.names(path) if folders else [""]
+        part = Part(table, path, measured["rows"], columns, entries, sorted(measured.get("batches", [])))
         if resume_key:
             self.files.write_text(receipt, json.dumps(asdict(part)))
         return part
@@ -133,17 +213,19 @@ class Warehouse:
         """``write`` several tables side by side."""
         return concurrently(self.spark, (partial(self.write, *item, resume_key) for item in frames.items()))
 
-    def publish(self, *, replace: Iterable[Part] = (), append: Iterable[Part] = ()) -> None:
-        """Make parts visible in one step. Tables named in ``replace`` lose their earlier parts."""
+    def publish(self, *, replace: Iterable[Part] = (), append: Iterable[Part] = (), at: datetime | None = None) -> None:
+        """Make parts visible in one step, dated now or ``at``. Tables named in ``replace`` lose their earlier parts."""
         replace = list(replace)
         with self._publishing:
             tables = self._tables | {part.table: {"parts": {}} for part in replace}
             for part in [*replace, *append]:
                 earlier = tables.get(part.table, {"parts": {}})["parts"]
-                added = {part.path: part.rows} if part.rows else {}
+                details = {"rows": part.rows, "entries": part.entries, "batches": part.batches}
+                added = {part.path: details} if part.rows else {}
                 tables[part.table] = {"columns": part.columns, "parts": earlier | added}
+            manifest = {"published_at": (at or datetime.now()).isoformat(), "tables": tables}
             try:
-                self.files.write_text(f"_manifests/{self.version + 1:010d}.json", json.dumps(tables, indent=1))
+                self.files.write_text(f"_manifests/{self.version + 1:010d}.json", json.dumps(manifest))
             except FileExistsError as error:
                 raise ConcurrentWriteError(f"{self.files.folder} has moved past version {self.version}") from error
             self.version, self._tables = self.version + 1, tables
@@ -169,17 +251,54 @@ class Warehouse:
 
         def measure(table: str, path: str) -> Part:
             layout, location = FIXED_LAYOUTS[table], Files(self.spark, path).folder
-            return Part(table, location, self.spark.read.schema(ddl(layout)).parquet(location).count(), layout)
+            data = self.spark.read.schema(ddl(layout)).parquet(location)
+            rows, batches = data.agg(F.count("*"), _batch_list(layout).get("batches", F.array())).first()
+            return Part(table, location, rows, layout, batches=sorted(batches))
 
         self.publish(append=concurrently(self.spark, (partial(measure, *item) for item in paths.items())))
 
     def compact(self, table: str) -> None:
-        """Rewrite a table that has grown by many small appends as one folder of well-sized files."""
-        if len(self.parts(table)) > 1:
-            self.replace(table, self.read(table).hint("rebalance"))
+        """Rewrite a table of many small appends, or of adopted data, as one partitioned folder of well-sized files."""
+        parts, rows = self.parts(table), self.read(table)
+        if len(parts) > 1 or any(part.is_adopted for part in parts):
+            month = {PICKUP_MONTH: MONTH_OF[table](rows)} if table in MONTH_OF else {}
+            self.replace(table, rows.withColumns(month).hint("rebalance", *month).drop(*month))
 
     def unused_folders(self) -> list[str]:
-        """Data folders that no current table refers to, for a retention policy to expire once no job is running."""
+        """Data folders that no current table refers to. That includes those of a write that is still running."""
         current = {part.path for table in self._tables for part in self.parts(table)}
         written = (f"{table}/{name}" for table in self.files.names() for name in self.files.names(table))
         return [self.files.path(path) for path in written if _OWN_FOLDER.fullmatch(path) and path not in current]
+
+    def expire(self, retention: timedelta, now: datetime | None = None) -> list[str]:
+        """Free the folders that only versions replaced more than ``retention`` ago refer to. Adopted data stays.
+
+        Only folders that this very object has written are removed. Those of earlier runs are returned instead, for
+        whoever manages the storage to delete.
+        """
+        horizon = (now or datetime.now()) - retention
+        needed, expired, is_retained = set(), set(), True
+        for manifest in map(self._manifest, range(self.version, 0, -1)):
+            paths = (path for table in manifest["tables"].values() for path in table["parts"])
+            (needed if is_retained else expired).update(filter(_OWN_FOLDER.fullmatch, paths))
+            is_retained = datetime.fromisoformat(manifest["published_at"]) >= horizon
+        stored = filter(self.files.exists, sorted(expired - needed))
+        return [self.files.path(path) for path in stored if not self.files.remove_if_own(path)]
+
+
+def _batch_list(columns: Collection[str]) -> dict[str, Column]:
+    return {"batches": F.collect_set("batch_id")} if "batch_id" in columns else {}
+
+
+def _entries_without(folder: Files, entries: Sequence[str], files: Collection[str]) -> list[str]:
+    """Entries for the same data but for some files. Only the folders that lose a file are spelled out."""
+    opened = {""} | {name[:place] for name in files for place, character in enumerate(name) if character == "/"}
+
+    def remaining(entry: str) -> Iterator[str]:
+        if entry in opened and entry not in files:
+            for name in folder.names(entry):
+                yield from remaining(f"{entry}/{name}".lstrip("/"))
+        elif entry not in files:
+            yield entry
+
+    return [kept for entry in entries for kept in remaining(entry)]

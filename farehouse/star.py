@@ -119,6 +119,13 @@ class Star:
         tables = star_tables(trips, dimensions) | {name: table.frame for name, table in stored.items()}
         return cls(tables, {name: table.rows for name, table in stored.items()})
 
+    @classmethod
+    def stored(cls, tables: Mapping[str, DataFrame]) -> "Star":
+        """A star of any plans, each computed once and counted."""
+        results = concurrently(tables[FACT].sparkSession, (partial(materialize, plan) for plan in tables.values()))
+        named = list(zip(tables, results, strict=True))
+        return cls({name: table.frame for name, table in named}, {name: table.rows for name, table in named})
+
     @property
     def fact(self) -> DataFrame:
         return self.tables[FACT]

@@ -1,6 +1,8 @@
 """Streams of whole-row writes that arrive late, twice or tied."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,30 +11,34 @@ from farehouse.functions.numbers import LARGEST_EXACT_AMOUNT, money_sum
 from farehouse.operators.records import clean
 from farehouse.operators.skew import broadcast_if_small
 from farehouse.operators.upsert import WRITE_ORDER, winning_writes
-from farehouse.runtime import Stored, concurrently, materialize
+from farehouse.runtime import Stored, concurrently, literal_table, materialize
 from farehouse.schema import PAYMENT_LABELS
 from farehouse.sources.warehouse import Part, Warehouse
 from farehouse.streaming.runner import start_stream
 
 LATEST_WRITES = "latest_writes"
+ORIGINAL_PAYMENTS = "original_payments"
 CORRECTED_PAYMENTS = "corrected_payments"
+PAYMENT_BUCKETS = "payment_buckets"
 REVENUE_LEDGER = "revenue_ledger"
 
 _PAYMENT = ("trip_id", *WRITE_ORDER, "payment_type", "total_amount")
 
 
-def _merged_parts(warehouse: Warehouse, table: str, winners: Stored) -> list[Part]:
+def _merged_parts(warehouse: Warehouse, table: str, winners: Stored, bucket: Column | None = None) -> list[Part]:
     """The parts of a keyed table after a micro-batch.
 
     Rewriting the table for every small batch would take quadratic time. So winners are appended until they amount to a
     quarter of the table, and only then merged into it. ``current_rows`` settles the rest while reading.
     """
     parts = warehouse.parts(table)
-    if not parts:
-        return [warehouse.write(table, winners.frame)]
-    if 4 * (winners.rows + sum(part.rows for part in parts[1:])) < parts[0].rows:
-        return [*parts, warehouse.write(table, winners.frame)]
-    return [warehouse.write(table, winning_writes(warehouse.read(table).unionByName(winners.frame)))]
+    if not parts or 4 * (winners.rows + sum(part.rows for part in parts[1:])) < parts[0].rows:
+        return [*parts, _write(warehouse, table, winners.frame, bucket)]
+    return [_write(warehouse, table, winning_writes(warehouse.read(table).unionByName(winners.frame)), bucket)]
+
+
+def _write(warehouse: Warehouse, table: str, rows: DataFrame, bucket: Column | None) -> Part:
+    return warehouse.write(table, rows if bucket is None else rows.repartition(bucket), bucket=bucket)
 
 
 def current_rows(warehouse: Warehouse, table: str = LATEST_WRITES) -> DataFrame:
@@ -69,21 +75,36 @@ def _balance(postings: DataFrame) -> DataFrame:
     return postings.groupBy("payment_type", "outsize_amount").agg(*totals).where("trips > 0")
 
 
-def follow_revenue(warehouse: Warehouse, writes: DataFrame, every: str | None = None) -> StreamingQuery:
+def _bucket(buckets: int) -> Column:
+    return F.expr(f"pmod(xxhash64(trip_id), {buckets})")
+
+
+def _open_ledger(warehouse: Warehouse, buckets: int) -> None:
+    silver = clean(warehouse.read("silver").select(*_PAYMENT))
+    layout = literal_table(warehouse.spark, {"buckets": "bigint"}, [(buckets,)])
+    opening = warehouse.write_all({REVENUE_LEDGER: _balance(_postings(silver, 1)), PAYMENT_BUCKETS: layout})
+    warehouse.publish(replace=[*opening, _write(warehouse, ORIGINAL_PAYMENTS, silver, _bucket(buckets))])
+
+
+def follow_revenue(
+    warehouse: Warehouse, writes: DataFrame, every: str | None = None, bucket_rows: int = 1_000_000
+) -> StreamingQuery:
     """Keep revenue by payment type right while writes correct silver's trips. Read it with ``corrected_revenue``.
 
     Each micro-batch takes back what the touched trips had contributed and adds their new versions. A late or replayed
-    write leaves a trip's version as it was, so the two cancel. Silver itself must not change while this stream is used.
+    write leaves a trip's version as it was, so the two cancel.
+
+    The first start copies silver's payments into buckets of about ``bucket_rows`` by a hash of the trip id, and a
+    micro-batch opens only the buckets of its own trips. Later changes to silver are not seen.
     """
-    silver = clean(warehouse.read("silver").select(*_PAYMENT))
     if not warehouse.exists(REVENUE_LEDGER):
-        warehouse.replace(REVENUE_LEDGER, _balance(_postings(silver, 1)))
+        _open_ledger(warehouse, warehouse.rows("silver") // bucket_rows + 1)
+    bucket = _bucket(warehouse.read(PAYMENT_BUCKETS).first().buckets)
 
     def correct(batch: DataFrame, _: int) -> None:
-        winners = materialize(winning_writes(batch))
-        known = silver
-        if warehouse.exists(CORRECTED_PAYMENTS):
-            known = known.unionByName(warehouse.read(CORRECTED_PAYMENTS))
+        winners = materialize(winning_writes(batch), buckets=F.collect_set(bucket))
+        tables, wanted = filter(warehouse.exists, (ORIGINAL_PAYMENTS, CORRECTED_PAYMENTS)), winners.metrics["buckets"]
+        known = reduce(DataFrame.unionByName, (warehouse.read(table, partitions=set(wanted)) for table in tables))
         touched = broadcast_if_small(winners.frame.select("trip_id"), winners.rows)
         before = winning_writes(known.join(touched, "trip_id", "semi"))
         after = winning_writes(before.unionByName(winners.frame))
@@ -92,7 +113,7 @@ def follow_revenue(warehouse: Warehouse, writes: DataFrame, every: str | None =
             warehouse.spark,
             [
                 lambda: warehouse.write(REVENUE_LEDGER, _balance(postings)),
-                lambda: _merged_parts(warehouse, CORRECTED_PAYMENTS, winners),
+                lambda: _merged_parts(warehouse, CORRECTED_PAYMENTS, winners, bucket),
             ],
         )
         warehouse.publish(replace=[ledger, *versions])

@@ -1,34 +1,63 @@
 """The three load stages as streams. They run the batch code on each micro-batch, with the tables as their state."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.plans.bronze import ingest_text
+from farehouse.plans.bronze import changed_files, ingest_text
 from farehouse.plans.gold import append_to_star, extend_star
-from farehouse.plans.silver import promote, promote_pending
+from farehouse.plans.receipts import issue_receipts
+from farehouse.plans.silver import OnError, promote, promote_pending
 from farehouse.runtime import materialize
-from farehouse.sources.landing import read_text
+from farehouse.sources.landing import Landing
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.runner import start_stream
 
 
 def follow_folder(
-    warehouse: Warehouse, folder: str, every: str | None = None, *, to_star: bool = False, **options
+    warehouse: Warehouse,
+    folder: str,
+    every: str | None = None,
+    *,
+    to_star: bool = False,
+    on_error: OnError = "quarantine",
+    time_formats: Sequence[str] = (),
+    skip_hidden: bool = False,
+    receipts: bool = False,
+    **options,
 ) -> StreamingQuery:
     """Carry each CSV file that appears in a folder through bronze into silver, and with ``to_star`` on into the star.
 
-    ``options`` go to the file source, such as ``maxBytesPerTrigger``. A file that is edited after it was read is not
-    seen again; the batch load picks up such edits.
+    ``on_error``, ``time_formats`` and ``skip_hidden`` are as in ``run_load``. ``options`` go to the file source, such
+    as ``maxBytesPerTrigger``. Edits to a file that was read already are left to the batch load. With ``receipts``,
+    each file gets a row in the table ``file_receipts``.
     """
+    spark = warehouse.spark
 
     def load(text: DataFrame, _: int) -> None:
+        landing = Landing.at(spark, folder, skip_hidden)
+        versions = materialize(landing.versions(hidden_only=True)).frame if landing.hidden else None
+        hidden = changed_files(versions, warehouse.read("followed_files")) if landing.hidden else []
+        if hidden:
+            text = text.union(landing.text(hidden_only=True).where(F.col("encoded_name").isin(hidden)))
+        if receipts:
+            issue_receipts(warehouse, landing, text, time_formats)
+        if text.isEmpty():
+            return
         batch_id = ingest_text(warehouse, text)
-        promote_pending(warehouse, run_id=batch_id)
+        promote_pending(warehouse, on_error, batch_id, time_formats)
         if to_star:
             extend_star(warehouse, batch_id)
+        if hidden:
+            warehouse.replace("followed_files", versions)
 
-    lines = read_text(warehouse.spark, folder, streaming=True, **options)
-    return start_stream(warehouse, "landing", lines, load, every)
+    lines = Landing.at(spark, folder, skip_hidden=True).stream(**options)
+    # Hidden files start no micro-batch by themselves. This second source starts one per trigger, and adds no line.
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    silent = ticks.where("value < 0").selectExpr("string(value)", "false", "string(value)")
+    return start_stream(warehouse, "landing", lines.union(silent), load, every)
 
 
 def follow_bronze(warehouse: Warehouse, raw: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from farehouse.runtime import literal_table, scratch_folder, scratch_scope
 from farehouse.session import parallelism
 from farehouse.sources.files import Files
+from farehouse.sources.landing import ANY_AGE
 from farehouse.sources.warehouse import Warehouse
 
 # State without a watermark only grows, so it is kept on disk rather than on the executors' heaps.
@@ -61,16 +62,17 @@ def start_stream(
 def replay(table: DataFrame, follow: Callable[[DataFrame], StreamingQuery], drops: int = 2) -> None:
     """Backfill a streaming job from a stored table.
 
-    All rows arrive, spread over ``drops`` drops in no particular order. The job is started for each drop and stops
-    after it, so every drop but the first resumes from saved progress.
+    All rows arrive, spread over ``drops`` drops in no particular order; copies of a row can come in different drops.
+    The job is started for each drop and stops after it, so every drop but the first resumes from saved progress.
     """
     spark = table.sparkSession
     holding, feed = Files(spark, f"{scratch_folder(spark, 'drops')}/rows"), Files(spark, scratch_folder(spark, "feed"))
-    table.withColumn("drop", F.expr(f"pmod(hash(*), {drops})")).write.partitionBy("drop").parquet(holding.folder)
+    dealt = table.withColumn("drop", F.expr(f"pmod(hash(monotonically_increasing_id()), {drops})"))
+    dealt.write.partitionBy("drop").parquet(holding.folder)
     for drop in range(drops):
         if holding.exists(f"drop={drop}"):
             feed.move_in(holding.path(f"drop={drop}"), str(drop))
         else:
             literal_table(spark, dict(table.dtypes)).write.parquet(feed.path(str(drop)))
-        stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", True).parquet(feed.folder)
+        stream = spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **ANY_AGE).parquet(feed.folder)
         follow(stream).awaitTermination()

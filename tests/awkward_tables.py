@@ -5,6 +5,7 @@ import random
 from datetime import datetime, timedelta
 
 from farehouse.schema import DOUBLE_COLUMNS, DROPOFF, INT_COLUMNS, PICKUP, SOURCE_NAMES, TIMES, TRIP_COLUMNS
+from farehouse.star import DIMENSIONS
 from tests.support import HEADER, ORDINARY_TRIP
 
 CLOCKS_FORWARD, CLOCKS_BACK = datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30)
@@ -104,6 +105,28 @@ def _line(text: dict, header: str | None) -> str:
     return ",".join('"' + field.replace('"', '""') + '"' if {",", '"'} & set(field) else field for field in fields)
 
 
+def _inherited_star(rng: random.Random, silver: list[dict]) -> dict[str, list[dict]]:
+    """A star of some of the trips, with lost, doubled and overwritten keys and facts."""
+    trips = [*silver[100:], *(_varied(rng, trip, SOME_VALUES, 2) for trip in silver[90:120])]
+    trips += [silver[0] | {"trip_id": trip_id} for trip_id in ("unknown", None)]
+    tables = {"stored_fact_table": [dict(trip) for trip in trips], "stored_code_dims": [{"table_name": "other_dim"}]}
+    for dimension in DIMENSIONS:
+        keys, members = {}, []
+        for fact in tables["stored_fact_table"]:
+            value = repr([fact[name] for name in dimension.natural])
+            if value not in keys or rng.random() < 0.02:
+                keys[value] = rng.randrange(-99, 20_000)
+                members += [fact | {dimension.key: keys[value]}] * rng.choice([0, *[1] * 20, 2])
+            fact[dimension.key] = keys[value] if rng.random() < 0.99 else None
+        members += [rng.choice(trips) | {dimension.key: key} for key in (None, rng.choice([*keys.values()]))]
+        if dimension.natural[0] in INT_COLUMNS:
+            coded = ({"member_id": row[dimension.key], "code": row[dimension.natural[0]]} for row in members)
+            tables["stored_code_dims"] += [row | {"table_name": dimension.table, "label": "wrong"} for row in coded]
+        else:
+            tables[f"stored_{dimension.table}"] = members
+    return {name: [row | {"row_id": number} for number, row in enumerate(rows)] for name, rows in tables.items()}
+
+
 def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     start = ORDINARY_TRIP["pickup_datetime"]
@@ -178,6 +201,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         (4, "silver"),
         (12, "silver"),
     ]
+    gold_runs = [(0, -40), (2, -20), (1, -10), (1, 5), (4, 55), (4, 55), (7, 70)]
     return {
         "silver_trips": silver,
         "bronze_trips": stored([some_text() for _ in range(300)], "b", [1, 2, 4, 9]) + stored(sound, "c", [3, 10, 11]),
@@ -193,6 +217,8 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
         "run_log": [
             {"batch_id": batch, "stage": stage, "finished_at": CLOCKS_FORWARD + timedelta(hours=192, minutes=10 * n)}
             for n, (batch, stage) in enumerate(log)
-        ],
+        ]
+        + [{"batch_id": batch, "stage": "gold", "finished_at": start + timedelta(days)} for batch, days in gold_runs],
         "kpi_responses": [{"response_id": n, "fetched_at": start, "body": body} for n, body in enumerate(bodies)],
+        **_inherited_star(rng, silver),
     }

@@ -64,7 +64,8 @@ def job_results(request, spark):
     pool, results = ThreadPoolExecutor(4), {}
     for item in filter(_runs_behind, request.session.items):
         job, tables = item.callspec.params["job"], item.callspec.params["tables"]
-        results[job, tables] = pool.submit(run, job, tables, request.getfixturevalue(tables))
+        if (job, tables) not in results:
+            results[job, tables] = pool.submit(run, job, tables, request.getfixturevalue(tables))
     yield results
     pool.shutdown(cancel_futures=True)
 

@@ -1,6 +1,7 @@
 """Changing stored tables in place, and doing so twice."""
 
 import math
+from dataclasses import replace
 from datetime import datetime
 
 import pytest
@@ -11,11 +12,13 @@ from farehouse.plans import gold, silver
 from farehouse.plans.corrections import apply_corrections, merge_members, merge_writes
 from farehouse.plans.daily_summary import build_summary, refresh_summary
 from farehouse.plans.serving import publish_star
+from farehouse.quality.keys import star_integrity
 from farehouse.queries import star, star_sql
+from farehouse.runtime import literal_table
 from farehouse.schema import GOLD_TABLES
 from farehouse.sources.database import Database
 from farehouse.sources.tables import read_table, read_trips, trial_warehouse
-from farehouse.star import PICKUP_LOCATION
+from farehouse.star import PICKUP_LOCATION, Star
 from tests.support import assert_rows, raw_table, rows_of, run_sql, trip_table
 
 
@@ -86,6 +89,43 @@ def test_merging_the_same_positions_again_keeps_every_key(spark, awkward_dir):
     assert_rows(warehouse.read("pickup_location_dim"), first.drop("trip_count"))
 
 
+def test_issued_keys_outlast_every_way_of_changing_the_star(either_way, tmp_path):
+    warehouse = with_silver(either_way, tmp_path, {}, {"pickup_latitude": 1.0})
+    gold.rebuild_star(warehouse)
+    issued = [("k1", 40.75, -73.98), ("k2", 40.75, -73.98), *((f"k{n}", float(n), -73.98) for n in range(3, 10))]
+    table = PICKUP_LOCATION.table
+    warehouse.publish(append=[warehouse.write(table, literal_table(either_way, GOLD_TABLES[table], issued))])
+
+    def assert_keys_hold(*used):
+        members = rows_of(warehouse.read(table))
+        assert set(members) >= {issued[0], *issued[2:]} and len({member[1:] for member in members}) == len(members)
+        keys = [key for (key,) in rows_of(warehouse.read("fact_table").select("pickup_loc_id"))]
+        assert set(keys) <= {member[0] for member in members} and [key for key in keys if key[0] == "k"] == [*used]
+
+    merge_members(warehouse, PICKUP_LOCATION, warehouse.read("silver"))
+    assert_keys_hold("k1")
+    silver.promote(warehouse, raw_table(either_way, {"pickup_latitude": "3"}), 1)
+    gold.extend_star(warehouse)
+    assert_keys_hold("k1", "k3")
+    write = {"trip_id": "t0000", "write_id": 1, "written_at": datetime(2024, 2, 1), "pickup_latitude": 4.0}
+    apply_corrections(warehouse, trip_table(either_way, write, table="trip_rewrites"))
+    assert_keys_hold("k3", "k4")
+    assert_star_equals_a_rebuilt_one(warehouse)
+    gold.append_to_star(warehouse, trip_table(either_way, {"trip_id": "late", "pickup_latitude": 5.0}), 1)
+    assert_keys_hold("k3", "k4", "k5")
+
+
+def test_the_integrity_check_counts_each_kind_of_fault(spark):
+    sound = Star.over(trip_table(spark, *({"pickup_latitude": float(n // 3)} for n in range(12))), *star.DIMENSIONS)
+    members = sound[PICKUP_LOCATION]
+    # Faults made up for the test: one doubled key, two members without trips, and a lost member with three facts.
+    unused = literal_table(spark, GOLD_TABLES[PICKUP_LOCATION.table], [("a", 8.0, 8.0), ("b", 9.0, 9.0)])
+    damaged = members.where("pickup_latitude > 0").union(members.where("pickup_latitude = 1")).union(unused)
+    found = star_integrity(Star({**sound.tables, PICKUP_LOCATION.table: damaged}))
+    others = [(each.table, 1, 0, 0, 0) for each in star.DIMENSIONS if each != PICKUP_LOCATION]
+    assert_rows(found, [(PICKUP_LOCATION.table, 5, 1, 2, 3), *others])
+
+
 def test_removing_copies_again_removes_nothing(spark, awkward_dir):
     warehouse = trial_warehouse(spark, awkward_dir, silver="silver_trips")
     first, second = (silver.remove_copies(warehouse) for _ in range(2))
@@ -94,9 +134,9 @@ def test_removing_copies_again_removes_nothing(spark, awkward_dir):
 
 
 def test_refreshing_the_daily_summary_twice_changes_nothing(spark, awkward_dir):
-    warehouse, trips = trial_warehouse(spark), read_trips(spark, awkward_dir)
-    build_summary(warehouse, trips.where("batch_id < 7"))
-    first, second = (refresh_summary(warehouse, trips, 7) for _ in range(2))
+    warehouse = trial_warehouse(spark, awkward_dir, silver="silver_trips")
+    build_summary(warehouse, read_trips(spark, awkward_dir).where("batch_id < 7"))
+    first, second = (refresh_summary(warehouse, 7) for _ in range(2))
     assert_rows(second, first)
 
 
@@ -121,6 +161,24 @@ def test_publishing_replaces_keyed_tables_and_logs_refused_rows(spark, tmp_path)
         warehouse.read("rate_code_dim").write.jdbc(database.url, "rate_code_dim", mode="append")
 
 
+def test_rows_that_the_database_rejects_are_logged_and_a_failed_publish_changes_nothing(spark, tmp_path):
+    odd = [{"trip_id": "t0002"}, {"store_and_fwd_flag": "No"}, {}, {"passenger_count": 99_999}]
+    warehouse = with_silver(spark, tmp_path, *odd, *[{}] * 4)
+    gold.rebuild_star(warehouse)
+    narrow = {"store_and_fwd_flag": "VARCHAR(1)", "passenger_count": "SMALLINT"}
+    database = replace(Database.from_session(spark, or_embedded=True), column_types=narrow)
+
+    assert ("fact_table", 8, 3, 5) in rows_of(publish_star(warehouse, database))
+    refused = rows_of(warehouse.read("refused_rows").selectExpr("get_json_object(row, '$.trip_id')", "reasons[0]"))
+    expected = {"t0001": "truncation", "t0002": "duplicate key", "t0003": "member", None: "outside the range"}
+    assert len(refused) == 4 and all(expected[trip_id] in reason for trip_id, reason in refused)
+
+    # The database has no such type, so this fails at the fact, after all dimensions are loaded.
+    with pytest.raises(Py4JJavaError):
+        publish_star(warehouse, replace(database, column_types={"store_and_fwd_flag": "VARCHAR(99999)"}))
+    assert (database.count("fact_table"), database.count("passenger_count_dim")) == (5, 1)
+
+
 def test_every_row_of_an_awkward_star_is_published_or_refused(spark, awkward_dir):
     sizes = dict(rows_of(run_sql(awkward_dir, star_sql.GOLD_TABLE_SIZES)))
     database = Database.from_session(spark, or_embedded=True)

@@ -7,7 +7,7 @@ import importlib
 
 import pytest
 
-from farehouse.queries import all_jobs
+from farehouse.queries import all_jobs, star, star_sql
 from farehouse.queries.sql import cleaned
 from farehouse.schema import TIMES
 from farehouse.star import DIMENSIONS
@@ -31,7 +31,9 @@ def assert_sound_key(result, key, data_dir):
         scoped = result.select([name for name in ("side", "dimension", key) if name in result.column_names])
         assert len(set(rows_of(scoped))) == result.num_rows
         return
-    values = (name if name in TIMES else cleaned(name) for name in dimension.natural)
+    # A repaired star, which says where its keys are new, tells times apart only to the second.
+    time = "date_trunc('second', {})" if "new_members" in result.column_names else "{}"
+    values = (time.format(name) if name in TIMES else cleaned(name) for name in dimension.natural)
     trips = run_sql(data_dir, f"SELECT trip_id, {', '.join(values)} FROM silver_trips")
     members = {row[0]: row[1:] for row in rows_of(trips)}
     pairs = {(value, members[trip_id]) for trip_id, value in rows_of(result.select(["trip_id", key]))}
@@ -53,3 +55,12 @@ def test_job_matches_sql(request, job_results, tables, job, statement, whole):
     assert_rows(stated, expected)
     for key in generated:
         assert_sound_key(actual, key, data_dir)
+
+
+@pytest.mark.background
+@pytest.mark.parametrize("job", [star.star_repair])
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_a_repaired_star_keeps_the_smallest_inherited_keys(request, job_results, tables, job):
+    repaired = {fact["trip_id"]: fact for fact in job_results[job, tables].result().to_pylist()}
+    for inherited in run_sql(request.getfixturevalue(tables), star_sql.INHERITED_KEYS).to_pylist():
+        assert all(repaired[inherited["trip_id"]][name] == key for name, key in inherited.items() if key is not None)

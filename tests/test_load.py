@@ -48,7 +48,7 @@ def loaded(spark, tmp_path_factory):
     write_csv(folder / "a.csv", *LINES[:5])
     backwards = [",".join(["note", *reversed(line.split(","))]) for line in (HEADER, *LINES[5:])]
     write_csv(folder / "b.csv", *backwards[1:], header=backwards[0])
-    for ignored in ("notes.txt", "c.CSV", "old/d.csv", "year=2024/e.csv", "_uploading.csv"):
+    for ignored in ("notes.txt", "c.CSV", "old/d.csv", "year=2024/e.csv", "old/_f.csv"):
         write_csv(folder / ignored, csv_line(vendor_id=9))
     return run_load(spark, folder, tmp_path_factory.mktemp("warehouse"))
 
@@ -223,10 +223,34 @@ def test_a_file_cut_into_many_splits_loses_only_its_first_line(spark, source, tm
     assert bronze.select("trip_id").distinct().count() == 103
 
 
-def test_a_file_with_bare_carriage_returns_is_not_passed_over_in_silence(spark, source, caplog):
-    (source / "old.csv").write_bytes("\r".join([HEADER, *LINES]).encode())
-    with open_delivery(read_text(spark, source)):
-        assert "old.csv ends its lines with a bare CR" in caplog.text
+@pytest.mark.parametrize("changed_only", [False, True])
+def test_every_trip_file_is_loaded_and_reported_whatever_its_name_and_line_ends(spark, source, warehouse, changed_only):
+    line_ends = {"a.csv": "\r", "_b.csv": "\n", ".c é[1].csv": "\r\n", "9:00.csv": "\n", "_9:0.csv": "\r", ".csv": "\n"}
+    for vendor, (name, end) in enumerate(line_ends.items()):
+        (source / name).write_bytes(end.join([HEADER, csv_line(vendor_id=vendor), 'x"', ""]).encode())
+    ingest_folder(warehouse, source, changed_only=changed_only)
+    assert_rows(warehouse.read("bronze").select("vendor_id", "total_amount"), [(str(n), "13.3") for n in range(6)])
+    assert_rows(warehouse.read("malformed_lines").select("file_name"), [(name,) for name in line_ends])
+    report = file_report(spark, source).select("file_path", "record_count", "malformed_count")
+    assert_rows(report, [(name, 1, 1) for name in line_ends])
+    assert {path.name for path in source.iterdir()} == line_ends.keys()
+
+
+def test_hidden_names_can_be_reserved_for_uploads_in_progress(source, warehouse):
+    for vendor, name in enumerate(["a.csv", "_b.csv", ".c.csv"]):
+        write_csv(source / name, csv_line(vendor_id=vendor))
+    ingest_folder(warehouse, source, skip_hidden=True)
+    assert warehouse.rows("bronze") == 1
+
+
+def test_archived_rows_do_not_come_back_however_many_files_change(source, warehouse):
+    write_csv(source / "old.csv", csv_line(vendor_id=-1))
+    ingest_folder(warehouse, source, changed_only=True)
+    warehouse.truncate("bronze")
+    for number in range(60):
+        write_csv(source / f"{'_' * (number % 2)}{number}.csv", csv_line(vendor_id=number))
+    ingest_folder(warehouse, source, changed_only=True)
+    assert_rows(warehouse.read("staging").select("vendor_id"), [(str(number),) for number in range(60)])
 
 
 def test_lines_keep_their_ids_when_their_cached_blocks_are_lost(spark, source):

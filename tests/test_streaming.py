@@ -1,6 +1,7 @@
 """A micro-batch that was stored but not yet marked as done is run again after a restart, and must change nothing."""
 
 import math
+import os
 import time
 from datetime import datetime
 from functools import partial
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from farehouse import Warehouse
 from farehouse.schema import GOLD_TABLES
 from farehouse.streaming import corrections, loads, reports
+from farehouse.streaming.runner import replay, start_stream
 from tests.support import assert_rows, csv_line, raw_table, trip_table, write_csv
 
 
@@ -104,12 +106,41 @@ def test_a_running_stream_picks_up_files_as_they_arrive(spark, tmp_path):
     landing.mkdir()
     query = loads.follow_folder(warehouse, landing, every="200 milliseconds")
     try:
-        for vendor in (1, 2):
-            write_csv(landing / "_uploading.csv", csv_line(), csv_line(vendor_id=vendor))
-            (landing / "_uploading.csv").rename(landing / f"{vendor}.csv")
+        for vendor, name in enumerate(["1.csv", "2.csv", "_3.csv"], 1):
+            write_csv(landing / "uploading.part", csv_line(), csv_line(vendor_id=vendor))
+            (landing / "uploading.part").rename(landing / name)
             deadline = time.monotonic() + 120
             while warehouse.rows("silver") < vendor and time.monotonic() < deadline:
-                query.processAllAvailable()
+                query.awaitTermination(0.2)
             assert (warehouse.rows("bronze"), warehouse.rows("silver")) == (vendor + 1, vendor)
     finally:
         query.stop()
+
+
+def test_files_of_any_age_name_and_time_format_are_loaded_once_across_restarts(spark, tmp_path):
+    for years, name in enumerate(["a.csv", "late 10:00.csv", "_hidden.csv", None]):
+        if name:
+            write_csv(tmp_path / "landing" / name, csv_line(pickup_datetime=f"1/{years + 1}/2024 9:30"))
+            os.utime(tmp_path / "landing" / name, (time.time() - years * 366 * 86400,) * 2)
+        warehouse = Warehouse(spark, tmp_path / "warehouse")
+        loads.follow_folder(warehouse, tmp_path / "landing", time_formats=["M/d/yyyy H:mm"]).awaitTermination()
+    assert_rows(warehouse.read("silver").selectExpr("day(pickup_datetime)", "batch_id"), [(1, 1), (2, 2), (3, 3)])
+    assert warehouse.batches("run_log") == {1, 2, 3}
+
+
+def test_a_stream_can_be_told_to_fail_on_invalid_rows(spark, tmp_path):
+    write_csv(tmp_path / "landing" / "a.csv", csv_line(), csv_line(vendor_id="two"))
+    warehouse = Warehouse(spark, tmp_path / "warehouse")
+    with pytest.raises(StreamingQueryException, match="Invalid rows per batch"):
+        loads.follow_folder(warehouse, tmp_path / "landing", on_error="fail").awaitTermination()
+    assert not warehouse.rows("silver")
+
+
+def test_a_replay_sends_copies_of_a_row_in_different_drops(spark, tmp_path):
+    warehouse, sizes = Warehouse(spark, tmp_path), []
+
+    def follow(rows):
+        return start_stream(warehouse, "copies", rows, lambda batch, _: sizes.append(batch.count()), None)
+
+    replay(spark.range(40).selectExpr("'same' AS value"), follow)
+    assert len(sizes) == 2 and min(sizes) > 0 and sum(sizes) == 40

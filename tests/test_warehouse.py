@@ -1,4 +1,5 @@
 import shutil
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -65,6 +66,24 @@ def test_compacting_keeps_the_rows_and_removes_no_file(spark, tmp_path):
     assert all(map(Path.exists, files))
 
 
+def test_expiry_removes_only_what_this_run_wrote_and_lists_what_earlier_ones_did(spark, tmp_path):
+    raw_table(spark, {}).write.parquet(str(tmp_path / "elsewhere"))
+    earlier = Warehouse(spark, tmp_path)
+    earlier.adopt({"bronze": str(tmp_path / "elsewhere")})
+    earlier.compact("bronze")
+    warehouse, written, start = Warehouse(spark, tmp_path), [], datetime.now()
+    for days in (2, 3, 4):
+        written.append(warehouse.write("bronze", warehouse.read("bronze")))
+        warehouse.publish(replace=written[-1:], at=start + timedelta(days))
+    unpublished, (inherited,) = warehouse.write("bronze", raw_table(spark, {})), earlier.parts("bronze")
+
+    for _ in range(2):
+        assert warehouse.expire(timedelta(days=6), start + timedelta(10)) == [warehouse.files.path(inherited.path)]
+        stored = [(tmp_path / part.path).exists() for part in (inherited, *written, unpublished)]
+        assert stored == [True, False, True, True, True] and (tmp_path / "elsewhere").exists()
+    assert Warehouse(spark, tmp_path, warehouse.version - 1).read("bronze").count() == 1
+
+
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     (path, *_) = runtime.materialize(spark.range(3)).frame.inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in path

@@ -22,7 +22,7 @@ from farehouse.runtime import literal_table, materialize
 
 
 class Placement(NamedTuple):
-    """Pieces ``first`` up to ``stop`` of one length go to consecutive sequences, ``each`` of them from ``offset`` on."""
+    """Pieces ``first`` up to ``stop`` of one length go to consecutive sequences: ``each`` from ``offset`` on."""
 
     length: int
     first: int
@@ -107,8 +107,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     placements = Plan(counts, capacity).placements
     plan = literal_table(pieces.sparkSession, dict.fromkeys(Placement._fields, "bigint"), placements)
     numbered = scan_stored(stored, ["length"], ["doc_id", "piece"], number=RowsBefore())
-    placed = numbered.join(broadcast_if_small(plan, len(placements)), "length").where("first <= number AND number < stop")
-    return placed.selectExpr(
+    placed = numbered.join(broadcast_if_small(plan, len(placements)), "length")
+    return placed.where("first <= number AND number < stop").selectExpr(
         "row.*",
         "first_sequence + (number - first) DIV each AS sequence_id",
         "offset + (number - first) % each * length AS offset",
@@ -116,7 +116,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble(packed: DataFrame) -> DataFrame:
-    """The training sequences of packed pieces that carry their ``ids``: those joined, and which documents they are of."""
+    """The training sequences of packed pieces that carry their ``ids``: those joined, and whose they are."""
     parts = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))
     return parts.selectExpr(
         "sequence_id",

@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farehouse.llm import decontamination, language, licenses, packing, pii, quality, sharding, simhash, substrings, warc
+from farehouse.llm import (
+    decontamination,
+    language,
+    licenses,
+    packing,
+    pii,
+    quality,
+    sharding,
+    simhash,
+    substrings,
+    warc,
+)
 from farehouse.llm.batches import whole_text
 from farehouse.llm.license_texts import KEY_PHRASES
 from farehouse.llm.pii_labelers import BASE_KINDS
@@ -108,7 +119,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _texts(spark, data_dir)
     found = pii.find_pii(docs, pii.train(docs)).withColumn("base", F.filter("pii", lambda span: span.is_base))
     counts = [f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS]
-    return found.selectExpr("doc_id", *counts, f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('pii')} AS spans")
+    lists = f"sha2({listed('base')}, 256) AS base_sha256", f"{listed('pii')} AS spans"
+    return found.selectExpr("doc_id", *counts, *lists)
 
 
 def sequence_layout(docs: DataFrame) -> DataFrame:

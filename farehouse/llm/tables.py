@@ -8,7 +8,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, with ``DOCUMENT_COLUMNS``. ``lang`` is a label that may be missing, and ``n_chars`` a text's length."""
+    """The corpus, with ``DOCUMENT_COLUMNS``. ``lang`` is an optional label, and ``n_chars`` the text's length."""
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 

@@ -31,8 +31,8 @@ def test_matching_statistics_and_end_positions_match_brute_force(seed):
     for end, (state, length) in enumerate(automaton.matching_statistics(text), 1):
         assert length == max(n for n in range(end + 1) if any(text[end - n : end] in s for s in sequences))
         match = text[end - length : end]
-        ends = [(n, at) for n, s in enumerate(sequences) for at in range(len(s) + 1) if match and s[:at].endswith(match)]
-        assert sorted(automaton.ends[state]) == ends
+        ends = [(n, at) for n, s in enumerate(sequences) for at in range(len(s) + 1) if s[:at].endswith(match)]
+        assert sorted(automaton.ends[state]) == (ends if match else [])
 
 
 def test_every_place_of_a_phrase_is_found_also_inside_longer_matches(spark):
@@ -49,7 +49,8 @@ def test_every_place_of_a_phrase_is_found_also_inside_longer_matches(spark):
     assert len(found) == len(rows)
     for row in found:
         assert row.n_words == len(plain_words(row.text))
-        assert sorted((s.start, s.label) for s in row.licenses if s.template < len(phrases)) == places(row.text, phrases)
+        spans = [(span.start, span.label) for span in row.licenses if span.template < len(phrases)]
+        assert sorted(spans) == places(row.text, phrases)
 
 
 @pytest.mark.parametrize("label, notice", NOTICES)

@@ -101,7 +101,8 @@ def test_an_empty_table_needs_no_sequence(spark):
 
 def test_the_sample_is_packed_tightly(spark, sample_dir):
     found = queries.packed_pieces(spark, sample_dir)
-    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces_of(sample_rows(sample_dir), queries.TOKENIZER, 4096)]
+    pieces = pieces_of(sample_rows(sample_dir), queries.TOKENIZER, 4096)
+    expected = [(*piece, zlib.crc32(ids)) for *piece, ids in pieces]
     assert_rows(found.drop("sequence_id", "offset"), expected)
     loads = checked_loads(found.select("sequence_id", "offset", "length").collect())
     assert loads[-1] <= 4096 and len(loads) <= sum(loads) / 4096 + 2

@@ -30,7 +30,7 @@ def measured(doc_id, text):
 
 
 def test_measurements_match_brute_force_on_odd_rows(spark):
-    rows = [*odd_rows(), (1, "a b c\n\n \na b c\n \na b c\r\nx <y>"), (2, "a a a a"), (3, "a a a"), (4, "ab c d a bc d")]
+    rows = [*odd_rows(), *enumerate(["a b c\n\n \na b c\n \na b c\r\nx <y>", "a a a a", "a a a", "ab c d a bc d"])]
     assert_rows(quality.measure(documents(spark, rows)).select(MEASUREMENTS), [measured(*row) for row in rows])
 
 

@@ -74,7 +74,8 @@ def test_an_empty_table_has_no_shards(spark):
 
 def test_the_sample_fills_all_shards_evenly(spark, sample_dir):
     found = queries.shard_assignments(spark, sample_dir)
-    expected = [(n, len(text.encode()) + 8, zlib.crc32(text.encode()), "bytes", None) for n, text in sample_rows(sample_dir)]
+    texts = {doc_id: text.encode() for doc_id, text in sample_rows(sample_dir)}
+    expected = [(doc_id, len(data) + 8, zlib.crc32(data), "bytes", None) for doc_id, data in texts.items()]
     assert_rows(found.drop("shard", "slot"), expected)
     loads = dict(found.groupBy("shard").sum("size").collect())
     assert loads.keys() == set(range(24)) and max(loads.values()) < 1.05 * sum(loads.values()) / 24

@@ -5,7 +5,7 @@ each other, from which expectation-maximisation estimates how reliable each one
 every pattern a probability of being personal data, and a logistic span classifier is trained on those. A second pass
 applies the classifier.
 
-Evidence is a few small numbers, so there are at most 9 * 3^6 * 2^6 patterns however large the corpus is.
+Evidence is a few small numbers, so there are at most 3^6 * 2^6 patterns per kind however large the corpus is.
 """
 
 from collections import Counter

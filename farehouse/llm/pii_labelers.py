@@ -12,7 +12,7 @@ FOR, ABSTAIN, AGAINST = 1, 0, -1
 
 # Well-formed candidates of these kinds are always reported.
 BASE_KINDS = ("email", "ip", "card", "phone")
-KINDS = (*BASE_KINDS, "local_phone", "ssn", "iban", "secret", "name")
+KINDS = (*BASE_KINDS, "card_among_digits", "local_phone", "ssn", "iban", "secret", "name")
 
 _UPPER, _LOWER = "[A-ZÀ-ÖØ-Þ]", "[a-zß-öø-ÿ]"
 
@@ -25,6 +25,7 @@ FINDERS = {
         ("ip", "[0-9]", r"([0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3})"),
         ("card", "[0-9]", r"([0-9](?:[ -]?[0-9]){12,}+)"),
         ("phone", "[0-9]", r"(\+[0-9][ ().0-9-]+[0-9])"),
+        ("card_among_digits", "[0-9]", r"([0-9](?<![0-9]{2})[0-9]{3}(?:[0-9]{12}|(?:[ -][0-9]{4}){3}))(?![0-9])"),
         ("local_phone", "[0-9]", r"((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})"),
         ("ssn", "[0-9]", r"([0-9]{3}-[0-9]{2}-[0-9]{4})"),
         ("iban", "[0-9]", r"([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?)"),
@@ -58,13 +59,15 @@ KEY_PREFIXES = ("AIza", "AKIA", "ASIA", "gho_", "ghp_", "github_pat_", "glpat-",
 TOLL_FREE_CODES = ("800", "833", "844", "855", "866", "877", "888")
 
 # Words that announce each kind, and words that announce some other number or code.
+_CARD_CUES = "amex card carte credit debit karte mastercard tarjeta visa"
 _PHONE_CUES = "call cell fax mobile phone tel telefon telephone teléfono téléphone"
 CUES = {
     kind: frozenset(words.split())
     for kind, words in {
         "email": "contact correo courriel email mail write",
         "ip": "address client host ip login",
-        "card": "amex card carte credit debit karte mastercard tarjeta visa",
+        "card": _CARD_CUES,
+        "card_among_digits": _CARD_CUES,
         "phone": _PHONE_CUES,
         "local_phone": _PHONE_CUES,
         "ssn": "security social ssn taxpayer",
@@ -124,7 +127,7 @@ def well_formed(candidate: Candidate) -> int:
             return FOR
         case "ip":
             valid = all(len(short := part.lstrip("0")) <= 3 and int(short or 0) <= 255 for part in value.split("."))
-        case "card":
+        case "card" | "card_among_digits":
             valid = 14 <= len(digits) <= 19 and passes_luhn(digits)
         case "phone":
             valid = 10 <= len(digits) <= 15
@@ -157,7 +160,7 @@ def listed_head(candidate: Candidate) -> int:
             return _vote(mailbox.partition(".")[0] in GIVEN_NAMES, against=mailbox in ROLE_MAILBOXES)
         case "ip":
             return _vote(against=value.startswith(PRIVATE_NETWORKS))
-        case "card":
+        case "card" | "card_among_digits":
             return _vote(against=not value.startswith(CARD_ISSUERS))
         case "local_phone":
             return _vote(against=candidate.digits.startswith(TOLL_FREE_CODES))

@@ -23,6 +23,7 @@ KEY = "9f3c1b7e5d2a48c6b0e9d7f1a3c5e8b2d4f6a1c3"
 REDACTED = {
     "😀 write to ann.lee@example.com or 203.0.113.7": "😀 write to [EMAIL] or [IP]",
     "card 4111 1111 1111 1111, call +1 (202) 555-0143.": "card [CARD], call [PHONE].",
+    "visa 4111-1111-1111-1111 0127 737": "visa [CARD_AMONG_DIGITS] 0127 737",
     f'token = "{KEY}"': 'token = "[SECRET]"',
     "Dear Maria Schmidt, your SSN is 219-09-9999": "Dear [NAME], your SSN is [SSN]",
     "IBAN DE89 3704 0044 0532 0130 00; phone (202) 555-0143": "IBAN [IBAN]; phone [LOCAL_PHONE]",

@@ -1,8 +1,10 @@
 """Shared storage as Python tasks see it: mounted folders, HDFS and the object stores that PyArrow supports."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -15,7 +17,7 @@ class SharedFolder:
         if folder.startswith("file:"):
             self._system, self._path = fs.LocalFileSystem(), "/" + folder.removeprefix("file:").lstrip("/")
         else:
-            self._system, self._path = fs.FileSystem.from_uri(folder)
+            self._system, self._path = fs.FileSystem.from_uri(quote(re.sub("^s3a:", "s3:", folder), safe=":/@"))
 
     def make(self) -> None:
         self._system.create_dir(self._path)

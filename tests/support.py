@@ -88,8 +88,8 @@ def write_tables(folder: Path, rows: dict[str, list[dict]]) -> str:
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     with duckdb.connect(config={"threads": 2}) as connection:
-        for table in INPUT_TABLES:
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 

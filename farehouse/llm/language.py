@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.llm.batches import annotate, map_batches, text_blocks, whole_text
+from farehouse.llm.batches import annotate, bounds_of, map_batches, text_blocks, whole_text
 
 UNDETERMINED = "und"
 DIMENSIONS = 2048
@@ -31,7 +31,7 @@ ABOVE_CHANCE = 4
 
 _GAP = ord(" ")
 _CODE_BITS = 21
-_TRIGRAMS_AT_ONCE = 2048
+_CHARACTERS_AT_ONCE, _TRIGRAMS_AT_ONCE = 1 << 16, 2048
 
 
 @dataclass(frozen=True)
@@ -93,15 +93,16 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
 
 def profiles(texts: pa.Array, dimensions: int, groups: np.ndarray | None = None) -> np.ndarray:
     """The profile of each text or, given a matrix of which texts are in which group, their sum for each group."""
-    owner, trigrams = _trigrams(texts)
-    encoded = pa.array(trigrams).dictionary_encode()
-    distinct, cell = encoded.dictionary.to_numpy(), encoded.indices.to_numpy().astype(np.int64) * len(texts) + owner
+    counts = _count_trigrams(texts)
+    encoded = counts["trigram"].combine_chunks().dictionary_encode()
+    distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+    owner, damped = counts["owner"].to_numpy(), np.ceil(np.sqrt(counts["count"].to_numpy()))
     total = np.zeros((len(texts if groups is None else groups), dimensions))
     for low in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
         some = distinct[low : low + _TRIGRAMS_AT_ONCE]
-        first, size = low * len(texts), len(some) * len(texts)
-        counts = np.bincount(cell[(cell >= first) & (cell < first + size)] - first, minlength=size)
-        weights = np.ceil(np.sqrt(counts.astype(np.float32))).reshape(len(some), len(texts)).T
+        among = np.flatnonzero((which >= low) & (which < low + len(some)))
+        weights = np.zeros((len(texts), len(some)), np.float32)
+        weights[owner[among], which[among] - low] = damped[among]
         weights = weights if groups is None else groups.astype(np.float32) @ weights
         total += weights.sum(axis=1, keepdims=True) - 2 * (weights @ _bind(some, dimensions).astype(np.float32))
     return total
@@ -122,18 +123,35 @@ def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     return np.roll(vectors, 2, axis=1)[first] ^ np.roll(vectors, 1, axis=1)[middle] ^ vectors[last]
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the packed code points of every trigram. Whatever lies between lower-cased letters is one gap."""
+def _count_trigrams(texts: pa.Array) -> pa.Table:
+    """The ``count`` of each ``trigram`` in each text, its ``owner``. Long texts are counted a stretch at a time."""
+    stretches = []
+    for codes, owner in _letters(texts):
+        within = owner[2:] == owner[:-2]
+        trigrams = (codes[:-2] << 2 * _CODE_BITS | codes[1:-1] << _CODE_BITS | codes[2:])[within]
+        encoded = pa.array(trigrams).dictionary_encode()
+        cells, count = np.unique(encoded.indices.to_numpy() * len(texts) + owner[2:][within], return_counts=True)
+        which, owners = np.divmod(cells, len(texts))
+        stretches.append(pa.table({"owner": owners, "trigram": encoded.dictionary.take(which), "count": count}))
+    totals = pa.concat_tables(stretches).group_by(["owner", "trigram"], use_threads=False).aggregate([("count", "sum")])
+    return totals.rename_columns({"count_sum": "count"})
+
+
+def _letters(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Stretches of lower-cased letters and of their texts, overlapping by two. All between two letters is one gap."""
     padded = [f" {text.lower()} " for text in texts.to_pylist()]
-    codes = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)
-    spelling = np.full(codes.max() + 1, _GAP, np.int64)
-    letters = [code for code in np.flatnonzero(np.bincount(codes)).tolist() if chr(code).isalpha()]
-    spelling[letters] = letters
-    codes = spelling[codes]
-    owner = np.repeat(np.arange(len(padded), dtype=np.int32), [len(text) for text in padded])
-
-    is_letter = codes != _GAP
-    needed = np.concatenate([[True], is_letter[1:] | is_letter[:-1] | (owner[1:] != owner[:-1])])
-    codes, owner = codes[needed], owner[needed]
-    within = owner[2:] == owner[:-2]
-    return owner[2:][within], (codes[:-2] << 2 * _CODE_BITS | codes[1:-1] << _CODE_BITS | codes[2:])[within]
+    joined, bounds = "".join(padded), bounds_of([len(text) for text in padded])
+    codes, owner = np.empty(0, np.int64), np.empty(0, np.int32)
+    for low in range(0, len(joined), _CHARACTERS_AT_ONCE):
+        points = np.frombuffer(joined[low : low + _CHARACTERS_AT_ONCE].encode("utf-32-le"), np.uint32)
+        spelling = np.full(points.max() + 1, _GAP, np.int64)
+        letters = [point for point in np.flatnonzero(np.bincount(points)).tolist() if chr(point).isalpha()]
+        spelling[letters] = letters
+        shares = np.diff(bounds.clip(low, low + len(points)))
+        codes = np.append(codes[-2:], spelling[points])
+        owner = np.append(owner[-2:], np.repeat(np.arange(len(padded), dtype=np.int32), shares))
+
+        is_letter = codes != _GAP
+        needed = np.append(True, is_letter[1:] | is_letter[:-1] | (owner[1:] != owner[:-1]))
+        codes, owner = codes[needed], owner[needed]
+        yield codes, owner

@@ -109,16 +109,22 @@ def promote_staging(warehouse: Warehouse) -> Promotion:
 
 
 def promote(
-    warehouse: Warehouse, raw: DataFrame, rows_read: int, run_id: int | None = None, finishes: Sequence[int] = ()
+    warehouse: Warehouse,
+    raw: DataFrame,
+    rows_read: int,
+    run_id: int | None = None,
+    finishes: Sequence[int] = (),
+    batch_ids: Sequence[int] = (),
 ) -> Promotion:
-    """Promote any ``rows_read`` bronze rows. If they are whole batches, name those in ``finishes`` to log them as done.
+    """Promote any ``rows_read`` bronze rows, and log the batches in ``finishes`` as done.
 
+    If the rows are of just those batches, or of those in ``batch_ids``, no other batch's rejects are read.
     Silver and the rejects table are created if they are absent. Repeating a promotion adds nothing to either.
     """
     if rows_read:
         stored = possible_copies(warehouse, "silver", raw, rows_read)
         unseen_trips = _as_silver(warehouse, new_trips(valid_rows(raw, "batch_id"), stored))
-        unseen_rejects = _unseen_rejects(warehouse, raw, finishes)
+        unseen_rejects = _unseen_rejects(warehouse, raw, [*finishes, *batch_ids])
         rejects, added = warehouse.write_all({"rejects": unseen_rejects, "silver": unseen_trips})
     else:
         rejects, added = Part.empty("rejects"), Part.empty("silver")

@@ -64,7 +64,8 @@ def follow_bronze(warehouse: Warehouse, raw: DataFrame, every: str | None = None
     """Append each new valid trip in a stream of bronze rows to silver once, and quarantine the invalid rows."""
 
     def load(batch: DataFrame, _: int) -> None:
-        promote(warehouse, batch, batch.count())
+        rows, batch_ids = batch.agg(F.count("*"), F.collect_set("batch_id")).first()
+        promote(warehouse, batch, rows, batch_ids=batch_ids)
 
     return start_stream(warehouse, "bronze", raw, load, every)
 

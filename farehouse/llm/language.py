@@ -25,6 +25,7 @@ DIMENSIONS = 2048
 
 # The prototypes are collected and sent to every task. More labels than this are taken for a wrong label column.
 MOST_LANGUAGES = 1000
+_TOO_MANY_LANGUAGES = f"The examples have more than {MOST_LANGUAGES} different languages"
 
 # Cosines of unrelated vectors have a deviation of 1 / sqrt(dimensions). A text is accepted at this many deviations.
 ABOVE_CHANCE = 4
@@ -67,6 +68,8 @@ def train(examples: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
             for label, vector in zip(labels.dictionary.to_pylist(), profiles(texts, dimensions, members), strict=True):
                 if vector.any():
                     sums[label] += vector.astype(np.int64)
+            if len(sums) > MOST_LANGUAGES:
+                raise ValueError(_TOO_MANY_LANGUAGES)
         yield [list(sums), list(sums.values())]
 
     labelled = examples.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
@@ -75,7 +78,7 @@ def train(examples: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
     vectors = cells.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(place, `sum(value)` AS v))).v"))
     found = sorted(vectors.orderBy("lang").take(MOST_LANGUAGES + 1))
     if len(found) > MOST_LANGUAGES:
-        raise ValueError(f"The examples have more than {MOST_LANGUAGES} different languages")
+        raise ValueError(_TOO_MANY_LANGUAGES)
     prototypes = np.array([vector for _, vector in found], np.float64).reshape(len(found), dimensions)
     return LanguageModel([label for label, _ in found], prototypes)
 

@@ -62,8 +62,10 @@ def write_archive(
 
     payloads = rows.where(f"length(text) >= {least_revisit_bytes}").groupBy("content")
     counted = payloads.agg(F.expr("count(*) AS copies"), F.expr("max(struct(page_id, url)) AS original"))
-    repeated = materialize(counted.where("copies > 1").drop("copies"))
-    linked = lookup(rows, repeated.frame, ["content"], table_rows=repeated.rows)
+    # A long URL counts as several rows, so that the broadcast limit bounds bytes too.
+    weight = F.expr("coalesce(sum(1 + nvl(octet_length(original.url), 0) DIV 100), 0)")
+    repeated = materialize(counted.where("copies > 1").drop("copies"), weight=weight)
+    linked = lookup(rows, repeated.frame, ["content"], table_rows=repeated.metrics["weight"])
 
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     write = partial(_write_bundles, archive.path("bundles"), date, frame_bytes, bundle_bytes)

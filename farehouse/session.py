@@ -46,6 +46,12 @@ def create_session(master: str | None = None, settings: dict[str, str] | None =
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             # The JVM only interprets longer methods. Beyond this size, Spark should generate several short ones.
             "spark.sql.codegen.hugeMethodLimit": "8000",
+            # A load generates several hundred classes, and every run or micro-batch needs the same ones again. They
+            # are only reused if the cache holds them all and sessions share a class loader.
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.artifact.isolation.enabled": "false",
+            # With the web UI off, nobody reads the formatted plan that Spark would render after every stage.
+            "spark.sql.ui.explainMode": "simple",
             **(settings or {}),
         }
     )

@@ -21,9 +21,7 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             # The tests run thousands of tiny jobs, so compiling quickly and only once matters more than fast code.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.sql.ui.explainMode": "simple",
             "spark.sql.codegen.cache.maxEntries": "5000",
-            "spark.sql.artifact.isolation.enabled": "false",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

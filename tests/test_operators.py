@@ -13,7 +13,15 @@ from farehouse.operators.agreement import most_agreeing
 from farehouse.operators.bloom import build_filter, probe_filter
 from farehouse.operators.components import connected_components
 from farehouse.operators.nearest import nearest_match
-from farehouse.operators.ordered import Following, GroupSum, Previous, RunningSum, exact_medians, scan_groups
+from farehouse.operators.ordered import (
+    Following,
+    GroupSum,
+    Previous,
+    RowsBefore,
+    RunningSum,
+    exact_medians,
+    scan_groups,
+)
 from farehouse.operators.pagerank import pagerank
 from farehouse.operators.skew import lookup
 from farehouse.runtime import literal_table, materialize
@@ -66,13 +74,14 @@ def test_scans_match_a_walk_through_each_group(either_way):
     for group in {row[0] for row in rows}:
         members = [row for row in rows if row[0] == group]
         sums, notes = list(itertools.accumulate(row[2] for row in members)), [None, *(row[3] for row in members), None]
-        expected += [(*row, sums[index], sums[-1], notes[index], notes[index + 2]) for index, row in enumerate(members)]
+        expected += [(*row, sums[n], sums[-1], notes[n], notes[n + 2], n) for n, row in enumerate(members)]
     table = literal_table(either_way, {"g": "int", "position": "int", "amount": "int", "note": "string"}, rows)
     scans = {
         "so_far": RunningSum("amount"),
         "total": GroupSum("amount"),
         "before": Previous("note"),
         "after": Following("note"),
+        "number": RowsBefore(),
     }
     assert_rows(scan_groups(table, ["g"], ["position"], **scans), expected)
 

@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import batched, islice
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farehouse.llm.batches import binary_array, bounds_of, expand, map_batches, raw_bytes, text_blocks, whole_text
-from farehouse.llm.words import AS_WRITTEN, Words
+from farehouse.llm.words import AS_WRITTEN, SPACE, Words
 
 ID_TYPE = np.dtype("<u4")
 
 _CACHED_WORDS = 600_000
 _LONGEST_CACHED_WORD = 64
+_DIVIDER = "¬ "
+_IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
 
 
 class Encoder:
@@ -45,12 +47,13 @@ class WordEncoder(Encoder):
     def __init__(self, definition: str):
         super().__init__(definition)
         self._known: dict[bytes, bytes] = {}
+        self._divider = self.tokenizer.encode(_DIVIDER, add_special_tokens=False).ids
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words.of(texts, AS_WRITTEN)
+        words = Words.of(_detach_stops(texts), AS_WRITTEN)
         distinct, which = words.distinct()
         packed = list(map(self._known.get, distinct))
-        for missing in batched((place for place, ids in enumerate(packed) if ids is None), 4096):
+        for missing in batched((place for place, ids in enumerate(packed) if ids is None), 512):
             for place, ids in zip(missing, self._packed([distinct[place].decode() for place in missing]), strict=True):
                 packed[place] = ids
                 if len(distinct[place]) <= _LONGEST_CACHED_WORD:
@@ -61,6 +64,23 @@ class WordEncoder(Encoder):
         data, bounds = raw_bytes(pa.array(packed, pa.large_binary()).take(which))
         return data.view(ID_TYPE), bounds[words.first] // ID_TYPE.itemsize
 
+    def _packed(self, texts: Sequence[str]) -> list[bytes]:
+        """Words cost less as one text with dividers. That works unless one of them has a divider's token itself."""
+        (joined,) = super()._packed([_DIVIDER.join(["", *texts, ""])])
+        dividers = np.flatnonzero(np.isin(np.frombuffer(joined, ID_TYPE), self._divider[-1:]))
+        if len(dividers) != len(texts) + 1:
+            return super()._packed(texts)
+        starts, width = (dividers + 1) * ID_TYPE.itemsize, len(self._divider) * ID_TYPE.itemsize
+        return [joined[start : following - width] for start, following in pairwise(starts.tolist())]
+
+
+def _detach_stops(texts: pa.Array) -> pa.Array:
+    """Put a space between a letter and a full stop or comma, so that a word is the same one at the end of a clause."""
+    raw, bounds = raw_bytes(texts)
+    before_stops = np.flatnonzero((raw[1:] == ord(".")) | (raw[1:] == ord(",")))
+    places = before_stops[_IS_LETTER[raw[before_stops]]] + 1
+    return binary_array(np.insert(raw, places, SPACE), bounds + places.searchsorted(bounds))
+
 
 @lru_cache(maxsize=1)
 def load_encoder(definition: str, by_word: bool) -> Encoder:
@@ -80,7 +100,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int, piece_tokens: in
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is just ``end_id``. Repeated rows give repeated pieces,
     and other columns are ignored. The file is read where the job is submitted. Pass ``by_word`` only for a tokenizer
-    that drops white space and never looks across it.
+    that drops white space, and looks neither across it nor from a letter to a following full stop or comma.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_path).read_text(encoding="utf-8"))
 

@@ -52,6 +52,7 @@ def checked_loads(places):
 @pytest.mark.parametrize("tokenizer, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
 def test_pieces_equal_encoding_each_text_whole(spark, tokenizer, by_word):
     rows = [*odd_rows(), (1, "it 's\x1cit's <|endoftext|>x ́a ΟΔΟΣ Σ"), (2, "a " * 63), (3, "a " * 64)]
+    rows += [(4, "a ¬ b¬ é., it's. A.B,c"), (5, ".,a")]
     found = tokenize(documents(spark, rows), tokenizer_file(tokenizer), 1, 64, by_word)
     assert_rows(found, list(pieces_of(rows, tokenizer, 64)))
 

@@ -13,12 +13,14 @@ from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.ordered import RowsBefore, scan_stored
 from farehouse.operators.skew import broadcast_if_small
-from farehouse.runtime import literal_table, materialize
+from farehouse.runtime import Stored, literal_table, materialize
+
+# The pieces of one length are dealt to at least this many lanes, and to more if a lane could exceed this many pieces.
+_FEWEST_LANES, _LANE_PIECES = 64, 1_000_000
 
 
 class Placement(NamedTuple):
@@ -95,7 +97,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, both gapless from 0, replacing columns of these names.
 
     Pieces have a ``doc_id``, a ``piece`` number and a ``length`` from 1 to ``capacity``; any other length raises an
-    error. Among equal lengths the smaller id is placed first, and repeated rows get places of their own.
+    error. Pieces of equal length are ordered by a hash of those two, and repeated rows get places of their own.
     """
     row = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
     stored = materialize(row.select("row", "row.length", "row.doc_id", "row.piece"))
@@ -106,8 +108,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     placements = Plan(counts, capacity).placements
     plan = literal_table(pieces.sparkSession, dict.fromkeys(Placement._fields, "bigint"), placements)
-    numbered = scan_stored(stored, ["length"], ["doc_id", "piece"], number=RowsBefore())
-    placed = numbered.join(broadcast_if_small(plan, len(placements)), "length")
+    placed = _numbered(stored).join(broadcast_if_small(plan, len(placements)), "length")
     return placed.where("first <= number AND number < stop").selectExpr(
         "row.*",
         "first_sequence + (number - first) DIV each AS sequence_id",
@@ -115,6 +116,16 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     )
 
 
+def _numbered(pieces: Stored) -> DataFrame:
+    """Add each piece's ``number`` among those of its length. No task sees more than a lane of them."""
+    lanes, lane = max(_FEWEST_LANES, pieces.rows // _LANE_PIECES), ["length", "lane"]
+    dealt = pieces.frame.withColumn("lane", F.expr(f"pmod(xxhash64(doc_id, piece), {lanes})"))
+    so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
+    starts = dealt.groupBy(*lane).count().select(*lane, (so_far - F.col("count")).alias("lane_start"))
+    place = F.row_number().over(Window.partitionBy(*lane).orderBy("doc_id", "piece")) - 1
+    return dealt.join(starts, lane).withColumn("number", F.col("lane_start") + place)
+
+
 def assemble(packed: DataFrame) -> DataFrame:
     """The training sequences of packed pieces that carry their ``ids``: those joined, and whose they are."""
     parts = packed.groupBy("sequence_id").agg(F.expr("sort_array(collect_list(struct(offset, doc_id, ids))) AS parts"))

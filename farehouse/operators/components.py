@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.skew import lookup
+from farehouse.operators.skew import lookup, stored_hot_keys
 from farehouse.runtime import Stored, materialize, ship_package
 from farehouse.session import limit
 
@@ -25,11 +25,14 @@ def connected_components(edges: DataFrame, step: int = 0) -> Stored:
         return Stored(links.frame.toDF("node", "component"), 0)
 
     leaders = materialize(_leaders(links, step))
-    led = _attach(_attach(links.frame, "a", leaders, "a_leader"), "b", leaders, "b_leader")
+    led = links.frame
+    for end in "ab":
+        led = lookup(led, leaders.frame.toDF(end, f"{end}_leader"), [end], hot=stored_hot_keys(links, [end]))
     labels = connected_components(led.selectExpr("a_leader AS a", "b_leader AS b"), step + 1)
     if not labels.rows:
         return Stored(leaders.frame.toDF("node", "component"), leaders.rows)
-    labelled = _attach(leaders.frame, "leader", labels, "component")
+    by_leader = labels.frame.toDF("leader", "component")
+    labelled = lookup(leaders.frame, by_leader, ["leader"], hot=stored_hot_keys(leaders, ["leader"]))
     return materialize(labelled.selectExpr("node", "coalesce(component, leader) AS component"))
 
 
@@ -77,8 +80,3 @@ def _regrouped(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.Reco
             held = [joined.slice(rows)]
     if sum(map(len, held)):
         yield pa.concat_batches(held)
-
-
-def _attach(rows: DataFrame, node: str, mapping: Stored, name: str) -> DataFrame:
-    """Add, as ``name``, what a two-column mapping gives for the column ``node``."""
-    return lookup(rows, mapping.frame.toDF(node, name), [node], table_rows=mapping.rows)

@@ -11,9 +11,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from farehouse.operators.skew import hot_keys, is_hot, join_null_safe
-from farehouse.runtime import Stored, materialize
-from farehouse.session import limit, parallelism
+from farehouse.operators.skew import is_hot, join_null_safe, stored_hot_keys
+from farehouse.runtime import materialize
+from farehouse.session import parallelism
 
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -121,12 +121,9 @@ def scan_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str], **s
     """
     if not group:
         return scan_groups(rows.withColumn("_all", F.lit(0)), ["_all"], order, **scans).drop("_all")
-    return scan_stored(materialize(rows), group, order, **scans)
 
-
-def scan_stored(stored: Stored, group: Sequence[str], order: Sequence[str], **scans: Scan) -> DataFrame:
-    """``scan_groups`` for rows that have been materialized already."""
-    hot = hot_keys(stored.frame, group) if stored.rows > limit(stored.frame.sparkSession, "hotKeyRows") else []
+    stored = materialize(rows)
+    hot = stored_hot_keys(stored, group)
     whole_group = Window.partitionBy(*group).orderBy(*order)
     windowed = {name: scan.within(whole_group) for name, scan in scans.items()}
     if not hot:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.runtime import Stored
 from farehouse.session import limit, parallelism
 
 # Only the busiest keys are split. Any other key then holds at most one row in this many.
@@ -33,6 +34,11 @@ def hot_keys(
     return [row["hash"] for row in busiest]
 
 
+def stored_hot_keys(stored: Stored, key: Sequence[str]) -> list[int]:
+    """``hot_keys`` of counted rows. If they are too few to have any, nothing runs."""
+    return hot_keys(stored.frame, key) if stored.rows > limit(stored.frame.sparkSession, "hotKeyRows") else []
+
+
 def is_hot(key: Sequence[str], hot: Sequence[int]) -> Column:
     """Whether the hash of a row's key is one of ``hot``."""
     listed = ", ".join(f"{value}L" for value in hot)

@@ -46,7 +46,8 @@ def test_a_corrected_and_extended_star_equals_a_rebuilt_one(spark, awkward_dir):
     added = warehouse.read("silver").where("vendor_id = 55").first().trip_id
     write = {"trip_id": added, "write_id": 1, "written_at": datetime(2024, 2, 1), "trip_distance": 77.0}
     apply_corrections(warehouse, trip_table(spark, write, table="trip_rewrites"))
-    assert warehouse.parts("fact_table")[:-1] == corrected_fact
+    *earlier, extension, rewritten = warehouse.parts("fact_table")
+    assert earlier == corrected_fact and extension.entries == ["pickup_month=200101"] and rewritten.rows == 1
     assert_star_equals_a_rebuilt_one(warehouse)
 
 

@@ -18,12 +18,13 @@ from farehouse.llm import golay
 from farehouse.llm.batches import annotate, bounded_runs, bounds_of, expand, map_batches
 from farehouse.llm.words import LOWER_CASE, Words
 from farehouse.operators.components import connected_components, smallest_connected
-from farehouse.operators.skew import lookup
+from farehouse.operators.skew import lookup, stored_hot_keys
 from farehouse.runtime import materialize
 from farehouse.session import parallelism
 
 SEED = 42
 
+_PAIRS_AT_ONCE, _LINKS_AT_ONCE = 1 << 14, 1 << 19
 _BITS_OF_BYTE = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).astype(np.float64)
 
 
@@ -45,7 +46,7 @@ def fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, slice_size: int = 512
+    docs: DataFrame, shingle_words: int = 3, max_distance: int = 3, slice_size: int = 2048
 ) -> DataFrame:
     """Each row's ``doc_id``, its text's ``fingerprint``, and the smallest id reachable from it as ``component_id``.
 
@@ -60,18 +61,15 @@ def near_duplicate_groups(
     def fingerprint(texts: pa.Array) -> list[np.ndarray]:
         return [fingerprints(texts, shingle_words)]
 
-    rows = materialize(annotate(docs.select("doc_id", "text"), fingerprint, "fingerprint bigint", False)).frame
-    distinct = materialize(rows.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
-    labels = connected_components(_links(distinct.frame.select("fingerprint"), max_distance, slice_size))
+    rows = materialize(annotate(docs.select("doc_id", "text"), fingerprint, "fingerprint bigint", keep_text=False))
+    distinct = materialize(rows.frame.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))).frame
+    labels = connected_components(_links(distinct.select("fingerprint"), max_distance, slice_size))
 
-    def labelled(how: str) -> DataFrame:
-        by_fingerprint = labels.frame.toDF("fingerprint", "component")
-        return lookup(distinct.frame, by_fingerprint, ["fingerprint"], how, table_rows=labels.rows, hot=[])
-
-    smallest = labelled("inner").groupBy("component").agg(F.min("first_id").alias("component_id"))
-    linked = lookup(labelled("inner"), smallest, ["component"], table_rows=labels.rows)
-    groups = linked.select("fingerprint", "component_id").union(labelled("anti").select("fingerprint", "first_id"))
-    grouped = lookup(rows, groups, ["fingerprint"], table_rows=distinct.rows)
+    labelled = distinct.join(labels.frame.toDF("fingerprint", "component"), "fingerprint", "left")
+    members = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
+    smallest = members.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    groups = lookup(members, smallest, ["component"], hot=stored_hot_keys(labels, ["component"]))
+    grouped = lookup(rows.frame, groups, ["fingerprint"], hot=stored_hot_keys(rows, ["fingerprint"]))
     return grouped.select("doc_id", "fingerprint", "component_id")
 
 
@@ -121,16 +119,35 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
 
 
 def _verify(batches: Iterator[pa.RecordBatch], max_distance: int) -> Iterator[Sequence]:
+    links, count = [], 0
     for batch in batches:
-        ours, theirs = (column.flatten().to_numpy() for column in batch.columns)
-        height, width = (column.value_lengths().to_numpy().astype(np.int64) for column in batch.columns)
-        our_start, their_start = bounds_of(height), bounds_of(width)
-        for run in bounded_runs(height * width, 1 << 19):
+        for a, b in _candidate_pairs(batch):
+            close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+            links.append(np.stack([a[close], b[close]]))
+            if (count := count + links[-1].shape[1]) >= _LINKS_AT_ONCE:
+                yield _spanning_forest(np.hstack(links))
+                links, count = [], 0
+    if count:
+        yield _spanning_forest(np.hstack(links))
+
+
+def _candidate_pairs(tiles: pa.RecordBatch) -> Iterator[Sequence[np.ndarray]]:
+    """Each tile's own fingerprints against its others: a large tile as a matrix, and small ones many at a time."""
+    ours, theirs = (column.flatten().to_numpy() for column in tiles.columns)
+    height, width = (column.value_lengths().to_numpy().astype(np.int64) for column in tiles.columns)
+    our_start, their_start = bounds_of(height), bounds_of(width)
+    for run in bounded_runs(height * width, _PAIRS_AT_ONCE):
+        rows = ours[our_start[run.start] : our_start[run.stop]]
+        if run.stop == run.start + 1:
+            yield np.broadcast_arrays(rows[:, None], theirs[their_start[run.start] : their_start[run.stop]])
+        else:
             tile = run.start + expand(height[run])[0]
             row, column = expand(width[tile])
-            a, b = ours[our_start[run.start] + row], theirs[their_start[tile][row] + column]
-            close = (np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance) & (a != b)
-            ends = pa.array(np.concatenate([a[close], b[close]])).dictionary_encode()
-            nodes = ends.dictionary.to_numpy()
-            roots = nodes[smallest_connected(*np.split(ends.indices.to_numpy().astype(np.int64), 2), len(nodes))]
-            yield nodes[nodes != roots], roots[nodes != roots]
+            yield rows[row], theirs[their_start[tile][row] + column]
+
+
+def _spanning_forest(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    ends = pa.array(links.ravel()).dictionary_encode()
+    nodes = ends.dictionary.to_numpy()
+    roots = nodes[smallest_connected(*ends.indices.to_numpy().astype(np.int64).reshape(links.shape), len(nodes))]
+    return nodes[nodes != roots], roots[nodes != roots]

@@ -16,6 +16,9 @@ from farehouse.runtime import ship_package
 BLOCK_BYTES = 1 << 20
 BLOCK_ROWS = 512
 
+# A batch is held several times over on its way to Python and back, so Spark's default of 64 MB is a lot per core.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * BLOCK_BYTES
+
 
 def whole_text(name: str = "text") -> Column:
     """A text column as valid UTF-8, with null as the empty text."""
@@ -43,8 +46,14 @@ def text_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
 def map_batches(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[Sequence]], columns: StructType | str
 ) -> DataFrame:
-    """``mapInArrow`` for a function that yields its ``columns`` as lists, NumPy arrays or Arrow arrays."""
-    ship_package(rows.sparkSession)
+    """``mapInArrow`` for a function that yields its ``columns`` as lists, NumPy arrays or Arrow arrays.
+
+    Unless the session limits the size of Arrow batches itself, this sets a limit.
+    """
+    spark = rows.sparkSession
+    ship_package(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
     layout = to_arrow_schema(schema)
 

@@ -6,8 +6,8 @@ first block select a bucket of patterns, which are compared word by word. Many c
 its own stretch of the texts, so that NumPy does the stepping.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from farehouse.llm.batches import annotate, bounded_runs, expand, whole_text
 from farehouse.llm.words import WITHOUT_PUNCTUATION, Words
+from farehouse.operators.skew import hot_keys, lookup
 from farehouse.runtime import materialize
 
 BLOCK_WORDS = 3
@@ -25,6 +26,7 @@ BLOCK_WORDS = 3
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _WORDS_PER_CURSOR = 128
 _COMPARED_AT_ONCE = 1 << 18
+_HIT_LISTS = ("hit_words", "item_ids")
 
 
 class _Patterns:
@@ -128,29 +130,46 @@ def find_contamination(
     an id on several rows is one item.
 
     About ``index_bytes`` of benchmark text are indexed and broadcast at a time. A larger benchmark is searched for in
-    several passes over the documents, with the same result.
+    several passes over the documents, with the same result. Only hits are stored between the passes, never texts.
     """
     item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
     items = benchmark.select(item_id, whole_text().alias("text")).distinct()
     size = items.agg(F.expr("coalesce(sum(octet_length(text) + octet_length(item_id) + 8), 0)")).first()[0]
     passes = size // index_bytes + 1
 
-    def search(rows: DataFrame, number: int) -> DataFrame:
+    def search(rows: DataFrame, number: int, keep_text: bool) -> DataFrame:
         share = items.where(f"pmod(xxhash64(item_id, text), {passes}) = {number}").toArrow()
         index = BenchmarkIndex(share["item_id"].to_pylist(), share["text"].combine_chunks(), window)
         columns = "n_words bigint, hit_words array<int>, item_ids array<string>"
-        compute = partial(_search, docs.sparkSession.sparkContext.broadcast(index))
-        return annotate(rows, compute, columns, keep_text or number < passes - 1)
-
-    found = search(docs, 0)
-    earlier = {name: f"_earlier_{name}" for name in ("hit_words", "item_ids")}
-    for number in range(1, passes):
-        found = search(materialize(found).frame.withColumnsRenamed(earlier), number)
-        merged = {name: F.sort_array(F.array_union(name, before)) for name, before in earlier.items()}
-        found = found.withColumns(merged).drop(*earlier.values())
+        return annotate(rows, partial(_search, docs.sparkSession.sparkContext.broadcast(index)), columns, keep_text)
+
+    found = search(docs, 0, keep_text) if passes == 1 else _search_in_passes(docs, search, passes, keep_text)
     rule = f"size(hit_words) > 0 AND 100L * size(hit_words) >= {least_percent} * n_words"
     return found.withColumn("contaminated", F.expr(rule))
 
 
+def _search_in_passes(
+    docs: DataFrame, search: Callable[[DataFrame, int, bool], DataFrame], passes: int, keep_text: bool
+) -> DataFrame:
+    """One pass carries the rows. The others store their hits under the texts' digests, for the rows to look up."""
+    digest, stored = ("_" * max(map(len, docs.columns)) + name for name in ("digest", "stored"))
+
+    def digested(rows: DataFrame) -> DataFrame:
+        return rows.withColumn(digest, F.unhex(F.sha2(whole_text(), 256)))
+
+    texts = docs.select("text")
+    shares = (search(digested(texts), number, False).where("size(hit_words) > 0") for number in range(1, passes))
+    hits = reduce(DataFrame.union, [materialize(share.distinct()).frame for share in shares])
+    lists = F.struct(*(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in _HIT_LISTS))
+    # Long lists count as several rows, so that the broadcast limit bounds bytes too.
+    weight = F.expr(f"coalesce(sum(1 + octet_length(to_json({stored})) DIV 100), 0)")
+    per_text = materialize(hits.groupBy(digest).agg(lists.alias(stored)), weight=weight)
+
+    rows, hot = search(digested(docs), 0, keep_text), hot_keys(texts, [digest], digested)
+    joined = lookup(rows, per_text.frame, [digest], table_rows=per_text.metrics["weight"], hot=hot)
+    merged = {name: F.sort_array(F.coalesce(F.array_union(name, f"{stored}.{name}"), name)) for name in _HIT_LISTS}
+    return joined.withColumns(merged).drop(digest, stored)
+
+
 def _search(index: Broadcast, texts: pa.Array) -> tuple:
     return index.value.search(texts)

@@ -5,7 +5,7 @@ from collections import defaultdict
 import pytest
 
 from farehouse.llm import decontamination, queries
-from farehouse.runtime import literal_table
+from farehouse.runtime import literal_table, materialize
 from tests.llm.corpus import documents, odd_rows, plain_words, prose, sample_rows
 from tests.support import assert_rows
 
@@ -85,3 +85,23 @@ def test_the_sample_matches_brute_force(spark, sample_dir):
     ]
     assert any(row[-1] for row in expected)
     assert_rows(queries.benchmark_overlap(spark, sample_dir), expected)
+
+
+@pytest.mark.parametrize("keep_text", [False, True])
+def test_a_large_benchmark_stores_only_the_hits_of_distinct_texts(either_way, keep_text, monkeypatch):
+    items = [(n, prose(700 + n, 20)) for n in range(12)]
+    benchmark = literal_table(either_way, {"item_id": "bigint", "text": "string"}, items)
+    leaked = " ".join(text for _, text in items)
+    docs = documents(either_way, [*((n, leaked if n % 2 else prose(n, 30)) for n in range(100)), *odd_rows()])
+    stored = []
+
+    def watched(frame, **metrics):
+        stored.append(materialize(frame, **metrics))
+        return stored[-1]
+
+    monkeypatch.setattr(decontamination, "materialize", watched)
+    at_once = decontamination.find_contamination(docs, benchmark, keep_text=keep_text)
+    in_passes = decontamination.find_contamination(docs, benchmark, keep_text=keep_text, index_bytes=700)
+    assert in_passes.columns == at_once.columns and at_once.where("size(item_ids) = 12").count() == 50
+    assert sorted(in_passes.collect(), key=repr) == sorted(at_once.collect(), key=repr)
+    assert len(stored) > 2 and all(table.rows == 1 and "text" not in table.frame.columns for table in stored)

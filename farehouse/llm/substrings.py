@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from farehouse.llm import bwt
 from farehouse.llm.batches import binary_array, bounds_of, expand, raw_bytes, whole_text
-from farehouse.runtime import scratch_folder, ship_package
+from farehouse.operators.skew import hot_keys, is_hot
+from farehouse.runtime import materialize, scratch_folder, ship_package
 
 ANCHOR_BYTES = 24
 LONGEST_WINDOW = 200
@@ -61,13 +62,13 @@ def remove_repeats(
         raise ValueError(f"length must be from {ANCHOR_BYTES} to {LONGEST_WINDOW} bytes")
     spark = docs.sparkSession
     ship_package(spark)
-    texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text"))
+    texts = _with_salt(docs.select(F.col("doc_id").cast("bigint"), whole_text().cast("binary").alias("text")))
     total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     search = _Search(length, total // block_bytes + 1, hot_passages, scratch_folder(spark, "suffixes"))
 
     def blocks() -> GroupedData:
-        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(search.buckets)).cast("int")
-        return texts.withColumn("block", block).groupBy("block")
+        block = F.pmod(F.xxhash64("doc_id", "text", "salt"), F.lit(search.buckets)).cast("int")
+        return texts.select("doc_id", "text", block.alias("block")).groupBy("block")
 
     def in_buckets(parcels: DataFrame, step: Callable, columns: str) -> DataFrame:
         return parcels.groupBy("address").applyInArrow(lambda received: step(received), columns)
@@ -83,6 +84,18 @@ def remove_repeats(
     return in_blocks(repeats, search.cut, _RESULT)
 
 
+def _with_salt(texts: DataFrame) -> DataFrame:
+    """Add a ``salt`` that tells the rows of a hot id apart, so that a much repeated row cannot overfill a block.
+
+    Those rows are stored with their salts, which keeps them in the same blocks in every step and every attempt.
+    """
+    if not (hot := hot_keys(texts.select("doc_id"), ["doc_id"])):
+        return texts.withColumn("salt", F.lit(None))
+    crowded = is_hot(["doc_id"], hot)
+    salted = materialize(texts.where(crowded).withColumn("salt", F.monotonically_increasing_id()))
+    return texts.where(~crowded).unionByName(salted.frame, allowMissingColumns=True)
+
+
 class _Block:
     """The texts of a block end to end, in an order that is the same in every step and every attempt."""
 

@@ -6,10 +6,11 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.llm import bwt, queries, substrings
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, tight_session
 
 
 def brute_force(rows, length=50):
@@ -61,6 +62,18 @@ def test_removal_matches_brute_force_however_the_work_is_split(spark, length, bl
     assert_rows(found, list(brute_force(rows, length)))
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_much_repeated_row_is_spread_over_the_blocks(spark, doc_id):
+    session = tight_session(spark)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [*[(doc_id, f"{prose(3, 20)} {prose(9, 20)}")] * 600, *((n, prose(n, 20)) for n in range(12))]
+    found = substrings.remove_repeats(documents(session, rows), block_bytes=8000)
+    placed = found.withColumn("task", F.spark_partition_id()).toArrow()
+    expected = sorted(brute_force(rows), key=repr)
+    assert sorted((tuple(row.values())[:-1] for row in placed.to_pylist()), key=repr) == expected
+    assert np.bincount(placed["task"]).max() < 450
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, prose(1, 50)), (2, prose(2, 50))]])
 def test_corpora_without_repeats_stay_whole(spark, rows):
     assert_rows(substrings.remove_repeats(documents(spark, rows)), list(brute_force(rows)))

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farehouse.operators.skew import broadcast_if_small
+from farehouse.operators.skew import broadcast_if_small, is_hot, stored_hot_keys
 from farehouse.runtime import Stored, literal_table, materialize
 
 # The pieces of one length are dealt to at least this many lanes, and to more if a lane could exceed this many pieces.
@@ -99,8 +99,8 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     Pieces have a ``doc_id``, a ``piece`` number and a ``length`` from 1 to ``capacity``; any other length raises an
     error. Pieces of equal length are ordered by a hash of those two, and repeated rows get places of their own.
     """
-    row = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
-    stored = materialize(row.select("row", "row.length", "row.doc_id", "row.piece"))
+    row = pieces.drop("sequence_id", "offset").selectExpr("struct(*) AS row", "monotonically_increasing_id() AS salt")
+    stored = materialize(row.select("*", "row.length", "row.doc_id", "row.piece"))
     fitting = F.expr(f"if(length BETWEEN 1 AND {capacity}, length, NULL)")
     counts = dict(stored.frame.groupBy(fitting).count().collect())
     if None in counts:
@@ -119,7 +119,10 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 def _numbered(pieces: Stored) -> DataFrame:
     """Add each piece's ``number`` among those of its length. No task sees more than a lane of them."""
     lanes, lane = max(_FEWEST_LANES, pieces.rows // _LANE_PIECES), ["length", "lane"]
-    dealt = pieces.frame.withColumn("lane", F.expr(f"pmod(xxhash64(doc_id, piece), {lanes})"))
+    # Only much repeated pieces are dealt by their salt, so the others' places do not depend on the order of the rows.
+    name = ["doc_id", "piece"]
+    salt = F.when(is_hot(name, stored_hot_keys(pieces, name)), F.col("salt"))
+    dealt = pieces.frame.withColumn("lane", F.pmod(F.xxhash64(*name, salt), F.lit(lanes)))
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lane"))
     starts = dealt.groupBy(*lane).count().select(*lane, (so_far - F.col("count")).alias("lane_start"))
     place = F.row_number().over(Window.partitionBy(*lane).orderBy("doc_id", "piece")) - 1

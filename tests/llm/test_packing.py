@@ -5,13 +5,14 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from farehouse.llm import packing, queries
 from farehouse.llm.tokens import tokenize, tokenizer_file
 from farehouse.runtime import literal_table
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
-from tests.support import assert_rows
+from tests.support import assert_rows, tight_session
 
 
 def pieces_of(rows, tokenizer, size):
@@ -90,6 +91,17 @@ def test_sequences_hold_all_pieces_even_if_most_have_one_length(either_way):
     assert Counter(cut_out) == Counter((doc_id, piece, ids) for doc_id, piece, _, _, ids in pieces)
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_a_much_repeated_piece_is_numbered_in_several_tasks(spark, doc_id):
+    session = tight_session(spark, broadcastRows=1000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    rows = [*[(doc_id, 0, 5)] * 600, *((n, 0, n) for n in range(1, 13))]
+    packed = packing.pack(literal_table(session, dict.fromkeys(["doc_id", "piece", "length"], "bigint"), rows), 16)
+    found = packed.select("sequence_id", "offset", "length", F.spark_partition_id().alias("task")).collect()
+    assert checked_loads(row[:3] for row in found) == one_by_one([length for _, _, length in rows], 16)
+    assert max(Counter(row.task for row in found).values()) < 450
+
+
 def test_pieces_that_cannot_fit_are_refused(spark):
     layout = dict.fromkeys(["doc_id", "piece", "length"], "bigint")
     with pytest.raises(ValueError, match="3 pieces"):

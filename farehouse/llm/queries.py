@@ -125,5 +125,13 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sequence_layout(docs: DataFrame) -> DataFrame:
     """Where each piece of these documents goes in the training sequences, with a checksum in place of its ids."""
-    pieces = tokenize(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS, by_word=True)
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+    return packing.pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def training_sequences(docs: DataFrame) -> DataFrame:
+    """The sequences that ``sequence_layout`` describes, each with its token ids and where its documents start."""
+    return packing.assemble(packing.pack(_pieces(docs), SEQUENCE_TOKENS))
+
+
+def _pieces(docs: DataFrame) -> DataFrame:
+    return tokenize(docs, tokenizer_file(TOKENIZER), END_ID, SEQUENCE_TOKENS, by_word=True)

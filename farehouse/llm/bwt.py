@@ -4,11 +4,13 @@ A file has one entry per suffix inserted so far, in sorted order: the symbol bef
 transform, BWT) and the length of its longest common prefix with the suffix above (LCP). Each pass adds one symbol of
 every string while it copies the file from front to back. On the way it counts symbols and keeps running minima, which
 tell where the next column's suffixes go and what they share with their neighbours. Suffixes are never compared.
+Shorter strings join late, so that all end in the last pass and none is copied along once it is finished.
 
 Strings are the rows of a byte matrix, aligned at the right and padded with ``END``, which they must not contain.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -120,22 +122,27 @@ def _continuing(symbols: np.ndarray) -> np.ndarray:
 
 def build(strings: np.ndarray, folder: str, chunk: int = CHUNK) -> tuple[np.ndarray, np.ndarray]:
     """The collection's BWT and LCP array. They start with the empty suffixes, and ties keep the strings' order."""
-    count = len(strings)
-    columns = [*np.ascontiguousarray(strings.T[::-1]), np.full(count, END, np.uint8)]
+    count, is_symbol = len(strings), strings != END
+    aligned_left = np.full_like(strings, END)
+    aligned_left[is_symbol[:, ::-1]] = strings[is_symbol]
+    columns = [*np.ascontiguousarray(aligned_left.T[::-1]), np.full(count, END, np.uint8)] if count else []
     unfinished = np.arange(count)
     changes, size = _Changes(unfinished, unfinished, np.zeros(count, np.uint8)), 0
     with WorkFile(folder) as file:
-        for column in columns:
-            if not len(unfinished):
-                break
+        for before, column in pairwise(columns[:1] + columns):
+            joining = np.flatnonzero((before == END) & (column != END))
             symbols, ahead = column[unfinished], _Lookahead()
             size += len(symbols)
             with file.rewrite() as (old, new):
                 for low in range(0, size, chunk):
                     entries, is_new = changes.merge(old, symbols, low, min(low + chunk, size))
+                    # A string's empty suffix is in the row of its number, and gets its symbol when the string joins.
+                    here = joining[slice(*joining.searchsorted((low, low + chunk)))]
+                    entries[here - low], is_new[here - low] = column[here], True
                     new.write(entries)
                     ahead.scan(entries, is_new)
-            unfinished, changes = unfinished[_continuing(symbols)], ahead.changes(count)
+            started = np.concatenate([joining, unfinished])
+            unfinished, changes = started[_continuing(column[started])], ahead.changes(count)
         entries = np.frombuffer(file.read(), np.uint8)
     return entries[0::2].copy(), entries[1::2].copy()
 

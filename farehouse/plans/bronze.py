@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from farehouse.functions.keys import surrogate_key
 from farehouse.operators.reconcile import missing_records
+from farehouse.operators.skew import broadcast_if_small
 from farehouse.plans.audit import finish_stage
 from farehouse.plans.history import possible_copies
 from farehouse.runtime import concurrently, materialize
@@ -79,7 +80,13 @@ def _set_aside(warehouse: Warehouse, delivery: Delivery, batch_id: int) -> tuple
     tally = materialize(
         delivery.lines().groupBy("kind", *damaged).agg(F.expr("count(*) AS copies")),
         records=F.expr("coalesce(sum(if(kind = 'record', copies, 0)), 0)"),
+        malformed=F.expr("count_if(kind = 'malformed')"),
     )
+    if not tally.metrics["malformed"]:
+        return Part.empty("malformed_lines"), tally.metrics["records"]
     malformed = tally.frame.where("kind = 'malformed'").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    unseen = malformed.join(warehouse.read("malformed_lines"), ["file_name", "line_text"], "anti")
+    # Only earlier lines of the same files can match, so the rest of the quarantine need not be shuffled.
+    names = broadcast_if_small(malformed.select("file_name").distinct(), tally.rows)
+    earlier = warehouse.read("malformed_lines").join(names, "file_name", "semi")
+    unseen = malformed.join(earlier, ["file_name", "line_text"], "anti")
     return warehouse.write("malformed_lines", unseen), tally.metrics["records"]

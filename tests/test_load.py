@@ -2,6 +2,8 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 
@@ -112,6 +114,20 @@ def test_later_runs_add_only_what_is_new(source, warehouse):
     assert_rows(warehouse.read("malformed_lines"), [("trips.csv", 'un"closed', 1, 1)])
 
 
+def test_a_delivery_without_damage_does_not_open_the_quarantine(source, warehouse):
+    for name in ("a.csv", "b.csv"):
+        write_csv(source / name, 'un"closed')
+        ingest_folder(warehouse, source, changed_only=True)
+    quarantined = warehouse.read("malformed_lines")
+    assert_rows(quarantined.select("file_name", "batch_id"), [("a.csv", 1), ("b.csv", 2)])
+    # The files are deliberately corrupted, so that opening one fails the load.
+    for uri in quarantined.inputFiles():
+        Path(unquote(uri).removeprefix("file:")).write_bytes(b"not Parquet")
+    write_csv(source / "c.csv", csv_line())
+    ingest_folder(warehouse, source, changed_only=True)
+    assert (warehouse.rows("bronze"), warehouse.rows("malformed_lines")) == (1, 2)
+
+
 def test_only_new_and_edited_files_are_read_again(source, warehouse):
     write_csv(source / "kept.csv", *LINES)
     write_csv(source / "edited é+1.csv", csv_line(vendor_id=7))

@@ -5,7 +5,8 @@ each other, from which expectation-maximisation estimates how reliable each one
 every pattern a probability of being personal data, and a logistic span classifier is trained on those. A second pass
 applies the classifier.
 
-Evidence is a few small numbers, so there are at most 3^6 * 2^6 patterns per kind however large the corpus is.
+Evidence is a few small numbers, so there are at most 3^6 * 2^6 patterns per kind however large the corpus is. The
+model depends only on the patterns' shares, so more text of the same make-up changes no verdict.
 """
 
 from collections import Counter
@@ -20,13 +21,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farehouse.llm.batches import annotate, map_batches, text_blocks, whole_text
-from farehouse.llm.pii_labelers import FAMILIES, FINDERS, FOR, KINDS, LABELERS, TRAITS, Candidate, candidates, evidence
-
-# What is assumed of every labeler beforehand, and how many candidates that assumption weighs.
+from farehouse.llm.pii_labelers import (
+    AGAINST,
+    FAMILIES,
+    FINDERS,
+    FOR,
+    KINDS,
+    LABELERS,
+    TRAITS,
+    Candidate,
+    candidates,
+    evidence,
+)
+
+# What is assumed of every labeler beforehand, and how many candidates that weighs for every thousand with a vote.
 ASSUMED_RELIABILITY, ASSUMED_CANDIDATES = 0.85, 20
 
-# A labeler is taken to beat chance, and no kind's base rate may outvote a labeler of the assumed reliability.
-_RELIABILITY_RANGE, _BASE_RATE_RANGE = (0.6, 0.99), (0.3, 0.7)
+# A labeler is taken to beat chance.
+_RELIABILITY_RANGE = (0.6, 0.99)
 
 _SPANS = "array<struct<start: bigint, end: bigint, kind: string, score: double, is_base: boolean>>"
 
@@ -47,13 +59,17 @@ class PiiModel:
     weights: np.ndarray
 
     def spans(self, texts: pa.Array) -> list[list[Span]]:
-        """Each text's base spans, and those that some labeler proposes and the classifier accepts."""
+        """Each text's base spans, and those that some labeler proposes. If another objects, the classifier decides.
+
+        Its bias and traits reflect how many look-alikes a corpus has, which is no reason to drop an unopposed span.
+        """
         found = [[] for _ in range(len(texts))]
         for text, candidate in _candidates(texts):
             kind, *features = evidence(candidate)
-            if FOR in features[: len(LABELERS)]:
+            votes = features[: len(LABELERS)]
+            if FOR in votes:
                 score, is_base = float(_sigmoid(self.weights[kind] @ [1, *features])), candidate.is_base
-                if is_base or score > 0.5:
+                if is_base or AGAINST not in votes or score > 0.5:
                     found[text].append(Span(candidate.start, candidate.end, candidate.kind, score, is_base))
         return [_without_redundant(spans) for spans in found]
 
@@ -102,15 +118,18 @@ def redact(docs: DataFrame, model: PiiModel) -> DataFrame:
 
 
 def estimate_reliabilities(votes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """How often each labeler is right when it votes, and how likely each pattern of votes is to be personal data."""
-    reliabilities, base_rate = np.full(votes.shape[1], ASSUMED_RELIABILITY), 0.5
+    """How often each labeler is right when it votes, and how likely each pattern of votes is to be personal data.
+
+    The odds before any vote are held even. Where labelers mostly vote alone, a learned base rate cannot be told apart
+    from their errors, and would explain away their votes.
+    """
+    reliabilities, counts = np.full(votes.shape[1], ASSUMED_RELIABILITY), _per_thousand(votes, counts)
     while True:
-        beliefs = _sigmoid(_log_odds(base_rate) + votes @ _log_odds(reliabilities))
+        beliefs = _sigmoid(votes @ _log_odds(reliabilities))
         right = (counts * beliefs) @ (votes > 0) + (counts * (1 - beliefs)) @ (votes < 0)
-        before = np.append(reliabilities, base_rate)
+        before = reliabilities
         reliabilities = _smoothed(right, counts @ (votes != 0), ASSUMED_RELIABILITY, _RELIABILITY_RANGE)
-        base_rate = _smoothed(counts @ beliefs, counts.sum(), 0.5, _BASE_RATE_RANGE)
-        if np.abs(np.append(reliabilities, base_rate) - before).max() < 1e-6:
+        if np.abs(reliabilities - before).max() < 1e-6:
             return reliabilities, beliefs
 
 
@@ -125,7 +144,7 @@ def fit_classifier(
     family = np.repeat(np.arange(len(FAMILIES)), [len(members) for members in FAMILIES.values()])
     views = [votes, *(votes * (family != silent) for silent in range(len(FAMILIES)))]
     features = np.vstack([np.column_stack([np.ones(len(view)), view, traits]) for view in views])
-    labels, copies = np.tile(beliefs, len(views)), np.tile(counts * votes.any(axis=1), len(views))
+    labels, copies = np.tile(beliefs, len(views)), np.tile(_per_thousand(votes, counts), len(views))
     shares = copies / (copies.sum() + ASSUMED_CANDIDATES * len(views))
 
     weights = implied = np.concatenate([[0], _log_odds(reliabilities), np.zeros(traits.shape[1])])
@@ -147,6 +166,12 @@ def _log_odds(probability: np.ndarray) -> np.ndarray:
     return np.log(probability / (1 - probability))
 
 
+def _per_thousand(votes: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """How many of a thousand candidates with a vote have each pattern."""
+    voted = counts * votes.any(axis=1)
+    return voted / (voted.sum() or 1) * 1000
+
+
 def _smoothed(hits: np.ndarray, trials: np.ndarray, assumed: float, allowed: tuple[float, float]) -> np.ndarray:
     return np.clip((hits + assumed * ASSUMED_CANDIDATES) / (trials + ASSUMED_CANDIDATES), *allowed)
 

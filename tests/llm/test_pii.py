@@ -7,6 +7,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from farehouse.llm import pii, queries
 from tests.llm.corpus import documents, odd_rows, prose, sample_rows
@@ -92,6 +93,35 @@ def test_reliabilities_are_recovered_without_labels_and_teach_the_classifier_a_t
     assert telling > 3 * abs(noise)
 
 
+def test_a_thousand_times_the_evidence_changes_no_span(spark, monkeypatch):
+    # Made-up card numbers: valid ones, look-alikes, and valid ones to which a labeler objects.
+    copies = {
+        "4929817360254810": 80,
+        "9929817360254810": 78,
+        "4929817360254814": 164,
+        "9929817360254813": 12,
+        "order 4929817360254814": 1,
+        "2024 4929817360254814": 2,
+    }
+    docs = documents(spark, list(enumerate(text for text, count in copies.items() for _ in range(count))))
+    texts = pa.array([*copies, *REDACTED, *HARMLESS])
+    few = pii.train(docs).spans(texts)
+
+    counted = pii.map_batches
+    monkeypatch.setattr(pii, "map_batches", lambda *given: counted(*given).withColumn("count", F.expr("count * 1000")))
+    many = pii.train(docs).spans(texts)
+    assert [span[:3] for span in many[len(copies) - 1]] == [(5, 21, "card_among_digits")]
+    assert many == few
+
+
+def test_look_alikes_do_not_outvote_an_unopposed_labeler(spark):
+    # Made-up names, among many places that are named after people.
+    texts = [*["Maria Hospital"] * 100, *["Central Park"] * 300, "Maria Quillfeather"]
+    model = pii.train(documents(spark, list(enumerate(texts))))
+    found = model.spans(pa.array(["Maria Quillfeather", "Maria Hospital"]))
+    assert [[span.kind for span in spans] for spans in found] == [["name"], []]
+
+
 def test_the_sample_matches_the_plain_patterns_and_its_keys_are_found(spark, sample_dir):
     expected = []
     for doc_id, text in sample_rows(sample_dir):

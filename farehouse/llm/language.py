@@ -11,7 +11,7 @@ are whole numbers, which makes the model the same however the rows are partition
 import hashlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,9 +27,12 @@ DIMENSIONS = 2048
 MOST_LANGUAGES = 1000
 _TOO_MANY_LANGUAGES = f"The examples have more than {MOST_LANGUAGES} different languages"
 
-# Cosines of unrelated vectors have a deviation of 1 / sqrt(dimensions). A text is accepted at this many deviations.
+# Cosines of unrelated vectors have a deviation of 1 / sqrt(dimensions). No threshold is below this many deviations.
 ABOVE_CHANCE = 4
 
+# A text's size is the bit length of its number of distinct trigrams. It takes this many examples to judge a size.
+_SIZES, _FEWEST_EXAMPLES = 64, 20
+
 _GAP = ord(" ")
 _CODE_BITS = 21
 _CHARACTERS_AT_ONCE, _TRIGRAMS_AT_ONCE = 1 << 16, 2048
@@ -37,28 +40,31 @@ _CHARACTERS_AT_ONCE, _TRIGRAMS_AT_ONCE = 1 << 16, 2048
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``prototypes`` has one row for each of the sorted ``languages``."""
+    """Each of the sorted ``languages`` has a row of ``prototypes``, and one of ``thresholds`` by a text's size."""
 
     languages: Sequence[str]
     prototypes: np.ndarray
+    thresholds: np.ndarray
 
     def predict(self, texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
-        """Each text's language, its cosine with that prototype, and whether that is clearly more than chance."""
+        """Each text's language, its cosine with that prototype, and whether that reaches the threshold for its size."""
         if not self.languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), np.zeros(len(texts), bool)
-        dimensions = self.prototypes.shape[1]
-        vectors = profiles(texts, dimensions)
+        vectors, sizes = _profiles_and_sizes(texts, self.prototypes.shape[1])
         lengths = np.linalg.norm(vectors, axis=1)
         scale = np.outer(lengths, np.linalg.norm(self.prototypes, axis=1))
         cosines = vectors @ self.prototypes.T / np.maximum(scale, 1)
         nearest = zip(cosines.argmax(axis=1), lengths, strict=True)
         score = cosines.max(axis=1).clip(0, 1)
         names = [self.languages[best] if length else UNDETERMINED for best, length in nearest]
-        return names, score, score >= ABOVE_CHANCE / np.sqrt(dimensions)
+        return names, score, score >= self.thresholds[cosines.argmax(axis=1), sizes]
 
 
 def train(examples: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
-    """Learn a prototype for each ``lang`` from every ``text``. Rows without a label or without a letter add nothing."""
+    """Learn a prototype for each ``lang`` from every ``text``. Rows without a label or without a letter add nothing.
+
+    The model accepts whatever is clearly above chance, until ``calibrate`` raises its thresholds.
+    """
 
     def bundle(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
         sums = defaultdict(int)
@@ -72,15 +78,45 @@ def train(examples: DataFrame, dimensions: int = DIMENSIONS) -> LanguageModel:
                 raise ValueError(_TOO_MANY_LANGUAGES)
         yield [list(sums), list(sums.values())]
 
-    labelled = examples.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
-    partial = map_batches(labelled, bundle, "lang string, vector array<bigint>")
+    partial = map_batches(_labelled(examples), bundle, "lang string, vector array<bigint>")
     cells = partial.selectExpr("lang", "posexplode(vector) AS (place, value)").groupBy("lang", "place").sum("value")
     vectors = cells.groupBy("lang").agg(F.expr("sort_array(collect_list(struct(place, `sum(value)` AS v))).v"))
     found = sorted(vectors.orderBy("lang").take(MOST_LANGUAGES + 1))
     if len(found) > MOST_LANGUAGES:
         raise ValueError(_TOO_MANY_LANGUAGES)
     prototypes = np.array([vector for _, vector in found], np.float64).reshape(len(found), dimensions)
-    return LanguageModel([label for label, _ in found], prototypes)
+    thresholds = np.full((len(found), _SIZES), ABOVE_CHANCE / np.sqrt(dimensions))
+    return LanguageModel([label for label, _ in found], prototypes, thresholds)
+
+
+def calibrate(examples: DataFrame, model: LanguageModel) -> LanguageModel:
+    """Set the thresholds for each language and size from all the ``examples`` that the model was trained on.
+
+    Any long text in a known alphabet beats chance, but one in a known language does so by far more. Each example is
+    scored as a new text would be, against its prototype without itself. The threshold lies halfway between chance and
+    the score that 99% of them reach. A size with too few examples gets the threshold of the next smaller one.
+    """
+    shared, dimensions = examples.sparkSession.sparkContext.broadcast(model), model.prototypes.shape[1]
+    numbers = {label: number for number, label in enumerate(model.languages)}
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
+        for block, texts in text_blocks(batches):
+            own = [numbers[label] for label in block["lang"].to_pylist()]
+            vectors, sizes = _profiles_and_sizes(texts, dimensions)
+            others = shared.value.prototypes[own] - vectors
+            scale = np.linalg.norm(vectors, axis=1) * np.linalg.norm(others, axis=1)
+            yield own, sizes, np.einsum("ij,ij->i", vectors, others) / np.maximum(scale, 1)
+
+    known = _labelled(examples).where(F.col("lang").isin(list(numbers)))
+    scores = map_batches(known, score, "number int, size int, score double").where("size > 0")
+    # An exact percentile keeps a count for each distinct value, so rounding bounds its memory.
+    lows = scores.groupBy("number", "size").agg(F.expr("percentile(round(score, 2), 0.01)"), F.count("*"))
+    chance = ABOVE_CHANCE / np.sqrt(dimensions)
+    thresholds = np.full_like(model.thresholds, chance)
+    for number, size, low, count in sorted(lows.collect()):
+        if count >= _FEWEST_EXAMPLES:
+            thresholds[number, size:] = max(chance, (chance + low) / 2)
+    return replace(model, thresholds=thresholds)
 
 
 def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) -> DataFrame:
@@ -96,15 +132,28 @@ def identify(docs: DataFrame, model: LanguageModel, keep_text: bool = False) ->
 
 def profiles(texts: pa.Array, dimensions: int, groups: np.ndarray | None = None) -> np.ndarray:
     """The profile of each text or, given a matrix of which texts are in which group, their sum for each group."""
+    return _bundle(_count_trigrams(texts), len(texts), dimensions, groups)
+
+
+def _labelled(examples: DataFrame) -> DataFrame:
+    return examples.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
+
+
+def _profiles_and_sizes(texts: pa.Array, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
     counts = _count_trigrams(texts)
+    _, sizes = np.frexp(np.bincount(counts["owner"].to_numpy(), minlength=len(texts)))
+    return _bundle(counts, len(texts), dimensions), sizes
+
+
+def _bundle(counts: pa.Table, texts: int, dimensions: int, groups: np.ndarray | None = None) -> np.ndarray:
     encoded = counts["trigram"].combine_chunks().dictionary_encode()
     distinct, which = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
     owner, damped = counts["owner"].to_numpy(), np.ceil(np.sqrt(counts["count"].to_numpy()))
-    total = np.zeros((len(texts if groups is None else groups), dimensions))
+    total = np.zeros((texts if groups is None else len(groups), dimensions))
     for low in range(0, len(distinct), _TRIGRAMS_AT_ONCE):
         some = distinct[low : low + _TRIGRAMS_AT_ONCE]
         among = np.flatnonzero((which >= low) & (which < low + len(some)))
-        weights = np.zeros((len(texts), len(some)), np.float32)
+        weights = np.zeros((texts, len(some)), np.float32)
         weights[owner[among], which[among] - low] = damped[among]
         weights = weights if groups is None else groups.astype(np.float32) @ weights
         total += weights.sum(axis=1, keepdims=True) - 2 * (weights @ _bind(some, dimensions).astype(np.float32))

@@ -128,6 +128,11 @@ def sequence_layout(docs: DataFrame) -> DataFrame:
     return packing.pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_tokens(docs: DataFrame) -> DataFrame:
+    """The rows of ``sequence_layout``, each with its piece's token ``ids`` as well."""
+    return packing.pack(_pieces(docs).withColumn("ids_crc32", F.crc32("ids")), SEQUENCE_TOKENS)
+
+
 def training_sequences(docs: DataFrame) -> DataFrame:
     """The sequences that ``sequence_layout`` describes, each with its token ids and where its documents start."""
     return packing.assemble(packing.pack(_pieces(docs), SEQUENCE_TOKENS))

@@ -7,9 +7,11 @@ of about one in 10^14. The hash is fast rather than cryptographic.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+ADDRESS = ("_file", "_place")
+
 
 def surrogate_key(*values: str) -> Column:
     """32 hex digits that identify the values, null being a value. Doubles must be clean (see ``clean_double``)."""
@@ -26,6 +28,30 @@ def digest(*values: str) -> Column:
     return F.coalesce(F.unhex(surrogate_key(*values)), F.expr("X''"))
 
 
+def packed_key(key: str) -> Column:
+    """Any text key as bytes, without loss. A ``surrogate_key`` at its end takes 16 of them, and null takes none."""
+    tail = f"right({key}, 32)"
+    is_hash = f"length({key}) >= 32 AND hex(unhex({tail})) = {tail}"
+    halved = f"concat(X'01', unhex({tail}), binary(left({key}, length({key}) - 32)))"
+    return F.expr(f"coalesce(if({is_hash}, {halved}, concat(X'00', binary({key}))), X'')")
+
+
+def unpacked_key(packed: str) -> Column:
+    """The opposite of ``packed_key``."""
+    halved = f"concat(string(substring({packed}, 18)), hex(substring({packed}, 2, 16)))"
+    plain = f"string(substring({packed}, 2))"
+    return F.expr(f"CASE substring({packed}, 1, 1) WHEN X'01' THEN {halved} WHEN X'00' THEN {plain} END")
+
+
+def with_address(scan: DataFrame, scan_number: int = 0) -> DataFrame:
+    """A Parquet scan with the ``ADDRESS`` of each row: a 64-bit hash of its file, and its place in that file.
+
+    It tells even equal rows apart, and is the same on every read, however the files are split or tasks are retried.
+    """
+    values = F.xxhash64(F.lit(scan_number), "_metadata.file_path"), F.col("_metadata.row_index")
+    return scan.withColumns(dict(zip(ADDRESS, values, strict=True)))
+
+
 def changed_fields(old: str, new: str, fields: Sequence[str]) -> Column:
     """The names of the fields in which two structs differ, in the given order. Null equals null."""
     names = ", ".join(f"if({old}.{field} <=> {new}.{field}, NULL, '{field}')" for field in fields)

@@ -23,6 +23,9 @@ from farehouse.sources.files import TemporaryFolder
 
 T = TypeVar("T")
 
+# Keys and trip ids are random hex digits. This codec stores them in half the space, and Snappy in all of it.
+KEY_CODEC = "zstd"
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -76,17 +79,22 @@ def scratch_scope() -> Iterator[None]:
 
 
 def write_measured(
-    frame: DataFrame, path: str, folders: Mapping[str, Column] | None = None, /, **metrics: Column
+    frame: DataFrame,
+    path: str,
+    folders: Mapping[str, Column] | None = None,
+    codec: str | None = None,
+    /,
+    **metrics: Column,
 ) -> dict[str, Any]:
     """Write a new Parquet folder. Returns its row count as ``rows``, plus the given aggregates, from the same job.
 
-    ``folders`` are further columns to partition it by.
+    ``folders`` are further columns to partition it by. A ``codec`` takes the place of the session's compression.
     """
     observation = Observation()
     named = [metric.alias(name) for name, metric in metrics.items()]
     observed = frame.observe(observation, F.expr("count(1) AS rows"), *named)
     writer = observed.withColumns(folders).write.partitionBy(*folders) if folders else observed.write
-    writer.parquet(path)
+    writer.parquet(path, compression=codec)
     return observation.get
 
 
@@ -99,11 +107,11 @@ class Stored:
     metrics: Mapping[str, Any] = field(default_factory=dict)
 
 
-def materialize(frame: DataFrame, **metrics: Column) -> Stored:
+def materialize(frame: DataFrame, codec: str | None = None, /, **metrics: Column) -> Stored:
     """Compute a frame once and cut its lineage in a way that survives the loss of any executor."""
     spark = frame.sparkSession
     path = f"{scratch_folder(spark, 'step')}/rows"
-    measured = write_measured(frame, path, **metrics)
+    measured = write_measured(frame, path, None, codec, **metrics)
     return Stored(spark.read.schema(frame.schema).parquet(path), measured["rows"], measured)
 
 

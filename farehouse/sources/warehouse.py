@@ -22,8 +22,9 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farehouse.functions.keys import ADDRESS, with_address
 from farehouse.functions.months import PICKUP_MONTH, key_month, trip_month
-from farehouse.runtime import concurrently, literal_table, write_measured
+from farehouse.runtime import KEY_CODEC, concurrently, literal_table, write_measured
 from farehouse.schema import GOLD_TABLES, LOAD_TABLES, ddl
 from farehouse.sources.files import Files
 
@@ -132,6 +133,12 @@ class Warehouse:
         columns = parts[0].columns if parts else FIXED_LAYOUTS.get(table) or self._tables[table]["columns"]
         return literal_table(self.spark, columns)
 
+    def read_addressed(self, table: str, parts: Sequence[Part]) -> DataFrame:
+        """The rows of some parts of a table, each with its ``ADDRESS``."""
+        if scans := [with_address(scan, number) for number, scan in enumerate(self._scans(parts, None))]:
+            return reduce(DataFrame.union, (scan.select(*parts[0].columns, *ADDRESS) for scan in scans))
+        return self.read_parts(table, parts).withColumns(dict.fromkeys(ADDRESS, F.lit(0).cast("bigint")))
+
     def _folder(self, part: Part) -> str:
         return part.path if part.is_adopted else self.files.path(part.path)
 
@@ -202,7 +209,8 @@ class Warehouse:
         folders = {} if bucket is None else {"bucket": bucket}
         if month_of := MONTH_OF.get(home or table):
             folders = {PICKUP_MONTH: month_of(frame)}
-        measured = write_measured(frame, self.files.path(path), folders, **_batch_list(columns))
+        codec = KEY_CODEC if table.startswith(tuple(GOLD_TABLES)) else None
+        measured = write_measured(frame, self.files.path(path), folders, codec, **_batch_list(columns))
         entries = self.files.names(path) if folders else [""]
         part = Part(table, path, measured["rows"], columns, entries, sorted(measured.get("batches", [])))
         if resume_key:

@@ -11,9 +11,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.functions.keys import surrogate_key
+from farehouse.functions.keys import surrogate_key, with_address
 from farehouse.functions.labels import band_label, band_order, decode
 from farehouse.functions.times import calendar_parts, whole_second
+from farehouse.operators.addressed import attach_matches, find_matches
 from farehouse.operators.skew import fits_broadcast, hot_keys, lookup
 from farehouse.runtime import concurrently, materialize
 from farehouse.schema import DROPOFF, GOLD_TABLES, PAYMENT_LABELS, PICKUP, RATE_CODE_LABELS, TIMES
@@ -98,16 +99,21 @@ def star_tables(trips: DataFrame, dimensions: Iterable[Dimension] = DIMENSIONS)
 
 @dataclass(frozen=True)
 class Star:
-    """A fact with its dimensions, and the row counts of those tables whose size is known."""
+    """A fact with its dimensions, and the row counts of those tables whose size is known.
+
+    If the fact is stored, ``addressed_fact`` reads it with the address of each row.
+    """
 
     tables: Mapping[str, DataFrame]
     rows: Mapping[str, int] = field(default_factory=dict)
+    addressed_fact: Callable[[], DataFrame] | None = None
 
     @classmethod
     def published(cls, warehouse: Warehouse) -> "Star":
         """The stored star. All of its tables belong to the same build."""
         tables = {name: warehouse.read(name) for name in GOLD_TABLES}
-        return cls(tables, {name: warehouse.rows(name) for name in tables})
+        addressed = partial(warehouse.read_addressed, FACT, warehouse.parts(FACT))
+        return cls(tables, {name: warehouse.rows(name) for name in tables}, addressed)
 
     @classmethod
     def over(cls, trips: DataFrame, *dimensions: Dimension, counted: Iterable[Dimension] = ()) -> "Star":
@@ -124,7 +130,8 @@ class Star:
         """A star of any plans, each computed once and counted."""
         results = concurrently(tables[FACT].sparkSession, (partial(materialize, plan) for plan in tables.values()))
         named = list(zip(tables, results, strict=True))
-        return cls({name: table.frame for name, table in named}, {name: table.rows for name, table in named})
+        frames = {name: table.frame for name, table in named}
+        return cls(frames, {name: table.rows for name, table in named}, partial(with_address, frames[FACT]))
 
     @property
     def fact(self) -> DataFrame:
@@ -141,10 +148,37 @@ class Star:
     def join(self, *dimensions: Dimension) -> DataFrame:
         """The fact with the columns of the given dimensions."""
         large = [each for each in dimensions if not fits_broadcast(self[each], self.rows.get(each.table))]
+        # Shuffled joins come first, while the rows are still narrow.
+        joined = self._join_by_address(large) if len(large) > 1 and self.addressed_fact else self._join_in_turn(large)
+        for each in dimensions:
+            if each not in large:
+                joined = lookup(joined, self[each], [each.key], table_rows=self.rows[each.table])
+        return joined
+
+    def _join_in_turn(self, large: list[Dimension]) -> DataFrame:
         found = concurrently(self.fact.sparkSession, (partial(hot_keys, self.fact, [each.key]) for each in large))
-        hot = dict(zip(large, found, strict=True))
         joined = self.fact
-        # Shuffled joins come first, while the rows are still narrow.
-        for each in [*large, *(each for each in dimensions if each not in large)]:
-            joined = lookup(joined, self[each], [each.key], table_rows=self.rows.get(each.table), hot=hot.get(each))
+        for each, hot in zip(large, found, strict=True):
+            joined = lookup(joined, self[each], [each.key], hot=hot)
         return joined
+
+    def _join_by_address(self, large: list[Dimension]) -> DataFrame:
+        """Shuffle the fact once and without the keys of these dimensions, which are half of its size.
+
+        A key comes back with its member only if it differs from the hash of that member's stored values.
+        """
+        fact = self.addressed_fact()
+        is_hash = {each: f"_{each.key}_is_hash" for each in large if dict(fact.dtypes)[each.key] == "string"}
+
+        def members(each: Dimension) -> DataFrame:
+            found = find_matches(fact, self[each], each.key)
+            if each not in is_hash:
+                return found
+            marked = found.withColumn(is_hash[each], each.key_value().eqNullSafe(F.col(each.key)))
+            return marked.withColumn(each.key, F.when(~F.col(is_hash[each]), F.col(each.key)))
+
+        matches = concurrently(fact.sparkSession, (partial(members, each) for each in large))
+        joined = attach_matches(fact.drop(*(each.key for each in large)), matches, self.rows[FACT])
+        for each, flag in is_hash.items():
+            joined = joined.withColumn(each.key, F.when(F.col(flag), each.key_value()).otherwise(F.col(each.key)))
+        return joined.drop(*is_hash.values())

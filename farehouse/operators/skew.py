@@ -92,6 +92,7 @@ def lookup(
     if rows.select(*key).dtypes != table.select(*key).dtypes:
         raise TypeError(f"Both sides must have the same types in {key}, or they would disagree on which keys are hot")
     salts, crowded = parallelism(rows.sparkSession), is_hot(key, hot)
-    dealt = rows.withColumn("_salt", F.when(crowded, F.expr(f"pmod(hash(*), {salts})")).otherwise(0))
+    # Were the salt nullable, an inner join would add a null check that computes every column of the row again.
+    dealt = rows.withColumn("_salt", F.coalesce(F.when(crowded, F.expr(f"pmod(hash(*), {salts})")), F.lit(0)))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(crowded, salts - 1).otherwise(0))))
     return join(dealt, copied, [*key, "_salt"]).drop("_salt")

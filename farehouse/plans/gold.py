@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farehouse.operators.reconcile import without_keys_in
 from farehouse.operators.records import clean, with_whole_seconds
-from farehouse.operators.skew import broadcast_if_small, join_null_safe
+from farehouse.operators.skew import broadcast_if_small
 from farehouse.operators.upsert import upsert
 from farehouse.plans.audit import finish_stage
 from farehouse.plans.history import months_to_open
@@ -29,10 +29,14 @@ def write_star(warehouse: Warehouse, tables: Iterable[str] = tuple(GOLD_TABLES))
     Tables that a stopped rebuild finished from the very same silver are kept rather than written again.
     """
     inputs = " ".join(part.path for table in ("silver", *GOLD_TABLES) for part in warehouse.parts(table))
-    plans = IssuedKeys.of(warehouse).star_tables(clean(warehouse.read("silver")))
+    plans = IssuedKeys.of(warehouse).star_tables(Stored(_addressed_trips(warehouse), warehouse.rows("silver")))
     return warehouse.write_all({name: plans[name] for name in tables}, hashlib.sha256(inputs.encode()).hexdigest())
 
 
+def _addressed_trips(warehouse: Warehouse) -> DataFrame:
+    return clean(warehouse.read_addressed("silver", warehouse.parts("silver")))
+
+
 def rebuild_star(warehouse: Warehouse, run_id: int | None = None) -> bool:
     """Replace all eight gold tables at once. With empty silver, gold stays as it is and the result is False."""
     if not warehouse.rows("silver"):
@@ -49,18 +53,24 @@ def repair_star(warehouse: Warehouse, inherited: Star) -> None:
     A value in use keeps the smallest key that the ``inherited`` star has for it, also in later runs. That star knows
     times only to the second, so pairs of times are told apart to the second here too.
     """
-    trips = with_whole_seconds(clean(warehouse.read("silver")))
-
-    def kept_keys(dimension: Dimension) -> Part:
-        key, natural = dimension.key, dimension.natural
-        known = inherited[dimension].groupBy(*natural).agg(F.min(key).cast("string").alias(key))
-        in_use = join_null_safe(known, trips.select(*natural).distinct(), natural, "semi")
-        return write_issued(warehouse, dimension, in_use)
-
-    lists = concurrently(warehouse.spark, (partial(kept_keys, dimension) for dimension in DIMENSIONS))
-    parts = warehouse.write_all(IssuedKeys.of(warehouse, lists).star_tables(trips))
+    trips = Stored(with_whole_seconds(_addressed_trips(warehouse)), warehouse.rows("silver"))
+
+    def repair(dimension: Dimension) -> tuple[Part, Part]:
+        """The dimension and the list of its kept keys, from one shuffle of the values in use and the inherited ones."""
+        table, key, natural = dimension.table, dimension.key, dimension.natural
+        used = trips.frame.select(*natural, F.lit(True).alias("in_use"))
+        values = inherited[dimension].select(*natural, key).unionByName(used, allowMissingColumns=True)
+        merged = values.groupBy(*natural).agg(F.min(key).cast("string").alias(key), F.max("in_use").alias("in_use"))
+        keyed = merged.where("in_use").withColumn(key, F.coalesce(key, dimension.key_value()))
+        members = warehouse.write(table, keyed.withColumns(dimension.attributes()))
+        kept = warehouse.read_parts(table, [members]).where(F.col(key) != dimension.key_value())
+        return members, write_issued(warehouse, dimension, kept)
+
+    repaired = concurrently(warehouse.spark, (partial(repair, dimension) for dimension in DIMENSIONS))
+    dimensions, lists = zip(*repaired, strict=True)
+    fact = warehouse.write(FACT, IssuedKeys.of(warehouse, lists).stored_facts(trips))
     sources = _sources(warehouse, matches_silver=False)
-    finish_stage(warehouse, "repair", None, warehouse.rows("silver"), replace=parts, keep=[*lists, *sources])
+    finish_stage(warehouse, "repair", None, trips.rows, replace=[fact, *dimensions], keep=[*lists, *sources])
 
 
 def replace_dimensions(warehouse: Warehouse, trips: DataFrame, *dimensions: Dimension) -> list[DataFrame]:

@@ -6,12 +6,14 @@ have had otherwise. Everything that writes the star swaps the one for the other.
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from farehouse.operators.addressed import attach_matches, find_matches
 from farehouse.operators.skew import fits_broadcast, hot_keys, lookup
-from farehouse.runtime import Stored
+from farehouse.runtime import Stored, concurrently
 from farehouse.schema import GOLD_TABLES
 from farehouse.sources.warehouse import Part, Warehouse
 from farehouse.star import DIMENSIONS, FACT, Dimension, facts
@@ -46,12 +48,33 @@ class IssuedKeys:
     def facts(self, trips: DataFrame) -> DataFrame:
         return self._swapped(facts(trips))
 
+    def stored_facts(self, trips: Stored) -> DataFrame:
+        """The ``facts`` of trips that have addresses. The trips are shuffled once at most, before they get any key."""
+        small = {each: issued for each, issued in self.lists.items() if fits_broadcast(issued.frame, issued.rows)}
+        large = [each for each in self.lists if each not in small]
+        if not large:
+            return self.facts(trips.frame)
+
+        def issued_keys(each: Dimension) -> DataFrame:
+            asking = trips.frame.withColumn("content_key", each.key_value())
+            pairs = self.lists[each].frame.select("content_key", each.key)
+            return find_matches(asking, pairs, "content_key", "inner").drop("content_key")
+
+        matches = concurrently(trips.frame.sparkSession, (partial(issued_keys, each) for each in large))
+        keys = {each.key: each.key_value() for each in DIMENSIONS}
+        keys |= {each.key: F.coalesce(each.key, keys[each.key]) for each in large}
+        keyed = attach_matches(trips.frame, matches, trips.rows).withColumns(keys)
+        return IssuedKeys(small)._swapped(keyed.select(*GOLD_TABLES[FACT]))
+
     def members(self, dimension: Dimension, trips: DataFrame) -> DataFrame:
         return self._swapped(dimension.members(trips), hot=[])
 
-    def star_tables(self, trips: DataFrame) -> dict[str, DataFrame]:
-        """A whole star. A member with an issued key stays even without trips, since other systems may refer to it."""
-        tables = {FACT: self.facts(trips)} | {each.table: each.members(trips) for each in DIMENSIONS}
+    def star_tables(self, trips: Stored) -> dict[str, DataFrame]:
+        """The whole star of trips that have addresses.
+
+        A member with an issued key stays even without trips, since other systems may refer to it.
+        """
+        tables = {FACT: self.stored_facts(trips)} | {each.table: each.members(trips.frame) for each in DIMENSIONS}
         for each, issued in self.lists.items():
             others = self._without(tables[each.table], each, "content_key")
             tables[each.table] = issued.frame.drop("content_key").unionByName(others)

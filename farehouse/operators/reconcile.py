@@ -13,23 +13,55 @@ from farehouse.operators.records import clean, distinct_trips, with_text_digest,
 from farehouse.operators.skew import fits_broadcast, lookup
 from farehouse.runtime import materialize
 
+# Building a Bloom filter of a batch shuffles about as much as the keys of a table this many times as long.
+WORTH_SCREENING = 2
 
-def without_keys_in(rows: DataFrame, stored: DataFrame, key: str, most_rows: int) -> DataFrame:
+# A whole row shuffles about as much as the hashes of this many keys.
+HASHES_PER_ROW = 10
+
+
+def without_keys_in(
+    rows: DataFrame, stored: DataFrame, key: str, most_rows: int, stored_rows: int | None = None
+) -> DataFrame:
     """Those ``rows``, each key once and at most ``most_rows`` in all, whose key a much larger table lacks.
 
     Spark cannot broadcast the left side of an anti-join, so it would shuffle every stored key to check a few. The
     matching stored keys are therefore picked out first: by the rows' own keys if those are few enough to broadcast, and
     else by a Bloom filter of them. Only a batch too large even for that shuffles the stored keys.
+
+    If ``stored_rows`` shows that the table is short after all, its keys are broadcast or shuffled as they are.
     """
     known = stored.select(key)
+    if fits_broadcast(stored, stored_rows):
+        return rows.join(F.broadcast(known), key, "anti")
+    is_long = stored_rows is None or stored_rows > WORTH_SCREENING * most_rows
     if fits_broadcast(rows, most_rows):
         known = known.join(F.broadcast(rows.select(key)), key, "semi")
-    elif fits_broadcast(rows, blocks_for(most_rows)):
+    elif is_long and fits_broadcast(rows, blocks_for(most_rows)):
         screen = materialize(build_filter(rows.select(key), key, most_rows))
         known = probe_filter(known, key, screen.frame, screen.rows).where("maybe_known").select(key)
     return rows.join(known.distinct(), key, "anti")
 
 
+def unseen_once(rows: DataFrame, stored: DataFrame, key: str, row_count: int, stored_rows: int) -> DataFrame:
+    """One of the ``rows`` for each key that ``stored`` lacks.
+
+    A row whose key's hash occurs nowhere else is neither repeated nor known. So of a large batch only the hashes and
+    the remaining rows are shuffled, unless many rows remain or the stored table has far more hashes.
+    """
+    if not fits_broadcast(rows, row_count) and stored_rows < HASHES_PER_ROW * row_count:
+        hashes = rows.select(key).union(stored.select(key)).groupBy(F.xxhash64(key).alias("_hash")).count()
+        shared = materialize(hashes.where("count > 1").select("_hash"))
+        if not shared.rows:
+            return rows
+        if fits_broadcast(shared.frame, shared.rows):
+            listed = F.broadcast(shared.frame), F.xxhash64(key) == F.col("_hash")
+            doubtful, known = rows.join(*listed, "semi"), stored.select(key).join(*listed, "semi")
+            unseen = without_keys_in(doubtful.dropDuplicates([key]), known, key, shared.rows, stored_rows)
+            return rows.join(*listed, "anti").unionByName(unseen)
+    return without_keys_in(rows.dropDuplicates([key]), stored, key, row_count, stored_rows)
+
+
 def missing_records(records: DataFrame, bronze: DataFrame, hot: Sequence[int] | None = None) -> DataFrame:
     """The text rows that bronze lacks. Every copy of a new record stays, and every copy of a known one goes."""
     known = with_text_digest(bronze).select("digest").distinct()

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farehouse.operators.reconcile import without_keys_in
+from farehouse.operators.reconcile import unseen_once, without_keys_in
 from farehouse.operators.records import clean, with_whole_seconds
 from farehouse.operators.skew import broadcast_if_small
 from farehouse.operators.upsert import upsert
@@ -104,8 +104,9 @@ def append_to_star(warehouse: Warehouse, trips: DataFrame, trip_rows: int) -> No
     """Add the facts and dimension members of any ``trip_rows`` typed rows, as far as the star lacks them."""
     batch = _Batch(warehouse, Stored(clean(trips), trip_rows))
     stored = warehouse.read(FACT, partitions=batch.months)
-    unseen_facts = without_keys_in(batch.facts.dropDuplicates(["trip_id"]), stored, "trip_id", trip_rows)
-    parts = warehouse.write_all({FACT: unseen_facts} | batch.unseen_members())
+    # A trip is much narrower than its fact, so it gets its keys only after any shuffle.
+    unseen = unseen_once(batch.trips.frame, stored, "trip_id", trip_rows, warehouse.rows(FACT))
+    parts = warehouse.write_all({FACT: batch.keys.facts(unseen)} | batch.unseen_members())
     finish_stage(warehouse, "gold", None, trip_rows, append=parts, keep=_sources(warehouse, matches_silver=False))
 
 
@@ -124,7 +125,8 @@ class _Batch:
 
     def unseen_in(self, dimension: Dimension) -> DataFrame:
         stored = self.warehouse.read(dimension.table, partitions=self.months)
-        return without_keys_in(self.keys.members(dimension, self.trips.frame), stored, dimension.key, self.trips.rows)
+        members = self.keys.members(dimension, self.trips.frame)
+        return without_keys_in(members, stored, dimension.key, self.trips.rows, self.warehouse.rows(dimension.table))
 
     def unseen_members(self) -> dict[str, DataFrame]:
         return {each.table: self.unseen_in(each) for each in DIMENSIONS}

@@ -10,7 +10,7 @@ from farehouse.plans.bronze import changed_files, ingest_text
 from farehouse.plans.gold import append_to_star, extend_star
 from farehouse.plans.receipts import issue_receipts
 from farehouse.plans.silver import OnError, promote, promote_pending
-from farehouse.runtime import materialize
+from farehouse.runtime import KEY_CODEC, materialize
 from farehouse.sources.landing import Landing
 from farehouse.sources.warehouse import Warehouse
 from farehouse.streaming.runner import start_stream
@@ -75,7 +75,7 @@ def follow_silver(warehouse: Warehouse, trips: DataFrame, every: str | None = No
 
     def load(batch: DataFrame, _: int) -> None:
         # A micro-batch is read again in full for each use. Stored as Parquet, each dimension reads only its columns.
-        stored = materialize(batch)
+        stored = materialize(batch, KEY_CODEC)
         append_to_star(warehouse, stored.frame, stored.rows)
 
     return start_stream(warehouse, "silver", trips, load, every)

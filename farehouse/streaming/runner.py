@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from farehouse.runtime import literal_table, scratch_folder, scratch_scope
+from farehouse.runtime import KEY_CODEC, literal_table, scratch_folder, scratch_scope
 from farehouse.session import parallelism
 from farehouse.sources.files import Files
 from farehouse.sources.landing import ANY_AGE
@@ -68,7 +68,7 @@ def replay(table: DataFrame, follow: Callable[[DataFrame], StreamingQuery], drop
     spark = table.sparkSession
     holding, feed = Files(spark, f"{scratch_folder(spark, 'drops')}/rows"), Files(spark, scratch_folder(spark, "feed"))
     dealt = table.withColumn("drop", F.expr(f"pmod(hash(monotonically_increasing_id()), {drops})"))
-    dealt.write.partitionBy("drop").parquet(holding.folder)
+    dealt.write.partitionBy("drop").parquet(holding.folder, compression=KEY_CODEC)
     for drop in range(drops):
         if holding.exists(f"drop={drop}"):
             feed.move_in(holding.path(f"drop={drop}"), str(drop))
